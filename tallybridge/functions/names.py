@@ -1,0 +1,6 @@
+"""Column names that come from spreadsheets and databases, and so may hold any character."""
+
+
+def quoted(name: str) -> str:
+    """The name as an identifier that Spark takes literally, full stops and backticks included."""
+    return "`" + name.replace("`", "``") + "`"

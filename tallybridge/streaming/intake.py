@@ -1,0 +1,82 @@
+"""Taking in what has landed since a job last ran, exactly once.
+
+A run has two steps. A Structured Streaming query reads the new files, does all the work that
+needs only one row, appends the compact result to the job's *journal*, and stops. Then the job
+folds the new journal rows into its table, in a commit that also records the run's number.
+
+Journal rows carry the number of the run that is to fold them in. If a job stops between the
+steps, its next run gets the same number and so picks them up. Late rows are never dropped:
+what they must be combined with is looked up in the journal on disk, so no watermark is needed
+and no state grows in executor memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallybridge.operators.scaling import Settled, lookup_join, settle
+from tallybridge.sources.table import Table
+
+
+def landed_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land anywhere under a folder, as a stream. No file is too old."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+
+
+def drain(stream: DataFrame, path: str, checkpoint: str, partition_by: str | None = None) -> DataFrame:
+    """Append all that the stream has not yet delivered to a folder, and return the folder's rows."""
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+    writer.start(path, "parquet", partitionBy=partition_by).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+
+class Touched(NamedTuple):
+    """The keys that a run brought rows for, their periods, and all journal rows of those keys."""
+
+    keys: Settled
+    periods: list[str]
+    rows: DataFrame
+
+
+class Run(NamedTuple):
+    """A run's number, and the journal up to and including it."""
+
+    number: int
+    journal: DataFrame
+
+    @property
+    def new(self) -> DataFrame:
+        return self.journal.where(F.col("run") == self.number)
+
+    @property
+    def earlier(self) -> DataFrame:
+        return self.journal.where(F.col("run") < self.number)
+
+    def touched(self, key: Sequence[str]) -> Touched:
+        """What has to be worked out again, for results kept by a key that includes ``period``."""
+        keys = settle(self.new.select(*key).distinct(), periods=F.collect_set("period"))
+        periods = sorted(keys.totals["periods"])
+        if self.number == 1:
+            return Touched(keys, periods, self.new)
+        history = lookup_join(self.earlier.where(F.col("period").isin(periods)), keys, key, "left_semi")
+        return Touched(keys, periods, self.new.unionByName(history))
+
+    def store(self, table: Table, touched: Touched, results: DataFrame) -> None:
+        """Replace the touched keys' rows in a table divided by period. Other periods are not read."""
+        if table.exists():
+            key = touched.keys.rows.columns
+            results = results.unionByName(lookup_join(table.read(touched.periods), touched.keys, key, "left_anti"))
+        table.replace(results, touched.periods, mark=self.number)
+
+
+def take_in(stream: DataFrame, folder: str, table: Table) -> Run | None:
+    """Journal the stream's new rows for the run after the table's last; None if nothing is new."""
+    number = table.mark() + 1
+    tagged = stream.withColumn("run", F.lit(number))
+    run = Run(number, drain(tagged, f"{folder}/journal", f"{folder}/checkpoint", "run"))
+    return None if number > 1 and run.new.isEmpty() else run
