@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+from tallybridge.functions.expressions import let
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with a costly value computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def whole_object(text: Column | str, members: str) -> Column:

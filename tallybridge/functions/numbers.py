@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 
 EXACT = "decimal(38,0)"
 
 _FLOATING = (T.FloatType, T.DoubleType)
-_PLAIN_NUMBER = r"^ *+[+-]?[0-9]++(\.[0-9]*+)? *+\z"
-_ANY_NUMBER = r"^ *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
+_SMALL_INTEGER = r"^[0-9]{1,18}\z"
+_NUMBER = r"^ *+[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+([eE][+-]?[0-9]++)? *+\z"
 
 
 def whole_number(name: str, data_type: T.DataType) -> Column:
@@ -35,20 +35,18 @@ def whole_number(name: str, data_type: T.DataType) -> Column:
 
 
 def _truncated_text(text: str) -> str:
-    """SQL that cuts the digits at the point; a cast to double or decimal could change them."""
-    sign, whole, fraction, exponent = (
-        f"regexp_extract({text}, r'{_ANY_NUMBER}', {group})" for group in (1, 2, 3, 4)
-    )
-    digits = f"trim(LEADING '0' FROM concat({whole}, {fraction}))"
-    width = f"length({digits}) - length({fraction}) + coalesce(double(nullif({exponent}, '')), 0)"
+    """SQL that truncates through a decimal, since a double would blur long integers.
+
+    The decimal keeps 19 places, and could carry into the units only through 19 nines in a row.
+    The last of those is never part of a 64-bit integer, so it is safely made a zero beforehand.
+    """
+    without_carry = f"replace({text}, '{'9' * 19}', '{'9' * 18}0')"
     return f"""
         CASE
-            WHEN {text} RLIKE r'{_PLAIN_NUMBER}'
-                THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-            WHEN {text} IS NULL OR {text} NOT RLIKE r'{_ANY_NUMBER}' THEN NULL
-            WHEN {digits} = '' OR {width} <= 0 THEN 0
-            WHEN {width} <= 19
-                THEN try_cast(concat({sign}, rpad({digits}, int({width}), '0')) AS BIGINT)
+            WHEN {text} RLIKE r'{_SMALL_INTEGER}' THEN CAST({text} AS BIGINT)
+            WHEN {text} IS NULL OR {text} NOT RLIKE r'{_NUMBER}' THEN NULL
+            WHEN abs(try_cast({text} AS DOUBLE)) < 0.5D THEN 0
+            ELSE try_cast(try_cast({without_carry} AS DECIMAL(38, 19)) AS BIGINT)
         END"""
 
 

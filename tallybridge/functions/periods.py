@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 
 _MONTH_START = "[0-9]{4}-(0[1-9]|1[0-2])-01"
 

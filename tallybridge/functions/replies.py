@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-from tallybridge.functions.documents import as_string, let, whole_object
+from tallybridge.functions.documents import as_string, whole_object
+from tallybridge.functions.expressions import let
 
 ACCEPTED = "OK"
 

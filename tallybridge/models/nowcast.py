@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 from tallybridge.functions.numbers import exact_sum
 from tallybridge.functions.periods import month_number, period_from_number
 from tallybridge.sources.views import View

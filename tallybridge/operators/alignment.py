@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.labels import or_default
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 from tallybridge.operators import dimensions
 from tallybridge.operators.mapping import HELPER_MARKER, is_helper
 from tallybridge.operators.scaling import Settled, crowd_size, lookup_join, settle
@@ -50,8 +49,7 @@ def _keyed(view: View, units: Settled, labels: Settled, helper_marker: str | Non
     names = {measure: view.map_key(measure) for measure in view.measures}
     kept = {measure: name for measure, name in names.items() if not is_helper(name, helper_marker)}
     rows = stack([view], lambda _: [F.col(quoted(measure)).alias(name) for measure, name in kept.items()])
-    rows = rows.where("period IS NOT NULL").withColumn("label", or_default("label"))
-    rows = lookup_join(lookup_join(rows, labels, ["label"], "left"), units, ["place"])
+    rows = lookup_join(dimensions.with_option_combos(rows.where("period IS NOT NULL"), labels), units, ["place"])
     return rows.selectExpr(_KEY, *map(quoted, kept.values()))
 
 

@@ -6,20 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.operators import payloads
-from tallybridge.operators.conversion import Reports
+from tallybridge.operators.reports import LINE, Reports
 from tallybridge.operators.scaling import checkpoint, lookup_join, ranked
 from tallybridge.sources.schemas import CELL
 from tallybridge.sources.table import Table
 
+_VERSION = [*CELL, "int(version) AS version", "value", "landed_at AS valid_from", "valid_to"]
+
 
 def latest_values(reports: Reports) -> DataFrame:
     """Each cell's ``value`` and ``landed_at`` from the row that landed last; ties go to the greatest."""
-
-    def latest(figures: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("landed_at", "value")).alias("newest")
-        return figures.groupBy(CELL).agg(newest).select(*CELL, "newest.value", "newest.landed_at")
-
-    return reports.deliverable().reduce(latest)
+    return reports.deliverable().latest().figures().select(*CELL, "value", "landed_at")
 
 
 def conflicts(reports: Reports) -> DataFrame:
@@ -32,35 +29,32 @@ def conflicts(reports: Reports) -> DataFrame:
             F.max("value").alias("max_value"),
         )
 
-    return reports.deliverable().reduce(spread).where("n_values > 1")
+    return reports.deliverable().contested().reduce(spread).where("n_values > 1")
 
 
 def revision_history(reports: Reports) -> DataFrame:
     """Each cell's versions, valid from the landing of a changed value until that of the next."""
-    history = reports.deliverable().reduce(_history_by_window, _history_by_rank)
-    return history.selectExpr(*CELL, "int(version) AS version", "value", "landed_at AS valid_from", "valid_to")
-
-
-def _one_per_instant(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*CELL, "landed_at").agg(F.max("value").alias("value"))
+    return reports.deliverable().reduce(_history_by_window, _history_by_rank)
 
 
 def _history_by_window(figures: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(CELL).orderBy("landed_at", F.desc("value"))
+    in_order = Window.partitionBy(*LINE, "data_element").orderBy("landed_at", F.desc("value"))
     arrivals = figures.select(*CELL, "landed_at", "value", F.lag("landed_at").over(in_order).alias("earlier"))
     instants = arrivals.where("earlier IS DISTINCT FROM landed_at")
     starts = instants.withColumn("before", F.lag("value").over(in_order)).where("before IS DISTINCT FROM value")
-    return starts.withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("landed_at").over(in_order)})
+    spans = {"version": F.row_number().over(in_order), "valid_to": F.lead("landed_at").over(in_order)}
+    return starts.withColumns(spans).selectExpr(_VERSION)
 
 
 def _history_by_rank(figures: DataFrame) -> DataFrame:
     """The same history for cells too long for one task: neighbours are found by joining on rank."""
-    instants = checkpoint(ranked(_one_per_instant(figures), CELL, ["landed_at"], "turn"))
+    instants = figures.groupBy(*CELL, "landed_at").agg(F.max("value").alias("value"))
+    instants = checkpoint(ranked(instants, CELL, ["landed_at"], "turn"))
     before = instants.selectExpr(*CELL, "turn + 1 AS turn", "value AS before")
     starts = instants.join(before.hint("merge"), [*CELL, "turn"], "left").where("before IS DISTINCT FROM value")
     versions = checkpoint(ranked(starts, CELL, ["landed_at"], "version"))
     after = versions.selectExpr(*CELL, "version - 1 AS version", "landed_at AS valid_to")
-    return versions.join(after.hint("merge"), [*CELL, "version"], "left")
+    return versions.join(after.hint("merge"), [*CELL, "version"], "left").selectExpr(_VERSION)
 
 
 def stored_cells(server_values: DataFrame, *more: str) -> DataFrame:
@@ -94,7 +88,14 @@ def delta_payloads(reports: Reports, server_values: DataFrame, mapping: DataFram
 
     A cell goes into a payload of every dataset that the mapping pairs with its element.
     """
-    held = stored_cells(server_values).hint("merge")
-    changed = latest_values(reports).join(held, [*CELL, "value"], "left_anti")
+    published = server_values.where(F.col("data_element").isin([target.data_element for target in reports.targets]))
+    held = published.groupBy(LINE).agg(F.expr("map_from_entries(collect_set(struct(data_element, value))) AS held"))
+    latest = reports.deliverable().latest()
+    compared = Reports(latest.rows.join(held.hint("merge"), LINE, "left"), reports.targets)
     data_sets = mapping.select("data_element", "data_set").distinct()
-    return payloads.nest(lookup_join(changed, data_sets, ["data_element"]))
+
+    def changed(figures: DataFrame) -> DataFrame:
+        values = figures.where("value IS DISTINCT FROM held[data_element]").drop("data_set")
+        return payloads.nest(lookup_join(values, data_sets, ["data_element"]))
+
+    return compared.reduce(changed)

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.scaling import crowd_size, find_crowd, lookup_join, settle
+from tallybridge.operators.scaling import Crowd, crowd_size, find_crowd, lookup_join, settle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,16 +24,12 @@ def connected_components(links: DataFrame, group: str) -> DataFrame:
     A group with few enough links is solved inside one task. Crowded groups are solved by joins.
     """
     links = settle(links.where("a != b"))
-    crowd = find_crowd(links.rows, [group]) if links.n_rows > crowd_size(links.rows.sparkSession) else None
+    crowd = find_crowd(links.rows, [group]) if links.n_rows > crowd_size(links.rows.sparkSession) else Crowd()
 
     def within_tasks(rows: DataFrame) -> DataFrame:
         return rows.groupBy(group).applyInArrow(_label_group, "node STRING, component STRING")
 
-    if not crowd:
-        return within_tasks(links.rows)
-    if not crowd.is_complete:
-        return _by_stars(links.rows)
-    return within_tasks(links.rows.where(~crowd.holds_row)).union(_by_stars(links.rows.where(crowd.holds_row)))
+    return crowd.split(links.rows, within_tasks, _by_stars)
 
 
 def _label_group(links: pa.Table) -> pa.Table:

@@ -1,110 +1,49 @@
 """From wide view rows to data values: one whole number per place, month, combo and element.
 
-A view row yields several values, so rows stay wide for as long as possible. They are matched
-to ids and shuffled with their figures packed in one array, and are unpivoted only afterwards,
-inside the task that holds their *report*: everything that one org unit states for one period.
-Whatever is computed per value, cell or payload then needs no further shuffle.
+Each measure belongs to one view, so the views are stacked and never joined to each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.labels import or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.dimensions import Levels
 from tallybridge.operators.mapping import HELPER_MARKER, Target, published_targets, usable_mappings
-from tallybridge.operators.scaling import Crowd, find_crowd, lookup_join, settle
+from tallybridge.operators.reports import Reports
+from tallybridge.operators.scaling import find_crowd, lookup_join, settle
 from tallybridge.session import concurrently, no_rows
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.views import View, stack
 
-REPORT = ["org_unit", "period"]
-VALUE_KEY = ["org_unit", "category_option_combo", "period", "slot", "value"]
 VALUE_COLUMNS = ["org_unit", "category_option_combo", "period", "db_column", "value", "data_set", "data_element"]
 
-Step = Callable[[DataFrame], DataFrame]
 
+def pack(
+    views: Sequence[View], mapping: DataFrame, helper_marker: str | None = HELPER_MARKER
+) -> tuple[DataFrame, list[Target]]:
+    """The stacked views with ``first_slot`` and ``figures``, and the target of each slot.
 
-def packed_rows(views: Sequence[View], targets: Sequence[Target]) -> DataFrame:
-    """The stacked views, each row with its published measures as whole numbers in ``figures``.
-
-    A measure's *slot* is its position in ``targets``; a row's figures start at ``first_slot``.
-    Views without a published measure are not read.
+    Columns that are not published are not read, nor are views that have no published column.
     """
+    targets = published_targets(mapping, views, helper_marker)
     slots = {target.map_key: slot for slot, target in enumerate(targets)}
 
     def published(view: View) -> list[str]:
         return [measure for measure in view.measures if view.map_key(measure) in slots]
 
-    def pack(view: View) -> list[Column]:
+    def packed(view: View) -> list[Column]:
         measures = published(view)
         first_slot = slots[view.map_key(measures[0])] if measures else 0
         figures = F.array(*map(view.value, measures)).cast("ARRAY<BIGINT>")
         return [F.lit(first_slot).alias("first_slot"), figures.alias("figures")]
 
     needed = [view if published(view) else View(view.name, view.rows.where("false")) for view in views]
-    return stack(needed, pack).drop("db_view")
-
-
-def unpivot(packed: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """One row per figure that has a value, with its slot, db_column, data_set and data_element."""
-    figures = packed.select("*", F.posexplode_outer("figures").alias("position", "value")).where("value IS NOT NULL")
-    slotted = figures.withColumn("slot", F.expr("first_slot + position"))
-    return with_targets(slotted.drop("figures", "first_slot", "position"), targets)
-
-
-def with_targets(rows: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """Add the db_column, data_set and data_element that each row's ``slot`` stands for."""
-    fields = {"db_column": "map_key", "data_set": "data_set", "data_element": "data_element"}
-    return rows.withColumns(
-        {
-            name: F.get(F.lit([getattr(target, field) for target in targets]).cast("ARRAY<STRING>"), "slot")
-            for name, field in fields.items()
-        }
-    )
-
-
-@dataclass(frozen=True)
-class Reports:
-    """Packed rows that have a period, an ``org_unit`` and, if known, a ``category_option_combo``.
-
-    ``crowd`` marks the rows of places that have too many rows for one task.
-    """
-
-    rows: DataFrame
-    targets: Sequence[Target]
-    crowd: Crowd
-
-    def deliverable(self) -> Reports:
-        """Without the rows whose label matches no option combo, which the server cannot file."""
-        return replace(self, rows=self.rows.where("category_option_combo IS NOT NULL"))
-
-    def reduce(self, step: Step, crowded_step: Step | None = None) -> DataFrame:
-        """Apply a step to the unpivoted figures. It must treat each report on its own.
-
-        Ordinary reports are gathered while they are still wide. Crowded ones are not gathered at
-        all: the step's own partial aggregation spreads them by its finer keys. A step that has
-        none, such as a window, comes with a ``crowded_step`` that gives the same result.
-        """
-
-        def gathered(rows: DataFrame) -> DataFrame:
-            return step(unpivot(rows.repartition(*REPORT), self.targets))
-
-        def scattered(rows: DataFrame) -> DataFrame:
-            return (crowded_step or step)(unpivot(rows, self.targets))
-
-        if not self.crowd:
-            return gathered(self.rows)
-        if not self.crowd.is_complete:
-            return scattered(self.rows)
-        crowded = self.crowd.holds_row
-        return gathered(self.rows.where(~crowded)).unionByName(scattered(self.rows.where(crowded)))
+    return stack(needed, packed).drop("db_view"), targets
 
 
 def resolve_reports(
@@ -118,23 +57,22 @@ def resolve_reports(
     """Match the views' rows to org units and option combos.
 
     Rows without a period or a known place are left out. A name shared by several units or combos
-    gives a row for each.
+    gives a row for each. The lookups are prepared at once; the rows themselves stay a lazy plan.
     """
     spark = mapping.sparkSession
     views = views or [View("none", no_rows(spark, "district STRING, reported_month DATE"))]
-    keys = stack(views)
-    targets, units, labels, crowd = concurrently(
+    names = stack(views)
+    (rows, targets), units, labels, crowd = concurrently(
         spark,
         [
-            lambda: published_targets(mapping, views, helper_marker),
+            lambda: pack(views, mapping, helper_marker),
             lambda: settle(dimensions.places(org_units, levels)),
-            lambda: settle(dimensions.label_lookup(keys, option_combos)),
-            lambda: find_crowd(keys, ["place"]),
+            lambda: settle(dimensions.label_lookup(names, option_combos)),
+            lambda: find_crowd(names, ["place"]),
         ],
     )
-    rows = packed_rows(views, targets).where("period IS NOT NULL").withColumn("label", or_default("label"))
-    rows = lookup_join(rows, labels, ["label"], "left").drop("label")
-    return Reports(lookup_join(rows, units, ["place"], crowd=crowd), targets, crowd)
+    labelled = dimensions.with_option_combos(rows.where("period IS NOT NULL"), labels)
+    return Reports(lookup_join(labelled, units, ["place"], crowd=crowd), targets, crowd)
 
 
 def reports_of(tables: Catalog, months: Iterable[date | str] | None = None) -> Reports:
@@ -150,5 +88,4 @@ def periods_in(views: Sequence[View]) -> list[str]:
 
 def data_values(reports: Reports) -> DataFrame:
     """The distinct data values. Differing values for one cell all stay; nothing is summed."""
-    distinct = reports.reduce(lambda figures: figures.select(VALUE_KEY).distinct())
-    return with_targets(distinct, reports.targets).select(VALUE_COLUMNS)
+    return reports.distinct().figures().select(VALUE_COLUMNS)

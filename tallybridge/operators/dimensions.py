@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.labels import category_combo_key, option_combo_key, or_default
+from tallybridge.operators.scaling import Settled, lookup_join
 from tallybridge.sources.views import View, stack
 
 
@@ -65,6 +66,11 @@ def label_lookup(rows: DataFrame, option_combos: DataFrame) -> DataFrame:
     return match_labels(labels, option_combos).select("label", "category_option_combo")
 
 
+def with_option_combos(rows: DataFrame, labels: Settled) -> DataFrame:
+    """Replace ``label`` by each ``category_option_combo`` that a :func:`label_lookup` has for it, or null."""
+    return lookup_join(rows.withColumn("label", or_default("label")), labels, ["label"], "left").drop("label")
+
+
 def place_matches(views: Sequence[View], org_units: DataFrame) -> DataFrame:
     """Each view's distinct places with their row counts, once per matching unit or with none."""
     counts = stack(views).groupBy("db_view", "place").agg(F.count("*").alias("n_rows"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.conversion import Reports
+from tallybridge.operators.reports import REPORT, Reports
 from tallybridge.operators.scaling import ranked
 from tallybridge.sources.schemas import PAYLOAD
 
@@ -37,7 +37,7 @@ def nest(values: DataFrame, *told_apart_by: str) -> DataFrame:
     Copies collapse before any shuffle, so a task never holds more of a payload than the payload
     itself. Equal entries stay apart only if they differ in a column of ``told_apart_by``.
     """
-    return render(values.groupBy(PAYLOAD).agg(F.collect_set(entry(*told_apart_by)).alias("entries")))
+    return render(values.groupBy(*REPORT, "data_set").agg(F.collect_set(entry(*told_apart_by)).alias("entries")))
 
 
 def payloads(reports: Reports) -> DataFrame:
@@ -47,7 +47,7 @@ def payloads(reports: Reports) -> DataFrame:
 
 def payload_keys(reports: Reports) -> DataFrame:
     """The dataset, org unit and period of each payload, without building it."""
-    return reports.deliverable().reduce(lambda figures: figures.select(PAYLOAD).distinct())
+    return reports.deliverable().figures().select(PAYLOAD).distinct()
 
 
 def with_batch_numbers(keyed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -74,10 +74,14 @@ def summary_messages(tallies: DataFrame, title: str = SUMMARY_TITLE) -> DataFram
 
 
 def import_conflicts(receipts: DataFrame) -> DataFrame:
-    """How often the server refused each element for each reason, by dataset and period."""
+    """How often the server refused each element for each reason, by dataset and period.
+
+    Most replies hold no list other than empty ones, and are not even parsed.
+    """
     listed = F.try_variant_get(parse_reply("body")["response"], "$.conflicts", "ARRAY<VARIANT>")
     conflicts = (
-        receipts.select("receipt_id", *PAYLOAD, F.posexplode(listed).alias("position", "conflict"))
+        receipts.where("contains(replace(body, '[]'), '[')")
+        .select("receipt_id", *PAYLOAD, F.posexplode(listed).alias("position", "conflict"))
         .where(documents.is_object(F.col("conflict")))
         .withColumn("data_element", F.try_variant_get("conflict", "$.object", "string"))
         .withColumn("error_code", F.try_variant_get("conflict", "$.errorCode", "string"))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 from tallybridge.session import checkpoint_root
 
 CROWD_SETTING = "spark.tallybridge.crowdedRows"
@@ -22,6 +22,8 @@ _STREAM_SALTS = 16
 _BYTES_PER_FIELD = 16
 _PAGE_BYTES = 1 << 20
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class Settled(NamedTuple):
     """A checkpointed frame, with figures measured while it was written."""
@@ -35,8 +37,8 @@ class Settled(NamedTuple):
 class Crowd(NamedTuple):
     """The keys that have too many rows for one task, by their hashes."""
 
-    keys: Sequence[str]
-    hashes: Sequence[int]
+    keys: Sequence[str] = ()
+    hashes: Sequence[int] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -50,6 +52,14 @@ class Crowd(NamedTuple):
         """False if there are so many crowded keys that only the largest are listed."""
         return len(self.hashes) < _MAX_CROWDED_KEYS
 
+    def split(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
+        """Apply one step to the rows of ordinary keys and another to those of crowded keys."""
+        if not self:
+            return ordinary(rows)
+        if not self.is_complete:
+            return crowded(rows)
+        return ordinary(rows.where(~self.holds_row)).unionByName(crowded(rows.where(self.holds_row)))
+
 
 def crowd_size(spark: SparkSession) -> int:
     """The number of rows from which a key is split over tasks. It never changes a result."""

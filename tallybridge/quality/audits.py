@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.functions.expressions import text_array
 from tallybridge.functions.labels import option_combo_key, or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.cells import stored_cells
-from tallybridge.operators.conversion import VALUE_KEY, Reports, with_targets
+from tallybridge.operators.reports import LINE, Reports
 from tallybridge.operators.mapping import HELPER_MARKER, map_key, usable_mappings
 from tallybridge.operators.scaling import lookup_join, settle
 from tallybridge.sources.schemas import CELL
@@ -61,22 +62,15 @@ def mismatched_combos(
     reports: Reports, sheet: DataFrame, option_combos: DataFrame, category_combos: DataFrame
 ) -> DataFrame:
     """Count the values whose option combo is not of the disaggregation that the sheet declares."""
-    group = ["slot", "category_option_combo", "period"]
-    per_unit = reports.deliverable().reduce(
-        lambda figures: figures.select(VALUE_KEY).distinct().groupBy(*group, "org_unit").count()
-    )
-    counts = per_unit.groupBy(group).agg(F.sum("count").alias("n_values"), F.count("*").alias("n_org_units"))
     winners = sheet.where(F.col("sheet_row").isin([target.sheet_row for target in reports.targets]))
     allowed = (
         dimensions.with_category_combos(winners, category_combos)
         .join(option_combos, "category_combo")
         .select(map_key().alias("db_column"), "category_option_combo")
     )
-    return (
-        with_targets(counts, reports.targets)
-        .join(allowed, ["db_column", "category_option_combo"], "left_anti")
-        .select("db_column", "category_option_combo", "period", "data_element", "n_values", "n_org_units")
-    )
+    group = ["db_column", "category_option_combo", "period", "data_element"]
+    misfiled = lookup_join(reports.deliverable().distinct().figures(), allowed, group[:2], "left_anti")
+    return misfiled.groupBy(group).agg(F.count("*").alias("n_values"), F.count_distinct("org_unit").alias("n_org_units"))
 
 
 def stale_values(reports: Reports, server_values: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -84,19 +78,18 @@ def stale_values(reports: Reports, server_values: DataFrame, mapping: DataFrame)
 
     The views are not unpivoted for this: a wide row only has to say which of its slots are filled.
     """
-    key = ["org_unit", "period", "category_option_combo"]
     filled = "array_compact(transform(figures, (figure, at) -> IF(figure IS NULL, NULL, first_slot + at)))"
     supplied = settle(
-        reports.rows.selectExpr(*key, f"{filled} AS filled").distinct(),
+        reports.rows.selectExpr(*LINE, f"{filled} AS filled").distinct(),
         periods=F.expr("collect_set(IF(size(filled) > 0, period, NULL))"),
     )
-    keys = F.lit([target.map_key for target in reports.targets]).cast("ARRAY<STRING>")
+    keys = text_array(target.map_key for target in reports.targets)
     slot = (F.array_position(keys, F.col("map_key")) - 1).cast("int")
     slots = mapping.groupBy("data_element").agg(F.collect_set(slot).alias("slots"))
 
     held = server_values.where(F.col("value").isNotNull() & F.col("period").isin(list(supplied.totals["periods"])))
     cells = stored_cells(lookup_join(held, slots, ["data_element"]), "last_updated", "slots").alias("cell")
-    covered = " AND ".join([*(f"cell.{name} = source.{name}" for name in key), "arrays_overlap(slots, filled)"])
+    covered = " AND ".join([*(f"cell.{name} = source.{name}" for name in LINE), "arrays_overlap(slots, filled)"])
     stale = cells.join(supplied.rows.alias("source").hint("merge"), F.expr(covered), "left_anti")
     return stale.select(*CELL, "value", "last_updated")
 

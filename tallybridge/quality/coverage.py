@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybridge.functions.expressions import text_array
 from tallybridge.functions.periods import Schedule, month_number, period_from_number
 from tallybridge.operators import dimensions
 from tallybridge.operators.scaling import checkpoint, settle
@@ -36,7 +37,7 @@ def completeness(view: View, org_units: DataFrame, schedule: Schedule = Schedule
         .groupBy("district", "period")
         .agg(F.sum("count").alias("n_reported"), F.sum(F.when(on_time, F.col("count"))).alias("n_on_time"))
     )
-    periods = F.lit(sorted(reports.totals["periods"])).cast("ARRAY<STRING>")
+    periods = text_array(reports.totals["periods"])
     expected = wards.groupBy("district").agg(F.sum("count").alias("n_expected")).withColumn("period", F.explode(periods))
     counts = expected.join(reported, ["district", "period"], "left").fillna(0, ["n_reported", "n_on_time"])
     return counts.withColumn("completeness", F.expr("n_reported / n_expected"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallybridge.functions.labels import or_default
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted, text_array
 from tallybridge.operators import dimensions
 from tallybridge.operators.mapping import HELPER_MARKER, is_helper, view_targets
 from tallybridge.operators.scaling import lookup_join, settle
@@ -88,9 +88,7 @@ def reconciliation(
         return [F.concat(*letters).alias("pattern")]
 
     rows = _checked_rows(views, mapping, org_units, option_combos, pattern)
-    keys = F.coalesce(
-        *(F.when(F.col("db_view") == name, F.lit(keys).cast("ARRAY<STRING>")) for name, keys in columns.items())
-    )
+    keys = F.coalesce(*(F.when(F.col("db_view") == name, text_array(mapped)) for name, mapped in columns.items()))
     outcome = f"""
         CASE WHEN contains(db_column, '{HELPER_MARKER}') THEN 'dropped'
              WHEN period IS NULL THEN 'bad_period'

@@ -50,9 +50,13 @@ class Catalog:
         path = f"{self.folder.path}/{name}.parquet"
         if name == "element_map":
             return exports.checked_sheet(self.spark.read.parquet(path))
-        schema = self.view_schemas.get(name) or schemas.TABLES.get(name)
+        schema = self.schema(name)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
+    def schema(self, name: str) -> str | None:
+        """The declared schema of a table, if it has one."""
+        return self.view_schemas.get(name) or schemas.TABLES.get(name)
+
     def view(self, name: str) -> View | None:
         """The stored or query-defined view of exactly this name, if there is one."""
         if name in self.view_schemas:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 from tallybridge.session import no_rows
 from tallybridge.sources.staging import CSV_READ_OPTIONS
 from tallybridge.sources.views import View

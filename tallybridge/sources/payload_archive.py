@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.documents import let, whole_object
+from tallybridge.functions.documents import whole_object
+from tallybridge.functions.expressions import let
 from tallybridge.sources.table import Table
 
 _MEMBERS = """orgUnit: STRING, period: STRING, dataSet: STRING,

@@ -23,7 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallybridge.functions.names import quoted
+from tallybridge.functions.expressions import quoted
 from tallybridge.session import no_rows
 from tallybridge.sources.files import Folder
 
