@@ -40,7 +40,7 @@ def _truncated_text(text: str) -> str:
     The decimal keeps 19 places, and could carry into the units only through 19 nines in a row.
     The last of those is never part of a 64-bit integer, so it is safely made a zero beforehand.
     """
-    without_carry = f"replace({text}, '{'9' * 19}', '{'9' * 18}0')"
+    without_carry = rf"regexp_replace({text}, r'((?:9\.?){{18}})9', r'$1\0')"
     return f"""
         CASE
             WHEN {text} RLIKE r'{_SMALL_INTEGER}' THEN CAST({text} AS BIGINT)

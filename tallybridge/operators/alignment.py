@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import quoted
 from tallybridge.operators import dimensions
 from tallybridge.operators.mapping import HELPER_MARKER, is_helper
-from tallybridge.operators.scaling import Settled, crowd_size, lookup_join, settle
+from tallybridge.operators.scaling import Settled, crowd_size, lookup_join, scatter, settle
 from tallybridge.session import concurrently
 from tallybridge.sources.views import View, stack
 
@@ -87,10 +87,9 @@ def _join_by_tiles(sides: Sequence[DataFrame], grids: Settled) -> DataFrame:
         stride = " * ".join(["1L", *sizes[:at]])
         others = " * ".join(["1L", *sizes[:at], *sizes[at + 1 :]])
         tile = f"(i DIV ({stride}) * {sizes[at]} + own) * ({stride}) + i % ({stride})"
-        scatter = F.xxhash64(F.spark_partition_id(), *map(quoted, side.columns))
         tiled.append(
             lookup_join(side, grids, ["key"], "left")
-            .withColumn("own", F.pmod(scatter, F.expr(sizes[at])))
+            .withColumn("own", F.pmod(scatter(side), F.expr(sizes[at])))
             .selectExpr("*", f"explode(sequence(0, {others} - 1)) AS i")
             .selectExpr(
                 *map(quoted, side.columns), f"{tile} AS tile", f"size(array_remove(slices, 0L)) AS sides_{at}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -18,7 +20,8 @@ DEFAULT_CROWD = 50_000
 
 _MAX_CROWDED_KEYS = 20_000
 _SAMPLED_PER_CROWD = 100
-_STREAM_SALTS = 16
+# Pieces reach tasks by hash, so they even out only if there are many more of them than tasks.
+_PIECES_PER_TASK = 16
 _BYTES_PER_FIELD = 16
 _PAGE_BYTES = 1 << 20
 
@@ -35,22 +38,32 @@ class Settled(NamedTuple):
 
 
 class Crowd(NamedTuple):
-    """The keys that have too many rows for one task, by their hashes."""
+    """The keys that have too many rows for one task: their hashes, by how many pieces they need."""
 
     keys: Sequence[str] = ()
-    hashes: Sequence[int] = ()
+    hashes_by_pieces: Mapping[int, Sequence[int]] = MappingProxyType({})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_pieces)
+
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces to cut a row's key; 1 if it is not crowded."""
+        key = f"xxhash64({', '.join(self.keys)})"
+        cases = (
+            f"WHEN {key} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {pieces}"
+            for pieces, hashes in self.hashes_by_pieces.items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if self else "1")
 
     @property
     def holds_row(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        return self.pieces > 1
 
     @property
     def is_complete(self) -> bool:
         """False if there are so many crowded keys that only the largest are listed."""
-        return len(self.hashes) < _MAX_CROWDED_KEYS
+        return sum(map(len, self.hashes_by_pieces.values())) < _MAX_CROWDED_KEYS
 
     def split(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Apply one step to the rows of ordinary keys and another to those of crowded keys."""
@@ -114,7 +127,17 @@ def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
     fraction = min(1.0, _SAMPLED_PER_CROWD / crowd)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     largest = counts.where(F.col("count") >= crowd * fraction).orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
-    return Crowd(keys, [row.key for row in largest.collect()])
+    hashes_by_pieces: dict[int, list[int]] = {}
+    for key, count in largest.collect():
+        pieces = 4 ** math.ceil(math.log(count / (crowd * fraction), 4))
+        hashes_by_pieces.setdefault(pieces * _PIECES_PER_TASK, []).append(key)
+    return Crowd(keys, hashes_by_pieces)
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A hash that tells rows apart, even copies read by different tasks, and is the same on a retry."""
+    plain = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return F.xxhash64(F.spark_partition_id(), *plain)
 
 
 def lookup_join(
@@ -127,8 +150,9 @@ def lookup_join(
     """Join many rows to a lookup of any size: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The lookup is measured, and broadcast if it is within the session's threshold. Otherwise both
-    sides are shuffled: the rows of crowded keys are dealt out over all partitions, and only the
-    lookup rows of those keys are copied to meet them. ``crowd`` saves finding such keys again.
+    sides are shuffled: the rows of crowded keys are cut into pieces, and only the lookup rows of
+    those keys are copied to meet them. ``crowd`` saves finding such keys again. A stream cannot be
+    sampled beforehand, so all its keys are cut into a few pieces.
     """
     spark, on = rows.sparkSession, list(on)
     lookup = lookup if isinstance(lookup, Settled) else settle(lookup)
@@ -136,13 +160,13 @@ def lookup_join(
         return rows.join(F.broadcast(lookup.rows), on, how)
 
     if rows.isStreaming:
-        salts = F.lit(min(_STREAM_SALTS, shuffle_partitions(spark)))
+        salts = F.lit(_PIECES_PER_TASK)
     else:
         crowd = find_crowd(rows, on) if crowd is None else crowd
         if not crowd:
             return rows.join(lookup.rows.hint("merge"), on, how)
-        salts = F.when(crowd.holds_row, shuffle_partitions(spark)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        salts = crowd.pieces
+    dealt = rows.withColumn("_salt", F.pmod(scatter(rows), salts).cast("int"))
     copied = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,6 +20,8 @@ from tallybridge.sources.views import View
 
 log = logging.getLogger(__name__)
 
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
 
 class Archive(NamedTuple):
     """The rows of the usable files, and the ``file`` and ``header`` of those set aside."""
@@ -39,7 +42,7 @@ def read_csv_archive(spark: SparkSession, path: str, name: str, schema: str) ->
     headers = _headers(spark, path).checkpoint()
     files_by_header: dict[str, list[str]] = {}
     for file, header in headers.toLocalIterator():
-        files_by_header.setdefault(header, []).append(unquote(file))
+        files_by_header.setdefault(header, []).append(_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
 
     frames, unusable = [declared.rows], []
     for header, files in files_by_header.items():

@@ -61,3 +61,9 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str, free_json: bo
             [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows] for rows in (actual, expected)
         )
     assert_same_rows(actual, expected)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
