@@ -27,6 +27,7 @@ def outliers(server_values: DataFrame, threshold: float = 3.5) -> DataFrame:
         .withColumn("mad", median_of_sorted("deviations"))
         .selectExpr("*", "inline_outer(months)")
         .withColumn("score", F.expr(f"try_divide({_NORMAL_SCALE}D * (value - median), mad)"))
-        .where(F.abs("score") > threshold)
+        # Without coalesce, Spark infers a null check on mad and repeats all the sorting to apply it early.
+        .where(F.expr("coalesce(abs(score), -1)") > threshold)
         .select("org_unit", "period", "data_element", "category_option_combo", "value", "median", "mad", "score")
     )

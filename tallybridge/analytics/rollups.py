@@ -67,7 +67,8 @@ def by_quarter_and_year(server_values: DataFrame) -> DataFrame:
 def by_category_option(server_values: DataFrame, option_combos: DataFrame) -> DataFrame:
     """Each element's monthly total and share under every single option, such as one sex."""
     month = ["data_element", "period"]
-    totals = monthly_cells(server_values).groupBy(*month, "category_option_combo").agg(exact_sum("value").alias("total"))
+    cells = monthly_cells(server_values)
+    totals = cells.groupBy(*month, "category_option_combo").agg(exact_sum("value").alias("total"))
     tokens = F.array_distinct(F.array_remove(F.split(option_combo_key("combo"), ","), ""))
     options = option_combos.select("category_option_combo", tokens.alias("options"))
     # Every value also counts under the null option, which so collects the element's whole total.

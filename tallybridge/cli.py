@@ -2,8 +2,8 @@
 
 Commands that send requests rehearse, storing what they would send, unless given ``--server``.
 Secrets come from the environment, so that they do not show in a list of processes:
-TALLYBRIDGE_AUTHORIZATION is sent as the Authorization header, and TALLYBRIDGE_WEBHOOK is the
-address to which ``publish`` posts its summary.
+TALLYBRIDGE_AUTHORIZATION is sent as the Authorization header, TALLYBRIDGE_DATABASE_PASSWORD goes
+with ``--database``, and TALLYBRIDGE_WEBHOOK is the address to which ``publish`` posts its summary.
 """
 
 from __future__ import annotations

@@ -48,9 +48,10 @@ class Courier:
         """
         outbox = settle(self.sender.prepare(requests).withColumn("_batch", F.xxhash64(*batch)))
         first_id = next_id = log.mark()
+        n_lanes = max(1, min(self.max_in_flight, outbox.n_rows))
         for wave in self._waves(outbox):
-            receipts = self._receipts(wave, order, next_id)
-            next_id += outbox.n_rows * self.max_in_flight
+            receipts = self._receipts(wave, order, n_lanes, next_id)
+            next_id += outbox.n_rows * n_lanes
             log.append(receipts, mark=next_id)
         return log.read().where(F.col("receipt_id") >= first_id)
 
@@ -65,9 +66,9 @@ class Courier:
         waves.replace(outbox.rows.withColumn("wave", wave).hint("rebalance", "wave"))
         return [waves.read([name]).drop("wave") for name in waves.partitions()]
 
-    def _receipts(self, requests: DataFrame, order: Sequence[str], first_id: int) -> DataFrame:
-        """One task per request that may be in flight, each sending its batches one by one."""
-        lanes = requests.repartition(self.max_in_flight, "_batch").sortWithinPartitions("_batch", *order)
+    def _receipts(self, requests: DataFrame, order: Sequence[str], n_lanes: int, first_id: int) -> DataFrame:
+        """A lane is a task that sends its batches one request at a time, and numbers its receipts."""
+        lanes = requests.repartition(n_lanes, "_batch").sortWithinPartitions("_batch", *order)
         kept = requests.drop(*(name for name in requests.columns if name.startswith("_")))
         kept = kept.withColumnRenamed("body", "request_body") if self.sender.keeps_requests else kept.drop("body")
         send = partial(senders.send_in_order, self.sender, kept.columns)
@@ -75,7 +76,7 @@ class Courier:
         if "not_before" in sent.columns:
             sent = sent.withColumn("sent_at", F.greatest("sent_at", "not_before")).drop("not_before")
         position = F.monotonically_increasing_id() % _IDS_PER_TASK
-        receipt_id = first_id + position * self.max_in_flight + F.spark_partition_id()
+        receipt_id = first_id + position * n_lanes + F.spark_partition_id()
         return sent.select(receipt_id.alias("receipt_id"), "*")
 
 

@@ -62,8 +62,10 @@ def sync(tables: Catalog, output: str, courier: Courier) -> DataFrame:
         return bundles(created.selectExpr("element_id AS target_id", "body"), "dataElements")
 
     def patches() -> DataFrame:
-        columns = ["'PATCH' AS method", "path", "array(element_id) AS target_ids", "sheet_row", "category_combo", "body"]
-        return checkpoint(metadata.patches(sheet, tables["category_combos"]).selectExpr(*columns))
+        requests = metadata.patches(sheet, tables["category_combos"]).selectExpr(
+            "'PATCH' AS method", "path", "array(element_id) AS target_ids", "sheet_row", "category_combo", "body"
+        )
+        return checkpoint(requests)
 
     def memberships() -> DataFrame:
         rewritten = metadata.rewritten_datasets(sheet, documents)
@@ -101,5 +103,6 @@ def sent_documents(receipts: DataFrame) -> DataFrame:
     if "request_body" not in receipts.columns:
         receipts = receipts.withColumn("request_body", F.lit(None).cast("string"))
     listed = "map_values(from_json(request_body, 'MAP<STRING, ARRAY<VARIANT>>'))[0]"
-    bodies = f"IF(method = 'POST', transform({listed}, document -> to_json(document)), array(request_body))"
-    return receipts.selectExpr("phase", "method", "path", f"inline(arrays_zip(target_ids, coalesce({bodies}, array()))) AS (target_id, body)")
+    bundled = f"coalesce(transform({listed}, document -> to_json(document)), array())"
+    documents = f"arrays_zip(target_ids, IF(method = 'POST', {bundled}, array(request_body)))"
+    return receipts.selectExpr("phase", "method", "path", f"inline({documents}) AS (target_id, body)")

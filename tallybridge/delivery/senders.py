@@ -102,6 +102,8 @@ class HttpSender(Sender):
     def _exchange(self, request: Request) -> Reply:
         self._connection = self._connection or self.connect()
         target = self.url.path.rstrip("/") + quote(request["path"], safe="/?=")
+        if self.url.query:
+            target += ("&" if "?" in target else "?") + self.url.query
         self._connection.request(request["method"], target, (request["body"] or "").encode(), self.headers)
         response = self._connection.getresponse()
         return Reply(response.status, response.read().decode(errors="replace"))

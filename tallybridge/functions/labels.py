@@ -19,6 +19,8 @@ _REWRITES = (
     (rf"(\d+)\D+(\d+)?{_SPACE}*(year|mon|week|day){_WORD}+", "$1-$2$3"),
     (r"(\d+)\D*(trimester).*", "$1_$2"),
 )
+# What separates the names of categories.
+_CATEGORY_SEPARATOR = rf"{_SPACE}*(?:,|and){_SPACE}*"
 
 
 def option_combo_key(label: Column | str) -> Column:
@@ -43,7 +45,7 @@ def category_combo_key(names: Column | str) -> Column:
     A lower-case ``and`` separates names even inside a word, and names are sorted before they
     are lower-cased.
     """
-    pieces = F.sort_array(F.split(names, f"{_FLAGS}{_SPACE}*(?:,|and){_SPACE}*"))
+    pieces = F.sort_array(F.split(names, _FLAGS + _CATEGORY_SEPARATOR))
     return F.lower(F.translate(F.array_join(pieces, ","), " ", "_"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import quoted
@@ -21,9 +21,11 @@ def nowcast(view: View, measure: str, first_period: str, days_waited: int = 7) -
     each is valued like the rows that are in. A late row is learned from only from the first
     cut-off after it landed, so nothing later than a cut-off affects that estimate.
     """
+    # The other columns tell an exact repeat, which counts once, from a correction, which counts too.
+    rest = F.struct(*(quoted(name) for name in view.types if name not in ("district", "landed_at")))
     rows = (
-        view.rows.where(F.col("district").isNotNull() & view.period.isNotNull() & view.value(measure).isNotNull())
-        .select("district", view.period.alias("period"), view.value(measure).alias("value"), "landed_at", _identity(view))
+        view.rows.select("district", "landed_at", view.period.alias("period"), view.value(measure).alias("value"), rest)
+        .dropna(subset=["district", "period", "value"])
         .distinct()
         .withColumn("due", month_number("period"))
         .withColumn("shifted", F.expr(f"date(landed_at) - {days_waited}"))
@@ -41,18 +43,17 @@ def nowcast(view: View, measure: str, first_period: str, days_waited: int = 7) -
     late = F.sum(F.col("n_landed") - F.col("n_early")).over(so_far.rangeBetween(1 - _MONTHS_REMEMBERED, 0))
     early = F.sum("n_early").over(so_far.rangeBetween(-_MONTHS_REMEMBERED, -1))
     n_months = F.least(F.col("month") - F.min("first_due").over(so_far), F.lit(_MONTHS_REMEMBERED))
-    # The largest figure is left out of the mean, since it may well be a typing slip.
-    per_row = "IF(n_early > 1, double(early_total - largest) / (n_early - 1), double(early_total))"
+    # Typing slips must not be multiplied: the largest figure is left out of the mean, and the mean
+    # is held to twice its recent median.
+    mean = "IF(n_early > 1, double(early_total - largest) / (n_early - 1), double(early_total))"
+    recent_mean = F.expr("percentile(mean, 0.5)").over(so_far.rangeBetween(-_MONTHS_REMEMBERED, 0))
+    # A shortfall well within the month-to-month scatter is no sign that anything is missing.
+    n_missing = "IF(n_usual - n_early > sqrt(n_usual) / 2, n_usual - n_early, 0)"
     return (
-        months.withColumn("n_usual", F.try_divide(F.coalesce(early, F.lit(0)) + late, n_months))
+        months.withColumn("mean", F.expr(mean))
+        .withColumns({"n_usual": F.try_divide(F.coalesce(early, F.lit(0)) + late, n_months), "recent": recent_mean})
+        .withColumn("to_come", F.expr(f"{n_missing} * least(mean, 2 * abs(recent))"))
         .withColumn("period", period_from_number(F.col("month")))
         .where((F.col("n_early") > 0) & (F.col("period") >= first_period))
-        .selectExpr(
-            "district", "period", "early_total", f"double(early_total) + greatest(n_usual - n_early, 0) * {per_row} AS estimate"
-        )
+        .selectExpr("district", "period", "early_total", "double(early_total) + to_come AS estimate")
     )
-
-
-def _identity(view: View) -> Column:
-    """The rest of the row, which tells an exact repeat from a correction."""
-    return F.struct(*(quoted(name) for name in view.types if name not in ("district", "landed_at"))).alias("rest")

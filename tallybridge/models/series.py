@@ -69,7 +69,8 @@ def impute(server_values: DataFrame) -> DataFrame:
             "IF(season = month, weight, 0) AS weight",
         )
     )
-    adjusted = _with_factor(grid, _pools(history), without_own=True).withColumn("level", F.expr("double(actual) / factor"))
+    factored = _with_factor(grid, _pools(history), without_own=True)
+    adjusted = factored.withColumn("level", F.expr("double(actual) / factor"))
     by_level = series.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     others = "IF(own IS NULL, levels, concat(slice(levels, 1, own - 1), slice(levels, own + 1, size(levels))))"
     return (
@@ -96,7 +97,7 @@ def _votes(server_values: DataFrame) -> DataFrame:
     swing = f"least(greatest(try_divide(double(total), typical), 0), {_MAX_SWING})"
     return checkpoint(
         monthly_totals(server_values)
-        .withColumns({"typical": F.median(F.col("total").cast("double")).over(series), "n_known": F.count("*").over(series)})
+        .withColumns({"typical": F.expr("median(double(total))").over(series), "n_known": F.count("*").over(series)})
         .withColumn("weight", F.expr(f"CAST(least(greatest(typical, 0), {_FULL_WEIGHT}) AS DECIMAL(8, 4))"))
         .select(
             *SERIES,
@@ -111,9 +112,8 @@ def _votes(server_values: DataFrame) -> DataFrame:
 
 def _pools(votes: DataFrame) -> tuple[Settled, Settled]:
     """The votes summed per element and season, and per season alone."""
-    of_element = settle(
-        votes.groupBy("data_element", "season").agg(F.sum("vote").alias("element_vote"), F.sum("weight").alias("element_weight"))
-    )
+    sums = [F.sum("vote").alias("element_vote"), F.sum("weight").alias("element_weight")]
+    of_element = settle(votes.groupBy("data_element", "season").agg(*sums))
     common = of_element.rows.groupBy("season").agg(
         F.sum("element_vote").alias("common_vote"), F.sum("element_weight").alias("common_weight")
     )
@@ -123,9 +123,11 @@ def _pools(votes: DataFrame) -> tuple[Settled, Settled]:
 def _with_factor(rows: DataFrame, pools: Sequence[Settled], without_own: bool = False) -> DataFrame:
     """Add the seasonal ``factor`` of each row's element and ``season``."""
 
+    def total(pool: str, name: str) -> str:
+        return f"double(coalesce({pool}_{name}, 0) - {name if without_own else 0})"
+
     def pooled(pool: str, prior: str, prior_weight: int) -> str:
-        vote, weight = (f"double(coalesce({pool}_{name}, 0) - {name if without_own else 0})" for name in ("vote", "weight"))
-        return f"({vote} + {prior_weight} * {prior}) / ({weight} + {prior_weight})"
+        return f"({total(pool, 'vote')} + {prior_weight} * {prior}) / ({total(pool, 'weight')} + {prior_weight})"
 
     of_element, common = pools
     joined = lookup_join(lookup_join(rows, of_element, ["data_element", "season"], "left"), common, ["season"], "left")

@@ -50,13 +50,12 @@ def suspect_reports(views: Sequence[View], org_units: DataFrame) -> DataFrame:
         "shape_score + copy_score + heaping_score AS score",
         f"{reason} AS reason",
     )
-    return ranked(reports, ["db_view"], [F.desc("score"), "org_unit", "period"], "review_rank")
+    return ranked(reports, ["db_view"], [F.desc("score"), "org_unit", "period"], "suspect_rank")
 
 
 def _scores(view: View) -> DataFrame:
-    measures = [
-        name for name in view.measures if isinstance(view.types[name], NumericType) and not is_helper(view.map_key(name))
-    ]
+    numeric = (name for name in view.measures if isinstance(view.types[name], NumericType))
+    measures = [name for name in numeric if not is_helper(view.map_key(name))]
     deviations = [f"deviation_{at}" for at in range(len(measures))]
     reports = checkpoint(_summaries(view, measures))
 
@@ -68,7 +67,9 @@ def _scores(view: View) -> DataFrame:
     moments = adjusted.selectExpr(*(f"coalesce(avg({a} * {b}), 0)" for a in clipped.values() for b in clipped.values()))
     covariance = np.reshape(moments.first(), (len(measures), -1)) + _MIN_VARIANCE * np.eye(len(measures))
     precision = np.linalg.inv(covariance).tolist()
-    distance = " + ".join(f"{weight}D * {a} * {b}" for a, row in zip(deviations, precision) for b, weight in zip(deviations, row))
+    distance = " + ".join(
+        f"{weight}D * {a} * {b}" for a, row in zip(deviations, precision) for b, weight in zip(deviations, row)
+    )
 
     copies = reports.groupBy("fingerprint").count().where("count > 1")
     return lookup_join(adjusted, copies, ["fingerprint"], "left").select(

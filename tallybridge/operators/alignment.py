@@ -17,7 +17,6 @@ from tallybridge.sources.views import View, stack
 
 # Joins compare structs field by field with null equal to null, which is what unknown combos need.
 _KEY = "struct(org_unit, category_option_combo, period) AS key"
-_OUTPUT_ROWS_PER_CROWD = 20
 
 
 def align(
@@ -49,7 +48,7 @@ def _keyed(view: View, units: Settled, labels: Settled, helper_marker: str | Non
     names = {measure: view.map_key(measure) for measure in view.measures}
     kept = {measure: name for measure, name in names.items() if not is_helper(name, helper_marker)}
     rows = stack([view], lambda _: [F.col(quoted(measure)).alias(name) for measure, name in kept.items()])
-    rows = lookup_join(dimensions.with_option_combos(rows.where("period IS NOT NULL"), labels), units, ["place"])
+    rows = lookup_join(dimensions.with_option_combos(rows, labels), units, ["place"])
     return rows.selectExpr(_KEY, *map(quoted, kept.values()))
 
 
@@ -63,7 +62,7 @@ def _grids(sides: Sequence[DataFrame]) -> DataFrame:
     A side that lacks the key has 0 slices. The cuts are even, so that one slice of every side,
     a *tile*, gives about as many rows as a task should produce.
     """
-    limit = crowd_size(sides[0].sparkSession) * _OUTPUT_ROWS_PER_CROWD
+    limit = crowd_size(sides[0].sparkSession)
     keys = reduce(DataFrame.union, (side.selectExpr("key", f"{at} AS side") for at, side in enumerate(sides)))
     counts = ", ".join(f"count_if(side = {at})" for at in range(len(sides)))
     combinations = " * ".join(f"greatest(counts[{at}], 1D)" for at in range(len(sides)))

@@ -68,11 +68,11 @@ def resolve_reports(
             lambda: pack(views, mapping, helper_marker),
             lambda: settle(dimensions.places(org_units, levels)),
             lambda: settle(dimensions.label_lookup(names, option_combos)),
-            lambda: find_crowd(names, ["place"]),
+            lambda: find_crowd(names.dropna(subset=["place", "period"]), ["place", "period"]),
         ],
     )
-    labelled = dimensions.with_option_combos(rows.where("period IS NOT NULL"), labels)
-    return Reports(lookup_join(labelled, units, ["place"], crowd=crowd), targets, crowd)
+    labelled = dimensions.with_option_combos(rows, labels)
+    return Reports(lookup_join(labelled, units, ["place"]), targets, crowd)
 
 
 def reports_of(tables: Catalog, months: Iterable[date | str] | None = None) -> Reports:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions.labels import category_combo_key, option_combo_key, or_default
+from tallybridge.functions.labels import DEFAULT_LABEL, category_combo_key, option_combo_key, or_default
 from tallybridge.operators.scaling import Settled, lookup_join
 from tallybridge.sources.views import View, stack
 
@@ -67,8 +67,14 @@ def label_lookup(rows: DataFrame, option_combos: DataFrame) -> DataFrame:
 
 
 def with_option_combos(rows: DataFrame, labels: Settled) -> DataFrame:
-    """Replace ``label`` by each ``category_option_combo`` that a :func:`label_lookup` has for it, or null."""
-    return lookup_join(rows.withColumn("label", or_default("label")), labels, ["label"], "left").drop("label")
+    """Replace ``label`` by each ``category_option_combo`` that a :func:`label_lookup` has for it, or null.
+
+    Rows without a ``period`` are left out.
+    """
+    # Tied to the period, the label is no constant in a view without labels, and the join stays a hash join.
+    dated = F.col("period").isNotNull()
+    labelled = rows.where(dated).withColumn("label", F.coalesce("label", F.when(dated, DEFAULT_LABEL)))
+    return lookup_join(labelled, labels, ["label"], "left").drop("label")
 
 
 def place_matches(views: Sequence[View], org_units: DataFrame) -> DataFrame:
@@ -80,7 +86,8 @@ def place_matches(views: Sequence[View], org_units: DataFrame) -> DataFrame:
 def label_matches(views: Sequence[View], option_combos: DataFrame) -> DataFrame:
     """Each view's distinct labels with their row counts, once per matching combo or with none."""
     counts = stack(views).groupBy("db_view", or_default("label").alias("label")).agg(F.count("*").alias("n_rows"))
-    return match_labels(counts, option_combos).select("db_view", "label", "category_option_combo", "combo_key", "n_rows")
+    matches = match_labels(counts, option_combos)
+    return matches.select("db_view", "label", "category_option_combo", "combo_key", "n_rows")
 
 
 def with_category_combos(sheet: DataFrame, category_combos: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ log = logging.getLogger(__name__)
 HELPER_MARKER = "drop"
 
 MAX_VIEWS = 10_000
-_WARNINGS_SHOWN = 20
 
 
 class Target(NamedTuple):
@@ -49,9 +48,8 @@ def usable_mappings(sheet: DataFrame) -> DataFrame:
 
 
 def warn_of_rival_targets(mapping: DataFrame) -> None:
-    """Log the first of the keys that the sheet maps to several targets."""
-    rivals = mapping.where("n_targets > 1").orderBy("map_key").limit(_WARNINGS_SHOWN)
-    for target in rivals.select(*Target._fields).collect():
+    """Log the keys that the sheet maps to several targets."""
+    for target in mapping.where("n_targets > 1").select(*Target._fields).toLocalIterator():
         _warn_of_rivals(Target(*target))
 
 

@@ -57,7 +57,9 @@ def new_elements(sheet: DataFrame, template: DataFrame) -> DataFrame:
 
 def patches(sheet: DataFrame, category_combos: DataFrame) -> DataFrame:
     """The update of each sheet row's element. Fields that the sheet leaves blank are not sent."""
-    body = "struct(element_id AS id, name, short_name AS shortName, dataset_id AS dataSet, category_combo AS categoryCombo)"
+    body = """struct(
+        element_id AS id, name, short_name AS shortName, dataset_id AS dataSet, category_combo AS categoryCombo
+    )"""
     return with_category_combos(sheet.where("element_id IS NOT NULL"), category_combos).selectExpr(
         "sheet_row",
         "category_combo",

@@ -13,10 +13,13 @@ from tallybridge.functions import documents
 from tallybridge.functions.periods import first_day, is_monthly, seconds_between
 from tallybridge.functions.replies import ACCEPTED, is_accepted, parse_reply
 from tallybridge.operators.mapping import with_dataset_names
+from tallybridge.operators.reports import Reports
 from tallybridge.operators.scaling import checkpoint, lookup_join
 from tallybridge.sources.schemas import PAYLOAD
 
+# The wording of the chat message: its title, and a dataset's name with its two counts.
 SUMMARY_TITLE = "Uploaded results"
+_PARAGRAPH = "\n%s\n\t•\tSuccess: %d\n\t•\tError: %d\n"
 
 
 def outcomes(receipts: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def summary_heading(period: Column, title: str = SUMMARY_TITLE) -> Column:
 
 def summary_messages(tallies: DataFrame, title: str = SUMMARY_TITLE) -> DataFrame:
     """The chat ``message`` of each monthly period, with a paragraph per dataset in id order."""
-    paragraph = F.format_string("\n%s\n\t•\tSuccess: %d\n\t•\tError: %d\n", "dataset_name", "success", "error")
+    paragraph = F.format_string(_PARAGRAPH, "dataset_name", "success", "error")
     paragraphs = F.sort_array(F.collect_list(F.struct("data_set", paragraph.alias("text"))))["text"]
     message = F.concat(summary_heading(F.col("period"), title), F.array_join(paragraphs, ""))
     return tallies.where(is_monthly("period")).groupBy("period").agg(message.alias("message"))
@@ -153,3 +156,18 @@ def undelivered(payloads: DataFrame, receipts: DataFrame) -> DataFrame:
         .withColumn("earlier_attempts", F.expr("coalesce(n_attempts, 0)"))
         .drop("n_attempts", "delivered")
     )
+
+
+def outdated(reports: Reports, receipts: DataFrame) -> DataFrame:
+    """The payloads that gained values after their last accepted upload, so that the server is behind.
+
+    A value counts from when it first landed; sending the same figure again changes nothing.
+    """
+    accepted = receipts.where(is_accepted("body")).groupBy(PAYLOAD).agg(F.max("sent_at").alias("accepted_at"))
+    landings = reports.deliverable().distinct("landed_at").figures().groupBy(*PAYLOAD, "landed_at").count()
+    return (
+        landings.join(accepted.hint("merge"), PAYLOAD)
+        .where("landed_at > accepted_at")
+        .groupBy(*PAYLOAD, "accepted_at")
+        .agg(F.sum("count").alias("n_new_values"), F.max("landed_at").alias("changed_at"))
+    )

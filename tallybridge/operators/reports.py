@@ -46,7 +46,7 @@ def unpivot(packed: DataFrame, targets: Sequence[Target]) -> DataFrame:
 class Reports:
     """Packed rows that have a period, an ``org_unit`` and, if known, a ``category_option_combo``.
 
-    ``crowd`` marks the rows of places that have too many for one task. Those are never gathered:
+    ``crowd`` marks the rows of reports that have too many for one task. Those are never gathered:
     they are unpivoted where they are read, and spread by the finer keys of a partial aggregation.
     """
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tallybridge.functions.expressions import quoted
 from tallybridge.session import checkpoint_root
 
+BROADCAST_SETTING = "spark.tallybridge.broadcastBytes"
 CROWD_SETTING = "spark.tallybridge.crowdedRows"
 DEFAULT_CROWD = 50_000
 
@@ -79,14 +80,19 @@ def crowd_size(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest measured size, in bytes, at which a lookup is broadcast.
+
+    Unless set, this follows Spark's own threshold. That is often turned off for fear of wrong
+    estimates, which is no reason to shuffle all rows for a lookup measured at under a megabyte.
+    """
+    if own := spark.conf.get(BROADCAST_SETTING, None):
+        return _bytes(own)
+    return max(_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")), _bytes("1m"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
@@ -140,34 +146,26 @@ def scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame | Settled,
-    on: Sequence[str],
-    how: str = "inner",
-    crowd: Crowd | None = None,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame | Settled, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup of any size: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The lookup is measured, and broadcast if it is within the session's threshold. Otherwise both
+    The lookup is measured, and broadcast if it is within :func:`broadcast_limit`. Otherwise both
     sides are shuffled: the rows of crowded keys are cut into pieces, and only the lookup rows of
-    those keys are copied to meet them. ``crowd`` saves finding such keys again. A stream cannot be
-    sampled beforehand, so all its keys are cut into a few pieces.
+    those keys are copied to meet them. A stream cannot be sampled beforehand, so all its keys are
+    cut into a few pieces.
     """
-    spark, on = rows.sparkSession, list(on)
-    lookup = lookup if isinstance(lookup, Settled) else settle(lookup)
-    if lookup.n_bytes <= broadcast_limit(spark):
+    on, lookup = list(on), lookup if isinstance(lookup, Settled) else settle(lookup)
+    if lookup.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup.rows), on, how)
 
     if rows.isStreaming:
-        salts = F.lit(_PIECES_PER_TASK)
+        pieces = F.lit(_PIECES_PER_TASK)
+    elif crowd := find_crowd(rows, on):
+        pieces = crowd.pieces
     else:
-        crowd = find_crowd(rows, on) if crowd is None else crowd
-        if not crowd:
-            return rows.join(lookup.rows.hint("merge"), on, how)
-        salts = crowd.pieces
-    dealt = rows.withColumn("_salt", F.pmod(scatter(rows), salts).cast("int"))
-    copied = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return rows.join(lookup.rows.hint("merge"), on, how)
+    dealt = rows.withColumn("_salt", F.pmod(scatter(rows), pieces).cast("int"))
+    copied = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

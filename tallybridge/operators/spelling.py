@@ -49,11 +49,12 @@ def _deletions(names: DataFrame, group: str) -> DataFrame:
 def _thirds(names: DataFrame, group: str, slack: int) -> DataFrame:
     """Two edits leave one third of a name intact, though moved by up to ``slack`` places."""
     start, end = "third * size DIV 3", "(third + 1) * size DIV 3"
+    signature = f"xxhash64({group}, size, third, substr(name, at + 1, {end} - {start}))"
     return (
         names.selectExpr("*", f"explode(sequence(length(name) - {slack}, length(name) + {slack})) AS size")
         .selectExpr("*", "explode(array(0, 1, 2)) AS third")
         .selectExpr("*", f"explode(sequence(greatest({start} - {slack}, 0), {start} + {slack})) AS at")
-        .selectExpr(*names.columns, f"xxhash64({group}, size, third, substr(name, at + 1, {end} - {start})) AS signature")
+        .selectExpr(*names.columns, f"{signature} AS signature")
     )
 
 

@@ -40,7 +40,7 @@ def cluster_ward_profiles(spark: SparkSession, data_dir: str, n_groups: int = 4,
 
 
 def score_suspect_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ward reports ranked for review by signs of slips, copying or made-up figures."""
+    """All ward reports ranked by signs of slips, copying or made-up figures."""
     tables = Catalog(spark, data_dir)
     ward_views = [view for view in tables.views() if "shehia" in view.place_columns]
     return suspects.suspect_reports(ward_views, tables["org_units"])

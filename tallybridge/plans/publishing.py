@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.delivery import uploads
 from tallybridge.delivery.dispatch import Courier, adopt_log
 from tallybridge.delivery.senders import ReplaySender
-from tallybridge.functions.periods import month_to_report
+from tallybridge.functions.periods import month_to_report, parse_month, period_name
 from tallybridge.functions.replies import reply_status
 from tallybridge.operators import cells, payloads
 from tallybridge.operators.conversion import reports_of
@@ -22,8 +22,9 @@ from tallybridge.sources.schemas import PAYLOAD
 from tallybridge.sources.table import Table
 
 
-def _rehearsal(tables: Catalog) -> Courier:
-    return Courier(ReplaySender(tables["upload_receipts"]))
+def _rehearsal(tables: Catalog, month: date) -> Courier:
+    log = tables["upload_receipts"]
+    return Courier(ReplaySender(log.where(log.period == period_name(month))))
 
 
 def publish_month(
@@ -37,7 +38,8 @@ def publish_month(
     """Extract, convert and upload a month, by default the one before the run date; tally the outcome."""
     month = month_to_report(month, run_date)
     tables = Catalog(spark, data_dir)
-    return uploads.run_month(tables, output or scratch_folder(spark, "publish"), courier or _rehearsal(tables), month)
+    output = output or scratch_folder(spark, "publish")
+    return uploads.run_month(tables, output, courier or _rehearsal(tables, month), month)
 
 
 def deliver_payloads(
@@ -48,10 +50,11 @@ def deliver_payloads(
     courier: Courier | None = None,
 ) -> DataFrame:
     """Upload a month's payloads, and return the stored outcome of each."""
+    month = parse_month(month)
     tables = Catalog(spark, data_dir)
     bodies = payloads.payloads(reports_of(tables, [month]))
     log = Table(spark, f"{output or scratch_folder(spark, 'deliver')}/receipts")
-    receipts = uploads.upload(bodies, courier or _rehearsal(tables), log)
+    receipts = uploads.upload(bodies, courier or _rehearsal(tables, month), log)
     return receipts.select(*PAYLOAD, "path", "n_values", "http_status", reply_status("body").alias("status"))
 
 

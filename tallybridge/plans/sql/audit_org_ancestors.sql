@@ -5,7 +5,7 @@ WITH walks AS (
         last(parent_id ORDER BY distance) AS beyond
     FROM org_hierarchy_closure c JOIN org_units a ON a.org_unit = ancestor_id
     GROUP BY c.org_unit
-), judged AS (
+), compared AS (
     SELECT org_unit, level,
         CASE WHEN beyond IN (SELECT org_unit FROM org_units) THEN 'cycle'
              WHEN beyond IS NOT NULL THEN 'missing_parent'
@@ -14,4 +14,4 @@ WITH walks AS (
         path
     FROM org_units JOIN walks USING (org_unit)
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM compared WHERE problem IS NOT NULL

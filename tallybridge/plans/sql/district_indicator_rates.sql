@@ -9,5 +9,7 @@ WITH sums AS (
     WHERE map_key IN ('ward_visits__n_positive', 'ward_visits__n_screened')
     GROUP BY district, period
 )
-SELECT *, CASE WHEN rate IS NOT NULL THEN rank() OVER (PARTITION BY period ORDER BY rate DESC NULLS LAST) END::INT AS rate_rank
+SELECT *,
+    CASE WHEN rate IS NOT NULL
+         THEN rank() OVER (PARTITION BY period ORDER BY rate DESC NULLS LAST) END::INT AS rate_rank
 FROM sums

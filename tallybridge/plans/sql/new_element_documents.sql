@@ -12,8 +12,10 @@ WITH paired AS (
                 FOR member IN map_entries(defaults)
                 IF member.key NOT IN ('db_view', 'db_column', 'dataset_id', 'dataset_name', 'is_new', 'disaggregation')
             ]),
-            MAP {'name': to_json(name), 'shortName': to_json(short_name), 'description': to_json(''), 'id': to_json(element_id)}
+            MAP {'name': to_json(name), 'shortName': to_json(short_name),
+                 'description': to_json(''), 'id': to_json(element_id)}
         ) AS document
     FROM paired WHERE defaults IS NOT NULL
 )
-SELECT * EXCLUDE (document), list_sort(map_keys(document)) AS member_names, to_json(document)::VARCHAR AS body FROM built
+SELECT * EXCLUDE (document), list_sort(map_keys(document)) AS member_names, to_json(document)::VARCHAR AS body
+FROM built

@@ -6,7 +6,8 @@ FROM (
     UNION ALL BY NAME
     SELECT *, 'unknown_org' AS reason FROM view_rows ANTI JOIN org_lookup_keys ON lookup_key = place
     UNION ALL BY NAME
-    SELECT *, 'unknown_combo' AS reason FROM view_rows r ANTI JOIN label_combos c ON c.label = coalesce(r.label, 'default')
+    SELECT *, 'unknown_combo' AS reason
+    FROM view_rows r ANTI JOIN label_combos c ON c.label = coalesce(r.label, 'default')
     UNION ALL BY NAME
     SELECT *, 'bad_value' AS reason, map_key AS db_column,
         CASE WHEN measure IN ('kits_issued', 'remark') THEN text END AS bad_text

@@ -6,4 +6,5 @@ WITH days AS (
     )) + INTERVAL '8 hours 28 minutes' AS moment
     FROM (SELECT DISTINCT period FROM view_rows WHERE period IS NOT NULL)
 )
-SELECT period, min(moment) AS first_run, max(moment) AS last_run FROM days WHERE dayname(moment) = 'Thursday' GROUP BY ALL
+SELECT period, min(moment) AS first_run, max(moment) AS last_run
+FROM days WHERE dayname(moment) = 'Thursday' GROUP BY ALL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.analytics.sketches import delivery_latency
 from tallybridge.operators import receipts
+from tallybridge.operators.conversion import reports_of
 from tallybridge.sources.catalog import Catalog
 
 
@@ -36,6 +37,12 @@ def delivery_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.attempt_history(Catalog(spark, data_dir)["upload_receipts"])
 
 
+def outdated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted payloads that late rows have changed since, which resuming a delivery will not resend."""
+    tables = Catalog(spark, data_dir)
+    return receipts.outdated(reports_of(tables), tables["upload_receipts"])
+
+
 def approx_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow request times per dataset and day, for sizing concurrency and timeouts."""
     return delivery_latency(Catalog(spark, data_dir)["upload_receipts"])

@@ -11,8 +11,8 @@ from tallybridge.functions.expressions import text_array
 from tallybridge.functions.labels import option_combo_key, or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.cells import stored_cells
-from tallybridge.operators.reports import LINE, Reports
 from tallybridge.operators.mapping import HELPER_MARKER, map_key, usable_mappings
+from tallybridge.operators.reports import LINE, Reports
 from tallybridge.operators.scaling import lookup_join, settle
 from tallybridge.sources.schemas import CELL
 from tallybridge.sources.views import View, stack
@@ -40,8 +40,8 @@ def sheet_problems(sheet: DataFrame, category_combos: DataFrame, views: Sequence
         "overruled": F.expr("data_set IS NOT NULL AND NOT (data_element <=> element_id AND data_set <=> dataset_id)"),
     }
     problems = F.array_compact(F.array(*(F.when(failed, problem) for problem, failed in checks.items())))
-    judged = rows.withColumn("map_key", map_key()).join(winners, "map_key", "left")
-    return judged.select("sheet_row", F.explode(problems).alias("problem"), "element_id")
+    compared = rows.withColumn("map_key", map_key()).join(winners, "map_key", "left")
+    return compared.select("sheet_row", F.explode(problems).alias("problem"), "element_id")
 
 
 def ambiguous_keys(views: Sequence[View], org_units: DataFrame, option_combos: DataFrame) -> DataFrame:
@@ -49,13 +49,14 @@ def ambiguous_keys(views: Sequence[View], org_units: DataFrame, option_combos: D
     key = ["dimension", "lookup_key"]
     units = dimensions.places(org_units).selectExpr("'org_unit' AS dimension", "place AS lookup_key", "org_unit AS id")
     combos = option_combos.select(F.lit("option_combo"), option_combo_key("combo"), "category_option_combo")
-    shared = units.union(combos).groupBy(key).agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
+    holders = units.union(combos).groupBy(key).agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
     rows = stack(views)
     by_place = rows.groupBy("place").count().selectExpr("'org_unit' AS dimension", "place AS lookup_key", "count")
-    by_label = rows.groupBy("label").count().select(F.lit("option_combo"), option_combo_key(or_default("label")), "count")
+    label_key = option_combo_key(or_default("label"))
+    by_label = rows.groupBy("label").count().select(F.lit("option_combo"), label_key, "count")
     usage = by_place.union(by_label).groupBy(key).agg(F.sum("count").alias("n_rows"))
-    return shared.join(usage, key, "left").fillna(0, "n_rows")
+    return holders.where("size(ids) > 1").join(usage, key, "left").fillna(0, "n_rows")
 
 
 def mismatched_combos(
@@ -70,7 +71,9 @@ def mismatched_combos(
     )
     group = ["db_column", "category_option_combo", "period", "data_element"]
     misfiled = lookup_join(reports.deliverable().distinct().figures(), allowed, group[:2], "left_anti")
-    return misfiled.groupBy(group).agg(F.count("*").alias("n_values"), F.count_distinct("org_unit").alias("n_org_units"))
+    return misfiled.groupBy(group).agg(
+        F.count("*").alias("n_values"), F.count_distinct("org_unit").alias("n_org_units")
+    )
 
 
 def stale_values(reports: Reports, server_values: DataFrame, mapping: DataFrame) -> DataFrame:

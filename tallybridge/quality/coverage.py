@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import text_array
 from tallybridge.functions.periods import Schedule, month_number, period_from_number
 from tallybridge.operators import dimensions
-from tallybridge.operators.scaling import checkpoint, settle
+from tallybridge.operators.scaling import checkpoint, lookup_join, settle
 from tallybridge.sources.views import View, stack
 
 
@@ -29,7 +29,8 @@ def lateness(views: Sequence[View], schedule: Schedule = Schedule()) -> DataFram
 def completeness(view: View, org_units: DataFrame, schedule: Schedule = Schedule()) -> DataFrame:
     """Per district and period of a ward view, how many wards reported, and how many in time."""
     dated = stack([view]).where("period IS NOT NULL")
-    reports = settle(dated.groupBy("place", "period").agg(F.min("landed_at").alias("landed_at")), periods=F.collect_set("period"))
+    first_landings = dated.groupBy("place", "period").agg(F.min("landed_at").alias("landed_at"))
+    reports = settle(first_landings, periods=F.collect_set("period"))
     wards = dimensions.wards(org_units).groupBy("district", F.expr("district || '.' || lookup AS place")).count()
     on_time = F.col("landed_at") <= schedule.first_run("period")
     reported = (
@@ -38,7 +39,8 @@ def completeness(view: View, org_units: DataFrame, schedule: Schedule = Schedule
         .agg(F.sum("count").alias("n_reported"), F.sum(F.when(on_time, F.col("count"))).alias("n_on_time"))
     )
     periods = text_array(reports.totals["periods"])
-    expected = wards.groupBy("district").agg(F.sum("count").alias("n_expected")).withColumn("period", F.explode(periods))
+    districts = wards.groupBy("district").agg(F.sum("count").alias("n_expected"))
+    expected = districts.withColumn("period", F.explode(periods))
     counts = expected.join(reported, ["district", "period"], "left").fillna(0, ["n_reported", "n_on_time"])
     return counts.withColumn("completeness", F.expr("n_reported / n_expected"))
 
@@ -49,17 +51,13 @@ def silent_stretches(views: Sequence[View], org_units: DataFrame) -> DataFrame:
     A unit has one name key, so gaps are found per place and only then given to its units.
     """
     reports = stack(views).where("period IS NOT NULL").select("db_view", "place", "period").distinct()
-    latest = {
-        f"latest_{at}": F.max(F.when(F.col("db_view") == view.name, F.col("month"))) for at, view in enumerate(views)
-    }
-    months = settle(reports.select("db_view", "place", month_number("period").alias("month")), **latest)
-    end = F.coalesce(
-        *(F.when(F.col("db_view") == view.name, F.lit(months.totals[name]).cast("int")) for view, name in zip(views, latest))
-    )
+    months = checkpoint(reports.select("db_view", "place", month_number("period").alias("month")))
+    latest = months.groupBy("db_view").agg(F.max("month").alias("latest"))
     following = F.lead("month").over(Window.partitionBy("db_view", "place").orderBy("month"))
     gaps = (
-        months.rows.withColumn("following", following)
-        .withColumn("last", F.coalesce(F.col("following") - 1, end))
+        lookup_join(months, latest, ["db_view"])
+        .withColumn("following", following)
+        .withColumn("last", F.expr("coalesce(following - 1, latest)"))
         .where("last > month")
     )
     return gaps.join(dimensions.places(org_units), "place").select(

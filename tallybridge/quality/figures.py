@@ -75,4 +75,5 @@ def rule_breaches(views: Sequence[View], rules: Sequence[Rule]) -> DataFrame:
 
     ruled = {rule.view for rule in rules}
     rows = stack([offending(view) for view in views if view.name in ruled], comparisons)
-    return rows.selectExpr("db_view", "place", "period", "label", "inline_outer(comparisons)").where("value > limit_value")
+    compared = rows.selectExpr("db_view", "place", "period", "label", "inline_outer(comparisons)")
+    return compared.where("value > limit_value")

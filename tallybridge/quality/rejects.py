@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallybridge.functions.labels import or_default
 from tallybridge.functions.expressions import quoted, text_array
+from tallybridge.functions.labels import or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.mapping import HELPER_MARKER, is_helper, view_targets
 from tallybridge.operators.scaling import lookup_join, settle
@@ -57,7 +57,8 @@ def rejects(views: Sequence[View], mapping: DataFrame, org_units: DataFrame, opt
 
     def evidence(view: View, mapped: list[str]) -> list[Column]:
         checks = [bad_value(view, measure) for measure in mapped if not is_helper(view.map_key(measure))]
-        return [view.optional(view.month_column).alias("month_text"), F.array(*checks).cast(_REJECTS).alias("bad_values")]
+        bad_values = F.array(*checks).cast(_REJECTS)
+        return [view.optional(view.month_column).alias("month_text"), bad_values.alias("bad_values")]
 
     row_checks = ", ".join(
         f"IF({failed}, struct('{reason}' AS reason, string(NULL) AS db_column, string(NULL) AS bad_text), NULL)"
@@ -84,7 +85,9 @@ def reconciliation(
 
     def pattern(view: View, mapped: list[str]) -> list[Column]:
         columns[view.name] = [view.map_key(measure) for measure in mapped]
-        letters = (F.when(view.is_empty(name), "e").when(view.value(name).isNull(), "b").otherwise("v") for name in mapped)
+        letters = (
+            F.when(view.is_empty(name), "e").when(view.value(name).isNull(), "b").otherwise("v") for name in mapped
+        )
         return [F.concat(*letters).alias("pattern")]
 
     rows = _checked_rows(views, mapping, org_units, option_combos, pattern)

@@ -24,8 +24,12 @@ def ward_suggestions(views: Sequence[View], org_units: DataFrame) -> DataFrame:
         .join(dimensions.places(org_units), "place", "left_anti")
         .withColumns({"area": folded("district"), "name": folded("shehia")})
     )
-    known = dimensions.wards(org_units).groupBy(folded("district").alias("area"), folded("lookup").alias("name"))
-    close = close_names(unknown.select("area", "name").distinct(), known.agg(F.min("org_unit").alias("org_unit")), "area")
+    known = (
+        dimensions.wards(org_units)
+        .groupBy(folded("district").alias("area"), folded("lookup").alias("name"))
+        .agg(F.min("org_unit").alias("org_unit"))
+    )
+    close = close_names(unknown.select("area", "name").distinct(), known, "area")
     best = close.groupBy("area", "name").agg(F.min(F.struct("distance", "org_unit")).alias("best"))
     return unknown.join(best, ["area", "name"], "left").selectExpr(
         "district", "shehia", "count AS n_rows", "best.org_unit", "best.distance"

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to one machine alone and vanish with it.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallybridge-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlsplit(root).path not in in_use:
         context.setCheckpointDir(root)
     return root
 

@@ -38,7 +38,7 @@ def read_csv_archive(spark: SparkSession, path: str, name: str, schema: str) ->
     scan, so the plan grows with the number of layouts and not with the number of files.
     """
     declared = View(name, no_rows(spark, schema))
-    required = {*declared.place_columns, declared.month_column}
+    required = set(declared.required_columns)
     headers = _headers(spark, path).checkpoint()
     files_by_header: dict[str, list[str]] = {}
     for file, header in headers.toLocalIterator():

@@ -26,9 +26,10 @@ def archived_values(lines: DataFrame) -> DataFrame:
         F.col("payload.dataSet").alias("data_set"),
         F.col("payload.orgUnit").alias("org_unit"),
         F.col("payload.period").alias("period"),
-        F.inline("payload.dataValues"),
+        F.inline_outer("payload.dataValues").alias("data_element", "category_option_combo", "value"),
     )
-    return entries.withColumnsRenamed({"dataElement": "data_element", "categoryOptionCombo": "category_option_combo"})
+    # A plain inline would have Spark parse each line twice more, just to skip the empty ones early.
+    return entries.where("value IS NOT NULL")
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:

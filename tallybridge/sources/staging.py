@@ -68,7 +68,9 @@ class Staging:
         return self._table(f"views/{quote(name, safe='')}")
 
     def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", _PERIOD, "csv", CSV_READ_OPTIONS, CSV_WRITE_OPTIONS)
+        """Views arrive roughly by month, so they are written as they are read, without a shuffle."""
+        path = f"{self.folder}/{name}"
+        return Table(self.spark, path, _PERIOD, "csv", CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, rebalance=False)
 
 
 def _periods(months: Iterable[date | str] | None) -> list[str] | None:

@@ -18,6 +18,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,24 +40,25 @@ class _Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
+@dataclass
 class Table:
-    """A folder of files, optionally divided by one non-null text column. One writer at a time."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        read_options: Mapping[str, object] | None = None,
-        write_options: Mapping[str, object] | None = None,
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.partition_by = partition_by
-        self.file_format = file_format
-        self.read_options = dict(read_options or {})
-        self.write_options = dict(write_options or {})
+    """A folder of files, optionally divided by one non-null text column. One writer at a time.
+
+    With ``rebalance``, a partition's rows are brought together before they are written, so that
+    there is not a small file for every task and partition. Spark splits large partitions again.
+    """
+
+    spark: SparkSession
+    path: str
+    partition_by: str | None = None
+    file_format: str = "parquet"
+    read_options: Mapping[str, object] = field(default_factory=dict)
+    write_options: Mapping[str, object] = field(default_factory=dict)
+    rebalance: bool = True
+
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def exists(self) -> bool:
         return self._last_commit().schema is not None
@@ -127,6 +129,8 @@ class Table:
 
     def _write(self, rows: DataFrame, previous: _Commit) -> dict[str, list[str]]:
         write = f"write={previous.number + 1:08}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.write_options)
         writer.save(f"{self.folder.path}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)

@@ -56,9 +56,9 @@ class View:
         return ["supervisory_area_uuid" if "supervisory_area_uuid" in self.types else "district"]
 
     @property
-    def missing_columns(self) -> list[str]:
-        """The place and month columns without which the view cannot be converted."""
-        return [name for name in (*self.place_columns, self.month_column) if name not in self.types]
+    def required_columns(self) -> list[str]:
+        """The columns without which the view cannot be converted."""
+        return [*self.place_columns, self.month_column]
 
     @property
     def place(self) -> Column:
@@ -92,6 +92,8 @@ class View:
 
     def extract(self, month: date | str) -> View:
         """One month of the view. A referral view also gets its month as ``reported_month``."""
+        if self.month_column not in self.types:
+            raise ValueError(f"The view {self.name} has no column {self.month_column}")
         rows = self.in_months([month]).rows
         if self.month_column != "reported_month":
             rows = rows.drop("reported_month").withColumn("reported_month", F.col(self.month_column))

@@ -22,10 +22,14 @@ from pyspark.sql.types import StructType
 from tallybridge.operators.scaling import Settled, lookup_join, settle
 from tallybridge.sources.table import Table
 
+# A long backlog is taken in several micro-batches, so that a stop does not forfeit all of it.
+_FILES_PER_BATCH = 10_000
+
 
 def landed_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream. No file is too old."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": _FILES_PER_BATCH}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def drain(stream: DataFrame, path: str, checkpoint: str, partition_by: str | None = None) -> DataFrame:

@@ -58,7 +58,8 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str, free_json: bo
     actual, expected = result.collect(), relation.fetchall()
     if free_json:
         actual, expected = (
-            [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows] for rows in (actual, expected)
+            [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows]
+            for rows in (actual, expected)
         )
     assert_same_rows(actual, expected)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallybridge.operators.scaling import CROWD_SETTING
+from tallybridge.operators.scaling import BROADCAST_SETTING, CROWD_SETTING
 from tallybridge.session import build_session
 from tests import tables
 
@@ -29,6 +29,7 @@ def strained(spark):
     """A session in which small data takes the paths meant for huge data, and in an awkward time zone."""
     session = spark.newSession()
     session.conf.set(CROWD_SETTING, "40")
+    session.conf.set(BROADCAST_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")

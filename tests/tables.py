@@ -131,7 +131,9 @@ def odd(seed: int) -> Tables:
     """Tables dense with nulls, repeats, ties, shared keys, cycles and extreme values."""
     draw = random.Random(seed)
     # These straddle a change of clocks, the start of a weekly run and the end of a 14-day wait.
-    anchors = [datetime(2023, 3, 12, 2), datetime(2023, 5, 4, 8, 28), datetime(2023, 5, 18, 8, 28), datetime(2023, 10, 5)]
+    anchors = [
+        datetime(2023, 3, 12, 2), datetime(2023, 5, 4, 8, 28), datetime(2023, 5, 18, 8, 28), datetime(2023, 10, 5)
+    ]
     steps = [timedelta(seconds=seconds) for seconds in (0, 0.000001, 120, 1800, 3600.000001, 5400, 86400)]
     moments = [anchor + step for anchor in anchors for step in steps]
 

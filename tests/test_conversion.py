@@ -42,7 +42,8 @@ def test_worked_example(any_session, worked_example):
 
 
 def test_worked_example_payload(spark, worked_example):
-    bodies = {row.org_unit: row.body for row in payloads.payloads(reports_of(Catalog(spark, worked_example), [APRIL])).collect()}
+    built = payloads.payloads(reports_of(Catalog(spark, worked_example), [APRIL]))
+    bodies = {row.org_unit: row.body for row in built.collect()}
     assert sorted(bodies) == ["area1", "dist1", "ward1", "ward2"]
     assert bodies["ward1"] == (
         '{"orgUnit":"ward1","period":"202304","dataSet":"ds1","completeData":true,"overwrite":true,"dataValues":['

@@ -120,7 +120,9 @@ def test_metadata_phases_go_in_order_and_problems_are_reported(spark, worked_exa
 
 def test_bundles_stay_within_the_size_limit(spark):
     documents = [(f"d{size}", json.dumps({"name": "é" * size}, ensure_ascii=False)) for size in range(0, 480, 7)] * 2
-    requests = metadata_sync.bundles(spark.createDataFrame(documents, "target_id STRING, body STRING"), "dataSets", 1000)
+    requests = metadata_sync.bundles(
+        spark.createDataFrame(documents, "target_id STRING, body STRING"), "dataSets", 1000
+    )
     bodies = [row.body for row in requests.collect()]
     assert max(len(body.encode()) for body in bodies) <= 1000 and len(bodies) < len(documents)
     sizes = [len(document["name"]) for body in bodies for document in json.loads(body)["dataSets"]]
@@ -179,7 +181,8 @@ def test_unsuitable_addresses_are_refused(address):
 
 def test_text_messages_go_out_once_and_failures_are_tried_again(spark, tmp_path, wire):
     (tmp_path / "list.csv").write_text(
-        'name,message,phone\nA,"Hi,\nall",0700 000-001\nA,"Hi,\nall",00999700000001\nB,Hi,+999700000002\nC,Hi,12\nD, ,0700000003\n'
+        'name,message,phone\nA,"Hi,\nall",0700 000-001\nA,"Hi,\nall",00999700000001\n'
+        "B,Hi,+999700000002\nC,Hi,12\nD, ,0700000003\n"
     )
     messages, log = text_messages.read_messages(spark, f"{tmp_path}/list.csv"), Table(spark, f"{tmp_path}/log")
     refused = [("12", "Hi", 1, "bad_number"), ("+999700000003", " ", 1, "no_text")]

@@ -26,7 +26,8 @@ def fetch(folder, query):
 
 def monthly_totals(folder):
     totals = {}
-    for *key, period, total in fetch(folder, f"SELECT org_unit, data_element, period, sum(value) FROM {CELLS} GROUP BY ALL"):
+    query = f"SELECT org_unit, data_element, period, sum(value) FROM {CELLS} GROUP BY ALL"
+    for *key, period, total in fetch(folder, query):
         totals.setdefault(tuple(key), {})[period] = total
     return totals
 
@@ -125,7 +126,8 @@ def test_forecasts_beat_repeating_the_last_month(spark, medium_data):
     expected = [(*key, period, len(periods)) for key, periods in known.items() if periods for period in ahead]
     assert_same_rows([row[:4] for row in rows], expected)
     scored = [(totals[row[:2]], row) for row in rows if row.period in totals[row[:2]]]
-    assert error_ratio([(months[row.period], row.forecast, months[max(known[row[:2]])]) for months, row in scored]) < 0.7
+    cases = [(months[row.period], row.forecast, months[max(known[row[:2]])]) for months, row in scored]
+    assert error_ratio(cases) < 0.7
 
 
 def test_forecasts_do_not_see_later_months(any_session, small_data):
@@ -146,7 +148,8 @@ def test_imputation_beats_the_mean_of_the_other_months(spark, medium_data):
     ]
     assert_same_rows([row[:4] for row in rows], expected)
     scored = [(totals[row[:2]].values(), row) for row in rows if row.actual is not None]
-    assert error_ratio([(row.actual, row.estimate, (sum(own) - row.actual) / (len(own) - 1)) for own, row in scored]) < 0.7
+    cases = [(row.actual, row.estimate, (sum(own) - row.actual) / (len(own) - 1)) for own, row in scored]
+    assert error_ratio(cases) < 0.7
 
 
 def test_an_imputed_month_does_not_see_its_own_total(any_session, small_data):
@@ -185,12 +188,15 @@ def test_failure_chances_beat_the_overall_share(spark, medium_data):
     rows = estimates.predict_upload_failure(spark, medium_data).collect()
     assert_same_rows([row[:2] for row in rows], [attempt[:2] for attempt in attempts if not attempt[2]])
     assert all(0 <= row.probability <= 1 for row in rows)
-    assert sum((row.probability - row.failed) ** 2 for row in rows) < 0.9 * sum((share - row.failed) ** 2 for row in rows)
+    baseline = sum((share - row.failed) ** 2 for row in rows)
+    assert sum((row.probability - row.failed) ** 2 for row in rows) < 0.9 * baseline
 
 
 def test_failure_chances_do_not_see_later_replies_and_cover_new_units(spark, small_data):
     def chances(receipts):
-        return {row.receipt_id: row.probability for row in failures.failure_chances(receipts, date(2023, 10, 1)).collect()}
+        return {
+            row.receipt_id: row.probability for row in failures.failure_chances(receipts, date(2023, 10, 1)).collect()
+        }
 
     def later_as(column):
         return receipts.withColumn(column, F.expr(f"IF(sent_at >= '2023-10-01', 'other', {column})"))
@@ -236,14 +242,18 @@ def test_planted_reports_are_ranked_first_for_the_right_reason(spark):
         ("North", f"w{ward}", date(2023, month + 1, 1), *map(int, counts[ward, month, line]))
         for ward, month, line in np.ndindex(counts.shape[:3])
     ]
-    view = View("visits", spark.createDataFrame(rows, "district STRING, shehia STRING, reported_month DATE, a INT, b INT, c INT"))
+    schema = "district STRING, shehia STRING, reported_month DATE, a INT, b INT, c INT"
+    view = View("visits", spark.createDataFrame(rows, schema))
     units = spark.range(30).selectExpr(
-        "'w' || id AS org_unit", "'w' || id AS lookup", "8 AS level", "array_repeat(struct('North' AS name), 5) AS ancestors"
+        "'w' || id AS org_unit",
+        "'w' || id AS lookup",
+        "8 AS level",
+        "array_repeat(struct('North' AS name), 5) AS ancestors",
     )
     scores = suspects.suspect_reports([view], units)
-    assert sorted(row.review_rank for row in scores.collect()) == list(range(1, 361))
+    assert sorted(row.suspect_rank for row in scores.collect()) == list(range(1, 361))
     assert_same_rows(
-        scores.where("review_rank <= 4").select("org_unit", "period", "reason"),
+        scores.where("suspect_rank <= 4").select("org_unit", "period", "reason"),
         [
             ("w3", "202305", "unusual_totals"),
             ("w7", "202306", "copied"),

@@ -111,7 +111,9 @@ def test_other_types_are_truncated(spark):
     ],
 )
 def test_only_first_days_have_a_period(strained, data_type, april, others):
-    assert_maps(strained, periods.period_of("x", data_type), dict.fromkeys(april, "202304") | dict.fromkeys(others), data_type)
+    assert_maps(
+        strained, periods.period_of("x", data_type), dict.fromkeys(april, "202304") | dict.fromkeys(others), data_type
+    )
     chosen = evaluate(strained, april + others, periods.in_months("x", data_type, [date(2023, 4, 1)]), data_type)
     assert list(map(bool, chosen)) == [True] * len(april) + [False] * len(others)
 
@@ -134,7 +136,9 @@ def test_runs_fall_in_the_month_after_the_period(strained):
     last = {"202307": datetime(2023, 8, 31, 8, 28), "202304": datetime(2023, 5, 25, 8, 28)}
     assert_maps(strained, schedule.first_run("x"), first)
     assert_maps(strained, schedule.last_run("x"), last)
-    assert_maps(strained, periods.Schedule("Monday", time(23, 5)).first_run("x"), {"202304": datetime(2023, 5, 1, 23, 5)})
+    assert_maps(
+        strained, periods.Schedule("Monday", time(23, 5)).first_run("x"), {"202304": datetime(2023, 5, 1, 23, 5)}
+    )
 
 
 def test_only_a_whole_object_has_a_status(spark):

@@ -34,10 +34,18 @@ def test_a_lookup_join_is_a_join(any_session, how):
     assert_same_rows(scaling.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_a_lookup_is_broadcast_only_within_the_threshold(spark):
+@pytest.mark.parametrize(
+    "setting, limit, within, beyond",
+    [
+        (scaling.BROADCAST_SETTING, "100k", 900, 1_100),
+        ("spark.sql.autoBroadcastJoinThreshold", "2MB", 20_000, 22_000),
+        ("spark.sql.autoBroadcastJoinThreshold", "-1", 10_000, 11_000),
+    ],
+)
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, limit, within, beyond):
     limited = spark.newSession()
-    limited.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
-    for length, strategy in [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")]:
+    limited.conf.set(setting, limit)
+    for length, strategy in [(within, "BroadcastHashJoin"), (beyond, "SortMergeJoin")]:
         lookup = limited.range(100).selectExpr("id AS key", f"randstr({length}, 0) AS text")
         assert strategy in final_plan(scaling.lookup_join(skewed(limited), lookup, ["key"], "left"))
 
@@ -93,7 +101,8 @@ def test_walks_of_any_depth_and_long_cycles(spark):
     units = spark.range(190).selectExpr("string(id) AS org_unit", f"string({parent}) AS parent_id", "int(id) AS level")
     expected = {unit: (list(range(unit, -1, -1)), "root") for unit in range(150)}
     expected |= {unit: ([*range(unit, 149, -1), *range(186, unit, -1)], "cycle") for unit in range(150, 190)}
-    assert {int(row.org_unit): (row.carried, row.ending) for row in hierarchy.walks(units, "level").collect()} == expected
+    walks = hierarchy.walks(units, "level").collect()
+    assert {int(row.org_unit): (row.carried, row.ending) for row in walks} == expected
 
 
 def test_scratch_folders_lie_under_the_checkpoint_setting(spark):

@@ -27,7 +27,10 @@ def test_any_text_survives_staging(strained, tmp_path):
     texts = [None, "", "NA", "null", "x" * 200_000]
     texts += ["".join(draw.choices(' \t\r\n,"\\\x00#﻿é📱a', k=draw.randint(1, 6))) for _ in range(3000)]
     moment = datetime(2023, 3, 12, 2, 30, 0, 123456)
-    rows = [(text, APRIL, moment, draw.choice([1e-300, -0.1, float("-inf")]), other) for text, other in zip(texts, texts[::-1])]
+    rows = [
+        (text, APRIL, moment, draw.choice([1e-300, -0.1, float("-inf")]), other)
+        for text, other in zip(texts, texts[::-1])
+    ]
     schema = "district STRING, reported_month DATE, landed_at TIMESTAMP_NTZ, `a.b ``c` DOUBLE, remark STRING"
     staging = Staging(strained, str(tmp_path))
     staging.stage(View("a-b/../c", strained.createDataFrame(rows, schema)))
@@ -64,7 +67,8 @@ def test_a_bad_month_is_refused_before_anything_is_read(spark, plan):
 
 def test_a_new_query_file_is_a_new_view(spark, worked_example, tmp_path):
     (tmp_path / "north.sql").write_text(
-        "WITH n AS (SELECT * FROM Ward_Visits WHERE district RLIKE '^N.{4}$')\nSELECT district, reported_month FROM n;\n"
+        "WITH n AS (SELECT * FROM Ward_Visits WHERE district RLIKE '^N.{4}$')\n"
+        "SELECT district, reported_month FROM n;\n"
     )
     result = extracts.scan_sql_defined_view(spark, worked_example, MARCH, str(tmp_path))
     assert_same_rows(result, [("sql_north", "North", MARCH)])
@@ -80,7 +84,9 @@ def test_database_views_are_filtered_in_the_database(spark, tmp_path):
     rows = [("North", APRIL, 1), ("South", APRIL, 2), ("North", MARCH, 3)]
     writer = spark.createDataFrame(rows, "district STRING, issued_month DATE, n INT").write
     writer.option("createTableColumnTypes", "district VARCHAR(20)").jdbc(url, "referrals")
-    (tmp_path / "referral_sums.sql").write_text('SELECT "issued_month", SUM("n") AS "n" FROM referrals GROUP BY "issued_month"')
+    (tmp_path / "referral_sums.sql").write_text(
+        'SELECT "issued_month", SUM("n") AS "n" FROM referrals GROUP BY "issued_month"'
+    )
     database = Database(spark, url, splits={"referrals": ['"n" < 2', '"n" >= 2']}, definitions=str(tmp_path))
 
     april = database.view("referrals").extract(APRIL).rows
@@ -129,15 +135,20 @@ def test_rival_targets_are_warned_of(spark, odd_data, caplog):
 def test_archived_files_are_read_by_their_own_headers(spark, worked_example, tmp_path):
     archive = tmp_path / "old extracts"
     (archive / "2023").mkdir(parents=True)
-    (archive / "a [1].csv").write_bytes(b"\xef\xbb\xbfkits_issued,shehia,district,reported_month\r\n4,Mji,North,2023-04-01\r\n")
+    (archive / "a [1].csv").write_bytes(
+        b"\xef\xbb\xbfkits_issued,shehia,district,reported_month\r\n4,Mji,North,2023-04-01\r\n"
+    )
     (archive / "2023" / "b.csv").write_text(
-        'district,extra,shehia,reported_month,disaggregation_value,avg_minutes\nSouth,"x\ny",Mji,2023-04-01,1 trimester,2.5\n'
+        "district,extra,shehia,reported_month,disaggregation_value,avg_minutes\n"
+        'South,"x\ny",Mji,2023-04-01,1 trimester,2.5\n'
     )
     (archive / "2023" / "no_ward.csv").write_text("district,reported_month,kits_issued\nNorth,2023-04-01,9\n")
     (archive / "no_month.csv").write_text("district,shehia,kits_issued\nNorth,Mji,9\n")
 
     result = values.convert_archive(spark, worked_example, str(archive), output=str(tmp_path))
-    assert_same_rows(result.select("org_unit", "category_option_combo", "value"), [("ward1", "oc0", 4), ("ward2", "oc2", 2)])
+    assert_same_rows(
+        result.select("org_unit", "category_option_combo", "value"), [("ward1", "oc0", 4), ("ward2", "oc2", 2)]
+    )
     set_aside = Table(spark, str(tmp_path / "set_aside")).read().collect()
     assert sorted(row.file.rsplit("/", 1)[1] for row in set_aside) == ["no_month.csv", "no_ward.csv"]
 
@@ -160,5 +171,7 @@ def test_unreadable_payload_lines_are_set_aside(spark):
 def test_old_dates_survive_staging(spark, tmp_path):
     rows = [("North", date(1, 1, 1), datetime(1582, 10, 10)), ("North", date(9999, 12, 1), datetime(1899, 1, 1))]
     staging = Staging(spark, str(tmp_path))
-    staging.stage(View("old", spark.createDataFrame(rows, "district STRING, reported_month DATE, landed_at TIMESTAMP_NTZ")))
+    staging.stage(
+        View("old", spark.createDataFrame(rows, "district STRING, reported_month DATE, landed_at TIMESTAMP_NTZ"))
+    )
     assert_same_rows(staging.view("old").rows, rows)

@@ -56,7 +56,11 @@ def test_no_close_ward_is_missed(any_session, names):
     expected = []
     for (district, name), n_rows in Counter(visits).items():
         if None not in (district, name) and (district, name) not in wards.values():
-            near = [(edits(fold(name), fold(other)), unit) for unit, (area, other) in wards.items() if fold(area) == fold(district)]
+            near = [
+                (edits(fold(name), fold(other)), unit)
+                for unit, (area, other) in wards.items()
+                if fold(area) == fold(district)
+            ]
             distance, unit = min((pair for pair in near if pair[0] <= 2), default=(None, None))
             expected.append((district, name, n_rows, unit, distance))
     assert {row[-1] for row in expected} == {None, 0, 1, 2}
@@ -71,7 +75,9 @@ def test_no_link_between_wards_is_missed(any_session, names):
             if unit < other and district == other_district and edits(fold(name), fold(other_name)) <= 1:
                 united = clusters[unit] | clusters[other]
                 clusters |= dict.fromkeys(united, united)
-    expected = [(unit, wards[unit][0], min(cluster), len(cluster)) for unit, cluster in clusters.items() if len(cluster) > 1]
+    expected = [
+        (unit, wards[unit][0], min(cluster), len(cluster)) for unit, cluster in clusters.items() if len(cluster) > 1
+    ]
     assert_same_rows(checks.duplicate_ward_clusters(any_session, folder), expected)
 
 
