@@ -63,7 +63,7 @@ class Courier:
         spark = outbox.rows.sparkSession
         waves = Table(spark, scratch_folder(spark, "outbox"), "wave")
         wave = F.pmod(F.hash("_batch", F.lit("wave")), F.lit(n_waves)).cast("string")
-        waves.replace(outbox.rows.withColumn("wave", wave).hint("rebalance", "wave"))
+        waves.replace(outbox.rows.withColumn("wave", wave))
         return [waves.read([name]).drop("wave") for name in waves.partitions()]
 
     def _receipts(self, requests: DataFrame, order: Sequence[str], n_lanes: int, first_id: int) -> DataFrame:

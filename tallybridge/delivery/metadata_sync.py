@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.operators import metadata
-from tallybridge.operators.scaling import checkpoint, settle
-from tallybridge.session import concurrently
+from tallybridge.operators.scaling import settle
+from tallybridge.session import checkpoint, concurrently
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.table import Table
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
-from tallybridge.operators.scaling import checkpoint
+from tallybridge.session import checkpoint
 from tallybridge.sources.table import Table
 
 GATEWAY_PATH = "/api/sms/outbound"

@@ -10,17 +10,23 @@ from tallybridge.functions.expressions import let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def whole_object(text: Column | str, members: str) -> Column:
-    """The declared members of a JSON object; null unless the text is exactly one valid object.
+def declared_members(text: Column | str, *members: str) -> Column:
+    """Some members of a JSON object, each given as ``name: TYPE``; null if the text is no whole object.
 
-    ``from_json`` stops after the first value and salvages what it can of cut-off text. So the
-    text is read as the first item of a list, and counts only if an end mark follows directly.
+    ``from_json`` stops after the first value and salvages what it can of cut-off text. So the text
+    is read as the first item of a list, and counts only if an end mark follows directly. Damage
+    inside a declared member may still pass, but leaves that member null.
     """
     listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    items = F.from_json(listed, f"ARRAY<STRUCT<{members}, _end: STRING>>", _STRICT)
+    items = F.from_json(listed, f"ARRAY<STRUCT<{', '.join([*members, '_end: STRING'])}>>", _STRICT)
     return let(items, lambda it: F.when((F.size(it) == 2) & F.get(it, 1)["_end"].isNotNull(), it[0]))
 
 
+def is_whole_object(text: Column | str) -> Column:
+    """Whether the text is exactly one valid JSON object."""
+    return declared_members(text).isNotNull()
+
+
 def open_object(text: Column | str) -> Column:
     """All members of a JSON object as a map of variants; of a repeated name the last counts."""
 
@@ -32,7 +38,7 @@ def open_object(text: Column | str) -> Column:
         )
 
     members = let(F.from_json(text, "MAP<STRING, VARIANT>", _STRICT), last_of_each_name)
-    return F.when(whole_object(text, "id: STRING").isNotNull(), members)
+    return F.when(is_whole_object(text), members)
 
 
 def with_members(document: Column, members: dict[str, Column]) -> Column:

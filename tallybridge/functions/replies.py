@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tallybridge.functions.documents import as_string, whole_object
+from tallybridge.functions.documents import as_string, declared_members, is_whole_object
 from tallybridge.functions.expressions import let
 
 ACCEPTED = "OK"
@@ -12,14 +13,19 @@ ACCEPTED = "OK"
 
 def parse_reply(body: Column | str) -> Column:
     """The reply's ``status`` and ``response`` as variants; null if it is no whole JSON object."""
-    return whole_object(body, "status: VARIANT, response: VARIANT")
+
+    def unless_damaged(reply: Column) -> Column:
+        # Only a null member can hide damage, so the usual reply is not parsed a second time.
+        return F.when((reply["status"].isNotNull() & reply["response"].isNotNull()) | is_whole_object(body), reply)
+
+    return let(declared_members(body, "status: VARIANT", "response: VARIANT"), unless_damaged)
 
 
 def reply_status(body: Column | str) -> Column:
     """The reply's top-level ``status`` if that is a string, else null."""
-    return let(whole_object(body, "status: VARIANT")["status"], as_string)
+    return let(declared_members(body, "status: VARIANT")["status"], as_string)
 
 
 def is_accepted(body: Column | str) -> Column:
     """Whether the status is exactly ``OK``. Missing and unreadable replies give false."""
-    return whole_object(body, "status: STRING")["status"].eqNullSafe(ACCEPTED)
+    return declared_members(body, "status: STRING")["status"].eqNullSafe(ACCEPTED)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.numbers import exact_sum, ratio
 from tallybridge.operators.dimensions import places
-from tallybridge.operators.scaling import checkpoint
+from tallybridge.operators.scaling import settle
 from tallybridge.sources.views import View
 
 # Each count is part of the one before, and each share relates one count to the one before.
 CASCADE = ["n_visits", "n_screened", "n_positive", "n_treated"]
 SHARES = ["screened_share", "positive_share", "treated_share"]
 
-# Shares lie between 0 and 1, so a grid of this many steps has at most 41**3 cells.
+# The grid has this many steps across the range of the shares, and so at most 41**3 cells.
 _GRID_STEPS = 40
 _RESTARTS = 16
 _MAX_PASSES = 50
@@ -37,23 +37,25 @@ def with_peer_groups(profiles: DataFrame, n_groups: int = 4, seed: int = 0) -> D
     Restarts, which guard against a poor local optimum, run on a fixed-size grid summary. The best
     centres are then refined over all wards, one aggregation per pass, until hardly any ward moves.
     """
-    profiles = checkpoint(profiles)
-    summary = [F.count("*"), *(F.avg(share) for share in SHARES)]
-    cell = F.array(*(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES)).alias("cell")
-    grid = np.array([row[1:] for row in sorted(profiles.groupBy(cell).agg(*summary).collect())])
-    if not len(grid):
+    widest = F.greatest(*(F.max(share) - F.min(share) for share in SHARES))
+    profiles, n_wards, _, measured = settle(profiles, widest=widest)
+    if not measured["widest"]:
         return profiles.withColumn("peer_group", F.lit(0))
 
+    summary = [F.count("*"), *(F.avg(share) for share in SHARES)]
+    step = measured["widest"] / _GRID_STEPS
+    cell = F.array(*(F.floor(F.col(share) / step) for share in SHARES)).alias("cell")
+    grid = np.array([row[1:] for row in sorted(profiles.groupBy(cell).agg(*summary).collect())])
     centres = _best_centres(grid[:, 1:], grid[:, 0], n_groups, np.random.default_rng(seed))
     previous = F.lit(-1)
     for _ in range(_MAX_PASSES):
         group = _nearest(centres)
         passed = profiles.groupBy(group.alias("peer_group")).agg(F.count_if(group != previous), *summary).collect()
-        if sum(row[1] for row in passed) <= _SETTLED_SHARE * grid[:, 0].sum():
+        if sum(row[1] for row in passed) <= _SETTLED_SHARE * n_wards:
             break
         previous = group
         for row in passed:
-            centres[row.peer_group] = np.round(row[3:], 12)
+            centres[row.peer_group] = row[3:]
     return profiles.withColumn("peer_group", group)
 
 

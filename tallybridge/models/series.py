@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.analytics.rollups import monthly_totals
-from tallybridge.functions.numbers import median_of_sorted
 from tallybridge.functions.periods import month_number, parse_month, period_from_number
-from tallybridge.operators.scaling import Settled, checkpoint, lookup_join, settle
+from tallybridge.operators.scaling import Settled, lookup_join, settle
+from tallybridge.session import checkpoint
 
 SERIES = ["org_unit", "data_element"]
 
@@ -71,19 +71,32 @@ def impute(server_values: DataFrame) -> DataFrame:
     )
     factored = _with_factor(grid, _pools(history), without_own=True)
     adjusted = factored.withColumn("level", F.expr("double(actual) / factor"))
-    by_level = series.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    others = "IF(own IS NULL, levels, concat(slice(levels, 1, own - 1), slice(levels, own + 1, size(levels))))"
+    return _with_median_of_others(adjusted).select(
+        *SERIES,
+        period_from_number(F.col("season")).alias("period"),
+        "actual",
+        F.expr("greatest(others * factor, 0D) AS estimate"),
+    )
+
+
+def _with_median_of_others(rows: DataFrame) -> DataFrame:
+    """Add ``others``, the median ``level`` of the series' other rows. Each series has at least two.
+
+    Leaving one row out moves the middle by one place at most, so three levels serve all rows.
+    """
+    by_level = Window.partitionBy(SERIES).orderBy(F.asc_nulls_last("level"))
+    whole = by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    central = F.expr("IF(place BETWEEN n DIV 2 AND n DIV 2 + 2, level, NULL)")
+
+    def among_others(place: str) -> str:
+        return f"middle[{place} + int(place <= {place}) - n DIV 2]"
+
+    n_others = "(n - int(level IS NOT NULL))"
+    lower, upper = among_others(f"({n_others} + 1) DIV 2"), among_others(f"{n_others} DIV 2 + 1")
     return (
-        adjusted.withColumn("levels", F.collect_list("level").over(by_level))
-        .withColumn("own", F.expr("int(array_position(levels, level))"))
-        .withColumn("others", F.expr(others))
-        .withColumn("level", median_of_sorted("others"))
-        .select(
-            *SERIES,
-            period_from_number(F.col("season")).alias("period"),
-            "actual",
-            F.expr("greatest(level * factor, 0D) AS estimate"),
-        )
+        rows.withColumns({"place": F.row_number().over(by_level), "n": F.count("level").over(whole)})
+        .withColumn("middle", F.collect_list(central).over(whole))
+        .withColumn("others", F.expr(f"({lower} + {upper}) / 2"))
     )
 
 
@@ -117,7 +130,7 @@ def _pools(votes: DataFrame) -> tuple[Settled, Settled]:
     common = of_element.rows.groupBy("season").agg(
         F.sum("element_vote").alias("common_vote"), F.sum("element_weight").alias("common_weight")
     )
-    return of_element, of_element._replace(rows=common)
+    return of_element, of_element.bounding(common)
 
 
 def _with_factor(rows: DataFrame, pools: Sequence[Settled], without_own: bool = False) -> DataFrame:

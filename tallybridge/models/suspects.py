@@ -17,8 +17,8 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from tallybridge.operators.dimensions import places
 from tallybridge.operators.mapping import is_helper
-from tallybridge.operators.scaling import checkpoint, lookup_join, ranked
-from tallybridge.session import concurrently
+from tallybridge.operators.scaling import lookup_join, ranked
+from tallybridge.session import checkpoint, concurrently
 from tallybridge.sources.views import View, stack
 
 _REPORT = ["place", "period"]

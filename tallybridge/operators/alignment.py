@@ -79,7 +79,11 @@ def _grids(sides: Sequence[DataFrame]) -> DataFrame:
 
 
 def _join_by_tiles(sides: Sequence[DataFrame], grids: Settled) -> DataFrame:
-    """Send each row of a large key to all tiles that use its slice, and join tile by tile."""
+    """Send each row of a large key to all tiles that use its slice, and join tile by tile.
+
+    A tile's number has one digit per side, the slice taken from it. A row fixes its ``own`` digit,
+    while ``i`` runs through the combinations of all others.
+    """
     tiled = []
     for at, side in enumerate(sides):
         sizes = [f"greatest(get(slices, {other}), 1L)" for other in range(len(sides))]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.operators import payloads
 from tallybridge.operators.reports import LINE, Reports
-from tallybridge.operators.scaling import checkpoint, lookup_join, ranked
+from tallybridge.operators.scaling import lookup_join, ranked
+from tallybridge.session import checkpoint
 from tallybridge.sources.schemas import CELL
 from tallybridge.sources.table import Table
 

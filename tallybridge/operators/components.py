@@ -62,7 +62,7 @@ def _by_stars(links: DataFrame) -> DataFrame:
         )
         if not least.totals["n_open"]:
             return least.rows.selectExpr("a AS node", "least AS component")
-        centres = least._replace(rows=least.rows.selectExpr("a AS b", "least"))
+        centres = least.bounding(least.rows.selectExpr("a AS b", "least"))
         raised = settle(lookup_join(edges, centres, ["b"]).selectExpr("a", "least AS b").distinct()).rows
         lowest = lookup_join(raised, raised.groupBy("a").agg(F.min("b").alias("least")), ["a"])
         edges = settle(lowest.selectExpr("IF(b = least, a, b) AS a", "least AS b").distinct()).rows

@@ -28,7 +28,7 @@ def walks(org_units: DataFrame, carry: str) -> DataFrame:
         state = settled.rows
         if not settled.totals["n_open"]:
             return state.drop("next")
-        onward = settled._replace(rows=state.selectExpr("org_unit AS next", "struct(*) AS onward"))
+        onward = settled.bounding(state.selectExpr("org_unit AS next", "struct(*) AS onward"))
         # A walk that meets a unit again repeats itself from there, so its distinct ids are all of it.
         longer = (
             lookup_join(state.where("next IS NOT NULL"), onward, ["next"], "left")

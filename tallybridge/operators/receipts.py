@@ -14,7 +14,8 @@ from tallybridge.functions.periods import first_day, is_monthly, seconds_between
 from tallybridge.functions.replies import ACCEPTED, is_accepted, parse_reply
 from tallybridge.operators.mapping import with_dataset_names
 from tallybridge.operators.reports import Reports
-from tallybridge.operators.scaling import checkpoint, lookup_join
+from tallybridge.operators.scaling import lookup_join
+from tallybridge.session import checkpoint
 from tallybridge.sources.schemas import PAYLOAD
 
 # The wording of the chat message: its title, and a dataset's name with its two counts.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybridge.functions.expressions import quoted
-from tallybridge.session import checkpoint_root
+from tallybridge.session import checkpoint
 
 BROADCAST_SETTING = "spark.tallybridge.broadcastBytes"
 CROWD_SETTING = "spark.tallybridge.crowdedRows"
@@ -37,6 +37,10 @@ class Settled(NamedTuple):
     n_bytes: int
     totals: dict[str, Any]
 
+    def bounding(self, derived: DataFrame) -> Settled:
+        """Let these figures stand for a frame that only renames, regroups or aggregates the rows."""
+        return Settled(derived, self.n_rows, self.n_bytes, {})
+
 
 class Crowd(NamedTuple):
     """The keys that have too many rows for one task: their hashes, by how many pieces they need."""
@@ -96,12 +100,6 @@ def _bytes(size: str) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them on shared storage, where no lost executor affects them."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def settle(rows: DataFrame, **totals: Column) -> Settled:
     """Checkpoint the rows, measuring their size and any further aggregates in the same pass."""
     lengths = [
@@ -180,7 +178,7 @@ def with_each_page(rows: DataFrame, listing: DataFrame, name: str) -> DataFrame:
     page = F.pmod(F.xxhash64(*listing.rows.columns), F.lit(n_pages)).alias("_page")
     pages = listing.rows.groupBy(page).agg(F.collect_list(F.struct(*listing.rows.columns)).alias(name))
     readers = rows.withColumn("_page", F.expr(f"explode(sequence(0L, {n_pages - 1}L))"))
-    return lookup_join(readers, listing._replace(rows=pages), ["_page"]).drop("_page")
+    return lookup_join(readers, listing.bounding(pages), ["_page"], "left").drop("_page")
 
 
 def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

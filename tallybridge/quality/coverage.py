@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import text_array
 from tallybridge.functions.periods import Schedule, month_number, period_from_number
 from tallybridge.operators import dimensions
-from tallybridge.operators.scaling import checkpoint, lookup_join, settle
+from tallybridge.operators.scaling import lookup_join, settle
+from tallybridge.session import checkpoint
 from tallybridge.sources.views import View, stack
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallybridge.operators import dimensions
 from tallybridge.operators.components import connected_components
-from tallybridge.operators.scaling import checkpoint, lookup_join, with_each_page
+from tallybridge.operators.scaling import lookup_join, with_each_page
 from tallybridge.operators.spelling import close_names, folded, one_edit_links
+from tallybridge.session import checkpoint
 from tallybridge.sources.views import View, stack
 
 

@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,6 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them on shared storage, where no lost executor affects them."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on shared storage that lasts until the application ends."""
     return Folder(spark, checkpoint_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")

@@ -6,6 +6,7 @@ import csv
 import logging
 import re
 from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallybridge.functions.expressions import quoted
-from tallybridge.session import no_rows
+from tallybridge.session import checkpoint, no_rows
 from tallybridge.sources.staging import CSV_READ_OPTIONS
 from tallybridge.sources.views import View
 
@@ -39,7 +40,7 @@ def read_csv_archive(spark: SparkSession, path: str, name: str, schema: str) ->
     """
     declared = View(name, no_rows(spark, schema))
     required = set(declared.required_columns)
-    headers = _headers(spark, path).checkpoint()
+    headers = checkpoint(_headers(spark, path, required))
     files_by_header: dict[str, list[str]] = {}
     for file, header in headers.toLocalIterator():
         files_by_header.setdefault(header, []).append(_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
@@ -56,14 +57,20 @@ def read_csv_archive(spark: SparkSession, path: str, name: str, schema: str) ->
     return Archive(View(name, rows), headers.where(F.col("header").isin(unusable)))
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of every file, read on the executors."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+def _headers(spark: SparkSession, path: str, required: set[str]) -> DataFrame:
+    """The first line of every file, read on the executors; empty if it names no required column.
+
+    Blanking such lines first leaves next to nothing to aggregate, however long the files are.
+    """
+    could_be_header = reduce(or_, (F.col("value").contains(column) for column in sorted(required)))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    numbered = lines.select(
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        "value",
+        F.when(could_be_header, F.col("value")).otherwise("").alias("line"),
+        F.monotonically_increasing_id().alias("position"),
     )
-    return lines.groupBy("file").agg(F.min_by("value", "position").alias("header"))
+    firsts = numbered.groupBy("file", "line").agg(F.min("position").alias("position"))
+    return firsts.groupBy("file").agg(F.min_by("line", "position").alias("header"))
 
 
 def _read_layout(spark: SparkSession, files: list[str], columns: list[str], declared: View, crlf: bool) -> DataFrame:

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.documents import whole_object
+from tallybridge.functions.documents import declared_members
 from tallybridge.functions.expressions import let
 from tallybridge.sources.table import Table
 
-_MEMBERS = """orgUnit: STRING, period: STRING, dataSet: STRING,
-    dataValues: ARRAY<STRUCT<dataElement: STRING, categoryOptionCombo: STRING, value: BIGINT>>"""
+_MEMBERS = (
+    "orgUnit: STRING",
+    "period: STRING",
+    "dataSet: STRING",
+    "dataValues: ARRAY<STRUCT<dataElement: STRING, categoryOptionCombo: STRING, value: BIGINT>>",
+)
 
 
 def archive_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
@@ -50,4 +54,4 @@ def _payload(line: str) -> Column:
         )
         return F.when(header & entries, payload)
 
-    return let(whole_object(line, _MEMBERS), if_complete)
+    return let(declared_members(line, *_MEMBERS), if_complete)

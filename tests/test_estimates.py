@@ -14,6 +14,7 @@ from tallybridge.plans import analytics, checks, estimates, upload_log
 from tallybridge.plans.sql import statement
 from tallybridge.quality.coverage import sample_reports
 from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.schemas import CELL
 from tallybridge.sources.views import View
 from tests.compare import assert_same_rows, connect
 
@@ -152,6 +153,14 @@ def test_imputation_beats_the_mean_of_the_other_months(spark, medium_data):
     assert error_ratio(cases) < 0.7
 
 
+@pytest.mark.parametrize("values", [[7, 1], [5, None, 9, 1], [4, 4, None, None, 8, 1], [9, 2, 2, None, 30, 5]])
+def test_a_lone_series_is_imputed_by_the_median_of_its_other_months(spark, values):
+    rows = [("unit", f"20230{at + 1}", "element", "combo", value) for at, value in enumerate(values)]
+    imputed = series.impute(spark.createDataFrame(rows, [*CELL, "value"])).orderBy("period").collect()
+    others = [[value for value in values[:at] + values[at + 1 :] if value] for at in range(len(values))]
+    assert [row.estimate for row in imputed] == pytest.approx(list(map(np.median, others)))
+
+
 def test_an_imputed_month_does_not_see_its_own_total(any_session, small_data):
     stored = Catalog(any_session, small_data)["server_values"]
     before = series.impute(stored).where("actual > 0").first()

@@ -52,7 +52,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, limit, with
 
 def test_a_crowded_key_is_spread_over_all_tasks(strained):
     joined = scaling.lookup_join(skewed(strained), strained.range(3000).toDF("key"), ["key"])
-    assert largest_share(scaling.checkpoint(joined).where("key = 0")) < 0.3
+    assert largest_share(session.checkpoint(joined).where("key = 0")) < 0.3
 
 
 def test_too_many_crowded_keys_to_list_still_give_the_same_values(strained, odd_data, monkeypatch):
@@ -82,7 +82,7 @@ def test_the_combinations_of_one_key_are_spread_over_tasks(strained, worked_exam
 
     catalog = Catalog(strained, worked_example)
     views = [view("a", 300), view("b", 0), view("c", 100), view("d", 2)]
-    aligned = scaling.checkpoint(align(views, catalog["org_units"], catalog["option_combos"]))
+    aligned = session.checkpoint(align(views, catalog["org_units"], catalog["option_combos"]))
     assert aligned.count() == aligned.dropna(subset=["a__id", "c__id", "d__id"]).distinct().count() == 60_000
     assert largest_share(aligned) < 0.4
 
