@@ -58,6 +58,10 @@ class Reports:
         """Without the rows whose label matches no option combo, which the server cannot file."""
         return replace(self, rows=self.rows.where("category_option_combo IS NOT NULL"))
 
+    def by_period(self) -> Reports:
+        """Arranged for a table divided by period, which is cheaper now than after unpivoting."""
+        return replace(self, rows=self.rows.hint("rebalance", "period").sortWithinPartitions("period"))
+
     def figures(self) -> DataFrame:
         return unpivot(self.rows, self.targets)
 

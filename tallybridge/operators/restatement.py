@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallybridge.functions.periods import parse_month, period_name
-from tallybridge.operators.conversion import data_values, reports_of
+from tallybridge.operators.conversion import VALUE_COLUMNS, reports_of
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.table import Table
 
@@ -20,8 +20,11 @@ def restate(table: Table, tables: Catalog, months: Iterable[date | str] | None =
     A table that already has fewer columns than the data values keeps its columns.
     """
     days = None if months is None else [parse_month(month) for month in months]
-    values = data_values(reports_of(tables, days))
-    if table.exists() and (columns := table.read([]).columns) != values.columns:
-        values = values.select(columns).distinct()
-    table.replace(values, None if days is None else map(period_name, days))
+    periods = None if days is None else [period_name(day) for day in days]
+    reports = reports_of(tables, days)
+    columns = table.read([]).columns if table.exists() else VALUE_COLUMNS
+    if columns == VALUE_COLUMNS:
+        table.as_arranged().replace(reports.distinct().by_period().figures().select(columns), periods)
+    else:
+        table.replace(reports.reduce(lambda figures: figures.select(columns).distinct()), periods)
     return table.read()

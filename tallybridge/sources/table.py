@@ -14,6 +14,7 @@ ever deleted; :meth:`Table.superseded` lists what a retention policy may remove.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping
@@ -60,6 +61,10 @@ class Table:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def as_arranged(self) -> Table:
+        """The same table, for writing rows that are already grouped by partition."""
+        return dataclasses.replace(self, rebalance=False)
+
     def exists(self) -> bool:
         return self._last_commit().schema is not None
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.operators.scaling import Settled, lookup_join, settle
+from tallybridge.session import checkpoint
 from tallybridge.sources.table import Table
 
 # A long backlog is taken in several micro-batches, so that a stop does not forfeit all of it.
@@ -68,14 +69,18 @@ class Run(NamedTuple):
         if self.number == 1:
             return Touched(keys, periods, self.new)
         history = lookup_join(self.earlier.where(F.col("period").isin(periods)), keys, key, "left_semi")
-        return Touched(keys, periods, self.new.unionByName(history))
+        return Touched(keys, periods, self.new.unionByName(checkpoint(history)))
 
     def store(self, table: Table, touched: Touched, results: DataFrame) -> None:
-        """Replace the touched keys' rows in a table divided by period. Other periods are not read."""
+        """Replace the touched keys' rows in a table divided by period.
+
+        The other rows of their periods are copied without a shuffle. Other periods are not read.
+        """
+        rows = results.hint("rebalance", "period")
         if table.exists():
             key = touched.keys.rows.columns
-            results = results.unionByName(lookup_join(table.read(touched.periods), touched.keys, key, "left_anti"))
-        table.replace(results, touched.periods, mark=self.number)
+            rows = rows.unionByName(lookup_join(table.read(touched.periods), touched.keys, key, "left_anti"))
+        table.as_arranged().replace(rows, touched.periods, mark=self.number)
 
 
 def take_in(stream: DataFrame, folder: str, table: Table) -> Run | None:
