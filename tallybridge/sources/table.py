@@ -18,8 +18,8 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +35,16 @@ _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass
 class _Commit:
+    """``folders`` lists the live folders by the schema they were written with, then by partition."""
+
     number: int = 0
     mark: int = 0
-    schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str | None = None
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+
+    def add(self, schema: StructType, written: dict[str, str]) -> None:
+        for partition, folder in written.items():
+            self.folders.setdefault(_as_text(schema), {}).setdefault(partition, []).append(folder)
 
 
 @dataclass
@@ -69,43 +75,47 @@ class Table:
         return self._last_commit().schema is not None
 
     def partitions(self) -> list[str]:
-        return sorted(self._last_commit().folders)
+        return sorted(set().union(*self._last_commit().folders.values()))
 
     def mark(self) -> int:
         """The progress mark last committed, which tells an incremental job where it stands."""
         return self._last_commit().mark
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or some partitions of it, in the schema it was written with."""
+        """The table as it is now, or some partitions of it.
+
+        Files are read with the schema they were written with. Where writes had different columns,
+        they are matched by name and the gaps are null.
+        """
         commit = self._last_commit()
         if commit.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        wanted = commit.folders if partitions is None else set(partitions)
-        folders = [folder for value in wanted for folder in commit.folders.get(value, [])]
-        return self._read(folders, StructType.fromJson(commit.schema))
-
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, mark: int | None = None
-    ) -> None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        wanted = None if partitions is None else set(partitions)
+        scans = {}
+        for schema, stored in commit.folders.items():
+            if folders := [folder for name in stored if wanted is None or name in wanted for folder in stored[name]]:
+                scans[schema] = self._scan(folders, _from_text(schema))
+        first = scans.pop(commit.schema) if commit.schema in scans else no_rows(self.spark, _from_text(commit.schema))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans.values(), first)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, mark: int | None = None) -> None:
         """Replace the whole table, or just the given partitions, even by no rows at all."""
         commit = self._last_commit()
         written = self._write(rows, commit)
-        if partitions is None:
-            commit.folders = written
-        else:
-            replaced = set(partitions)
-            if strays := sorted(written.keys() - replaced):
-                raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
-            kept = {value: folders for value, folders in commit.folders.items() if value not in replaced}
-            commit.folders = kept | written
+        replaced = set(written).union(*commit.folders.values()) if partitions is None else set(partitions)
+        if strays := sorted(written.keys() - replaced):
+            raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
+        for stored in commit.folders.values():
+            for name in replaced & stored.keys():
+                del stored[name]
+        commit.add(rows.schema, written)
         self._commit(commit, rows.schema, mark)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Add rows. In Parquet, they may lack columns or bring new ones; the gaps read as null."""
+        """Add rows, which may lack some of the table's columns or bring new ones."""
         commit = self._last_commit()
-        for value, folders in self._write(rows, commit).items():
-            commit.folders.setdefault(value, []).extend(folders)
-        known = StructType.fromJson(commit.schema) if commit.schema else StructType()
+        commit.add(rows.schema, self._write(rows, commit))
+        known = _from_text(commit.schema) if commit.schema else StructType()
         added = [column for column in rows.schema if column.name not in known.names]
         self._commit(commit, StructType([*known, *added]), mark)
 
@@ -115,10 +125,11 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders of replaced or unfinished writes, which no new reader will open."""
-        live = {folder for folders in self._last_commit().folders.values() for folder in folders}
+        listed = self._last_commit().folders.values()
+        live = {folder for stored in listed for folders in stored.values() for folder in folders}
         writes = [name for name in self.folder.names() if name.startswith("write=")]
-        stored = [folder for write in writes for (folder,) in self._folders_of(write).values()]
-        return [f"{self.folder.path}/{folder}" for folder in stored if folder not in live]
+        present = [folder for write in writes for folder in self._folders_of(write).values()]
+        return [f"{self.folder.path}/{folder}" for folder in present if folder not in live]
 
     def _last_commit(self) -> _Commit:
         names = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
@@ -128,11 +139,11 @@ class Table:
 
     def _commit(self, commit: _Commit, schema: StructType | None, mark: int | None) -> None:
         commit.number += 1
-        commit.schema = commit.schema if schema is None else schema.jsonValue()
+        commit.schema = commit.schema if schema is None else _as_text(schema)
         commit.mark = commit.mark if mark is None else mark
-        self.folder.publish_text(f"{_COMMITS}/{commit.number:08}.json", json.dumps(asdict(commit)))
+        self.folder.publish_text(f"{_COMMITS}/{commit.number:08}.json", json.dumps(dataclasses.asdict(commit)))
 
-    def _write(self, rows: DataFrame, previous: _Commit) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, previous: _Commit) -> dict[str, str]:
         write = f"write={previous.number + 1:08}-{uuid.uuid4().hex[:8]}"
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", self.partition_by)
@@ -140,21 +151,27 @@ class Table:
         writer.save(f"{self.folder.path}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
-    def _folders_of(self, write: str) -> dict[str, list[str]]:
+    def _folders_of(self, write: str) -> dict[str, str]:
         if self.partition_by is None:
-            return {"": [write]}
+            return {"": write}
         prefix = f"{self.partition_by}="
         return {
-            unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): [f"{write}/{name}"]
+            unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): f"{write}/{name}"
             for name in self.folder.names(write)
             if name.startswith(prefix)
         }
 
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.read_options).schema(schema)
         rows = reader.load([f"{self.folder.path}/{folder}" for folder in folders], basePath=self.folder.path)
         if any(folder.endswith(_BLANK_PARTITION) for folder in folders):
             rows = rows.fillna("", [self.partition_by])
         return rows.selectExpr(*map(quoted, schema.names))
+
+
+def _as_text(schema: StructType) -> str:
+    return schema.toNullable().json()
+
+
+def _from_text(schema: str) -> StructType:
+    return StructType.fromJson(json.loads(schema))

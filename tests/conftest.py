@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

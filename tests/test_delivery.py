@@ -5,11 +5,13 @@ The addresses, credentials and phone numbers here are made up.
 
 import json
 import logging
+import os
 import time
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tallybridge.delivery import metadata_sync, senders, text_messages, uploads
 from tallybridge.delivery.dispatch import Courier
@@ -81,6 +83,18 @@ def test_requests_in_flight_are_limited(spark, tmp_path, wire):
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
 
 
+def test_a_task_lost_half_way_repeats_requests_but_not_receipts(spark, tmp_path, wire):
+    def die_once(request):
+        if request["id"] == 7 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Reply(200, OK)
+
+    courier = Courier(wire.sender(die_once))
+    receipts = courier.deliver(numbered_requests(spark, 10), Table(spark, f"{tmp_path}/log"), ["path"], ["id"])
+    assert [request["id"] for request in wire.sent()] == [*range(7), *range(10)]
+    assert sorted(row.id for row in receipts.collect()) == list(range(10))
+
+
 def test_a_long_delivery_stores_its_progress(spark, tmp_path, wire):
     log = Table(spark, f"{tmp_path}/log")
     receipts = Courier(wire.sender(), 2, requests_per_commit=20).deliver(numbered_requests(spark, 50), log, ["id"])

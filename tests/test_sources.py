@@ -46,6 +46,15 @@ def test_restaging_replaces_one_month_even_by_nothing(spark, worked_example, tmp
     assert_same_rows(staging.view("ward_visits").rows, visits.in_months([MARCH]).rows)
 
 
+def test_months_staged_with_other_columns_are_read_by_name(spark, tmp_path):
+    staging = Staging(spark, str(tmp_path))
+    for month, measures in [(MARCH, "1 AS a, 2 AS b"), (APRIL, "20 AS b, 30 AS c")]:
+        rows = spark.sql(f"SELECT 'North' AS district, DATE'{month}' AS reported_month, {measures}")
+        staging.stage(View("changing", rows), [month])
+    assert_same_rows(staging.view("changing").rows.select("a", "b", "c"), [(1, 2, None), (None, 20, 30)])
+    assert staging.view("changing", [APRIL]).measures == ["b", "c"]
+
+
 def test_extraction_keeps_the_mapping_and_ignores_other_staged_files(spark, worked_example, tmp_path):
     catalog, staging = Catalog(spark, worked_example), Staging(spark, str(tmp_path))
     staging.stage(catalog.view("ward_visits"), [MARCH])
