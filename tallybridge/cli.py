@@ -97,7 +97,11 @@ def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write a report to a new folder, as Parquet."""
-    _reports()[arguments.name](spark, arguments.data).write.parquet(arguments.output)
+    plan = _reports()[arguments.name]
+    options = {"month": month_to_report(arguments.month)} if "month" in inspect.signature(plan).parameters else {}
+    if arguments.month and not options:
+        raise SystemExit(f"{arguments.name} is not a report on a single month")
+    plan(spark, arguments.data, **options).write.parquet(arguments.output)
     return spark.read.parquet(arguments.output)
 
 
@@ -160,5 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, sends=True)
     follow.add_argument("job", choices=list(JOBS))
     follow.add_argument("--landing", required=True, help="the folder with a subfolder of Parquet files per table")
-    add("report", _report).add_argument("name", choices=sorted(_reports()), metavar="NAME", help="%(choices)s")
+    report = add("report", _report)
+    report.add_argument("name", choices=sorted(_reports()), metavar="NAME", help="%(choices)s")
+    report.add_argument("--month", help="for reports on one month; by default, last month", **month)
     return parser

@@ -3,7 +3,8 @@
 Each takes a session and the folder of input tables, wires sources to operators and returns a
 DataFrame. Jobs that store something also take ``output``; without it they work in a scratch
 folder that lasts as long as the application. Jobs that send something take a ``courier``;
-without it they rehearse with a stand-in sender.
+without it they rehearse with a stand-in sender. Give a rehearsal an output folder of its own,
+or a later real run will take its receipts for proof of delivery.
 """
 
 from datetime import date

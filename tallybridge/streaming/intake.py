@@ -62,14 +62,20 @@ class Run(NamedTuple):
     def earlier(self) -> DataFrame:
         return self.journal.where(F.col("run") < self.number)
 
-    def touched(self, key: Sequence[str]) -> Touched:
-        """What has to be worked out again, for results kept by a key that includes ``period``."""
-        keys = settle(self.new.select(*key).distinct(), periods=F.collect_set("period"))
+    def touched(self, key: Sequence[str], by: DataFrame | None = None) -> Touched:
+        """What has to be worked out again, for results kept by a key that includes ``period``.
+
+        That is the keys of all new rows, unless ``by`` gives the rows whose keys alone matter.
+        """
+        keys = settle((self.new if by is None else by).select(*key).distinct(), periods=F.collect_set("period"))
         periods = sorted(keys.totals["periods"])
-        if self.number == 1:
-            return Touched(keys, periods, self.new)
-        history = lookup_join(self.earlier.where(F.col("period").isin(periods)), keys, key, "left_semi")
-        return Touched(keys, periods, self.new.unionByName(checkpoint(history)))
+
+        def of_keys(rows: DataFrame) -> DataFrame:
+            return checkpoint(lookup_join(rows.where(F.col("period").isin(periods)), keys, key, "left_semi"))
+
+        if by is not None:
+            return Touched(keys, periods, of_keys(self.journal))
+        return Touched(keys, periods, self.new if self.number == 1 else self.new.unionByName(of_keys(self.earlier)))
 
     def store(self, table: Table, touched: Touched, results: DataFrame) -> None:
         """Replace the touched keys' rows in a table divided by period.

@@ -25,6 +25,13 @@ def test_a_report_goes_to_a_new_folder_only(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["org_unit", "level", "lookup_key"]
 
 
+def test_a_report_takes_a_month_only_if_it_is_about_one(spark, run, tmp_path):
+    with pytest.raises(SystemExit, match="single month"):
+        run("report", "org_lookup_keys", "--month", "2023-03-01")
+    run("report", "scan_monthly_view", "--month", "2023-03-01")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
 def test_following_landed_receipts(run, worked_example, tmp_path, capsys):
     (tmp_path / "upload_receipts").symlink_to(f"{worked_example}/upload_receipts.parquet")
     run("follow", "retries", "--landing", str(tmp_path))
