@@ -9,6 +9,21 @@ from tallybridge.functions.documents import as_string, declared_members, is_whol
 from tallybridge.functions.expressions import let
 
 ACCEPTED = "OK"
+IMPORT_COUNTS = ("imported", "updated", "ignored")
+
+# The server's reply when all went well, with a group for each import count. Recognizing it is several
+# times cheaper than parsing it. Any other text, however similar, is parsed.
+_COUNTS = ",".join(rf'"{name}":(0|[1-9][0-9]{{0,17}})' for name in IMPORT_COUNTS)
+_ROUTINE = rf'^\{{"status":"OK","response":\{{"status":"SUCCESS","importCount":\{{{_COUNTS}\}},"conflicts":\[]}}}}\z'
+
+
+def is_routine(body: Column | str) -> Column:
+    return F.rlike(body, F.lit(_ROUTINE))
+
+
+def routine_count(body: Column | str, name: str) -> Column:
+    """One of the import counts in a reply that :func:`is_routine`."""
+    return F.regexp_extract(body, _ROUTINE, IMPORT_COUNTS.index(name) + 1).try_cast("bigint")
 
 
 def parse_reply(body: Column | str) -> Column:
@@ -28,4 +43,5 @@ def reply_status(body: Column | str) -> Column:
 
 def is_accepted(body: Column | str) -> Column:
     """Whether the status is exactly ``OK``. Missing and unreadable replies give false."""
-    return declared_members(body, "status: STRING")["status"].eqNullSafe(ACCEPTED)
+    status = F.when(is_routine(body), ACCEPTED).otherwise(declared_members(body, "status: STRING")["status"])
+    return status.eqNullSafe(ACCEPTED)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions import documents
 from tallybridge.functions.periods import first_day, is_monthly, seconds_between
-from tallybridge.functions.replies import ACCEPTED, is_accepted, parse_reply
+from tallybridge.functions.replies import ACCEPTED, IMPORT_COUNTS, is_accepted, is_routine, parse_reply, routine_count
 from tallybridge.operators.mapping import with_dataset_names
 from tallybridge.operators.reports import Reports
 from tallybridge.operators.scaling import lookup_join
@@ -40,19 +40,22 @@ def turn() -> Column:
 
 def parsed_replies(receipts: DataFrame) -> DataFrame:
     """Each receipt's status and import counts, as far as its reply can be read."""
-    replies = receipts.select("receipt_id", "http_status", parse_reply("body").alias("reply"))
-    status = documents.as_string(F.col("reply.status"))
-    counts = [
-        documents.as_integer(F.try_variant_get("reply.response", f"$.importCount.{name}", "variant")).alias(name)
-        for name in ("imported", "updated", "ignored")
-    ]
+    routine = F.col("routine")
+    replies = receipts.withColumn("routine", is_routine("body").eqNullSafe(True))
+    replies = replies.withColumn("reply", F.when(~routine, parse_reply("body")))
+
+    def count(name: str) -> Column:
+        parsed = documents.as_integer(F.try_variant_get("reply.response", f"$.importCount.{name}", "variant"))
+        return F.when(routine, routine_count("body", name)).otherwise(parsed).alias(name)
+
+    status = F.when(routine, ACCEPTED).otherwise(documents.as_string(F.col("reply.status")))
     return replies.select(
         "receipt_id",
         "http_status",
-        F.col("reply").isNotNull().alias("readable"),
+        (routine | F.col("reply").isNotNull()).alias("readable"),
         status.alias("status"),
         status.eqNullSafe(ACCEPTED).alias("ok"),
-        *counts,
+        *map(count, IMPORT_COUNTS),
     ).distinct()
 
 

@@ -11,6 +11,8 @@ from tallybridge.operators import receipts
 from tests.compare import assert_same_rows
 
 INTACT = [
+    '{"status":"OK","response":{"status":"SUCCESS",'
+    '"importCount":{"imported":10,"updated":0,"ignored":203},"conflicts":[]}}',
     '{"status":"OK","response":{"importCount":{"imported":11,"updated":0,"ignored":-2},"conflicts":[{"a":"b"}]}}',
     '{"response":{"importCount":{"imported":1}},"id":["x",{}],"status":"OK"}',
     '{"id":"x","response":[true,null],"status":{"a":[1]}}',
