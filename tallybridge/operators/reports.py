@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import let, text_array
 from tallybridge.operators.mapping import Target
 from tallybridge.operators.scaling import Crowd, Step
+from tallybridge.sources.table import arranged
 
 REPORT = ["org_unit", "period"]
 LINE = [*REPORT, "category_option_combo"]
@@ -60,7 +61,7 @@ class Reports:
 
     def by_period(self) -> Reports:
         """Arranged for a table divided by period, which is cheaper now than after unpivoting."""
-        return replace(self, rows=self.rows.hint("rebalance", "period").sortWithinPartitions("period"))
+        return replace(self, rows=arranged(self.rows, "period").sortWithinPartitions("period"))
 
     def figures(self) -> DataFrame:
         return unpivot(self.rows, self.targets)

@@ -23,6 +23,7 @@ from functools import cached_property, partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.functions.expressions import quoted
@@ -31,6 +32,17 @@ from tallybridge.sources.files import Folder
 
 _COMMITS = "_commits"
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PIECES_PER_PARTITION = 4
+
+
+def arranged(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes a small file for it.
+
+    A partition starts out in a few pieces, and adaptive execution splits those that are still large.
+    """
+    leading = [quoted(name) for name in rows.columns if name != partition_by][:2]
+    piece = F.pmod(F.xxhash64(*leading), F.lit(_PIECES_PER_PARTITION))
+    return rows.withColumn("_piece", piece).hint("rebalance", partition_by, "_piece").drop("_piece")
 
 
 @dataclass
@@ -51,8 +63,7 @@ class _Commit:
 class Table:
     """A folder of files, optionally divided by one non-null text column. One writer at a time.
 
-    With ``rebalance``, a partition's rows are brought together before they are written, so that
-    there is not a small file for every task and partition. Spark splits large partitions again.
+    With ``rebalance``, rows are :func:`arranged` before they are written.
     """
 
     spark: SparkSession
@@ -68,7 +79,7 @@ class Table:
         return Folder(self.spark, self.path)
 
     def as_arranged(self) -> Table:
-        """The same table, for writing rows that are already grouped by partition."""
+        """The same table, for writing rows that are already :func:`arranged`."""
         return dataclasses.replace(self, rebalance=False)
 
     def exists(self) -> bool:
@@ -146,7 +157,7 @@ class Table:
     def _write(self, rows: DataFrame, previous: _Commit) -> dict[str, str]:
         write = f"write={previous.number + 1:08}-{uuid.uuid4().hex[:8]}"
         if self.partition_by and self.rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = arranged(rows, self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.write_options)
         writer.save(f"{self.folder.path}/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallybridge.operators.scaling import Settled, lookup_join, settle
 from tallybridge.session import checkpoint
-from tallybridge.sources.table import Table
+from tallybridge.sources.table import Table, arranged
 
 # A long backlog is taken in several micro-batches, so that a stop does not forfeit all of it.
 _FILES_PER_BATCH = 10_000
@@ -82,7 +82,7 @@ class Run(NamedTuple):
 
         The other rows of their periods are copied without a shuffle. Other periods are not read.
         """
-        rows = results.hint("rebalance", "period")
+        rows = arranged(results, "period")
         if table.exists():
             key = touched.keys.rows.columns
             rows = rows.unionByName(lookup_join(table.read(touched.periods), touched.keys, key, "left_anti"))

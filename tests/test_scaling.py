@@ -14,6 +14,7 @@ from tallybridge.operators.components import connected_components
 from tallybridge.operators.conversion import data_values, reports_of
 from tallybridge.plans.sql import statement
 from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.table import arranged
 from tallybridge.sources.views import View
 from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 
@@ -62,6 +63,11 @@ def test_too_many_crowded_keys_to_list_still_give_the_same_values(strained, odd_
     assert_matches_sql(data_values(reports), statement("backfill_data_values"), odd_data)
 
 
+def test_a_single_period_is_written_by_several_tasks(strained):
+    rows = strained.range(3000).selectExpr("string(id) AS org_unit", "'202304' AS period")
+    assert largest_share(session.checkpoint(arranged(rows, "period"))) < 0.8
+
+
 def test_ranks_equal_those_of_a_window(any_session):
     rows = any_session.range(2000).selectExpr("int(id % 3 = 0) AS part", "nullif(hash(id) % 200, 0) AS score")
     expected = rows.withColumn("rank", F.rank().over(Window.partitionBy("part").orderBy(F.desc("score"))))
