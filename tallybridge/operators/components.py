@@ -1,59 +1,21 @@
-"""Connected components of links that never leave their group.
-
-This module is shipped to the executors for the sake of :func:`_label_group`, which therefore
-uses nothing else from the library.
-"""
+"""Connected components, by joins alone."""
 
 from __future__ import annotations
 
-import sys
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.operators.scaling import Crowd, crowd_size, find_crowd, lookup_join, settle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def connected_components(links: DataFrame, group: str) -> DataFrame:
-    """For links between text ids ``a`` and ``b``: each ``node`` and the least id of its ``component``.
-
-    A group with few enough links is solved inside one task. Crowded groups are solved by joins.
-    """
-    links = settle(links.where("a != b"))
-    crowd = find_crowd(links.rows, [group]) if links.n_rows > crowd_size(links.rows.sparkSession) else Crowd()
-
-    def within_tasks(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(group).applyInArrow(_label_group, "node STRING, component STRING")
-
-    return crowd.split(links.rows, within_tasks, _by_stars)
-
-
-def _label_group(links: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
-        least, greatest = sorted((root(a), root(b)))
-        parents[greatest] = least
-    return pa.table({"node": list(parents), "component": [root(node) for node in parents]})
+from tallybridge.operators.scaling import lookup_join, settle
 
 
-def _by_stars(links: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star around its least id.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between ids ``a`` and ``b``: each linked ``node`` and the least id of its ``component``.
 
-    See Kiveris et al., Connected Components in MapReduce and Beyond (2014). Links always point
-    from the greater id ``a`` to the lesser ``b``, and their number never grows.
+    Large-star and small-star steps alternate until every component is a star around its least id;
+    see Kiveris et al., Connected Components in MapReduce and Beyond (2014). Links always point from
+    the greater id ``a`` to the lesser ``b``, and their number never grows.
     """
-    edges = settle(links.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()).rows
+    edges = settle(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()).rows
     while True:
         sides = edges.union(edges.select("b", "a")).groupBy("a")
         least = settle(

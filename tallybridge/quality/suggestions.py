@@ -63,7 +63,7 @@ def duplicate_wards(org_units: DataFrame) -> DataFrame:
     spelling = ["district", "name"]
     wards = dimensions.wards(org_units).withColumn("name", folded("lookup"))
     names = checkpoint(wards.groupBy(spelling).agg(F.min("org_unit").alias("id"), F.count("*").alias("n_wards")))
-    components = connected_components(one_edit_links(names, "district"), "district").withColumnRenamed("node", "id")
+    components = connected_components(one_edit_links(names, "district")).withColumnRenamed("node", "id")
     members = checkpoint(
         names.join(components.hint("merge"), "id", "left")
         .where("component IS NOT NULL OR n_wards > 1")

@@ -98,7 +98,7 @@ def test_components_of_long_chains_hubs_and_loops(any_session):
     chain, hub, loop = ids[:200], ids[200:396], ids[396:]
     links = [("big", *pair) for pair in zip(chain, chain[1:])] + [("big", hub[0], other) for other in hub]
     links += [("small", *pair) for pair in zip(loop, [*loop[1:], loop[0]])]
-    found = connected_components(any_session.createDataFrame(links, "part STRING, a STRING, b STRING"), "part")
+    found = connected_components(any_session.createDataFrame(links, "part STRING, a STRING, b STRING"))
     assert_same_rows(found, [(node, min(nodes)) for nodes in (chain, hub, loop) for node in nodes])
 
 
