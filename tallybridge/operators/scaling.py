@@ -87,12 +87,13 @@ def crowd_size(spark: SparkSession) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, at which a lookup is broadcast.
 
-    Unless set, this follows Spark's own threshold. That is often turned off for fear of wrong
-    estimates, which is no reason to shuffle all rows for a lookup measured at under a megabyte.
+    Spark's own threshold is low for fear of wrong estimates, which is no reason to shuffle all rows
+    for a lookup that was measured. Unless set, the limit is 256 MB, or less if the session's heap is
+    too small to build a table of that size several times over.
     """
     if own := spark.conf.get(BROADCAST_SETTING, None):
         return _bytes(own)
-    return max(_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")), _bytes("1m"))
+    return min(_bytes("256m"), _bytes(spark.conf.get("spark.driver.memory", "1g")) // 32)
 
 
 def _bytes(size: str) -> int:
