@@ -81,13 +81,15 @@ def attach(rows: DataFrame, found: DataFrame, results: Results, key: dict[str, C
     """Add the columns that ``results`` derives from each row's entry in ``found``, a struct that may be null.
 
     ``key`` says how to compute the key columns of ``found`` from a row; by default they are the
-    :data:`ROW_KEY`. Nulls in it match each other.
+    :data:`ROW_KEY`. Nulls in it match each other. It is computed before the join, so that a text
+    crosses the shuffle only if something later reads it.
     """
-    name = spare_name(rows, "_found")
     key = key or dict(zip(ROW_KEY, row_key()))
-    same = [value.eqNullSafe(F.col(name)[column]) for column, value in key.items()]
-    joined = rows.join(found.select(F.struct("*").alias(name)), same, "left")
-    return joined.withColumns(results(F.col(name))).drop(name)
+    entry, own = spare_name(rows, "_found"), {column: spare_name(rows, f"_{column}") for column in key}
+    keyed = rows.withColumns({own[column]: value for column, value in key.items()})
+    same = [F.col(own[column]).eqNullSafe(F.col(entry)[column]) for column in key]
+    joined = keyed.join(found.select(F.struct("*").alias(entry)), same, "left")
+    return joined.withColumns(results(F.col(entry))).drop(entry, *own.values())
 
 
 def fields(*names: str) -> Results:

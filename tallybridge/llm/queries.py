@@ -2,23 +2,103 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallybridge.llm import warc
+from tallybridge.llm.decontamination import find_contamination
+from tallybridge.llm.embeddings import near_duplicate_vectors
 from tallybridge.llm.jaccard import jaccard_join
+from tallybridge.llm.language import fit_languages, identify_languages, read_vocabulary
+from tallybridge.llm.mixing import mix_sources
+from tallybridge.llm.pii import BASE_KINDS, sanitise
 from tallybridge.llm.substrings import remove_repeated_passages
 from tallybridge.llm.suffixes import remove_repeated_bytes
+from tallybridge.llm.toxicity import fit_severity, score_severity
+from tallybridge.session import scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected severity, with the grades learned from ``toxic`` in the labels."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_severity(docs, read_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS grade"))
+    return score_severity(docs, model).select("doc_id", "severity", "grade", "toxic")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component under a Jaccard similarity of 0.85 on four-word shingles."""
     linked = jaccard_join(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of 150% of the corpus, in two epochs at most."""
+    mixture = mix_sources(read_table(spark, folder, "documents"), weights=(5, 2, 1), volume=1.5, max_epochs=2)
+    return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the pages, make the archives seekable, and report what reading them back by index finds."""
+    output = output or scratch_folder(spark, "warc")
+    monoliths = warc.write_pages(read_table(spark, folder, "pages"), f"{output}/monolithic", min_revisit_bytes=0)
+    archives = warc.normalise(monoliths, f"{output}/seekable")
+    if damaged := archives.where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.origin} is damaged: {damaged.error}")
+
+    def page_id(header: str) -> Column:
+        return F.regexp_extract(F.col("headers")[header], f"^<{warc.PAGE_URN}(.+)>$", 1).try_cast("long")
+
+    return warc.read_records(warc.read_index(archives)).select(
+        page_id("warc-record-id").alias("page_id"),
+        F.expr(
+            "IF(headers['warc-type'] = 'revisit', bigint(http_headers['content-length']), length(payload))"
+        ).alias("payload_bytes"),
+        F.expr("substring_index(headers['warc-payload-digest'], ':', -1) AS payload_digest"),
+        F.expr("headers['warc-type'] AS record_type"),
+        page_id("warc-refers-to").alias("refers_to"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component under a cosine of 0.93, among the vectors with its label."""
+    linked = near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93, within="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts by kind, a digest of the pattern matches, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of the benchmark, and a digest of the items found."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words=13, min_percent=5).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to strings of 100 bytes that occur earlier, and a digest of the rest."""
     return remove_repeated_bytes(read_table(spark, folder, "documents"), length=100).selectExpr(
@@ -34,3 +114,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to runs of 13 words that an earlier one holds, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), min_words=13)
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
+    model = fit_languages(docs.where("NOT held_out"), read_vocabulary())
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

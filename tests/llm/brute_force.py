@@ -83,3 +83,60 @@ def repeated_passages(rows, width):
         kept = " ".join(word for word, is_gone in zip(words, gone) if not is_gone)
         result.append((doc_id, len(words), sum(gone), true_runs(gone), kept))
     return result
+
+
+def contamination(rows, items, width):
+    """``(doc_id, n_words, n_hit, item_ids, contaminated)``"""
+
+    def words_in(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+
+    owners = defaultdict(set)
+    for item_id, text in items:
+        words = words_in(text)
+        for at in range(max(len(words) - width + 1, bool(words))):
+            owners[tuple(words[at : at + width])].add(item_id)
+    result, lengths = [], {len(window) for window in owners}
+    for doc_id, text in rows:
+        words, hit, found = words_in(text), set(), set()
+        for length in lengths:
+            for at in range(len(words) - length + 1):
+                if (window := tuple(words[at : at + length])) in owners:
+                    hit.update(range(at, at + length))
+                    found |= owners[window] - {None}
+        result.append((doc_id, len(words), len(hit), sorted(map(str, found)), bool(hit) and 20 * len(hit) >= len(words)))
+    return result
+
+
+def personal_data(text):
+    """``(kind, start, end)`` of the pattern matches."""
+
+    def digits(match):
+        return [int(character) for character in match if character.isdigit()]
+
+    def passes_luhn(numbers):
+        return sum(sum(divmod(number * (1 + at % 2), 10)) for at, number in enumerate(reversed(numbers))) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in kinds.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+
+
+def targets(sizes, weights, volume, max_epochs):
+    """Each source's target, by capping and resharing until none is too large."""
+    capped = {}
+    while free := [source for source in sizes if source not in capped]:
+        level = (volume * sum(sizes.values()) - sum(capped.values())) / (sum(weights[source] for source in free) or 1)
+        if not (over := [source for source in free if level * weights[source] > max_epochs * sizes[source]]):
+            return capped | {source: level * weights[source] for source in free}
+        capped |= {source: max_epochs * sizes[source] for source in over}
+    return capped
