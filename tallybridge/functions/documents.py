@@ -1,13 +1,21 @@
-"""Strict reading of JSON objects, and edits that keep the members they do not know."""
+"""Strict reading of JSON objects, and edits that leave all other members exactly as they were written."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew in every process and never sent anywhere, so no text can hold it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'[\[\]{{}},]|(?:{_STRING}|[^"\[\]{{}},]++)++'
+_NAME = rf"^({_STRING})\s*+:\s*+"
 
 
 def declared_members(text: Column | str, *members: str) -> Column:
@@ -17,9 +25,9 @@ def declared_members(text: Column | str, *members: str) -> Column:
     is read as the first item of a list, and counts only if an end mark follows directly. Damage
     inside a declared member may still pass, but leaves that member null.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    items = F.from_json(listed, f"ARRAY<STRUCT<{', '.join([*members, '_end: STRING'])}>>", _STRICT)
-    return let(items, lambda it: F.when((F.size(it) == 2) & F.get(it, 1)["_end"].isNotNull(), it[0]))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    items = F.from_json(listed, f"ARRAY<STRUCT<{', '.join([*members, f'{_END_MARK}: STRING'])}>>", _STRICT)
+    return let(items, lambda it: F.when((F.size(it) == 2) & F.get(it, 1)[_END_MARK].isNotNull(), it[0]))
 
 
 def is_whole_object(text: Column | str) -> Column:
@@ -28,30 +36,74 @@ def is_whole_object(text: Column | str) -> Column:
 
 
 def open_object(text: Column | str) -> Column:
-    """All members of a JSON object as a map of variants; of a repeated name the last counts."""
+    """A JSON object as a map from names to the JSON text of their values; null if it is no whole object.
+
+    Values are never parsed, so nothing in them can be rounded or lost. Of a repeated name the last counts.
+    """
+
+    def entry(member: Column) -> Column:
+        name = as_text(F.regexp_extract(member, _NAME, 1))
+        return F.struct(name.alias("key"), F.regexp_replace(member, _NAME, "").alias("value"))
+
+    def first_of_each_name(entries: Column) -> Column:
+        return let(entries["key"], lambda names: F.filter(entries, lambda it, at: F.array_position(names, it.key) > at))
+
+    from_last = let(F.reverse(F.transform(_parts(text), entry)), first_of_each_name)
+    return F.when(is_whole_object(text), F.map_from_entries(F.reverse(from_last)))
+
+
+def open_list(value: Column) -> Column:
+    """The JSON text of each item in a valid JSON value; null if that is no list."""
+    return F.when(value.startswith("["), _parts(value))
+
 
-    def last_of_each_name(members: Column) -> Column:
-        names = F.reverse(F.map_keys(members))
-        entries = F.reverse(F.map_entries(members))
-        return F.map_from_entries(
-            F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+def _parts(text: Column | str) -> Column:
+    """What stands between the outermost commas of a valid JSON object or list."""
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state.depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_cut = ((depth == 1) & (token == ",")) | (depth + state.depth == 1)
+        cuts = F.when(is_cut, F.concat(state.cuts, F.array(state.at))).otherwise(state.cuts)
+        return F.struct((state.at + 1).alias("at"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def between(cut: Column, following: Column) -> Column:
+            return F.btrim(F.array_join(F.slice(tokens, cut + 1, following - cut - 1), ""), F.lit(" \t\r\n"))
+
+        start = F.expr("struct(1 AS at, 0 AS depth, CAST(array() AS ARRAY<INT>) AS cuts)")
+        return F.aggregate(
+            tokens, start, advance, lambda end: F.zip_with(end.cuts, F.slice(end.cuts, 2, F.size(end.cuts)), between)
         )
 
-    members = let(F.from_json(text, "MAP<STRING, VARIANT>", _STRICT), last_of_each_name)
-    return F.when(is_whole_object(text), members)
+    return F.filter(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), split), lambda part: part != "")
 
 
 def with_members(document: Column, members: dict[str, Column]) -> Column:
-    """An :func:`open_object` with the given variants set, whether or not it had them before."""
+    """An :func:`open_object` with the given values set, whether or not it had them before."""
     others = F.map_filter(document, lambda name, _: ~name.isin(*members))
-    pairs = [part for name, value in members.items() for part in (F.lit(name), value)]
+    pairs = [part for name, value in members.items() for part in (F.lit(name), as_json(value))]
     return F.map_concat(F.create_map(*pairs), others)
 
 
+def close_object(document: Column | str) -> Column:
+    """The JSON text of an :func:`open_object`."""
+    members = F.transform(F.map_entries(document), lambda it: F.concat(as_json(it.key), F.lit(":"), it.value))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def member_names(document: Column | str) -> Column:
     return F.sort_array(F.map_keys(document))
 
 
+def as_json(value: Column) -> Column:
+    return F.regexp_replace(F.to_json(F.array(value)), r"^\[|\]\z", "")
+
+
+def as_text(json: Column) -> Column:
+    """What the JSON text of a string says. Other values stay JSON, except that null is null."""
+    return F.get(F.from_json(F.concat(F.lit("["), json, F.lit("]")), "ARRAY<STRING>"), 0)
+
+
 def is_object(value: Column) -> Column:
     return F.schema_of_variant(value).startswith("OBJECT")
 

@@ -19,6 +19,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def once(value: Column) -> Column:
+    """A costly value as a column of its own, which the optimizer will not copy into the filters and columns using it."""
+    return F.explode(F.array(value))
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of text, handed to the JVM in one piece however long it is."""
     return F.parse_json(F.lit(json.dumps(list(texts)))).cast("ARRAY<STRING>")

@@ -27,13 +27,18 @@ def routine_count(body: Column | str, name: str) -> Column:
 
 
 def parse_reply(body: Column | str) -> Column:
-    """The reply's ``status`` and ``response`` as variants; null if it is no whole JSON object."""
+    """A struct with the reply's ``status`` as a variant; null if the reply is no whole JSON object."""
 
     def unless_damaged(reply: Column) -> Column:
         # Only a null member can hide damage, so the usual reply is not parsed a second time.
-        return F.when((reply["status"].isNotNull() & reply["response"].isNotNull()) | is_whole_object(body), reply)
+        return F.when(reply["status"].isNotNull() | is_whole_object(body), reply)
 
-    return let(declared_members(body, "status: VARIANT", "response: VARIANT"), unless_damaged)
+    return let(declared_members(body, "status: VARIANT"), unless_damaged)
+
+
+def response_member(body: Column | str, name: str, data_type: str) -> Column:
+    """A member of the ``response`` in a readable reply, whatever else that holds."""
+    return F.from_json(body, f"response STRUCT<{name}: {data_type}>")["response"][name]
 
 
 def reply_status(body: Column | str) -> Column:

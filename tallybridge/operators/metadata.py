@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions import documents
+from tallybridge.functions.expressions import once
 from tallybridge.operators.dimensions import with_category_combos
 from tallybridge.operators.scaling import with_each_page
 
@@ -18,18 +19,25 @@ ELEMENT_PATH = "/api/dataElements/"
 _SHEET_ONLY = ("db_view", "db_column", "dataset_id", "dataset_name", "is_new", "disaggregation")
 
 
-def _variant(text: Column) -> Column:
-    return text.cast("variant")
-
-
 def _rendered(document: str) -> list[Column]:
-    return [documents.member_names(document).alias("member_names"), F.to_json(document).alias("body")]
+    return [documents.member_names(document).alias("member_names"), documents.close_object(document).alias("body")]
 
 
-def _documents(metadata_docs: DataFrame, kind: str, id_name: str) -> DataFrame:
+def open_documents(metadata_docs: DataFrame, kind: str, id_name: str, *more: str) -> DataFrame:
     """The documents of one kind as maps; ``document`` is null where the body is no JSON object."""
     of_kind = metadata_docs.where(F.col("kind") == kind)
-    return of_kind.select(F.col("doc_id").alias(id_name), documents.open_object("body").alias("document"))
+    return of_kind.select(F.col("doc_id").alias(id_name), once(documents.open_object("body")).alias("document"), *more)
+
+
+def category_combo_id() -> Column:
+    """The category combo that an element's ``document`` names."""
+    return F.get_json_object(F.col("document")["categoryCombo"], "$.id")
+
+
+def member_ids() -> Column:
+    """The element that each entry of a dataset's ``document`` names, or null."""
+    entries = documents.open_list(F.col("document")["dataSetElements"])
+    return F.transform(entries, lambda entry: F.get_json_object(entry, "$.dataElement.id"))
 
 
 def new_elements(sheet: DataFrame, template: DataFrame) -> DataFrame:
@@ -37,21 +45,14 @@ def new_elements(sheet: DataFrame, template: DataFrame) -> DataFrame:
     rows = sheet.where("is_new = 'new' AND element_id IS NOT NULL").selectExpr(
         "sheet_row", "element_id", "coalesce(name, '') AS name", "coalesce(short_name, '') AS short_name"
     )
-    paired = with_each_page(rows, template.select("record_no", "body"), "records").selectExpr(
-        *rows.columns, "inline(records)"
-    )
-    blank = _variant(F.lit(""))
     defaults = F.transform_values(
         F.map_filter(documents.open_object("body"), lambda name, _: ~name.isin(*_SHEET_ONLY)),
-        lambda _, value: F.when(value.isNull() | F.is_variant_null(value), blank).otherwise(value),
+        lambda _, value: F.when(value == "null", '""').otherwise(value),
     )
-    own = {
-        "name": _variant(F.col("name")),
-        "shortName": _variant(F.col("short_name")),
-        "description": blank,
-        "id": _variant(F.col("element_id")),
-    }
-    built = paired.withColumn("document", documents.with_members(defaults, own)).where("document IS NOT NULL")
+    records = template.select("record_no", once(F.map_entries(defaults)).alias("defaults")).where("defaults IS NOT NULL")
+    paired = with_each_page(rows, records, "records").selectExpr(*rows.columns, "inline(records)")
+    own = {"name": F.col("name"), "shortName": F.col("short_name"), "description": F.lit(""), "id": F.col("element_id")}
+    built = paired.withColumn("document", documents.with_members(F.map_from_entries("defaults"), own))
     return built.select("sheet_row", "record_no", "element_id", "name", "short_name", *_rendered("document"))
 
 
@@ -82,12 +83,10 @@ def rewritten_datasets(sheet: DataFrame, metadata_docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("data_element")).alias("member_ids")
     )
     listed = F.expr(
-        """to_variant_object(transform(
-            member_ids, member -> struct(struct(member AS id) AS dataElement, struct(data_set AS id) AS dataSet)
-        ))"""
+        "transform(member_ids, member -> struct(struct(member AS id) AS dataElement, struct(data_set AS id) AS dataSet))"
     )
     return (
-        members.join(_documents(metadata_docs, "dataSet", "data_set"), "data_set")
+        members.join(open_documents(metadata_docs, "dataSet", "data_set"), "data_set")
         .where("document IS NOT NULL")
         .withColumn("document", documents.with_members(F.col("document"), {"dataSetElements": listed}))
         .select("data_set", "member_ids", *_rendered("document"))
@@ -96,7 +95,9 @@ def rewritten_datasets(sheet: DataFrame, metadata_docs: DataFrame) -> DataFrame:
 
 def unusable_datasets(sheet: DataFrame, metadata_docs: DataFrame) -> DataFrame:
     """The sheet's datasets that cannot be rewritten, with ``problem`` missing or unreadable."""
-    known = _documents(metadata_docs, "dataSet", "data_set").selectExpr("data_set", "document IS NOT NULL AS readable")
+    known = metadata_docs.where("kind = 'dataSet'").select(
+        F.col("doc_id").alias("data_set"), documents.is_whole_object("body").alias("readable")
+    )
     return (
         _memberships(sheet)
         .select("data_set")
@@ -111,30 +112,27 @@ def drift(sheet: DataFrame, category_combos: DataFrame, metadata_docs: DataFrame
     """The fields in which the server's elements differ from their last patch."""
     last = F.max(F.struct("sheet_row", "category_combo", "name", "short_name")).alias("patch")
     wanted = patches(sheet, category_combos).groupBy("element_id").agg(last)
-    compared = """
-        stack(4,
-            'document', string(NULL), string(NULL),
-            'name', patch.name, try_cast(document['name'] AS STRING),
-            'shortName', patch.short_name, try_cast(document['shortName'] AS STRING),
-            'categoryCombo', patch.category_combo, try_variant_get(document['categoryCombo'], '$.id', 'string')
-        ) AS (field, sheet_value, server_value)"""
-    return (
-        wanted.join(_documents(metadata_docs, "dataElement", "element_id"), "element_id", "left")
-        .selectExpr("element_id", "document IS NULL AS is_absent", compared)
-        .where("IF(is_absent, field = 'document', sheet_value IS NOT NULL AND NOT sheet_value <=> server_value)")
-        .drop("is_absent")
+
+    def difference(field: str, sheet_value: Column, server_value: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), sheet_value.alias("sheet_value"), server_value.alias("server_value"))
+
+    document, patch, nothing = F.col("document"), F.col("patch"), F.lit(None).cast("string")
+    fields = F.array(
+        difference("name", patch["name"], documents.as_text(document["name"])),
+        difference("shortName", patch.short_name, documents.as_text(document["shortName"])),
+        difference("categoryCombo", patch.category_combo, category_combo_id()),
     )
+    differing = F.filter(fields, lambda it: it.sheet_value.isNotNull() & ~it.sheet_value.eqNullSafe(it.server_value))
+    found = F.when(document.isNull(), F.array(difference("document", nothing, nothing))).otherwise(differing)
+    held = open_documents(metadata_docs, "dataElement", "element_id")
+    return wanted.join(held, "element_id", "left").select("element_id", F.inline(found))
 
 
 def membership_changes(sheet: DataFrame, metadata_docs: DataFrame) -> DataFrame:
     """Per dataset and element, whether rewriting the dataset has it added, removed or kept."""
-    readable = _documents(metadata_docs, "dataSet", "data_set").where("document IS NOT NULL")
-    listed = "try_cast(document['dataSetElements'] AS ARRAY<VARIANT>)"
-    old = (
-        readable.join(_memberships(sheet), "data_set", "left_semi")
-        .selectExpr("data_set", f"explode({listed}) AS member")
-        .selectExpr("data_set", "try_variant_get(member, '$.dataElement.id', 'string') AS data_element", "'removed'")
-    )
+    readable = open_documents(metadata_docs, "dataSet", "data_set").where("document IS NOT NULL")
+    old = readable.join(_memberships(sheet), "data_set", "left_semi")
+    old = old.select("data_set", F.explode(member_ids()), F.lit("removed"))
     new = _memberships(sheet).join(readable, "data_set", "left_semi").withColumn("change", F.lit("added"))
     return (
         new.union(old)

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions import documents
+from tallybridge.functions import documents, replies
 from tallybridge.functions.periods import first_day, is_monthly, seconds_between
-from tallybridge.functions.replies import ACCEPTED, IMPORT_COUNTS, is_accepted, is_routine, parse_reply, routine_count
+from tallybridge.functions.replies import ACCEPTED, IMPORT_COUNTS, is_accepted
 from tallybridge.operators.mapping import with_dataset_names
 from tallybridge.operators.reports import Reports
 from tallybridge.operators.scaling import lookup_join
@@ -41,15 +41,19 @@ def turn() -> Column:
 def parsed_replies(receipts: DataFrame) -> DataFrame:
     """Each receipt's status and import counts, as far as its reply can be read."""
     routine = F.col("routine")
-    replies = receipts.withColumn("routine", is_routine("body").eqNullSafe(True))
-    replies = replies.withColumn("reply", F.when(~routine, parse_reply("body")))
+    counts = replies.response_member("body", "importCount", f"STRUCT<{': VARIANT, '.join(IMPORT_COUNTS)}: VARIANT>")
+    parsed = (
+        receipts.withColumn("routine", replies.is_routine("body").eqNullSafe(True))
+        .withColumn("reply", F.when(~routine, replies.parse_reply("body")))
+        .withColumn("counts", F.when(F.col("reply").isNotNull(), counts))
+    )
 
     def count(name: str) -> Column:
-        parsed = documents.as_integer(F.try_variant_get("reply.response", f"$.importCount.{name}", "variant"))
-        return F.when(routine, routine_count("body", name)).otherwise(parsed).alias(name)
+        otherwise = documents.as_integer(F.col("counts")[name])
+        return F.when(routine, replies.routine_count("body", name)).otherwise(otherwise).alias(name)
 
     status = F.when(routine, ACCEPTED).otherwise(documents.as_string(F.col("reply.status")))
-    return replies.select(
+    return parsed.select(
         "receipt_id",
         "http_status",
         (routine | F.col("reply").isNotNull()).alias("readable"),
@@ -85,7 +89,7 @@ def import_conflicts(receipts: DataFrame) -> DataFrame:
 
     Most replies hold no list other than empty ones, and are not even parsed.
     """
-    listed = F.try_variant_get(parse_reply("body")["response"], "$.conflicts", "ARRAY<VARIANT>")
+    listed = F.when(documents.is_whole_object("body"), replies.response_member("body", "conflicts", "ARRAY<VARIANT>"))
     conflicts = (
         receipts.where("contains(replace(body, '[]'), '[')")
         .select("receipt_id", *PAYLOAD, F.posexplode(listed).alias("position", "conflict"))
@@ -170,7 +174,7 @@ def outdated(reports: Reports, receipts: DataFrame) -> DataFrame:
     accepted = receipts.where(is_accepted("body")).groupBy(PAYLOAD).agg(F.max("sent_at").alias("accepted_at"))
     landings = reports.deliverable().distinct("landed_at").figures().groupBy(*PAYLOAD, "landed_at").count()
     return (
-        landings.join(accepted.hint("merge"), PAYLOAD)
+        lookup_join(checkpoint(landings), accepted, PAYLOAD)
         .where("landed_at > accepted_at")
         .groupBy(*PAYLOAD, "accepted_at")
         .agg(F.sum("count").alias("n_new_values"), F.max("landed_at").alias("changed_at"))

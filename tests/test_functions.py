@@ -144,6 +144,7 @@ def test_runs_fall_in_the_month_after_the_period(strained):
 def test_only_a_whole_object_has_a_status(spark):
     expected = {'{"status":"OK"}': "OK", ' {"status" : "ok"}\n': "ok", '{"status":"NO","status":"OK"}': "OK"}
     expected |= dict.fromkeys(['{"status":"OK"} x', '{"status":"OK"},{}', '{"status":"OK"}]', '{"status":"OK","a":[1'])
+    expected |= dict.fromkeys(['{"status":"OK"},{"_end":1}] junk'])
     expected |= dict.fromkeys(["{'status':'OK'}", '{"status":"OK","a":NaN}', '[{"status":"OK"}]', '{"status":1}'])
     expected |= dict.fromkeys(['{"response":{"status":"OK"}}', '{"STATUS":"OK"}', '"OK"', "null", "", None])
     assert_maps(spark, reply_status("x"), expected)
@@ -151,8 +152,14 @@ def test_only_a_whole_object_has_a_status(spark):
 
 
 def test_an_edited_object_keeps_the_last_of_repeated_members(spark):
-    edited = documents.with_members(documents.open_object("x"), {"b": F.parse_json(F.lit("[]"))})
-    assert_maps(spark, F.to_json(edited), {'{"a":1,"b":2,"a":null}': '{"b":[],"a":null}', "[]": None})
+    edited = documents.close_object(documents.with_members(documents.open_object("x"), {"b": F.lit(["é"])}))
+    assert_maps(spark, edited, {'{"a":1,"b":2,"a":null}': '{"b":["é"],"a":null}', "[]": None, " { } ": '{"b":["é"]}'})
+
+
+def test_members_that_are_not_edited_keep_their_text(spark):
+    values = ["1" * 43, "1e400", "-0.10", '{"k":1, "k":[ {},"]"]}', r'"a,\"}\\"', '"' + "\\n," * 50_000 + '"', "[]"]
+    expected = {f'{{ "\\u0061:" :\n{value} ,"":{value}}}': f'{{"a:":{value},"":{value}}}' for value in values}
+    assert_maps(spark, documents.close_object(documents.open_object("x")), expected)
 
 
 def test_text_arrays_hold_any_text(spark):

@@ -15,6 +15,7 @@ INTACT = [
     '"importCount":{"imported":10,"updated":0,"ignored":203},"conflicts":[]}}',
     '{"status":"OK","response":{"importCount":{"imported":11,"updated":0,"ignored":-2},"conflicts":[{"a":"b"}]}}',
     '{"response":{"importCount":{"imported":1}},"id":["x",{}],"status":"OK"}',
+    '{"status":"OK","response":{"a":1,"a":2,"importCount":{"imported":5,"imported":6,"updated":[]}}}',
     '{"id":"x","response":[true,null],"status":{"a":[1]}}',
 ]
 
