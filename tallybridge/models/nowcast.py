@@ -10,7 +10,8 @@ from tallybridge.functions.numbers import exact_sum
 from tallybridge.functions.periods import month_number, period_from_number
 from tallybridge.sources.views import View
 
-_MONTHS_REMEMBERED = 12
+# What a month counts for beside the next, which halves its weight in about half a year.
+_FADING = 0.89
 
 
 def nowcast(view: View, measure: str, first_period: str, days_waited: int = 7) -> DataFrame:
@@ -18,8 +19,9 @@ def nowcast(view: View, measure: str, first_period: str, days_waited: int = 7) -
 
     The cut-off comes ``days_waited`` days after the month ends. A district sends about as many
     rows every month, so the rows still missing are its usual number less those that are in, and
-    each is valued like the rows that are in. A late row is learned from only from the first
-    cut-off after it landed, so nothing later than a cut-off affects that estimate.
+    each is valued like the rows that are in. The usual number is learned from all earlier months,
+    weighted by their age. A late row counts only from the first cut-off after it landed, so nothing
+    later than a cut-off affects that estimate.
     """
     # The other columns tell an exact repeat, which counts once, from a correction, which counts too.
     rest = F.struct(*(quoted(name) for name in view.types if name not in ("district", "landed_at")))
@@ -40,19 +42,21 @@ def nowcast(view: View, measure: str, first_period: str, days_waited: int = 7) -
         F.min("due").alias("first_due"),
     )
     so_far = Window.partitionBy("district").orderBy("month")
-    late = F.sum(F.col("n_landed") - F.col("n_early")).over(so_far.rangeBetween(1 - _MONTHS_REMEMBERED, 0))
-    early = F.sum("n_early").over(so_far.rangeBetween(-_MONTHS_REMEMBERED, -1))
-    n_months = F.least(F.col("month") - F.min("first_due").over(so_far), F.lit(_MONTHS_REMEMBERED))
+    history = F.collect_list(F.expr("struct(month, n_early, n_landed - n_early AS n_late)")).over(so_far)
+    n_rows = f"""aggregate(history, 0D, (total, past) -> total
+        + pow({_FADING}, month - past.month) * (past.n_late + IF(past.month < month, past.n_early / {_FADING}D, 0)))"""
+    n_months = (1 - F.pow(_FADING, F.col("month") - F.min("first_due").over(so_far))) / (1 - _FADING)
     # Typing slips must not be multiplied: the largest figure is left out of the mean, and the mean
-    # is held to twice its recent median.
+    # is held to twice its median so far.
     mean = "IF(n_early > 1, double(early_total - largest) / (n_early - 1), double(early_total))"
-    recent_mean = F.expr("percentile(mean, 0.5)").over(so_far.rangeBetween(-_MONTHS_REMEMBERED, 0))
+    usual_mean = F.expr("percentile(mean, 0.5)").over(so_far)
     # A shortfall well within the month-to-month scatter is no sign that anything is missing.
     n_missing = "IF(n_usual - n_early > sqrt(n_usual) / 2, n_usual - n_early, 0)"
     return (
         months.withColumn("mean", F.expr(mean))
-        .withColumns({"n_usual": F.try_divide(F.coalesce(early, F.lit(0)) + late, n_months), "recent": recent_mean})
-        .withColumn("to_come", F.expr(f"{n_missing} * least(mean, 2 * abs(recent))"))
+        .withColumns({"history": history, "n_months": n_months, "usual_mean": usual_mean})
+        .withColumn("n_usual", F.expr(f"try_divide({n_rows}, n_months)"))
+        .withColumn("to_come", F.expr(f"{n_missing} * least(mean, 2 * abs(usual_mean))"))
         .withColumn("period", period_from_number(F.col("month")))
         .where((F.col("n_early") > 0) & (F.col("period") >= first_period))
         .selectExpr("district", "period", "early_total", "double(early_total) + to_come AS estimate")

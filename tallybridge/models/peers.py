@@ -18,7 +18,6 @@ SHARES = ["screened_share", "positive_share", "treated_share"]
 # The grid has this many steps across the range of the shares, and so at most 41**3 cells.
 _GRID_STEPS = 40
 _RESTARTS = 16
-_MAX_PASSES = 50
 _SETTLED_SHARE = 0.001
 
 
@@ -48,15 +47,14 @@ def with_peer_groups(profiles: DataFrame, n_groups: int = 4, seed: int = 0) -> D
     grid = np.array([row[1:] for row in sorted(profiles.groupBy(cell).agg(*summary).collect())])
     centres = _best_centres(grid[:, 1:], grid[:, 0], n_groups, np.random.default_rng(seed))
     previous = F.lit(-1)
-    for _ in range(_MAX_PASSES):
+    while True:
         group = _nearest(centres)
         passed = profiles.groupBy(group.alias("peer_group")).agg(F.count_if(group != previous), *summary).collect()
         if sum(row[1] for row in passed) <= _SETTLED_SHARE * n_wards:
-            break
+            return profiles.withColumn("peer_group", group)
         previous = group
         for row in passed:
             centres[row.peer_group] = row[3:]
-    return profiles.withColumn("peer_group", group)
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -77,11 +75,9 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, n_groups: int, random
         while len(chosen) < n_groups and odds.any():
             chosen.append(random.choice(len(points), p=odds / odds.sum()))
             odds = weights * distances(points[chosen]).min(axis=1)
-        centres, groups = points[chosen], None
-        for _ in range(_MAX_PASSES):
-            groups, before = distances(centres).argmin(axis=1), groups
-            if np.array_equal(groups, before):
-                break
+        centres, cost = points[chosen], np.inf
+        while (lower := weights @ distances(centres).min(axis=1)) < cost:
+            groups, cost = distances(centres).argmin(axis=1), lower
             for group in np.unique(groups):
                 centres[group] = np.average(points[groups == group], axis=0, weights=weights[groups == group])
         return centres

@@ -6,7 +6,6 @@ added up. A high score is a reason to look at the paper register, not proof of a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -15,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
+from tallybridge.functions.labels import option_combo_key, or_default
 from tallybridge.operators.dimensions import places
 from tallybridge.operators.mapping import is_helper
-from tallybridge.operators.scaling import lookup_join, ranked
-from tallybridge.session import checkpoint, concurrently
+from tallybridge.operators.scaling import lookup_join, ranked, settle
+from tallybridge.session import concurrently
 from tallybridge.sources.views import View, stack
 
 _REPORT = ["place", "period"]
@@ -26,16 +26,15 @@ _REPORT = ["place", "period"]
 _CLIP = 1.0
 # Keeps a measure that never varies from making every small change look enormous.
 _MIN_VARIANCE = 0.0025
-# No more than this many figures count as evidence of copying or of being made up.
-_MAX_EVIDENCE = 100
 
 
 def suspect_reports(views: Sequence[View], org_units: DataFrame) -> DataFrame:
     """Score every report, that is, a unit's rows in one view and period, and rank them per view.
 
     ``shape_score`` is high if the totals are unusual, alone or in combination, for the ward and
-    month; ``copy_score`` if all figures equal those of another report; and ``heaping_score`` if
-    too many counts end in 0 or 5. ``reason`` names the largest of the three.
+    month; ``copy_score`` if all figures equal those of another report, beyond what chance explains;
+    and ``heaping_score`` if too many counts end in 0 or 5. ``reason`` names the largest of the three.
+    Of the rows for one label only the last to land counts, so a correction replaces what it corrects.
     """
     scored = concurrently(org_units.sparkSession, [partial(_scores, view) for view in views])
     reason = """CASE greatest(shape_score, copy_score, heaping_score)
@@ -57,7 +56,7 @@ def _scores(view: View) -> DataFrame:
     numeric = (name for name in view.measures if isinstance(view.types[name], NumericType))
     measures = [name for name in numeric if not is_helper(view.map_key(name))]
     deviations = [f"deviation_{at}" for at in range(len(measures))]
-    reports = checkpoint(_summaries(view, measures))
+    reports, n_reports, *_ = settle(_summaries(view, measures))
 
     clipped = {name: f"least(greatest({name}, {-_CLIP}D), {_CLIP}D)" for name in deviations}
     seasons = reports.groupBy("period").agg(*(F.expr(f"avg({clipped[name]}) AS season_{name}") for name in deviations))
@@ -76,7 +75,7 @@ def _scores(view: View) -> DataFrame:
         F.lit(view.name).alias("db_view"),
         *_REPORT,
         F.expr(f"bround(({distance}) / 2, 6) AS shape_score"),
-        F.expr(f"IF(count IS NULL, 0D, least(n_nonzero, {_MAX_EVIDENCE}) * {math.log(10)}D) AS copy_score"),
+        F.expr(f"bround({_copy_surprise(n_reports)}, 6) AS copy_score"),
         F.expr(f"bround({_heaping_surprise()}, 6) AS heaping_score"),
     )
 
@@ -90,16 +89,21 @@ def _summaries(view: View, measures: list[str]) -> DataFrame:
         return " + ".join(["0L", *(f"count_if({condition.format(column)})" for column in columns)])
 
     rows = stack([view], lambda _: [view.value(name).alias(value) for name, value in zip(measures, values)])
-    distinct = rows.dropna(subset=_REPORT).select(*_REPORT, *values).distinct()
-    totals = distinct.groupBy(_REPORT).agg(
+    rows = rows.dropna(subset=_REPORT).withColumn("label", F.when(F.col("period").isNotNull(), or_default("label")))
+    keys = rows.select("label").distinct().withColumn("combo_key", option_combo_key("label"))
+    latest = F.max(F.struct("landed_at", *values)).alias("line")
+    lines = lookup_join(rows, keys, ["label"]).groupBy(*_REPORT, "combo_key").agg(latest)
+    information = " + ".join(f"coalesce(sum(log1p(abs(double({value})))), 0)" for value in values)
+    totals = lines.select(*_REPORT, "combo_key", "line.*").groupBy(_REPORT).agg(
         *(F.expr(f"log1p(sum(abs(double({value})))) AS total_{at}") for at, value in enumerate(values)),
-        F.expr(f"bit_xor(xxhash64({', '.join(values)})) AS fingerprint"),
-        F.expr(f"{count_of(values, '{} != 0')} AS n_nonzero"),
+        F.expr(f"bit_xor(xxhash64(combo_key, string(array({', '.join(values)})))) AS fingerprint"),
+        F.expr(f"({information}) / 2 AS information"),
         F.expr(f"{count_of(counts, '{} >= 10')} AS n_large"),
         F.expr(f"{count_of(counts, '{0} >= 10 AND {0} % 5 = 0')} AS n_heaped"),
     )
     ward = Window.partitionBy("place")
-    return totals.withColumns(
+    totals = totals.withColumn("n_own", F.count("*").over(ward))
+    return totals.withColumn("n_own_copies", F.count("*").over(Window.partitionBy("place", "fingerprint"))).withColumns(
         {
             f"deviation_{at}": F.coalesce(F.col(f"total_{at}") - F.median(f"total_{at}").over(ward), F.lit(0.0))
             for at in range(len(measures))
@@ -107,8 +111,19 @@ def _summaries(view: View, measures: list[str]) -> DataFrame:
     )
 
 
+def _copy_surprise(n_reports: int) -> str:
+    """How far below 1 the number of matches is that chance alone would give the report.
+
+    Even at the very same rates, an honest count of v recurs with a chance of about 1 / sqrt(1 + v)
+    at most, and ``information`` sums the logarithms of that. A match within the ward had the ward's
+    reports to choose from, and any other had all.
+    """
+    n_tries = f"IF(n_own_copies > 1, n_own, {n_reports})"
+    return f"IF(count IS NULL, 0D, greatest(information - ln({n_tries}), 0D))"
+
+
 def _heaping_surprise() -> str:
     """The Chernoff bound on so many counts ending in 0 or 5, when one in five does so by chance."""
     share = "try_divide(n_heaped, n_large)"
     divergence = f"{share} * ln({share} / 0.2) + coalesce((1 - {share}) * ln((1 - {share}) / 0.8), 0)"
-    return f"IF({share} > 0.2, least(n_large, {_MAX_EVIDENCE}) * ({divergence}), 0D)"
+    return f"IF({share} > 0.2, n_large * ({divergence}), 0D)"

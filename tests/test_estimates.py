@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -240,26 +240,39 @@ def test_peer_groups_are_a_good_k_means_solution(spark, medium_data):
     assert distances(groups).min(axis=1).sum() <= 1.02 * min(map(cost_from_random_start, range(50)))
 
 
-def test_planted_reports_are_ranked_first_for_the_right_reason(spark):
-    # Made-up reports of 30 wards, of which three are then falsified.
-    draw = np.random.default_rng(0)
-    counts = draw.poisson(draw.uniform(20, 200, (30, 1, 1, 1)) * np.array([1, 0.6, 0.3]), (30, 12, 8, 3))
-    counts[3, 4, :, 1] *= 10
-    counts[7, 6] = counts[7, 5]
-    counts[9, 2] = (counts[9, 2] + 2) // 5 * 5
+def suspect_scores(spark, counts):
+    """The scores of made-up counts by ward, month, label and measure. One row also has a wrong earlier version."""
     rows = [
-        ("North", f"w{ward}", date(2023, month + 1, 1), *map(int, counts[ward, month, line]))
-        for ward, month, line in np.ndindex(counts.shape[:3])
+        ("North", f"w{ward}", date(2023, month + 1, 1), f"group {line}", datetime(2024, 1, 2), *figures)
+        for (ward, month, line), figures in zip(np.ndindex(counts.shape[:3]), counts.reshape(-1, 3).tolist())
     ]
-    schema = "district STRING, shehia STRING, reported_month DATE, a INT, b INT, c INT"
-    view = View("visits", spark.createDataFrame(rows, schema))
-    units = spark.range(30).selectExpr(
+    rows.append((*rows[0][:3], "GROUP 0", datetime(2024, 1, 1), 10**6, 0, 0))
+    keys = "district STRING, shehia STRING, reported_month DATE, disaggregation_value STRING, landed_at TIMESTAMP_NTZ"
+    view = View("visits", spark.createDataFrame(rows, f"{keys}, a INT, b INT, c INT"))
+    units = spark.range(len(counts)).selectExpr(
         "'w' || id AS org_unit",
         "'w' || id AS lookup",
         "8 AS level",
         "array_repeat(struct('North' AS name), 5) AS ancestors",
     )
-    scores = suspects.suspect_reports([view], units)
+    return suspects.suspect_reports([view], units)
+
+
+@pytest.mark.parametrize("n_wards", [100, 1_500])
+def test_honest_reports_that_match_by_chance_are_not_called_copies(spark, n_wards):
+    counts = np.random.default_rng(0).poisson([6, 3, 1], (n_wards, 12, 1, 3))
+    assert len(np.unique(counts.reshape(-1, 3), axis=0)) < 6 * n_wards
+    assert suspect_scores(spark, counts).where("reason = 'copied'").count() < 0.01 * 12 * n_wards
+
+
+def test_planted_reports_are_ranked_first_for_the_right_reason(spark):
+    # Made-up reports of 30 wards, of which three are then falsified.
+    draw = np.random.default_rng(0)
+    counts = draw.poisson(draw.uniform(20, 200, (30, 1, 1, 1)) * np.array([1, 0.6, 0.3]), (30, 12, 8, 3))
+    counts[3, 4, :, 1] *= 10
+    counts[7, 6] = counts[7, 5]
+    counts[9, 2] = (counts[9, 2] + 2) // 5 * 5
+    scores = suspect_scores(spark, counts)
     assert sorted(row.suspect_rank for row in scores.collect()) == list(range(1, 361))
     assert_same_rows(
         scores.where("suspect_rank <= 4").select("org_unit", "period", "reason"),
