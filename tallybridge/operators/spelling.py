@@ -6,14 +6,21 @@ names with a common signature ever meet. An edit inserts, deletes or replaces a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybridge.operators.scaling import lookup_join, settle
+from tallybridge.session import checkpoint
+
 MAX_EDITS = 2
 
 # The number of ways to delete two letters grows with the square of the length, so names longer
 # than this are matched by their thirds instead.
 _SHORT = 48
+# A signature that has no more than this many names on one side makes about as many pairs as it has names.
+_FEW = 8
 
 
 def folded(name: Column | str) -> Column:
@@ -26,35 +33,74 @@ def close_names(wanted: DataFrame, known: DataFrame, group: str) -> DataFrame:
     Gives the group, ``name``, ``distance`` and the other columns of ``known``; a match may appear
     more than once. Both frames should be distinct by group and name.
     """
-    length = F.length("name")
-    probes = _deletions(wanted.where(length <= _SHORT + MAX_EDITS), group).union(
-        _thirds(wanted.where(length > _SHORT - MAX_EDITS), group, MAX_EDITS)
-    )
-    index = _deletions(known.where(length <= _SHORT), group).union(_thirds(known.where(length > _SHORT), group, 0))
-    met = probes.join(index.withColumnRenamed("name", "known_name").hint("merge"), ["signature", group])
-    measured = met.withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
-    return measured.where("distance >= 0").drop("signature", "known_name")
+    measured = candidates(wanted, known, group).withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
+    return measured.where("distance >= 0").drop("known_name")
 
 
-def _deletions(names: DataFrame, group: str) -> DataFrame:
-    """Two edits apart, two names become equal by deleting at most two letters from each."""
+def candidates(wanted: DataFrame, known: DataFrame, group: str) -> DataFrame:
+    """Pairs of a wanted ``name`` and a ``known_name`` that share a signature, as all close pairs do.
+
+    Where many long names on both sides share a third, it is cut out of them. What remains of a close
+    pair is as close as before, so it is signed in the same way, until no signature is crowded.
+    """
+    start = {"rest": F.col("name"), "signature": F.xxhash64(group)}
+    known = lookup_join(known, wanted.select(group).distinct(), [group], "left_semi")
+    probes, index = wanted.withColumns(start), known.withColumns(start)
+    length, probed, indexed = F.length("rest"), [], []
+    while True:
+        index, _, _, totals = settle(index, n_long=F.count_if(length > _SHORT))
+        short = index.where(length <= _SHORT)
+        asked = lookup_join(probes, short.select("signature").distinct(), ["signature"], "left_semi")
+        probed.append(_deletions(asked.where(length <= _SHORT + MAX_EDITS)))
+        indexed.append(_deletions(short))
+        if not totals["n_long"]:
+            break
+        sides = [
+            checkpoint(_thirds(probes.where(length > _SHORT - MAX_EDITS), MAX_EDITS)),
+            checkpoint(_thirds(index.where(length > _SHORT), 0)),
+        ]
+        shared = (side.groupBy("signature").count().where(F.col("count") > _FEW).select("signature") for side in sides)
+        crowded = settle(reduce(DataFrame.intersect, shared))
+        for side, finished in zip(sides, (probed, indexed)):
+            finished.append(lookup_join(side, crowded, ["signature"], "left_anti").drop("rest"))
+        if not crowded.n_rows:
+            break
+        probes, index = (lookup_join(side, crowded, ["signature"], "left_semi") for side in sides)
+    probes, index = (reduce(DataFrame.unionByName, side) for side in (probed, indexed))
+    return probes.join(index.withColumnRenamed("name", "known_name").hint("merge"), ["signature", group]).drop("signature")
+
+
+def _deletions(names: DataFrame) -> DataFrame:
+    """Two edits apart, two names become equal by deleting at most two letters from each.
+
+    It makes no difference which letter of a run goes, so only the first is tried.
+    """
     return (
-        names.selectExpr("*", "explode(sequence(0, length(name))) AS i")
-        .selectExpr("*", "left(name, i) || substr(name, i + 2) AS shorter")
+        names.selectExpr("*", "explode(sequence(0, length(rest))) AS i")
+        .where("i = 0 OR substr(rest, i, 1) != substr(rest, i + 1, 1)")
+        .selectExpr("*", "left(rest, i) || substr(rest, i + 2) AS shorter")
         .selectExpr("*", "explode(sequence(i, length(shorter))) AS j")
-        .selectExpr(*names.columns, f"xxhash64({group}, left(shorter, j) || substr(shorter, j + 2)) AS signature")
+        .where("j = i OR substr(shorter, j, 1) != substr(shorter, j + 1, 1)")
+        .withColumn("signature", F.expr("xxhash64(signature, left(shorter, j) || substr(shorter, j + 2))"))
+        .select(names.drop("rest").columns)
     )
 
 
-def _thirds(names: DataFrame, group: str, slack: int) -> DataFrame:
+def _thirds(names: DataFrame, slack: int) -> DataFrame:
     """Two edits leave one third of a name intact, though moved by up to ``slack`` places."""
-    start, end = "third * size DIV 3", "(third + 1) * size DIV 3"
-    signature = f"xxhash64({group}, size, third, substr(name, at + 1, {end} - {start}))"
+    start, width = "third * size DIV 3", "(third + 1) * size DIV 3 - third * size DIV 3"
+    cut = {
+        "signature": F.expr(f"xxhash64(signature, size, third, substr(rest, at + 1, {width}))"),
+        "rest": F.expr(f"left(rest, at) || substr(rest, at + 1 + {width})"),
+    }
     return (
-        names.selectExpr("*", f"explode(sequence(length(name) - {slack}, length(name) + {slack})) AS size")
+        names.selectExpr("*", f"explode(sequence(length(rest) - {slack}, length(rest) + {slack})) AS size")
         .selectExpr("*", "explode(array(0, 1, 2)) AS third")
         .selectExpr("*", f"explode(sequence(greatest({start} - {slack}, 0), {start} + {slack})) AS at")
-        .selectExpr(*names.columns, f"{signature} AS signature")
+        .where(f"abs(at - {start}) + abs(length(rest) - size - at + {start}) <= {slack}")
+        .withColumns(cut)
+        .select(names.columns)
+        .distinct()
     )
 
 

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from functools import cache
 
+import duckdb
 import pytest
 
+from tallybridge.operators import spelling
 from tallybridge.plans import checks
 from tallybridge.plans.sql import statement
 from tests import tables
@@ -67,6 +69,23 @@ def test_no_close_ward_is_missed(any_session, names):
     assert_same_rows(checks.suggest_place_matches(any_session, folder), expected)
 
 
+def test_long_names_with_a_common_beginning_do_not_all_meet(spark):
+    draw = random.Random(1)
+    known = [f"dispensary of the lower river {''.join(draw.choices('abcdefgh', k=30))}" for _ in range(1_000)]
+
+    def misspelt(name):
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randint(0, len(name))
+            name = name[:at] + draw.choice(["", "z"]) + name[at + draw.randint(0, 1) :]
+        return name
+
+    wanted = sorted(set(map(misspelt, known)))
+    frames = [spark.createDataFrame([("North", name) for name in side], "area STRING, name STRING") for side in (wanted, known)]
+    pairs = spelling.candidates(*frames, "area").select("name", "known_name").distinct().collect()
+    close = "SELECT a, b FROM unnest($1) AS wanted(a), unnest($2) AS known(b) WHERE levenshtein(a, b) <= 2"
+    assert set(duckdb.execute(close, [wanted, known]).fetchall()) <= set(pairs) and len(pairs) <= 2 * len(known)
+
+
 def test_no_link_between_wards_is_missed(any_session, names):
     folder, wards, _ = names
     clusters = {unit: {unit} for unit in wards}
