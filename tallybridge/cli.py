@@ -1,6 +1,7 @@
 """The command line: ``python -m tallybridge COMMAND``, or the same through ``spark-submit``.
 
 Commands that send requests rehearse, storing what they would send, unless given ``--server``.
+With a server they also fetch their lookups from it, unless told to use ``--saved-lookups``.
 Secrets come from the environment, so that they do not show in a list of processes:
 TALLYBRIDGE_AUTHORIZATION is sent as the Authorization header, TALLYBRIDGE_DATABASE_PASSWORD goes
 with ``--database``, and TALLYBRIDGE_WEBHOOK is the address to which ``publish`` posts its summary.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.delivery import metadata_sync, text_messages
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.fetching import Server
 from tallybridge.delivery.senders import HttpSender
 from tallybridge.delivery.uploads import run_month
 from tallybridge.functions.periods import month_to_report, parse_month
@@ -27,6 +29,8 @@ from tallybridge.plans.streams import JOBS
 from tallybridge.session import build_session
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.database import Database
+from tallybridge.sources.exports import read_sheet
+from tallybridge.sources.staging import Staging
 from tallybridge.sources.table import Table
 from tallybridge.streaming.intake import landed_files
 
@@ -42,28 +46,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Extract, convert and upload one month."""
-    tables = Catalog(spark, arguments.data, definitions=arguments.definitions)
-    source = None
-    if arguments.database:
-        password = os.environ.get("TALLYBRIDGE_DATABASE_PASSWORD")
-        login = {"password": password} if password else {}
-        source = Database(spark, arguments.database, login, definitions=arguments.definitions)
     webhook = os.environ.get("TALLYBRIDGE_WEBHOOK")
     chat = Courier(HttpSender(webhook, retries=0)) if webhook and arguments.server else None
-    return run_month(tables, _output(arguments), _courier(arguments), arguments.month, source, chat)
+    return run_month(_live_tables(spark, arguments), _output(arguments), _courier(arguments), arguments.month, chat)
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Send the payloads that the server has not accepted."""
-    return publishing.resume_delivery(spark, arguments.data, _output(arguments), _courier(arguments))
+    return publishing.resume_delivery(spark, _live_tables(spark, arguments), _output(arguments), _courier(arguments))
 
 
 def _sync_metadata(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Create, patch and regroup the server's elements as the sheet says."""
-    receipts = metadata_sync.sync(Catalog(spark, arguments.data), _output(arguments), _courier(arguments))
+    tables = Catalog(spark, arguments.data)
+    receipts = metadata_sync.sync(tables, _output(arguments), _courier(arguments), _server(spark, arguments))
     return receipts.groupBy("phase", "http_status").count().orderBy("phase")
 
 
+def _seed(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Fill a new server from the exports of the old one."""
+    items = metadata.seed_empty_server(spark, arguments.data, _output(arguments), _courier(arguments))
+    return items.groupBy("wave", "kind").count().orderBy("wave", "kind")
+
+
 def _send_sms(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Send the text messages in a CSV file with the columns phone and message."""
     messages = text_messages.read_messages(spark, arguments.data)
@@ -74,12 +79,33 @@ def _send_sms(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Store the data values of some months, by default all, and the rejects."""
-    return values.backfill_data_values(spark, arguments.data, arguments.months, arguments.output)
+    return values.backfill_data_values(spark, _tables(spark, arguments), arguments.months, arguments.output)
 
 
 def _restate(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Redo one month in the stored table of values."""
-    return values.restate_period(spark, arguments.data, month_to_report(arguments.month), arguments.output)
+    """Redo one month in the stored copy of the server's values."""
+    return values.restate_period(spark, _tables(spark, arguments), arguments.month, arguments.output)
+
+
+def _remap(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Bring the backfilled values in line with an edited mapping sheet."""
+    if arguments.earlier_sheet:
+        earlier = read_sheet(spark, arguments.earlier_sheet)
+    else:
+        earlier = Staging(spark, f"{arguments.output}/staging").mapping(arguments.earlier_run)
+    changes = values.apply_mapping_changes(spark, _tables(spark, arguments), earlier, arguments.output)
+    return changes.groupBy("db_column", "change").count().orderBy("db_column")
+
+
+def _convert_extracts(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store the data values in a folder of CSV files called VIEW-yyyy-MM-01.csv."""
+    if arguments.view:
+        converted = values.convert_archive(spark, arguments.data, arguments.folder, arguments.view, arguments.output)
+    else:
+        converted = values.convert_extract_folder(spark, arguments.data, arguments.folder, arguments.month, arguments.output)
+    table = Table(spark, f"{arguments.output}/extracted_values", "period")
+    table.replace(converted)
+    return table.read()
 
 
 def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -87,7 +113,7 @@ def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     tables = Catalog(spark, arguments.data)
 
     def landed(name: str) -> DataFrame:
-        return landed_files(spark, f"{arguments.landing}/{name}", tables.schema(name))
+        return landed_files(spark, f"{arguments.landing}/{name}", tables.schema(name) or tables[name].schema)
 
     job = JOBS[arguments.job]
     if arguments.job == "publish":
@@ -101,7 +127,7 @@ def _report(spark: SparkSession, arguments: Arguments) -> DataFrame:
     options = {"month": month_to_report(arguments.month)} if "month" in inspect.signature(plan).parameters else {}
     if arguments.month and not options:
         raise SystemExit(f"{arguments.name} is not a report on a single month")
-    plan(spark, arguments.data, **options).write.parquet(arguments.output)
+    plan(spark, _tables(spark, arguments), **options).write.parquet(arguments.output)
     return spark.read.parquet(arguments.output)
 
 
@@ -117,6 +143,24 @@ def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _tables(spark: SparkSession, arguments: Arguments) -> Catalog:
+    if not arguments.database:
+        return Catalog(spark, arguments.data, definitions=arguments.definitions)
+    password = os.environ.get("TALLYBRIDGE_DATABASE_PASSWORD")
+    splits = {view: conditions for view, *conditions in arguments.split}
+    database = Database(spark, arguments.database, {"password": password} if password else {}, splits, arguments.definitions)
+    return Catalog(spark, arguments.data, sources=[database])
+
+
+def _live_tables(spark: SparkSession, arguments: Arguments) -> Catalog:
+    tables, server = _tables(spark, arguments), _server(spark, arguments)
+    return server.with_lookups(tables) if server else tables
+
+
+def _server(spark: SparkSession, arguments: Arguments) -> Server | None:
+    return Server(spark, _courier(arguments)) if arguments.server and not arguments.saved_lookups else None
+
+
 def _courier(arguments: Arguments, retries: int = 2) -> Courier:
     if not arguments.server:
         return Courier(max_in_flight=arguments.in_flight)
@@ -140,31 +184,49 @@ def _month(text: str) -> date:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallybridge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Callable[..., DataFrame], sends: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    sends, fetches, converts = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    sends.add_argument("--server", help="the server's URL; without it, nothing is sent")
+    sends.add_argument("--in-flight", type=int, default=16, help="how many requests to send at once")
+    fetches.add_argument("--saved-lookups", action="store_true", help="use the exports in --data, and fetch nothing")
+    converts.add_argument("--database", help="a JDBC URL at which to look for views first")
+    converts.add_argument("--definitions", help="the folder of .sql files behind the sql_ views")
+    converts.add_argument(
+        "--split",
+        action="append",
+        nargs="+",
+        default=[],
+        metavar=("VIEW", "CONDITION"),
+        help="read a database view through a connection per SQL condition; each row must meet exactly one",
+    )
+
+    def add(name: str, command: Callable[..., DataFrame], *traits: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=traits)
         options.set_defaults(command=command)
         options.add_argument("--data", required=True, help="where the input is")
         options.add_argument("--output", required=True, help="the folder to keep results in")
-        if sends:
-            options.add_argument("--server", help="the server's URL; without it, nothing is sent")
-            options.add_argument("--in-flight", type=int, default=16, help="how many requests to send at once")
         return options
 
     month = {"type": _month, "metavar": "yyyy-MM-01"}
-    publish = add("publish", _publish, sends=True)
-    publish.add_argument("month", nargs="?", help="by default, last month", **month)
-    publish.add_argument("--database", help="a JDBC URL to read the views from")
-    publish.add_argument("--definitions", help="the folder of .sql files behind the sql_ views")
-    add("resume", _resume, sends=True)
-    add("sync-metadata", _sync_metadata, sends=True)
-    add("send-sms", _send_sms, sends=True).add_argument("--country-code", type=int, required=True)
-    add("backfill", _backfill).add_argument("--months", nargs="+", **month)
-    add("restate", _restate).add_argument("month", nargs="?", help="by default, last month", **month)
-    follow = add("follow", _follow, sends=True)
+    last_month = {"nargs": "?", "help": "by default, last month", **month}
+    add("publish", _publish, sends, fetches, converts).add_argument("month", **last_month)
+    add("resume", _resume, sends, fetches, converts)
+    add("sync-metadata", _sync_metadata, sends, fetches)
+    add("seed", _seed, sends)
+    add("send-sms", _send_sms, sends).add_argument("--country-code", type=int, required=True)
+    add("backfill", _backfill, converts).add_argument("--months", nargs="+", **month)
+    add("restate", _restate, converts).add_argument("month", **last_month)
+    earlier = add("remap", _remap, converts).add_mutually_exclusive_group(required=True)
+    earlier.add_argument("--earlier-sheet", help="a CSV export of the sheet before the edit")
+    earlier.add_argument("--earlier-run", help="a month that was published to --output before the edit", **month)
+    convert = add("convert-extracts", _convert_extracts)
+    convert.add_argument("folder")
+    files = convert.add_mutually_exclusive_group()
+    files.add_argument("--month", help="convert only the files of this month", **month)
+    files.add_argument("--view", help="take all files, whatever their names, for extracts of this view")
+    follow = add("follow", _follow, sends)
     follow.add_argument("job", choices=list(JOBS))
     follow.add_argument("--landing", required=True, help="the folder with a subfolder of Parquet files per table")
-    report = add("report", _report)
+    report = add("report", _report, converts)
     report.add_argument("name", choices=sorted(_reports()), metavar="NAME", help="%(choices)s")
     report.add_argument("--month", help="for reports on one month; by default, last month", **month)
     return parser

@@ -8,7 +8,7 @@ repeat requests, but no request is lost and none gets two receipts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -32,38 +32,50 @@ _IDS_PER_TASK = 1 << 33
 
 @dataclass(frozen=True)
 class Courier:
-    """A sender, with how many requests may be in flight and how often progress is stored."""
+    """A sender, with how many requests may be in flight and how often progress is stored.
+
+    Requests of any size go to the sender, unless they exceed a ``max_body_bytes`` that was set.
+    """
 
     sender: Sender = field(default_factory=DryRunSender)
     max_in_flight: int = 16
     requests_per_commit: int = 1_000_000
-
-    def deliver(self, requests: DataFrame, log: Table, batch: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    max_body_bytes: int | None = None
+
+    def deliver(
+        self,
+        requests: DataFrame,
+        log: Table,
+        batch: Sequence[str],
+        order: Sequence[str] = (),
+        complete: Callable[[Settled], DataFrame] = lambda outbox: outbox.rows,
+    ) -> DataFrame:
         """Send the requests, add a receipt for each to the log, and return those receipts.
 
         Requests have a ``method``, a ``path`` and a ``body``; their other columns are copied to
         the receipts. Those equal in the ``batch`` columns go out together, sorted by ``order``.
         If there is a ``not_before`` column, no receipt is dated earlier, whatever the clock says.
-        The log's mark is the next free ``receipt_id``.
+        The log's mark is the next free ``receipt_id``. Requests are stored before they are sent;
+        bulky bodies can be left out of that, and be added afterwards by ``complete``.
         """
         outbox = settle(self.sender.prepare(requests).withColumn("_batch", F.xxhash64(*batch)))
         first_id = next_id = log.mark()
         n_lanes = max(1, min(self.max_in_flight, outbox.n_rows))
-        for wave in self._waves(outbox):
+        for wave in self._waves(complete(outbox), outbox.n_rows):
             receipts = self._receipts(wave, order, n_lanes, next_id)
             next_id += outbox.n_rows * n_lanes
             log.append(receipts, mark=next_id)
         return log.read().where(F.col("receipt_id") >= first_id)
 
-    def _waves(self, outbox: Settled) -> list[DataFrame]:
+    def _waves(self, requests: DataFrame, n_requests: int) -> list[DataFrame]:
         """Cut a long delivery into parts, so that a stop forfeits the receipts of one at most."""
-        n_waves = math.ceil(outbox.n_rows / self.requests_per_commit)
+        n_waves = math.ceil(n_requests / self.requests_per_commit)
         if n_waves <= 1:
-            return [outbox.rows]
-        spark = outbox.rows.sparkSession
+            return [requests]
+        spark = requests.sparkSession
         waves = Table(spark, scratch_folder(spark, "outbox"), "wave")
         wave = F.pmod(F.hash("_batch", F.lit("wave")), F.lit(n_waves)).cast("string")
-        waves.replace(outbox.rows.withColumn("wave", wave))
+        waves.replace(requests.withColumn("wave", wave))
         return [waves.read([name]).drop("wave") for name in waves.partitions()]
 
     def _receipts(self, requests: DataFrame, order: Sequence[str], n_lanes: int, first_id: int) -> DataFrame:
@@ -71,7 +83,7 @@ class Courier:
         lanes = requests.repartition(n_lanes, "_batch").sortWithinPartitions("_batch", *order)
         kept = requests.drop(*(name for name in requests.columns if name.startswith("_")))
         kept = kept.withColumnRenamed("body", "request_body") if self.sender.keeps_requests else kept.drop("body")
-        send = partial(senders.send_in_order, self.sender, kept.columns)
+        send = partial(senders.send_in_order, self.sender, self.max_body_bytes, kept.columns)
         sent = lanes.mapInArrow(send, StructType([*kept.schema, *StructType.fromDDL(_OUTCOME)]))
         if "not_before" in sent.columns:
             sent = sent.withColumn("sent_at", F.greatest("sent_at", "not_before")).drop("not_before")
@@ -81,6 +93,17 @@ class Courier:
 
 
 def adopt_log(receipts: DataFrame, log: Table) -> None:
-    """Start a log from the receipts of earlier runs. New receipts get greater ids than these."""
-    (next_id,) = receipts.selectExpr("coalesce(max(receipt_id) + 1, 0)").first()
-    log.append(receipts, mark=max(next_id, log.mark()))
+    """Copy into a log those receipts of runs made elsewhere that it does not hold yet.
+
+    A copy has its own id as ``adopted_id``. If the log has used that range of ids itself, the
+    copies' ``receipt_id`` moves past it, in the same order. New receipts get greater ids still.
+    """
+    is_started = log.exists()
+    if is_started and "adopted_id" in (held := log.read()).columns:
+        receipts = receipts.join(held.selectExpr("adopted_id AS receipt_id").distinct(), "receipt_id", "left_anti")
+    least, greatest = receipts.selectExpr("min(receipt_id)", "max(receipt_id)").first()
+    if is_started and least is None:
+        return
+    shift = max(log.mark() - least, 0) if is_started else 0
+    copies = receipts.withColumns({"adopted_id": F.col("receipt_id"), "receipt_id": F.col("receipt_id") + shift})
+    log.append(copies, mark=max((greatest or 0) + shift + 1, 0))

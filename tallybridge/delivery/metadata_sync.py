@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.fetching import Server
+from tallybridge.functions.documents import open_list
 from tallybridge.operators import metadata
 from tallybridge.operators.scaling import settle
 from tallybridge.session import checkpoint, concurrently
@@ -19,65 +21,85 @@ log = logging.getLogger(__name__)
 
 METADATA_PATH = "/api/metadata"
 BUNDLE_BYTES = 8_000_000
+# The largest metadata request that the server's gateway lets through.
+MAX_BODY_BYTES = 128_000_000
+REFUSED = "http_status IS NULL OR http_status NOT IN (200, 204)"
 
 _WARNINGS_SHOWN = 20
+_WRAPPING_BYTES = 32
 
 
-def bundles(documents: DataFrame, member: str, max_bytes: int = BUNDLE_BYTES) -> DataFrame:
+def bundles(documents: DataFrame, member: Column | str, max_bytes: int = BUNDLE_BYTES) -> DataFrame:
     """Pack documents (``target_id``, ``body``) into POST requests that list them under ``member``.
 
     Documents are spread by hash into piles of about one request, and each pile is cut wherever
     its running size passes another half of ``max_bytes``. A larger document travels alone, so
-    only a document that is itself too large makes a request exceed the limit.
+    only a document that is itself too large makes a request exceed the limit. Documents that
+    differ in any further column never share a request.
     """
-    opening, closing = f'{{"{member}":[', "]}"
-    half = (max_bytes - len(opening + closing)) // 2
+    half = (max_bytes - _WRAPPING_BYTES) // 2
+    apart = documents.drop("target_id", "body").columns
     documents = settle(documents)
     pile = F.pmod(F.xxhash64("target_id", "body", F.spark_partition_id()), F.lit(documents.n_bytes // half + 1))
-    so_far = Window.partitionBy("pile").orderBy("target_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*apart, "pile").orderBy("target_id").rowsBetween(Window.unboundedPreceding, 0)
     sized = documents.rows.withColumns({"pile": pile, "size": F.octet_length("body") + 1})
     placed = sized.withColumn("end", F.sum("size").over(so_far))
-    packed = placed.groupBy("pile", F.expr(f"IF(size > {half}, -end, (end - size) DIV {half})")).agg(
+    packed = placed.groupBy(*apart, "pile", F.expr(f"IF(size > {half}, -end, (end - size) DIV {half})")).agg(
         F.sort_array(F.collect_list(F.struct("target_id", "body"))).alias("documents")
     )
     return packed.select(
+        *apart,
         F.lit("POST").alias("method"),
         F.lit(METADATA_PATH).alias("path"),
         F.col("documents.target_id").alias("target_ids"),
-        F.concat(F.lit(opening), F.array_join("documents.body", ","), F.lit(closing)).alias("body"),
+        F.format_string('{"%s":[%s]}', F.lit(member), F.array_join("documents.body", ",")).alias("body"),
     )
 
 
-def sync(tables: Catalog, output: str, courier: Courier) -> DataFrame:
+def sync(tables: Catalog, output: str, courier: Courier, server: Server | None = None) -> DataFrame:
     """Create the new elements, patch all elements, then replace the datasets' members.
 
     Each phase ends before the next starts, because it refers to what the one before created.
-    Patches of one element go out in sheet order, so that its lowest row prevails. Returns the
-    receipts; datasets that could not be rewritten are stored under ``unusable_datasets``.
+    Patches of one element go out in sheet order, so that its lowest row prevails. With a ``server``,
+    the category combos come from there, and so does each dataset just before it is rewritten, which
+    keeps the edits made since any export. Returns the receipts; datasets that could not be
+    rewritten are stored under ``unusable_datasets``.
     """
-    spark, sheet, documents = tables.spark, tables["element_map"], tables["metadata_docs"]
+    spark, sheet, courier = tables.spark, tables["element_map"], replace(courier, max_body_bytes=MAX_BODY_BYTES)
 
     def creations() -> DataFrame:
         created = metadata.new_elements(sheet, tables["element_template"])
         return bundles(created.selectExpr("element_id AS target_id", "body"), "dataElements")
 
     def patches() -> DataFrame:
-        requests = metadata.patches(sheet, tables["category_combos"]).selectExpr(
+        combos = server.category_combos() if server else tables["category_combos"]
+        requests = metadata.patches(sheet, combos).selectExpr(
             "'PATCH' AS method", "path", "array(element_id) AS target_ids", "sheet_row", "category_combo", "body"
         )
         return checkpoint(requests)
 
     def memberships() -> DataFrame:
-        rewritten = metadata.rewritten_datasets(sheet, documents)
-        return bundles(rewritten.selectExpr("data_set AS target_id", "body"), "dataSets")
+        if server:
+            documents = server.datasets(sheet).where("outcome != 'missing'").withColumn("kind", F.lit("dataSet"))
+        else:
+            documents = tables["metadata_docs"]
+        rewritten = metadata.rewritten_datasets(sheet, documents).selectExpr("data_set AS target_id", "body")
+        unusable = metadata.unusable_datasets(sheet, documents)
+        requests, _ = concurrently(
+            spark, [lambda: bundles(rewritten, "dataSets"), lambda: _report_unusable(unusable, f"{output}/unusable_datasets")]
+        )
+        return requests
 
-    report = partial(_report_unusable, metadata.unusable_datasets(sheet, documents), f"{output}/unusable_datasets")
-    *phases, _ = concurrently(spark, [creations, patches, memberships, report])
     receipt_log = Table(spark, f"{output}/metadata_receipts")
     first_id = receipt_log.mark()
-    for phase, requests in enumerate(phases, start=1):
-        order = [name for name in ("sheet_row", "category_combo") if name in requests.columns]
+
+    def send(phase: int, requests: DataFrame, *order: str) -> None:
         courier.deliver(requests.withColumn("phase", F.lit(phase)), receipt_log, ["target_ids"], order)
+
+    created, patched, from_export = concurrently(spark, [creations, patches, lambda: None if server else memberships()])
+    send(1, created)
+    send(2, patched, "sheet_row", "category_combo")
+    send(3, memberships() if server else from_export)
     receipts = receipt_log.read().where(F.col("receipt_id") >= first_id)
     _report_refusals(receipts)
     return receipts
@@ -86,13 +108,16 @@ def sync(tables: Catalog, output: str, courier: Courier) -> DataFrame:
 def _report_unusable(datasets: DataFrame, path: str) -> None:
     table = Table(datasets.sparkSession, path)
     table.replace(datasets)
-    for row in table.read().take(_WARNINGS_SHOWN):
-        log.warning("Dataset %s keeps its members: its document is %s (see %s)", row.data_set, row.problem, path)
+    shown = table.read().take(_WARNINGS_SHOWN)
+    for row in shown:
+        log.warning("Dataset %s keeps its members: its document is %s", row.data_set, row.problem)
+    if len(shown) == _WARNINGS_SHOWN:
+        log.warning("In all, %d datasets keep their members; see %s", table.read().count(), path)
 
 
 def _report_refusals(receipts: DataFrame) -> None:
     """Log a line per phase and HTTP code other than 200 and 204. The receipts have the rest."""
-    refused = receipts.where("http_status IS NULL OR http_status NOT IN (200, 204)")
+    refused = receipts.where(REFUSED)
     example = F.min(F.concat_ws(": ", "path", F.left(F.coalesce("error", "body"), F.lit(200))))
     for phase, status, count, text in refused.groupBy("phase", "http_status").agg(F.count("*"), example).collect():
         log.warning("Phase %d: %d requests ended with HTTP status %s, such as %s", phase, count, status, text)
@@ -102,7 +127,7 @@ def sent_documents(receipts: DataFrame) -> DataFrame:
     """One row per document or patch that was sent, with its ``body`` if the sender kept it."""
     if "request_body" not in receipts.columns:
         receipts = receipts.withColumn("request_body", F.lit(None).cast("string"))
-    listed = "map_values(from_json(request_body, 'MAP<STRING, ARRAY<VARIANT>>'))[0]"
-    bundled = f"coalesce(transform({listed}, document -> to_json(document)), array())"
-    documents = f"arrays_zip(target_ids, IF(method = 'POST', {bundled}, array(request_body)))"
-    return receipts.selectExpr("phase", "method", "path", f"inline({documents}) AS (target_id, body)")
+    bundled = open_list(F.regexp_extract("request_body", r'(?s)^\{"\w+":(.*)\}\z', 1))
+    bodies = F.when(F.col("method") == "POST", F.coalesce(bundled, F.array())).otherwise(F.array("request_body"))
+    each = F.inline(F.arrays_zip("target_ids", bodies)).alias("target_id", "body")
+    return receipts.select("phase", "method", "path", each)

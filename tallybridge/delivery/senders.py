@@ -17,9 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The largest body that the server's gateway lets through.
-MAX_BODY_BYTES = 128_000_000
-
 Request = Mapping[str, Any]
 
 OUTCOME = pa.schema(
@@ -101,10 +98,11 @@ class HttpSender(Sender):
 
     def _exchange(self, request: Request) -> Reply:
         self._connection = self._connection or self.connect()
-        target = self.url.path.rstrip("/") + quote(request["path"], safe="/?=")
+        target = self.url.path.rstrip("/") + quote(request["path"], safe="/?=&,:")
         if self.url.query:
             target += ("&" if "?" in target else "?") + self.url.query
-        self._connection.request(request["method"], target, (request["body"] or "").encode(), self.headers)
+        body = None if request["body"] is None else request["body"].encode()
+        self._connection.request(request["method"], target, body, self.headers)
         response = self._connection.getresponse()
         return Reply(response.status, response.read().decode(errors="replace"))
 
@@ -150,12 +148,12 @@ class ReplaySender(Sender):
         return reply
 
 
-def attempt(sender: Sender, request: Request) -> dict[str, Any]:
+def attempt(sender: Sender, request: Request, max_body_bytes: int | None = None) -> dict[str, Any]:
     """Send one request and describe the outcome. A failure is an outcome like any other."""
     sent_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
     try:
-        if len((request["body"] or "").encode()) > MAX_BODY_BYTES:
-            raise ValueError(f"not sent, because the body exceeds {MAX_BODY_BYTES} bytes")
+        if max_body_bytes and len((request["body"] or "").encode()) > max_body_bytes:
+            raise ValueError(f"not sent, because the body exceeds {max_body_bytes} bytes")
         outcome = Reply(*sender.send(request))._asdict()
     except Exception as error:
         sender.close()
@@ -163,7 +161,9 @@ def attempt(sender: Sender, request: Request) -> dict[str, Any]:
     return outcome | {"sent_at": sent_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
 
 
-def send_in_order(sender: Sender, kept: list[str], chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def send_in_order(
+    sender: Sender, max_body_bytes: int | None, kept: list[str], chunks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send a task's requests one at a time; yield their ``kept`` columns and their outcomes."""
     batch = None
     try:
@@ -173,7 +173,7 @@ def send_in_order(sender: Sender, kept: list[str], chunks: Iterator[pa.RecordBat
                 if request["_batch"] != batch:
                     sender.close()
                     batch = request["_batch"]
-                outcomes.append(attempt(sender, request))
+                outcomes.append(attempt(sender, request, max_body_bytes))
             requests = chunk.rename_columns({"body": "request_body"}).select(kept)
             replies = pa.RecordBatch.from_pylist(outcomes, OUTCOME)
             yield pa.record_batch([*requests.columns, *replies.columns], [*kept, *OUTCOME.names])

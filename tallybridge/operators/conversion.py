@@ -11,17 +11,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.functions.labels import or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.dimensions import Levels
 from tallybridge.operators.mapping import HELPER_MARKER, Target, published_targets, usable_mappings
 from tallybridge.operators.reports import Reports
-from tallybridge.operators.scaling import find_crowd, lookup_join, settle
+from tallybridge.operators.scaling import Crowd, broadcast_limit, crowd_among, crowd_size, lookup_join, settle, survey
 from tallybridge.session import concurrently, no_rows
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.views import View, stack
 
 VALUE_COLUMNS = ["org_unit", "category_option_combo", "period", "db_column", "value", "data_set", "data_element"]
 
+# The keys by which view rows may be shuffled: for the two lookups, and into reports.
+_SHUFFLE_KEYS = (["label"], ["place"], ["place", "period"])
+
 
 def pack(
     views: Sequence[View], mapping: DataFrame, helper_marker: str | None = HELPER_MARKER
@@ -59,24 +63,42 @@ def resolve_reports(
     Rows without a period or a known place are left out. A name shared by several units or combos
     gives a row for each. The lookups are prepared at once; the rows themselves stay a lazy plan.
     """
+    return place_reports(views, mapping, dimensions.places(org_units, levels), option_combos, helper_marker)
+
+
+def place_reports(
+    views: Sequence[View],
+    mapping: DataFrame,
+    places: DataFrame,
+    option_combos: DataFrame,
+    helper_marker: str | None = HELPER_MARKER,
+) -> Reports:
+    """:func:`resolve_reports` by any lookup from ``place`` to ``org_unit``, whose other columns the rows get too.
+
+    One pass over the key columns finds the labels and all crowded keys, whatever the size of the lookups.
+    """
     spark = mapping.sparkSession
     views = views or [View("none", no_rows(spark, "district STRING, reported_month DATE"))]
-    names = stack(views)
-    (rows, targets), units, labels, crowd = concurrently(
+    names = stack(views).where("period IS NOT NULL").select(or_default("label").alias("label"), "place", "period")
+    keys = dimensions.match_labels(survey(names, "label", *_SHUFFLE_KEYS[1:]), option_combos)
+    crowded_kinds = F.expr(f"collect_set(IF(n_rows >= {crowd_size(spark)}, kind, NULL))")
+    (rows, targets), units, keys = concurrently(
         spark,
-        [
-            lambda: pack(views, mapping, helper_marker),
-            lambda: settle(dimensions.places(org_units, levels)),
-            lambda: settle(dimensions.label_lookup(names, option_combos)),
-            lambda: find_crowd(names.dropna(subset=["place", "period"]), ["place", "period"]),
-        ],
+        [lambda: pack(views, mapping, helper_marker), lambda: settle(places), lambda: settle(keys, kinds=crowded_kinds)],
     )
-    labelled = dimensions.with_option_combos(rows, labels)
-    return Reports(lookup_join(labelled, units, ["place"]), targets, crowd)
+
+    def crowd(kind: int, n_lookup_bytes: float = float("inf")) -> Crowd:
+        if kind not in keys.totals["kinds"] or n_lookup_bytes <= broadcast_limit(spark):
+            return Crowd()
+        return crowd_among(keys.rows.where(F.col("kind") == kind), _SHUFFLE_KEYS[kind])
+
+    labels = keys.bounding(keys.rows.where("kind = 0").select("label", "category_option_combo"))
+    labelled = dimensions.with_option_combos(rows, labels, crowd(0, labels.n_bytes))
+    return Reports(lookup_join(labelled, units, ["place"], crowd=crowd(1, units.n_bytes)), targets, crowd(2))
 
 
 def reports_of(tables: Catalog, months: Iterable[date | str] | None = None) -> Reports:
-    """The reports in a catalog's views for the given months, by default all."""
+    """The reports in whichever views the catalog's sheet names, for the given months, by default all."""
     mapping = usable_mappings(tables["element_map"])
     return resolve_reports(tables.views(months), mapping, tables["org_units"], tables["option_combos"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.labels import DEFAULT_LABEL, category_combo_key, option_combo_key, or_default
-from tallybridge.operators.scaling import Settled, lookup_join
+from tallybridge.operators.scaling import Crowd, Settled, lookup_join
 from tallybridge.sources.views import View, stack
 
 
@@ -66,7 +66,7 @@ def label_lookup(rows: DataFrame, option_combos: DataFrame) -> DataFrame:
     return match_labels(labels, option_combos).select("label", "category_option_combo")
 
 
-def with_option_combos(rows: DataFrame, labels: Settled) -> DataFrame:
+def with_option_combos(rows: DataFrame, labels: Settled, crowd: Crowd | None = None) -> DataFrame:
     """Replace ``label`` by each ``category_option_combo`` that a :func:`label_lookup` has for it, or null.
 
     Rows without a ``period`` are left out.
@@ -74,7 +74,7 @@ def with_option_combos(rows: DataFrame, labels: Settled) -> DataFrame:
     # Tied to the period, the label is no constant in a view without labels, and the join stays a hash join.
     dated = F.col("period").isNotNull()
     labelled = rows.where(dated).withColumn("label", F.coalesce("label", F.when(dated, DEFAULT_LABEL)))
-    return lookup_join(labelled, labels, ["label"], "left").drop("label")
+    return lookup_join(labelled, labels, ["label"], "left", crowd).drop("label")
 
 
 def place_matches(views: Sequence[View], org_units: DataFrame) -> DataFrame:

@@ -9,15 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.sources.views import View
+from tallybridge.sources.schemas import MAPPING
+from tallybridge.sources.views import KEY_COLUMNS, View
 
 log = logging.getLogger(__name__)
 
 # Columns whose map key contains this text are helpers of their view and are never published.
 HELPER_MARKER = "drop"
 
-MAX_VIEWS = 10_000
-
 
 class Target(NamedTuple):
     """Where the values of one view column go."""
@@ -38,7 +37,7 @@ def usable_mappings(sheet: DataFrame) -> DataFrame:
 
     ``n_targets`` counts the different targets that the sheet gives the key.
     """
-    complete = sheet.dropna(subset=["db_view", "db_column", "element_id", "dataset_id"])
+    complete = sheet.dropna(subset=MAPPING)
     candidate = F.expr("struct(sheet_row, db_view, db_column, element_id AS data_element, dataset_id AS data_set)")
     return (
         complete.groupBy(map_key().alias("map_key"))
@@ -86,10 +85,15 @@ def published_targets(mapping: DataFrame, views: Sequence[View], marker: str | N
 
 def mapped_view_names(mapping: DataFrame) -> list[str]:
     """The views that the mapping names. Each becomes a scan of its own."""
-    names = mapping.select("db_view").distinct().orderBy("db_view").limit(MAX_VIEWS + 1).collect()
-    if len(names) > MAX_VIEWS:
-        raise ValueError(f"The mapping sheet names more than {MAX_VIEWS} views")
-    return [name for (name,) in names]
+    return sorted({name for (name,) in mapping.select("db_view").collect()})
+
+
+def published_measures(mapping: DataFrame) -> dict[str, list[str]]:
+    """For each view that the mapping names, the columns to publish if it has them."""
+    measures: dict[str, list[str]] = {}
+    for key, view, column in sorted(mapping.select("map_key", "db_view", "db_column").collect()):
+        measures.setdefault(view, []).extend([] if is_helper(key) or column in KEY_COLUMNS else [column])
+    return measures
 
 
 def with_dataset_names(rows: DataFrame, sheet: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.reports import REPORT, Reports
-from tallybridge.operators.scaling import ranked
+from tallybridge.operators.scaling import Crowd, Settled, lookup_join, ranked
 from tallybridge.sources.schemas import PAYLOAD
 
 BATCH_SIZE = 10
 UPLOAD_PATH = "/api/dataValueSets?dataSet="
 
-_BODY = """
-    to_json(struct(
-        org_unit AS orgUnit, period, data_set AS dataSet, true AS completeData, true AS overwrite,
-        arrays_zip(entries.dataElement, entries.categoryOptionCombo, entries.value) AS dataValues
-    ))"""
+_RETRACTING = "&importStrategy=DELETE"
+_HEADER = ("org_unit AS orgUnit", "period", "data_set AS dataSet")
+_UPLOAD_FLAGS = ("true AS completeData", "true AS overwrite")
+_ENTRIES = "arrays_zip(entries.dataElement, entries.categoryOptionCombo, entries.value) AS dataValues"
 
 
 def entry(*told_apart_by: str) -> Column:
@@ -25,10 +26,11 @@ def entry(*told_apart_by: str) -> Column:
     return F.expr(f"struct({', '.join([*fields, *told_apart_by])})")
 
 
-def render(nested: DataFrame) -> DataFrame:
+def render(nested: DataFrame, flags: Sequence[str] = _UPLOAD_FLAGS) -> DataFrame:
     """Turn each payload's ``entries`` into ``n_values`` and the JSON ``body``."""
     ordered = nested.withColumn("entries", F.sort_array("entries"))
-    return ordered.selectExpr(*PAYLOAD, "bigint(size(entries)) AS n_values", f"{_BODY} AS body")
+    body = f"to_json(struct({', '.join([*_HEADER, *flags, _ENTRIES])}))"
+    return ordered.selectExpr(*PAYLOAD, "bigint(size(entries)) AS n_values", f"{body} AS body")
 
 
 def nest(values: DataFrame, *told_apart_by: str) -> DataFrame:
@@ -50,6 +52,25 @@ def payload_keys(reports: Reports) -> DataFrame:
     return reports.deliverable().figures().select(PAYLOAD).distinct()
 
 
+def with_bodies(keyed: Settled, reports: Reports) -> DataFrame:
+    """Add ``n_values`` and ``body`` to rows that name payloads of the reports, without shuffling the bodies.
+
+    They are built where their reports lie. So the join is on the report alone, and the dataset is
+    matched in a way that Spark does not turn into a further key to shuffle by.
+    """
+    wanted = keyed.bounding(keyed.rows.withColumnRenamed("data_set", "wanted"))
+    joined = lookup_join(payloads(reports), wanted, REPORT, crowd=Crowd())
+    return joined.where("array_contains(array(wanted), data_set)").drop("wanted")
+
+
+def retractions(stale: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The requests that delete the given cells, for every dataset that the mapping pairs with their elements."""
+    cells = lookup_join(stale, mapping.select("data_element", "data_set").distinct(), ["data_element"])
+    bodies = render(cells.groupBy(PAYLOAD).agg(F.collect_set(entry()).alias("entries")), flags=())
+    path = F.concat(F.lit(UPLOAD_PATH), "data_set", F.lit(_RETRACTING))
+    return bodies.select(*PAYLOAD, path.alias("path"), "n_values", "body")
+
+
 def with_batch_numbers(keyed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_no``, which counts off the org units of each dataset and period in id order."""
     if batch_size < 1:

@@ -1,4 +1,4 @@
-"""Keeping a stored table of data values: filling it for the past, and redoing single months."""
+"""Keeping a stored table of data values: filling it, redoing single months, and following edits of the mapping."""
 
 from __future__ import annotations
 
@@ -6,25 +6,62 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybridge.functions.periods import parse_month, period_name
-from tallybridge.operators.conversion import VALUE_COLUMNS, reports_of
+from tallybridge.operators.conversion import VALUE_COLUMNS, data_values, reports_of, resolve_reports
+from tallybridge.operators.mapping import usable_mappings
+from tallybridge.operators.scaling import lookup_join, settle
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.table import Table
 
 
-def restate(table: Table, tables: Catalog, months: Iterable[date | str] | None = None) -> DataFrame:
+def restate(
+    table: Table, tables: Catalog, months: Iterable[date | str] | None = None, columns: list[str] = VALUE_COLUMNS
+) -> DataFrame:
     """Convert the given months, by default all, into a table divided by period, and return it.
 
     Each of those months is replaced whole, also if it has become empty, and no other is touched.
-    A table that already has fewer columns than the data values keeps its columns.
+    The table gets the distinct values of ``columns``; one that has other columns is refused.
     """
     days = None if months is None else [parse_month(month) for month in months]
     periods = None if days is None else [period_name(day) for day in days]
+    if table.exists() and (stored := table.read([]).columns) != columns:
+        raise ValueError(f"{table.path} has the columns {stored}, and not {columns}")
     reports = reports_of(tables, days)
-    columns = table.read([]).columns if table.exists() else VALUE_COLUMNS
     if columns == VALUE_COLUMNS:
         table.as_arranged().replace(reports.distinct().by_period().figures().select(columns), periods)
     else:
         table.replace(reports.reduce(lambda figures: figures.select(columns).distinct()), periods)
     return table.read()
+
+
+def remap(table: Table, tables: Catalog, earlier: DataFrame, changes: Table) -> DataFrame:
+    """Bring a table of data values made under the ``earlier`` mapping in line with the present sheet.
+
+    Only newly mapped columns are converted; stored values are refiled or removed where they lie.
+    Each changed value is stored in ``changes``, with its ``change`` and its targets before and
+    after, and is returned. The table changes in one commit, and a second run finds nothing to do.
+    """
+    mapping = settle(usable_mappings(tables["element_map"]))
+    targets = mapping.bounding(mapping.rows.selectExpr("map_key AS db_column", "data_set", "data_element"))
+    newly_mapped = mapping.rows.join(earlier.select("map_key"), "map_key", "left_anti")
+    reports = resolve_reports(tables.views(), newly_mapped, tables["org_units"], tables["option_combos"])
+
+    def retargeted(stored: DataFrame) -> DataFrame:
+        old = stored.withColumnsRenamed({"data_set": "old_data_set", "data_element": "old_data_element"})
+        change = """CASE WHEN data_set IS NULL THEN 'removed'
+            WHEN data_set != old_data_set OR data_element != old_data_element THEN 'refiled' END"""
+        return lookup_join(old, targets, ["db_column"], "left").withColumn("change", F.expr(change))
+
+    stored = retargeted(table.read())
+    loaded = stored.where(F.col("db_column").isin([target.map_key for target in reports.targets]))
+    added = data_values(reports).subtract(loaded.select(VALUE_COLUMNS)).withColumn("change", F.lit("added"))
+    changed = stored.where("change IS NOT NULL").unionByName(added, allowMissingColumns=True)
+    changes.replace(changed.select(*VALUE_COLUMNS[:5], "change", "old_data_set", "old_data_element", *VALUE_COLUMNS[5:]))
+
+    if periods := changes.partitions():
+        kept = retargeted(table.read(periods)).where("change IS NULL")
+        updated = kept.unionByName(changes.read().where("change != 'removed'"))
+        table.as_arranged().replace(updated.select(VALUE_COLUMNS), periods)
+    return changes.read()

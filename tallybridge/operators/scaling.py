@@ -17,6 +17,7 @@ from tallybridge.session import checkpoint
 
 BROADCAST_SETTING = "spark.tallybridge.broadcastBytes"
 CROWD_SETTING = "spark.tallybridge.crowdedRows"
+HEAP_SETTING = "spark.driver.memory"
 DEFAULT_CROWD = 50_000
 
 _MAX_CROWDED_KEYS = 20_000
@@ -93,7 +94,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     """
     if own := spark.conf.get(BROADCAST_SETTING, None):
         return _bytes(own)
-    return min(_bytes("256m"), _bytes(spark.conf.get("spark.driver.memory", "1g")) // 32)
+    return min(_bytes("256m"), _bytes(spark.conf.get(HEAP_SETTING, "1g")) // 32)
 
 
 def _bytes(size: str) -> int:
@@ -128,30 +129,56 @@ def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
     The answer only chooses between two exact ways of handling a key, so the sample affects speed
     and never a result.
     """
-    crowd = crowd_size(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_CROWD / crowd)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    largest = counts.where(F.col("count") >= crowd * fraction).orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
+    fraction = _sampled_share(rows.sparkSession)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    return crowd_among(sample.groupBy("key").agg((F.count("*") / fraction).alias("n_rows")), keys)
+
+
+def survey(rows: DataFrame, listed: str, *sampled: Sequence[str]) -> DataFrame:
+    """In one pass, every value of the column ``listed`` and the crowded values of the ``sampled`` keys.
+
+    ``kind`` is 0 for the former and counts through the latter from 1. Every row has the ``key`` hash
+    and ``n_rows`` that :func:`crowd_among` needs.
+    """
+    fraction = _sampled_share(rows.sparkSession)
+    always = f"struct(0 AS kind, {listed}, xxhash64({listed}) AS key)"
+    others = (f"struct({kind} AS kind, NULL AS {listed}, xxhash64({', '.join(keys)}) AS key)" for kind, keys in enumerate(sampled, 1))
+    entries = f"IF(is_sampled, array({', '.join([always, *others])}), array({always}))"
+    counts = rows.withColumn("is_sampled", F.rand(0) < fraction).selectExpr(f"inline({entries})").groupBy("kind", listed, "key")
+    counts = counts.agg(F.expr(f"count(*) / IF(kind = 0, 1, {fraction}D) AS n_rows"))
+    return counts.where(f"kind = 0 OR n_rows >= {crowd_size(rows.sparkSession)}")
+
+
+def crowd_among(counts: DataFrame, keys: Sequence[str]) -> Crowd:
+    """The crowd by the ``n_rows``, counted or estimated, of each ``key``, which is a hash of the key columns."""
+    crowd = crowd_size(counts.sparkSession)
+    largest = counts.where(F.col("n_rows") >= crowd).orderBy(F.desc("n_rows")).limit(_MAX_CROWDED_KEYS)
     hashes_by_pieces: dict[int, list[int]] = {}
-    for key, count in largest.collect():
-        pieces = 4 ** math.ceil(math.log(count / (crowd * fraction), 4))
+    for key, n_rows in largest.select("key", "n_rows").collect():
+        pieces = 4 ** math.ceil(math.log(n_rows / crowd, 4))
         hashes_by_pieces.setdefault(pieces * _PIECES_PER_TASK, []).append(key)
     return Crowd(keys, hashes_by_pieces)
 
 
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_PER_CROWD / crowd_size(spark))
+
+
 def scatter(rows: DataFrame) -> Column:
     """A hash that tells rows apart, even copies read by different tasks, and is the same on a retry."""
     plain = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType))
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame | Settled, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Settled, on: Sequence[str], how: str = "inner", crowd: Crowd | None = None
+) -> DataFrame:
     """Join many rows to a lookup of any size: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The lookup is measured, and broadcast if it is within :func:`broadcast_limit`. Otherwise both
     sides are shuffled: the rows of crowded keys are cut into pieces, and only the lookup rows of
-    those keys are copied to meet them. A stream cannot be sampled beforehand, so all its keys are
-    cut into a few pieces.
+    those keys are copied to meet them. Passing a known ``crowd`` saves the pass that finds it. A
+    stream cannot be sampled beforehand, so all its keys are cut into a few pieces.
     """
     on, lookup = list(on), lookup if isinstance(lookup, Settled) else settle(lookup)
     if lookup.n_bytes <= broadcast_limit(rows.sparkSession):
@@ -159,7 +186,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Settled, on: Sequence[str],
 
     if rows.isStreaming:
         pieces = F.lit(_PIECES_PER_TASK)
-    elif crowd := find_crowd(rows, on):
+    elif crowd := find_crowd(rows, on) if crowd is None else crowd:
         pieces = crowd.pieces
     else:
         return rows.join(lookup.rows.hint("merge"), on, how)

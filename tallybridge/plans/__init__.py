@@ -1,17 +1,25 @@
 """Ready-made jobs and reports.
 
-Each takes a session and the folder of input tables, wires sources to operators and returns a
-DataFrame. Jobs that store something also take ``output``; without it they work in a scratch
-folder that lasts as long as the application. Jobs that send something take a ``courier``;
+Each takes a session and its inputs, a folder of tables or a catalog, wires sources to operators
+and returns a DataFrame. Jobs that store something also take ``output``; without it they work in a
+scratch folder that lasts as long as the application. Jobs that send something take a ``courier``;
 without it they rehearse with a stand-in sender. Give a rehearsal an output folder of its own,
 or a later real run will take its receipts for proof of delivery.
 """
 
+from __future__ import annotations
+
 from datetime import date
 
 from tallybridge.functions.periods import month_to_report
 
-# Plans for one month default to a fixed one, so that they give the same result on any day. The
-# command line goes by today's date instead.
-RUN_DATE = date(2023, 5, 4)
-REPORT_MONTH = month_to_report(run_date=RUN_DATE)
+TRIAL_DATE = date(2023, 5, 4)
+
+
+def chosen_month(month: date | str | None, *destinations: object, run_date: date | None = None) -> date:
+    """The month asked for, or else the one before the run date.
+
+    That is today for a job with an output folder or a courier among its ``destinations``. A trial
+    with neither leaves nothing behind, and goes by a fixed date so that it can be repeated on any day.
+    """
+    return month_to_report(month, run_date or (None if any(destinations) else TRIAL_DATE))

@@ -8,58 +8,58 @@ from tallybridge.analytics import districts, rollups, sketches
 from tallybridge.analytics.outliers import outliers
 from tallybridge.operators.mapping import targets_of, usable_mappings
 from tallybridge.session import scratch_folder
-from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.catalog import Catalog, Inputs
 from tallybridge.sources.table import Table
 
 
-def hierarchy_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hierarchy_rollup(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Rebuild the analytics table: monthly totals for every org unit and all below it."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     table = Table(spark, f"{output or scratch_folder(spark, 'analytics')}/totals", "period")
     table.replace(rollups.by_hierarchy(tables["server_values"], tables["org_units"]))
     return table.read()
 
 
-def period_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_rollups(spark: SparkSession, data: Inputs) -> DataFrame:
     """Quarterly and yearly totals per org unit and element."""
-    return rollups.by_quarter_and_year(Catalog(spark, data_dir)["server_values"])
+    return rollups.by_quarter_and_year(Catalog.of(spark, data)["server_values"])
 
 
-def disaggregation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def disaggregation_totals(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each element's monthly total by single category values, such as one sex or one age band."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return rollups.by_category_option(tables["server_values"], tables["option_combos"])
 
 
 def district_indicator_rates(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     numerator: str = "ward_visits__n_positive",
     denominator: str = "ward_visits__n_screened",
 ) -> DataFrame:
     """The ratio of the elements of two map keys per district and month, with the district's rank."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     targets = targets_of(usable_mappings(tables["element_map"]), [numerator, denominator])
     elements = (targets[key].data_element if key in targets else None for key in (numerator, denominator))
     return districts.indicator_rates(tables["server_values"], tables["org_units"], *elements)
 
 
-def district_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_trends(spark: SparkSession, data: Inputs) -> DataFrame:
     """District totals against the month before, the year before and a three-month mean."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return districts.trends(tables["server_values"], tables["org_units"])
 
 
-def value_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+def value_outliers(spark: SparkSession, data: Inputs, threshold: float = 3.5) -> DataFrame:
     """Stored values far from the usual level of their own series, such as typing slips."""
-    return outliers(Catalog(spark, data_dir)["server_values"], threshold)
+    return outliers(Catalog.of(spark, data)["server_values"], threshold)
 
 
-def approx_reporting_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_units(spark: SparkSession, data: Inputs) -> DataFrame:
     """About how many org units report each element, per month, per year and overall."""
-    return sketches.reporting_units(Catalog(spark, data_dir)["server_values"])
+    return sketches.reporting_units(Catalog.of(spark, data)["server_values"])
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """The usual range of each element and combo, as plausibility limits for incoming figures."""
-    return sketches.value_quantiles(Catalog(spark, data_dir)["server_values"])
+    return sketches.value_quantiles(Catalog.of(spark, data)["server_values"])

@@ -12,7 +12,7 @@ from tallybridge.operators.mapping import usable_mappings
 from tallybridge.quality import audits, coverage, figures, rejects, suggestions
 from tallybridge.quality.figures import Rule
 from tallybridge.session import scratch_folder
-from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.catalog import Catalog, Inputs
 from tallybridge.sources.table import Table
 
 # Counts that are part of another count in the same row.
@@ -26,113 +26,113 @@ RULES = (
 )
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store everything that the conversion drops or cannot deliver, with its reason."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     mapping = usable_mappings(tables["element_map"])
     table = Table(spark, f"{output or scratch_folder(spark, 'quarantine')}/rejects")
     table.replace(rejects.rejects(tables.views(), mapping, tables["org_units"], tables["option_combos"]))
     return table.read()
 
 
-def reconcile_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_run_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     """How many figures of each mapped column were usable, and where the others were lost."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     mapping = usable_mappings(tables["element_map"])
     return rejects.reconciliation(tables.views(), mapping, tables["org_units"], tables["option_combos"])
 
 
-def audit_element_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_element_map(spark: SparkSession, data: Inputs) -> DataFrame:
     """The problems of each sheet row, to be fixed before a run."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return audits.sheet_problems(tables["element_map"], tables["category_combos"], tables.views())
 
 
-def ambiguous_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_lookup_keys(spark: SparkSession, data: Inputs) -> DataFrame:
     """The names that make one figure appear under several org units or option combos."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return audits.ambiguous_keys(tables.views(), tables["org_units"], tables["option_combos"])
 
 
-def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_values(spark: SparkSession, data: Inputs) -> DataFrame:
     """The cells for which an upload would carry more than one value."""
-    return cells.conflicts(reports_of(Catalog(spark, data_dir)))
+    return cells.conflicts(reports_of(Catalog.of(spark, data)))
 
 
-def combo_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def combo_mismatches(spark: SparkSession, data: Inputs) -> DataFrame:
     """Values filed under an option combo outside their element's disaggregation."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return audits.mismatched_combos(
         reports_of(tables), tables["element_map"], tables["option_combos"], tables["category_combos"]
     )
 
 
-def stale_server_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_server_values(spark: SparkSession, data: Inputs) -> DataFrame:
     """Values on the server that the views do not supply, and that no upload will take back."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return audits.stale_values(reports_of(tables), tables["server_values"], usable_mappings(tables["element_map"]))
 
 
-def orphan_server_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_server_values(spark: SparkSession, data: Inputs) -> DataFrame:
     """The ids in the server's values that match no org unit, option combo or sheet row."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return audits.orphan_values(
         tables["server_values"], tables["org_units"], tables["option_combos"], tables["element_map"]
     )
 
 
-def audit_org_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_org_ancestors(spark: SparkSession, data: Inputs) -> DataFrame:
     """Org units whose stored level or ancestors, on which ward keys rest, contradict the parent links."""
-    return hierarchy.ancestry_problems(Catalog(spark, data_dir)["org_units"])
+    return hierarchy.ancestry_problems(Catalog.of(spark, data)["org_units"])
 
 
-def profile_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_view_columns(spark: SparkSession, data: Inputs) -> DataFrame:
     """A monthly profile of every measure, to spot those gone empty, turned to junk or never mapped."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return figures.column_profiles(tables.views(), usable_mappings(tables["element_map"]))
 
 
-def validation_rule_breaches(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+def validation_rule_breaches(spark: SparkSession, data: Inputs, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Source rows in which a count exceeds the count that should contain it."""
-    return figures.rule_breaches(Catalog(spark, data_dir).views(), rules)
+    return figures.rule_breaches(Catalog.of(spark, data).views(), rules)
 
 
-def suggest_place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_place_matches(spark: SparkSession, data: Inputs) -> DataFrame:
     """The likeliest ward for each misspelt place."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return suggestions.ward_suggestions(tables.views(), tables["org_units"])
 
 
-def suggest_label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_label_matches(spark: SparkSession, data: Inputs) -> DataFrame:
     """The closest option combo for each label that matches none."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return suggestions.label_suggestions(tables.views(), tables["option_combos"])
 
 
-def duplicate_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_ward_clusters(spark: SparkSession, data: Inputs) -> DataFrame:
     """Groups of wards that are probably one place under drifting spellings."""
-    return suggestions.duplicate_wards(Catalog(spark, data_dir)["org_units"])
+    return suggestions.duplicate_wards(Catalog.of(spark, data)["org_units"])
 
 
-def missed_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_late_rows(spark: SparkSession, data: Inputs) -> DataFrame:
     """How many rows land too late for the weekly runs, which shows the months that need restating."""
-    return coverage.lateness(Catalog(spark, data_dir).views())
+    return coverage.lateness(Catalog.of(spark, data).views())
 
 
-def reporting_completeness(spark: SparkSession, data_dir: str, view: str = "ward_visits") -> DataFrame:
+def reporting_completeness(spark: SparkSession, data: Inputs, view: str = "ward_visits") -> DataFrame:
     """The share of each district's wards that reported in each month, and how many did so in time."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return coverage.completeness(tables.view(view), tables["org_units"])
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data: Inputs) -> DataFrame:
     """The stretches of months in which an org unit fell silent in a view."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return coverage.silent_stretches(tables.views(), tables["org_units"])
 
 
 def verification_sample(
-    spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0, view: str = "ward_visits"
+    spark: SparkSession, data: Inputs, size: int = 5, seed: int = 0, view: str = "ward_visits"
 ) -> DataFrame:
     """A random draw of wards per district and month, to be checked against the paper registers."""
-    return coverage.sample_reports(Catalog(spark, data_dir).view(view), size, seed)
+    return coverage.sample_reports(Catalog.of(spark, data).view(view), size, seed)

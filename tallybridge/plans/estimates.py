@@ -8,39 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.models import failures, peers, series, suspects
 from tallybridge.models.nowcast import nowcast
-from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.catalog import Catalog, Inputs
 
 
 def forecast_monthly_values(
-    spark: SparkSession, data_dir: str, last_period: str = "202309", horizon: int = 3
+    spark: SparkSession, data: Inputs, last_period: str = "202309", horizon: int = 3
 ) -> DataFrame:
     """Each org unit's expected total of each element for the months after the last known one."""
-    return series.forecast(Catalog(spark, data_dir)["server_values"], last_period, horizon)
+    return series.forecast(Catalog.of(spark, data)["server_values"], last_period, horizon)
 
 
-def impute_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_months(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimates for the months that an org unit failed to report, and for comparison the others."""
-    return series.impute(Catalog(spark, data_dir)["server_values"])
+    return series.impute(Catalog.of(spark, data)["server_values"])
 
 
-def nowcast_district_totals(spark: SparkSession, data_dir: str, first_period: str = "202307") -> DataFrame:
+def nowcast_district_totals(spark: SparkSession, data: Inputs, first_period: str = "202307") -> DataFrame:
     """Each district's final visit count, as estimated a week after the month ends."""
-    return nowcast(Catalog(spark, data_dir).view("ward_visits"), "n_visits", first_period)
+    return nowcast(Catalog.of(spark, data).view("ward_visits"), "n_visits", first_period)
 
 
-def predict_upload_failure(spark: SparkSession, data_dir: str, learn_before: date = date(2023, 10, 1)) -> DataFrame:
+def predict_upload_failure(spark: SparkSession, data: Inputs, learn_before: date = date(2023, 10, 1)) -> DataFrame:
     """The chance of failing of each request from a date on, learned from the earlier ones."""
-    return failures.failure_chances(Catalog(spark, data_dir)["upload_receipts"], learn_before)
+    return failures.failure_chances(Catalog.of(spark, data)["upload_receipts"], learn_before)
 
 
-def cluster_ward_profiles(spark: SparkSession, data_dir: str, n_groups: int = 4, seed: int = 0) -> DataFrame:
+def cluster_ward_profiles(spark: SparkSession, data: Inputs, n_groups: int = 4, seed: int = 0) -> DataFrame:
     """Wards in peer groups by their screening, positivity and treatment shares."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return peers.with_peer_groups(peers.ward_profiles(tables.view("ward_visits"), tables["org_units"]), n_groups, seed)
 
 
-def score_suspect_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_suspect_reports(spark: SparkSession, data: Inputs) -> DataFrame:
     """All ward reports ranked by signs of slips, copying or made-up figures."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     ward_views = [view for view in tables.views() if "shehia" in view.place_columns]
     return suspects.suspect_reports(ward_views, tables["org_units"])

@@ -6,41 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.labels import option_combo_key
 from tallybridge.operators import dimensions, hierarchy
-from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.catalog import Catalog, Inputs
 from tallybridge.sources.views import stack
 
 
-def org_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_lookup_keys(spark: SparkSession, data: Inputs) -> DataFrame:
     """The name key of each district, supervisory area and ward."""
-    return dimensions.org_keys(Catalog(spark, data_dir)["org_units"])
+    return dimensions.org_keys(Catalog.of(spark, data)["org_units"])
 
 
-def normalize_option_combos(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_option_combos(spark: SparkSession, data: Inputs) -> DataFrame:
     """The matching key of every label in the views and every option combo name."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     labels = stack(tables.views()).select("label").union(tables["option_combos"].select("combo"))
     return labels.dropna().distinct().withColumn("combo_key", option_combo_key("label"))
 
 
-def resolve_category_combos(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_category_combos(spark: SparkSession, data: Inputs) -> DataFrame:
     """The category combos that each sheet row's disaggregation names."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     matches = dimensions.with_category_combos(tables["element_map"], tables["category_combos"])
     return matches.select("sheet_row", "category_combo", "element_id", "combo_key")
 
 
-def resolve_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_org_units(spark: SparkSession, data: Inputs) -> DataFrame:
     """The org units of every place in the views, and how many rows depend on each match."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return dimensions.place_matches(tables.views(), tables["org_units"])
 
 
-def resolve_option_combos(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_option_combos(spark: SparkSession, data: Inputs) -> DataFrame:
     """The option combos of every label in the views, and how many rows depend on each match."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return dimensions.label_matches(tables.views(), tables["option_combos"])
 
 
-def org_hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_hierarchy_closure(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every org unit with each unit at or above it, by the parent links."""
-    return hierarchy.closure(Catalog(spark, data_dir)["org_units"])
+    return hierarchy.closure(Catalog.of(spark, data)["org_units"])

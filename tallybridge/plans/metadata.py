@@ -2,50 +2,86 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybridge.delivery import metadata_sync
+from tallybridge.delivery import metadata_sync, seeding
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.fetching import Server
+from tallybridge.functions.labels import category_combo_key, option_combo_key
 from tallybridge.operators import metadata
+from tallybridge.operators.dimensions import org_keys
 from tallybridge.quality.audits import with_stored_counts
-from tallybridge.session import scratch_folder
-from tallybridge.sources.catalog import Catalog
+from tallybridge.session import concurrently, scratch_folder
+from tallybridge.sources import exports
+from tallybridge.sources.catalog import Catalog, Inputs
+from tallybridge.sources.table import Table
 
 
 def sync_metadata(
-    spark: SparkSession, data_dir: str, output: str | None = None, courier: Courier = Courier()
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    courier: Courier = Courier(),
+    server: Server | None = None,
 ) -> DataFrame:
     """Create, patch and regroup the server's elements; list each document or patch that was sent."""
-    receipts = metadata_sync.sync(Catalog(spark, data_dir), output or scratch_folder(spark, "metadata"), courier)
-    return metadata_sync.sent_documents(receipts)
+    output = output or scratch_folder(spark, "metadata")
+    return metadata_sync.sent_documents(metadata_sync.sync(Catalog.of(spark, data), output, courier, server))
+
+
+def fetch_server_metadata(spark: SparkSession, data: Inputs, server: Server) -> DataFrame:
+    """All that runs need from the server: each entry with the key it is matched on, and the sheet's datasets."""
+    sheet = Catalog.of(spark, data)["element_map"]
+    units, option_combos, category_combos, datasets = concurrently(
+        spark, [server.org_units, server.option_combos, server.category_combos, lambda: server.datasets(sheet)]
+    )
+    keyed = {
+        exports.ORG_UNITS: org_keys(units).select("org_unit", "lookup_key"),
+        exports.OPTION_COMBOS: option_combos.select("category_option_combo", option_combo_key("combo")),
+        exports.CATEGORY_COMBOS: category_combos.select("category_combo", category_combo_key("combo_name")),
+    }
+    lists = (rows.select(F.lit(listing.member), "*", F.lit("fetched"), F.lit(None)) for listing, rows in keyed.items())
+    datasets = datasets.selectExpr("'dataSets' AS resource", "doc_id AS item_id", "NULL AS match_key", "outcome", "body")
+    return reduce(DataFrame.union, lists, datasets)
+
+
+def seed_empty_server(
+    spark: SparkSession, data: Inputs, output: str | None = None, courier: Courier = Courier()
+) -> DataFrame:
+    """Fill a new server from the exports, in waves; list every item with its wave, or none if it is held back."""
+    receipts = Table(spark, f"{output or scratch_folder(spark, 'seed')}/seed_receipts")
+    return seeding.seed(Catalog.of(spark, data), courier, receipts)
 
 
-def new_element_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_element_documents(spark: SparkSession, data: Inputs) -> DataFrame:
     """The creation document of each new element."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return metadata.new_elements(tables["element_map"], tables["element_template"])
 
 
-def element_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_patches(spark: SparkSession, data: Inputs) -> DataFrame:
     """The update of every element's names, dataset and category combo."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return metadata.patches(tables["element_map"], tables["category_combos"])
 
 
-def replace_dataset_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_dataset_members(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each dataset's document with exactly the sheet's elements as members."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return metadata.rewritten_datasets(tables["element_map"], tables["metadata_docs"])
 
 
-def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_drift(spark: SparkSession, data: Inputs) -> DataFrame:
     """Where the server's elements differ from the sheet."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return metadata.drift(tables["element_map"], tables["category_combos"], tables["metadata_docs"])
 
 
-def dataset_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_membership_changes(spark: SparkSession, data: Inputs) -> DataFrame:
     """The elements that a sync would add to or remove from each dataset, and the values they hold."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     changes = metadata.membership_changes(tables["element_map"], tables["metadata_docs"])
     return with_stored_counts(changes, tables["server_values"])

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.delivery import uploads
 from tallybridge.delivery.dispatch import Courier, adopt_log
 from tallybridge.delivery.senders import ReplaySender
-from tallybridge.functions.periods import month_to_report, parse_month, period_name
+from tallybridge.functions.periods import period_name
 from tallybridge.functions.replies import reply_status
 from tallybridge.operators import cells, payloads
 from tallybridge.operators.conversion import reports_of
 from tallybridge.operators.mapping import usable_mappings
-from tallybridge.plans import REPORT_MONTH, RUN_DATE
+from tallybridge.plans import chosen_month
+from tallybridge.plans.checks import stale_server_values
 from tallybridge.session import concurrently, scratch_folder
 from tallybridge.sources import payload_archive
-from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.catalog import Catalog, Inputs
 from tallybridge.sources.schemas import PAYLOAD
 from tallybridge.sources.table import Table
 
@@ -29,71 +30,74 @@ def _rehearsal(tables: Catalog, month: date) -> Courier:
 
 def publish_month(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     month: date | str | None = None,
-    run_date: date | None = RUN_DATE,
+    run_date: date | None = None,
     output: str | None = None,
     courier: Courier | None = None,
 ) -> DataFrame:
     """Extract, convert and upload a month, by default the one before the run date; tally the outcome."""
-    month = month_to_report(month, run_date)
-    tables = Catalog(spark, data_dir)
+    month = chosen_month(month, output, courier, run_date=run_date)
+    tables = Catalog.of(spark, data)
     output = output or scratch_folder(spark, "publish")
     return uploads.run_month(tables, output, courier or _rehearsal(tables, month), month)
 
 
 def deliver_payloads(
     spark: SparkSession,
-    data_dir: str,
-    month: date | str = REPORT_MONTH,
+    data: Inputs,
+    month: date | str | None = None,
     output: str | None = None,
     courier: Courier | None = None,
 ) -> DataFrame:
     """Upload a month's payloads, and return the stored outcome of each."""
-    month = parse_month(month)
-    tables = Catalog(spark, data_dir)
-    bodies = payloads.payloads(reports_of(tables, [month]))
+    month = chosen_month(month, output, courier)
+    tables = Catalog.of(spark, data)
     log = Table(spark, f"{output or scratch_folder(spark, 'deliver')}/receipts")
-    receipts = uploads.upload(bodies, courier or _rehearsal(tables, month), log)
+    receipts = uploads.upload(reports_of(tables, [month]), courier or _rehearsal(tables, month), log)
     return receipts.select(*PAYLOAD, "path", "n_values", "http_status", reply_status("body").alias("status"))
 
 
 def resume_delivery(
-    spark: SparkSession, data_dir: str, output: str | None = None, courier: Courier = Courier()
+    spark: SparkSession, data: Inputs, output: str | None = None, courier: Courier = Courier()
 ) -> DataFrame:
-    """Send the payloads, of any period, that earlier runs did not get accepted, and list them."""
-    tables = Catalog(spark, data_dir)
-    log = Table(spark, f"{output or scratch_folder(spark, 'resume')}/receipts")
-
-    def start_log() -> None:
-        if not log.exists():
-            adopt_log(tables["upload_receipts"], log)
+    """Send the payloads, of any period, that earlier runs did not get accepted, and list them.
 
-    reports, _ = concurrently(spark, [lambda: reports_of(tables), start_log])
+    Earlier runs are those in ``upload_receipts`` as well as those that used the same output folder.
+    """
+    tables = Catalog.of(spark, data)
+    log = Table(spark, f"{output or scratch_folder(spark, 'resume')}/receipts")
+    reports, _ = concurrently(spark, [lambda: reports_of(tables), lambda: adopt_log(tables["upload_receipts"], log)])
     receipts = uploads.resume(payloads.payloads(reports), courier, log)
     return receipts.select(*PAYLOAD, "reason", "earlier_attempts", "n_values")
 
 
-def build_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_payloads(spark: SparkSession, data: Inputs) -> DataFrame:
     """The JSON payload of every dataset, org unit and period."""
-    return payloads.payloads(reports_of(Catalog(spark, data_dir)))
+    return payloads.payloads(reports_of(Catalog.of(spark, data)))
 
 
-def assign_delivery_batches(spark: SparkSession, data_dir: str, batch_size: int = payloads.BATCH_SIZE) -> DataFrame:
+def assign_delivery_batches(spark: SparkSession, data: Inputs, batch_size: int = payloads.BATCH_SIZE) -> DataFrame:
     """The upload batch of every payload."""
-    keys = payloads.payload_keys(reports_of(Catalog(spark, data_dir)))
+    keys = payloads.payload_keys(reports_of(Catalog.of(spark, data)))
     return payloads.with_batch_numbers(keys, batch_size).select("data_set", "period", "org_unit", "batch_no")
 
 
-def delta_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_payloads(spark: SparkSession, data: Inputs) -> DataFrame:
     """Payloads of only the values that the server lacks or holds differently."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return cells.delta_payloads(reports_of(tables), tables["server_values"], usable_mappings(tables["element_map"]))
 
 
-def read_payload_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retraction_payloads(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The requests that would take back the server's values that the views do not supply. Nothing is sent."""
+    tables = Catalog.of(spark, data)
+    return payloads.retractions(stale_server_values(spark, tables), usable_mappings(tables["element_map"]))
+
+
+def read_payload_archive(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Archive all payloads as JSON lines, and return the values read back from the files."""
     output = output or scratch_folder(spark, "payloads")
-    lines = payload_archive.archive_payloads(spark, build_payloads(spark, data_dir), f"{output}/payloads")
+    lines = payload_archive.archive_payloads(spark, build_payloads(spark, data), f"{output}/payloads")
     Table(spark, f"{output}/unreadable_payloads").replace(payload_archive.unreadable_lines(lines))
     return payload_archive.archived_values(lines)

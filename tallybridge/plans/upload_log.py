@@ -7,42 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.analytics.sketches import delivery_latency
 from tallybridge.operators import receipts
 from tallybridge.operators.conversion import reports_of
-from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.catalog import Catalog, Inputs
 
 
-def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_responses(spark: SparkSession, data: Inputs) -> DataFrame:
     """The outcome and import counts in every reply, however broken."""
-    return receipts.parsed_replies(Catalog(spark, data_dir)["upload_receipts"])
+    return receipts.parsed_replies(Catalog.of(spark, data)["upload_receipts"])
 
 
-def tally_upload_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def tally_upload_results(spark: SparkSession, data: Inputs) -> DataFrame:
     """Accepted and failed requests per period and dataset."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     requests = receipts.outcomes(tables["upload_receipts"]).select("receipt_id", "data_set", "period", "ok")
     return receipts.tally(requests.distinct(), tables["element_map"])
 
 
-def render_upload_summary(spark: SparkSession, data_dir: str, title: str = receipts.SUMMARY_TITLE) -> DataFrame:
+def render_upload_summary(spark: SparkSession, data: Inputs, title: str = receipts.SUMMARY_TITLE) -> DataFrame:
     """The chat message that reports each month's uploads."""
-    return receipts.summary_messages(tally_upload_results(spark, data_dir), title)
+    return receipts.summary_messages(tally_upload_results(spark, data), title)
 
 
-def import_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_conflict_report(spark: SparkSession, data: Inputs) -> DataFrame:
     """Why the server refused values, per dataset, period, element and error code."""
-    return receipts.import_conflicts(Catalog(spark, data_dir)["upload_receipts"])
+    return receipts.import_conflicts(Catalog.of(spark, data)["upload_receipts"])
 
 
-def delivery_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_attempt_history(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each payload's attempts, failures, time to first success and present state."""
-    return receipts.attempt_history(Catalog(spark, data_dir)["upload_receipts"])
+    return receipts.attempt_history(Catalog.of(spark, data)["upload_receipts"])
 
 
-def outdated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def outdated_payloads(spark: SparkSession, data: Inputs) -> DataFrame:
     """The accepted payloads that late rows have changed since, which resuming a delivery will not resend."""
-    tables = Catalog(spark, data_dir)
+    tables = Catalog.of(spark, data)
     return receipts.outdated(reports_of(tables), tables["upload_receipts"])
 
 
-def approx_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_latency(spark: SparkSession, data: Inputs) -> DataFrame:
     """Typical and slow request times per dataset and day, for sizing concurrency and timeouts."""
-    return delivery_latency(Catalog(spark, data_dir)["upload_receipts"])
+    return delivery_latency(Catalog.of(spark, data)["upload_receipts"])

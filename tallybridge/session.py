@@ -38,8 +38,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
 
-    Only a local session may go without the setting: on a cluster, a temporary folder would be
-    visible to one machine alone and vanish with it.
+    Only a local session may go without the setting, and gets a folder that lasts as long as it does.
+    On a cluster, such a folder would be visible to one machine alone and vanish with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tallybridge-")
+        root = Folder(spark, tempfile.gettempdir()).make_temporary(f"tallybridge-{uuid.uuid4().hex}")
     if in_use is None or urlsplit(root).path not in in_use:
         context.setCheckpointDir(root)
     return root

@@ -1,79 +1,128 @@
-"""A folder of input tables, read by name."""
+"""A job's inputs: a folder of tables, read by name, and wherever else its views come from."""
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.functions.periods import parse_month
 from tallybridge.sources import exports, schemas
 from tallybridge.sources.files import Folder
-from tallybridge.sources.views import View, view_definition
+from tallybridge.sources.views import View, ViewSource, view_definition
+
+log = logging.getLogger(__name__)
 
 # Tables that may come as the file their owner exports, in place of NAME.parquet.
 _EXPORTS = {
     "element_map": ("element_map.csv", exports.read_sheet),
     "element_template": ("element_template.json", exports.read_template),
-    "org_units": ("org_units.json", exports.read_org_units),
-    "option_combos": ("option_combos.json", exports.read_option_combos),
-    "category_combos": ("category_combos.json", exports.read_category_combos),
+    "org_units": ("org_units.json", exports.ORG_UNITS.read),
+    "option_combos": ("option_combos.json", exports.OPTION_COMBOS.read),
+    "category_combos": ("category_combos.json", exports.CATEGORY_COMBOS.read),
     "metadata_docs": ("metadata_docs.json", exports.read_documents),
 }
 
 
+@dataclass
 class Catalog:
-    """The tables in ``folder``, each a file or folder called ``NAME.parquet``.
+    """The tables under ``path``, each a file or folder called ``NAME.parquet``.
 
-    ``view_schemas`` says which tables are source views. ``definitions`` is a folder of ``.sql``
-    files that define further views over the tables.
+    A view is looked for in the other ``sources``, such as a database, then among the tables, of
+    which any with a place and a month column will do, and then among the ``.sql`` files in the
+    folder ``definitions``. ``view_schemas`` declares the types of the usual views.
+    Frames that are ``given`` take the place of the tables with their names.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        view_schemas: Mapping[str, str] = schemas.VIEWS,
-        definitions: str | None = None,
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, folder)
-        self.view_schemas = view_schemas
-        self.definitions = definitions
+    spark: SparkSession
+    path: str
+    view_schemas: Mapping[str, str] = field(default_factory=lambda: schemas.VIEWS)
+    definitions: str | None = None
+    sources: Sequence[ViewSource] = ()
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: Inputs) -> Catalog:
+        return data if isinstance(data, Catalog) else cls(spark, data)
+
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def with_tables(self, **frames: DataFrame) -> Catalog:
+        return replace(self, given={**self.given, **frames})
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in _EXPORTS and not self.folder.exists(f"{name}.parquet"):
-            file_name, read = _EXPORTS[name]
-            return read(self.spark, f"{self.folder.path}/{file_name}")
-        path = f"{self.folder.path}/{name}.parquet"
-        if name == "element_map":
-            return exports.checked_sheet(self.spark.read.parquet(path))
-        schema = self.schema(name)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        if name in self.given:
+            return self.given[name]
+        return self._sheet if name == "element_map" else self._read(name, self.schema(name))
 
     def schema(self, name: str) -> str | None:
         """The declared schema of a table, if it has one."""
         return self.view_schemas.get(name) or schemas.TABLES.get(name)
 
     def view(self, name: str) -> View | None:
-        """The stored or query-defined view of exactly this name, if there is one."""
-        if name in self.view_schemas:
-            return View(name, self[name])
+        """The view of exactly this name, if there is one."""
+        for source in self.sources:
+            if view := source.view(name):
+                return view
+        if name in self._table_names:
+            view = View(name, self[name])
+            return view if set(view.required_columns) <= view.types.keys() else None
         query = view_definition(self.spark, self.definitions, name)
         return None if query is None else View(name, self._run(query))
 
     def views(self, months: Iterable[date | str] | None = None) -> list[View]:
-        """All stored views, cut down to the given months."""
+        """The declared views and those that the sheet names, as far as they exist, cut down to the given months."""
         days = None if months is None else [parse_month(month) for month in months]
-        return [View(name, self[name]).in_months(days) for name in self.view_schemas]
+        return [view.in_months(days) for view in self._views]
+
+    def landing_views(self) -> list[str]:
+        """The names of the views that are stored tables, and so can land as files. Others are logged."""
+        for name in sorted({view.name for view in self._views} - self._table_names):
+            log.warning("The view %r is not a stored table, so only the batch jobs convert it", name)
+        stored = (view.name for view in self._views if view.name in self._table_names)
+        return list(dict.fromkeys([*self.view_schemas, *stored]))
+
+    @cached_property
+    def _views(self) -> list[View]:
+        mapped = self["element_map"].dropna(subset=schemas.MAPPING).select("db_view")
+        named = sorted({name for (name,) in mapped.collect()})
+        views = {name: self.view(name) for name in dict.fromkeys([*self.view_schemas, *named])}
+        for name in named:
+            if not views[name]:
+                log.warning("The mapping names the view %r, which is found nowhere", name)
+        return [view for view in views.values() if view]
+
+    @cached_property
+    def _sheet(self) -> DataFrame:
+        return exports.checked_sheet(self._read("element_map", None))
+
+    @cached_property
+    def _table_names(self) -> set[str]:
+        stored = (name.removesuffix(".parquet") for name in self.folder.names() if name.endswith(".parquet"))
+        return {*stored, *self.given}
+
+    def _read(self, name: str, schema: str | None) -> DataFrame:
+        if name in _EXPORTS and not self.folder.exists(f"{name}.parquet"):
+            file_name, read = _EXPORTS[name]
+            return read(self.spark, f"{self.folder.path}/{file_name}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.folder.path}/{name}.parquet")
 
     def _run(self, query: str) -> DataFrame:
         """Run a query over the tables it mentions, without leaving names behind in the session."""
         words = set(re.findall(r"\w+", query.lower()))
-        stored = [name.removesuffix(".parquet") for name in self.folder.names() if name.endswith(".parquet")]
-        tables = {name: self[name] for name in stored if name.lower() in words}
+        tables = {name: self[name] for name in sorted(self._table_names) if name.lower() in words}
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         literal = query.replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {bindings} SELECT * FROM ({literal}\n)" if tables else query, **tables)
+
+
+# What a plan reads: the folder of input tables, or a catalog that also knows other sources.
+Inputs = str | Catalog

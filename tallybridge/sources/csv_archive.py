@@ -1,85 +1,142 @@
-"""Old CSV extracts of a view, whose columns were added, dropped and reordered over the years."""
+"""CSV extracts that other tools wrote, or whose columns were added, dropped and reordered over the years.
+
+Nothing is assumed about a file but that its first line is a header. All fields are read as text,
+so that a figure in an unexpected form is counted and never silently lost. This module is shipped to
+the executors for the sake of :func:`_with_headers`, which uses nothing else from the library.
+"""
 
 from __future__ import annotations
 
 import csv
+import io
 import logging
-import re
-from functools import partial, reduce
-from operator import or_
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from tallybridge.functions.expressions import quoted
-from tallybridge.session import checkpoint, no_rows
+from tallybridge.operators.scaling import Crowd, lookup_join, settle
+from tallybridge.session import no_rows
 from tallybridge.sources.staging import CSV_READ_OPTIONS
-from tallybridge.sources.views import View
+from tallybridge.sources.views import KEY_COLUMNS, View
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_EXTRACT_NAME = r"^(.+)-([0-9]{4}-[0-9]{2}-01)\.csv\z"
+_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"
+
 
+class Extracts(NamedTuple):
+    """A view read from CSV files, and what could not be read.
 
-class Archive(NamedTuple):
-    """The rows of the usable files, and the ``file`` and ``header`` of those set aside."""
+    ``set_aside`` has the ``file`` and ``header`` of the files without the place or month column.
+    ``n_unreadable`` counts, by map key, the figures that were not empty and gave no value.
+    """
 
-    view: View
+    view: View | None
     set_aside: DataFrame
+    n_unreadable: dict[str, int]
 
 
-def read_csv_archive(spark: SparkSession, path: str, name: str, schema: str) -> Archive:
-    """Read all files under ``path`` as the view ``name``, each by its own header.
+def named_for(view: str, months: Iterable[date] | None = None) -> Column:
+    """Picks the files called ``VIEW-yyyy-MM-01.csv`` for a view and the given months, by default all."""
+    name, month = (F.regexp_extract("_metadata.file_name", _EXTRACT_NAME, group) for group in (1, 2))
+    return (name == view) & (month != "" if months is None else month.isin([day.isoformat() for day in months]))
 
-    ``schema`` gives the view's columns and types; those that a file lacks are null. A file
-    without its place or month column is set aside. Files with the same header are read in one
-    scan, so the plan grows with the number of layouts and not with the number of files.
-    """
-    declared = View(name, no_rows(spark, schema))
-    required = set(declared.required_columns)
-    headers = checkpoint(_headers(spark, path, required))
-    files_by_header: dict[str, list[str]] = {}
-    for file, header in headers.toLocalIterator():
-        files_by_header.setdefault(header, []).append(_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
-
-    frames, unusable = [declared.rows], []
-    for header, files in files_by_header.items():
-        columns = next(csv.reader([header]), [])
-        if missing := sorted(required.difference(columns)):
-            log.warning("Setting aside %d files without %s, such as %s", len(files), missing, files[0])
-            unusable.append(header)
-        else:
-            frames.append(_read_layout(spark, files, columns, declared, crlf=header.endswith("\r")))
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-    return Archive(View(name, rows), headers.where(F.col("header").isin(unusable)))
 
+def read_extracts(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    measures: Sequence[str],
+    schema: str | None = None,
+    picked: Column | None = None,
+) -> Extracts:
+    """Read the files under ``path``, or just the ``picked`` ones, as the view ``name``, each by its own header.
 
-def _headers(spark: SparkSession, path: str, required: set[str]) -> DataFrame:
-    """The first line of every file, read on the executors; empty if it names no required column.
-
-    Blanking such lines first leaves next to nothing to aggregate, however long the files are.
+    The view gets its key columns as text and the ``measures`` as whole numbers; what a file lacks
+    is null. A declared ``schema`` says what kind of place the view has and which measures are
+    booleans or doubles. Without one the headers decide the first, and ``True`` and ``False`` count
+    in any measure. However many layouts there are, the files are parsed once, in one scan.
     """
-    could_be_header = reduce(or_, (F.col("value").contains(column) for column in sorted(required)))
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(could_be_header, F.col("value")).otherwise("").alias("line"),
-        F.monotonically_increasing_id().alias("position"),
+    picked = F.lit(True) if picked is None else picked
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(picked).selectExpr(_FILE)
+    files = settle(listed.mapInArrow(_with_headers, "file STRING, header ARRAY<STRING>"), all=F.collect_set("header"))
+    headers = [list(header) for header in files.totals["all"]]
+    if not headers and not schema:
+        return Extracts(None, files.rows, {})
+
+    seen = set().union(*headers)
+    by_headers = T.StructType([T.StructField(key, T.StringType()) for key in KEY_COLUMNS if key in seen])
+    declared = View(name, no_rows(spark, schema or by_headers))
+    is_usable = F.size(F.array_except(F.lit(declared.required_columns), "header")) == 0
+    for header in headers:
+        if missing := [column for column in declared.required_columns if column not in header]:
+            log.warning("Setting aside the files of %s that have the columns %s and so lack %s", name, header, missing)
+
+    columns = [*declared.required_columns, "disaggregation_value", *(column for column in measures if column in seen)]
+    positions = F.array(*(F.array_position("header", F.lit(column)).cast("int") - 1 for column in columns))
+    layouts = files.bounding(files.rows.where(is_usable).select("file", positions.alias("positions")))
+    fields = ", ".join(f"_c{at} STRING" for at in range(max([1, *map(len, headers)])))
+    reader = spark.read.options(**{key: value for key, value in CSV_READ_OPTIONS.items() if key != "lineSep"})
+    records = reader.csv(path, fields, recursiveFileLookup=True).where(picked).selectExpr(_FILE, "array(*) AS fields")
+    # A file is read by one task, so its rows cannot crowd the task that joins them.
+    texts = lookup_join(records, layouts, ["file"], crowd=Crowd()).select(
+        *(F.expr(f"get(fields, positions[{at}])").alias(column) for at, column in enumerate(columns))
     )
-    firsts = numbered.groupBy("file", "line").agg(F.min("position").alias("position"))
-    return firsts.groupBy("file").agg(F.min_by("line", "position").alias("header"))
+    view, n_unreadable = _with_numbers(View(name, texts), declared.types if schema else {})
+    return Extracts(view, files.rows.where(~is_usable), n_unreadable)
+
 
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read no more of each file than its first line."""
 
-def _read_layout(spark: SparkSession, files: list[str], columns: list[str], declared: View, crlf: bool) -> DataFrame:
-    known = {columns.index(column): column for column in declared.types if column in columns}
-    layout = StructType(
-        [
-            StructField(known[at], declared.types[known[at]]) if at in known else StructField(f"_c{at}", StringType())
-            for at in range(len(columns))
-        ]
+    def header(uri: str) -> list[str]:
+        if uri.startswith("file:"):
+            files, path = fs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
+        else:
+            files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as text:
+            return next(csv.reader([text.readline(csv.field_size_limit())]), [])
+
+    for batch in batches:
+        headers = pa.array(map(header, batch["file"].to_pylist()), pa.list_(pa.string()))
+        yield batch.append_column("header", headers)
+
+
+def _with_numbers(texts: View, types: Mapping[str, T.DataType]) -> tuple[View, dict[str, int]]:
+    """Store the view with its measures as numbers, counting meanwhile the figures that are none."""
+
+    def plain(measure: str) -> Column:
+        text, kind = F.nullif(F.col(quoted(measure)), F.lit("")), types.get(measure)
+        if kind is None:
+            return F.when(text == "True", "1").when(text == "False", "0").otherwise(text)
+        if isinstance(kind, T.BooleanType):
+            return F.coalesce(text.try_cast(kind).cast("int").cast("string"), text)
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            # Junk becomes an infinity, which likewise is not empty and gives no value.
+            return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), float("inf")))
+        return text
+
+    keys = [column for column in texts.types if column in KEY_COLUMNS]
+    texts = View(texts.name, texts.rows.select(*keys, *(plain(measure).alias(measure) for measure in texts.measures)))
+    figures = {f"figure_{at}": measure for at, measure in enumerate(texts.measures)}
+    read = (
+        F.struct(texts.value(measure).alias("value"), texts.is_empty(measure).alias("is_empty")).alias(figure)
+        for figure, measure in figures.items()
+    )
+    stored = settle(
+        texts.rows.select(*keys, *read),
+        **{figure: F.expr(f"count_if({figure}.value IS NULL AND NOT {figure}.is_empty)") for figure in figures},
     )
-    options = CSV_READ_OPTIONS | {"lineSep": "\r\n" if crlf else "\n"}
-    return spark.read.options(**options).csv(files, layout).selectExpr(*map(quoted, known.values()))
+    rows = stored.rows.select(*keys, *(F.col(figure).value.alias(measure) for figure, measure in figures.items()))
+    return View(texts.name, rows), {texts.map_key(figures[figure]): n for figure, n in stored.totals.items()}

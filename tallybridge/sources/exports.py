@@ -5,10 +5,13 @@ A JSON path may be one response or a folder of pages, which are then read in par
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybridge.functions import documents
 from tallybridge.sources import schemas
 
 _FIRST_DATA_ROW = 2
@@ -35,64 +38,76 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     return checked_sheet(sheet)
 
 
-def _listed(spark: SparkSession, path: str, member: str, item_type: str) -> DataFrame:
-    """One row, in the column ``item``, per entry of a list in the response."""
-    response = spark.read.json(path, f"{member} ARRAY<{item_type}>", multiLine=True, mode="FAILFAST")
-    return response.select(F.explode(member).alias("item"))
+class Listing(NamedTuple):
+    """One of the server's lists: the ``member`` that holds it, the ``fields`` to ask for, and how to read an item."""
+
+    member: str
+    fields: str
+    item_type: str
+    columns: tuple[str, ...]
+
+    @property
+    def declaration(self) -> str:
+        return f"{self.member}: ARRAY<STRUCT<{self.item_type}>>"
+
+    def entries(self, responses: DataFrame) -> DataFrame:
+        return responses.select(F.explode(self.member).alias("item")).selectExpr(*self.columns)
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The entries of saved responses."""
+        schema = StructType.fromDDL(f"STRUCT<{self.declaration}>")
+        return self.entries(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
 
-def read_org_units(spark: SparkSession, path: str) -> DataFrame:
-    """The ``organisationUnits`` of a response, whether or not the request renamed id and name."""
-    item = """STRUCT<orgUnit: STRING, id: STRING, lookup: STRING, name: STRING, level: INT,
-        parent: STRUCT<id: STRING>, ancestors: ARRAY<STRUCT<name: STRING>>>"""
-    return _listed(spark, path, "organisationUnits", item).selectExpr(
+
+# A saved response may have its ids and names under the aliases that the request gave them.
+ORG_UNITS = Listing(
+    "organisationUnits",
+    "id,name,level,parent[id],ancestors[name]",
+    """orgUnit: STRING, id: STRING, lookup: STRING, name: STRING, level: INT, parent: STRUCT<id: STRING>,
+    ancestors: ARRAY<STRUCT<name: STRING>>""",
+    (
         "coalesce(item.orgUnit, item.id) AS org_unit",
         "coalesce(item.lookup, item.name) AS lookup",
         "item.level",
         "item.parent.id AS parent_id",
         "item.ancestors",
-    )
-
-
-def read_option_combos(spark: SparkSession, path: str) -> DataFrame:
-    """The ``categoryOptionCombos`` of a response."""
-    item = """STRUCT<categoryOptionCombo: STRING, id: STRING, combo: STRING, displayName: STRING,
-        categoryCombo: STRUCT<id: STRING>>"""
-    return _listed(spark, path, "categoryOptionCombos", item).selectExpr(
+    ),
+)
+OPTION_COMBOS = Listing(
+    "categoryOptionCombos",
+    "id,displayName,categoryCombo[id]",
+    "categoryOptionCombo: STRING, id: STRING, combo: STRING, displayName: STRING, categoryCombo: STRUCT<id: STRING>",
+    (
         "coalesce(item.categoryOptionCombo, item.id) AS category_option_combo",
         "coalesce(item.combo, item.displayName) AS combo",
         "item.categoryCombo.id AS category_combo",
-    )
-
-
-def read_category_combos(spark: SparkSession, path: str) -> DataFrame:
-    """The ``categoryCombos`` of a response."""
-    item = "STRUCT<categoryCombo: STRING, id: STRING, comboName: STRING, name: STRING>"
-    return _listed(spark, path, "categoryCombos", item).selectExpr(
-        "coalesce(item.categoryCombo, item.id) AS category_combo",
-        "coalesce(item.comboName, item.name) AS combo_name",
-    )
+    ),
+)
+CATEGORY_COMBOS = Listing(
+    "categoryCombos",
+    "id,name",
+    "categoryCombo: STRING, id: STRING, comboName: STRING, name: STRING",
+    ("coalesce(item.categoryCombo, item.id) AS category_combo", "coalesce(item.comboName, item.name) AS combo_name"),
+)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The ``dataSets`` and ``dataElements`` of a metadata export, each with all its members."""
-    data_sets, elements = (
-        _listed(spark, path, f"{kind}s", "VARIANT").select(
-            F.try_variant_get("item", "$.id", "string").alias("doc_id"),
-            F.lit(kind).alias("kind"),
-            F.to_json("item").alias("body"),
-        )
-        for kind in ("dataSet", "dataElement")
+    """The ``dataSets`` and ``dataElements`` of a metadata export, each exactly as it is written there."""
+    lists = _json_files(spark, path).select(F.explode(documents.open_object("json")).alias("member", "items"))
+    bodies = lists.where("member IN ('dataSets', 'dataElements')").select(
+        F.rtrim("member", F.lit("s")).alias("kind"), F.explode(documents.open_list(F.col("items"))).alias("body")
     )
-    return data_sets.union(elements).dropna(subset="doc_id")
+    return bodies.select(F.get_json_object("body", "$.id").alias("doc_id"), "kind", "body").dropna(subset="doc_id")
 
 
 def read_template(spark: SparkSession, path: str) -> DataFrame:
     """The defaults of a new element, from a file with one JSON record or a list of them."""
-    parsed = F.parse_json("value")
-    records = F.coalesce(parsed.try_cast("ARRAY<VARIANT>"), F.array(parsed))
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.posexplode(records))
-        .selectExpr("bigint(pos + 1) AS record_no", "to_json(col) AS body")
-    )
+    records = F.coalesce(documents.open_list(F.col("json")), F.array("json"))
+    return _json_files(spark, path).select(F.posexplode(records)).selectExpr("bigint(pos + 1) AS record_no", "col AS body")
+
+
+def _json_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``json`` text of each file, which must be valid."""
+    wrapped = F.concat(F.lit('{"json":'), F.ltrim("value", F.lit("\ufeff")), F.lit("}"))
+    json = F.coalesce(documents.open_object(wrapped)["json"], F.raise_error(f"{path} is not valid JSON"))
+    return spark.read.text(path, wholetext=True).select(json.alias("json"))

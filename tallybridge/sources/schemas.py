@@ -30,6 +30,7 @@ TABLES = {
     "option_combos": "category_option_combo STRING, combo STRING, category_combo STRING",
     "category_combos": "category_combo STRING, combo_name STRING",
     "metadata_docs": "doc_id STRING, kind STRING, body STRING",
+    "place_aliases": "alias_id BIGINT, written_as STRING, stands_for STRING, approved BOOLEAN",
     "upload_receipts": """
         receipt_id BIGINT, data_set STRING, org_unit STRING, period STRING, sent_at TIMESTAMP_NTZ,
         elapsed_ms INT, http_status INT, body STRING, error STRING""",
@@ -38,6 +39,8 @@ TABLES = {
         value BIGINT, stored_by STRING, last_updated TIMESTAMP_NTZ, remark STRING""",
 }
 
+# The cells that a sheet row must fill to map a column.
+MAPPING = ["db_view", "db_column", "element_id", "dataset_id"]
 # What identifies a stored value, and what identifies an upload.
 CELL = ["org_unit", "period", "data_element", "category_option_combo"]
 PAYLOAD = ["data_set", "org_unit", "period"]

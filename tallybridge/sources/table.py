@@ -8,14 +8,16 @@ names the folders that make up the table::
     values/write=00000002-41aa07be/period=202304/part-...
     values/_commits/00000002.json
 
-Readers follow the last commit, so a job can also read the table it is replacing. Nothing is
-ever deleted; :meth:`Table.superseded` lists what a retention policy may remove.
+Readers follow the last commit, so a job can also read the table it is replacing. After the commit,
+replaced folders go under ``_superseded``, where no reader looks, so that other tools can read the
+table as plain files. They are kept there: nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -31,6 +33,7 @@ from tallybridge.session import no_rows
 from tallybridge.sources.files import Folder
 
 _COMMITS = "_commits"
+_SUPERSEDED = "_superseded"
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PIECES_PER_PARTITION = 4
 
@@ -63,7 +66,8 @@ class _Commit:
 class Table:
     """A folder of files, optionally divided by one non-null text column. One writer at a time.
 
-    With ``rebalance``, rows are :func:`arranged` before they are written.
+    With ``rebalance``, rows are :func:`arranged` before they are written. Without ``shelves``,
+    replaced folders stay where they are, for readers that began before the replacement.
     """
 
     spark: SparkSession
@@ -73,6 +77,7 @@ class Table:
     read_options: Mapping[str, object] = field(default_factory=dict)
     write_options: Mapping[str, object] = field(default_factory=dict)
     rebalance: bool = True
+    shelves: bool = True
 
     @cached_property
     def folder(self) -> Folder:
@@ -121,6 +126,8 @@ class Table:
                 del stored[name]
         commit.add(rows.schema, written)
         self._commit(commit, rows.schema, mark)
+        if self.shelves:
+            self._shelve(commit)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
         """Add rows, which may lack some of the table's columns or bring new ones."""
@@ -134,13 +141,13 @@ class Table:
         """Commit a progress mark without changing any row."""
         self._commit(self._last_commit(), None, mark)
 
-    def superseded(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which no new reader will open."""
-        listed = self._last_commit().folders.values()
-        live = {folder for stored in listed for folders in stored.values() for folder in folders}
-        writes = [name for name in self.folder.names() if name.startswith("write=")]
-        present = [folder for write in writes for folder in self._folders_of(write).values()]
-        return [f"{self.folder.path}/{folder}" for folder in present if folder not in live]
+    def _shelve(self, commit: _Commit) -> None:
+        """Take the folders of replaced and unfinished writes out of readers' sight."""
+        live = {folder for stored in commit.folders.values() for folders in stored.values() for folder in folders}
+        for write in (name for name in self.folder.names() if name.startswith("write=")):
+            for folder in set(self._folders_of(write).values()) - live:
+                self.folder.make(posixpath.dirname(f"{_SUPERSEDED}/{folder}"))
+                self.folder.move(folder, f"{_SUPERSEDED}/{folder}")
 
     def _last_commit(self) -> _Commit:
         names = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]

@@ -1,9 +1,13 @@
 """The command line, run inside the tests' session."""
 
+import json
+
 import pytest
 
 from tallybridge.cli import main
 from tallybridge.sources.table import Table
+from tests import tables
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -43,3 +47,34 @@ def test_a_bad_month_is_a_usage_error(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("publish", "2023-04-15")
     assert "first day" in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
+def test_every_command_converts_whatever_views_the_sheet_names(spark, tmp_path, caplog):
+    example = tables.worked_example()
+    example["element_map"] = tables.rows_of(
+        "sheet_row db_view db_column element_id",
+        (1, "sql_visits", "n", "el1"),
+        (2, "staffing", "n_workers", "el2"),
+        (3, "nowhere", "n", "el3"),
+        dataset_id="ds9",
+    )
+    data, out = tables.write(tmp_path, example), f"{tmp_path}/out"
+    (tmp_path / "visits.sql").write_text("SELECT district, reported_month, count(*) AS n FROM ward_visits GROUP BY ALL")
+    (tmp_path / "staffing.parquet").symlink_to(tmp_path / "area_supervision.parquet")
+    for words in (["resume"], ["publish", "2023-04-01"], ["restate", "2023-04-01"], ["backfill"]):
+        main([*words, "--data", data, "--output", out, "--definitions", data])
+
+    expected = [("dist1", "el1", 3), ("area1", "el2", 2)]
+    for name in ("data_values", "server_values"):
+        assert_same_rows(Table(spark, f"{out}/{name}", "period").read(["202304"])["org_unit", "data_element", "value"], expected)
+    sent = Table(spark, f"{out}/rehearsal/receipts").read().where("data_set = 'ds9' AND period = '202304'").collect()
+    entries = [(row.org_unit, *json.loads(row.request_body)["dataValues"]) for row in sent]
+    assert_same_rows([(unit, entry["dataElement"], entry["value"]) for unit, entry in entries], 2 * expected)
+    assert "'nowhere', which is found nowhere" in caplog.text
+
+
+def test_converting_a_folder_of_extracts(run, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/district_referrals-2023-04-01.csv").write_text("district,issued_month,n_issued\nNorth,2023-04-01,55.0")
+    run("convert-extracts", f"{tmp_path}/in")
+    assert " 55|" in capsys.readouterr().out

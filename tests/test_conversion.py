@@ -5,12 +5,17 @@ from datetime import datetime
 
 import pytest
 
+from tallybridge.delivery.dispatch import Courier
+from tallybridge.functions.periods import month_to_report
 from tallybridge.operators import cells, payloads
 from tallybridge.operators.conversion import data_values, reports_of, resolve_reports
 from tallybridge.operators.dimensions import Levels, org_keys
 from tallybridge.operators.mapping import usable_mappings
-from tallybridge.plans import values
+from tallybridge.operators.restatement import restate
+from tallybridge.operators.scaling import BROADCAST_SETTING
+from tallybridge.plans import chosen_month, values
 from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.table import Table
 from tallybridge.sources.views import View
 from tests import tables
 from tests.compare import assert_same_rows, final_plan
@@ -100,16 +105,79 @@ def test_a_backfill_can_be_done_in_parts_and_again(spark, worked_example, tmp_pa
         assert_same_rows(result, MARCH_VALUES + APRIL_VALUES)
 
 
-def test_restating_clears_a_month_that_has_become_empty(spark, worked_example, no_data, tmp_path):
-    values.backfill_data_values(spark, worked_example, output=str(tmp_path))
-    assert_same_rows(values.restate_period(spark, no_data, APRIL, str(tmp_path)), MARCH_VALUES)
+def test_a_month_that_has_become_empty_is_cleared(spark, worked_example, no_data, tmp_path):
+    for month in (MARCH, APRIL):
+        values.restate_period(spark, worked_example, month, str(tmp_path))
+    assert_same_rows(values.backfill_data_values(spark, worked_example, None, str(tmp_path)), MARCH_VALUES + APRIL_VALUES)
+    assert_same_rows(values.backfill_data_values(spark, no_data, [APRIL], str(tmp_path)), MARCH_VALUES)
+    assert_same_rows(values.restate_period(spark, no_data, APRIL, str(tmp_path)).select("period"), [("202303",)] * 2)
+    with pytest.raises(ValueError, match="has the columns"):
+        restate(Table(spark, f"{tmp_path}/server_values", "period"), Catalog(spark, worked_example))
 
 
 def test_merging_again_changes_no_value(spark, odd_data, tmp_path):
-    first, second = (values.upsert_server_values(spark, odd_data, str(tmp_path)) for _ in range(2))
-    assert_same_rows(first.drop("action"), second.drop("action"))
-    assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged", "kept"}
-    assert {row.action for row in second.collect()} == {"unchanged", "kept"}
+    first, second = (values.upsert_server_values(spark, odd_data, str(tmp_path)).collect() for _ in range(2))
+    assert_same_rows([row[:-1] for row in first], [row[:-1] for row in second])
+    assert {row.action for row in first} == {"inserted", "updated", "unchanged", "kept"}
+    assert {row.action for row in second} == {"unchanged", "kept"}
+
+
+def test_only_a_trial_goes_by_the_fixed_date():
+    assert chosen_month(None, None, None) == APRIL and chosen_month(MARCH, "output") == MARCH
+    assert chosen_month(None, "output") == chosen_month(None, None, Courier()) == month_to_report()
+
+
+def test_aliases_recover_only_unknown_places_and_do_not_chain(any_session, tmp_path, caplog):
+    example = tables.worked_example()
+    example["ward_visits"] += tables.rows_of(
+        "district kits_issued", ("West", "0"), ("West", "7"), ("Far", "1"), shehia="Mji", reported_month=APRIL
+    )
+    example["place_aliases"] = tables.rows_of(
+        "alias_id written_as stands_for approved",
+        (1, "West.Mji", "North.Mji", True),
+        (2, "West.Mji", "South.Mji", True),
+        (3, "West.Mji", "North", None),
+        (4, "West.Mji", None, True),
+        (5, "North.Mji", "South.Mji", True),
+        (6, "Far.Mji", "West.Mji", True),
+    )
+    expected = [(*row, int(row[4] == 0), False) for row in MARCH_VALUES + APRIL_VALUES] + [
+        ("ward2", "oc0", "202304", "ward_visits__kits_issued", 7, "ds1", "el1", 2, True),
+        ("ward2", "oc0", "202304", "ward_visits__avg_minutes", 1, "ds1", "el2", 1, True),
+    ]
+    assert_same_rows(values.apply_place_aliases(any_session, tables.write(tmp_path, example)), expected)
+    assert "recovered 2 data values" in caplog.text
+
+
+def test_an_edited_sheet_adds_refiles_and_removes_values_once(any_session, worked_example, tmp_path):
+    catalog = Catalog(any_session, worked_example)
+    sheet = catalog["element_map"]
+    earlier = usable_mappings(sheet.where("element_id != 'el3'").replace("el4", "old"))
+    edited = catalog.with_tables(element_map=sheet.where("element_id != 'el2'"))
+    expected = [(*row[:5], "removed", *row[5:], None, None) for row in MARCH_VALUES + APRIL_VALUES if "el2" in row] + [
+        (*APRIL_VALUES[4][:5], "added", None, None, "ds2", "el3"),
+        (*APRIL_VALUES[5][:5], "refiled", "ds2", "old", "ds2", "el4"),
+    ]
+    for changes in (expected, []):
+        assert_same_rows(values.apply_mapping_changes(any_session, edited, earlier, str(tmp_path)), changes)
+        stored = Table(any_session, f"{tmp_path}/data_values", "period").read()
+        assert_same_rows(stored, [row for row in MARCH_VALUES + APRIL_VALUES if "el2" not in row])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["256m", "-1"])
+def test_building_payloads_reads_the_views_twice(spark, small_data, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    catalog, n_read = Catalog(session, small_data), spark.sparkContext.accumulator(0)
+    visits = catalog["ward_visits"]
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    payloads.payloads(reports_of(catalog.with_tables(ward_visits=visits.mapInArrow(counted, visits.schema)))).collect()
+    assert n_read.value == 2 * visits.count()
 
 
 @pytest.mark.parametrize("result", [data_values, payloads.payloads, cells.latest_values, cells.revision_history])

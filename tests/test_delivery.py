@@ -3,25 +3,31 @@
 The addresses, credentials and phone numbers here are made up.
 """
 
+import io
 import json
 import logging
 import os
+import re
 import time
+from contextlib import redirect_stdout
 from datetime import datetime
 from types import SimpleNamespace
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import TaskContext
 
 from tallybridge.delivery import metadata_sync, senders, text_messages, uploads
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.fetching import IncompleteList, Server
 from tallybridge.delivery.senders import DryRunSender, HttpSender, Reply
-from tallybridge.plans import publishing
+from tallybridge.operators.scaling import BROADCAST_SETTING
+from tallybridge.plans import metadata, publishing
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.table import Table
 from tests import tables
 from tests.compare import assert_same_rows
-from tests.tables import OK
+from tests.tables import APRIL, MARCH, OK
 
 
 @pytest.fixture
@@ -52,7 +58,7 @@ def numbered_requests(spark, count):
 def test_a_monthly_run(spark, worked_example, tmp_path):
     expected = [("ds1", "202304", "Community", 4, 1, 1), ("ds2", "202304", "Referrals", 2, 1, 1)]
     for _ in range(2):
-        assert_same_rows(publishing.publish_month(spark, worked_example, output=str(tmp_path)), expected)
+        assert_same_rows(publishing.publish_month(spark, worked_example, APRIL, output=str(tmp_path)), expected)
     receipts = Table(spark, f"{tmp_path}/receipts").read()
     assert receipts.count() == receipts.select("receipt_id").distinct().count() == 8
     assert {row.org_unit for row in receipts.where("error IS NOT NULL").collect()} == {"dist1"}
@@ -72,7 +78,7 @@ def test_analytics_are_refreshed_and_the_chat_told_even_if_every_upload_fails(sp
 
 
 def test_reading_receipts_sends_nothing(spark, worked_example, wire):
-    result = publishing.deliver_payloads(spark, worked_example, courier=Courier(wire.sender()))
+    result = publishing.deliver_payloads(spark, worked_example, APRIL, courier=Courier(wire.sender()))
     assert result.count() == len(result.collect()) == len(wire.sent()) == 4
 
 
@@ -143,10 +149,107 @@ def test_bundles_stay_within_the_size_limit(spark):
     assert sorted(sizes) == sorted([*range(0, 480, 7)] * 2)
 
 
-def test_an_oversized_request_gets_a_receipt_and_is_not_sent(monkeypatch, wire):
-    monkeypatch.setattr(senders, "MAX_BODY_BYTES", 3)
-    assert "not sent" in senders.attempt(wire.sender(), {"body": "éé"})["error"]
-    assert wire.sent() == []
+def test_only_metadata_requests_have_a_size_limit(spark, worked_example, tmp_path, wire, monkeypatch):
+    huge = {"body": "x" * (metadata_sync.MAX_BODY_BYTES + 1)}
+    assert senders.attempt(DryRunSender(), huge, Courier().max_body_bytes)["http_status"] == 200
+    monkeypatch.setattr(metadata_sync, "MAX_BODY_BYTES", 3)
+    receipts = metadata_sync.sync(Catalog(spark, worked_example), str(tmp_path), Courier(wire.sender())).collect()
+    assert len(receipts) == 7 and all("not sent" in row.error for row in receipts) and wire.sent() == []
+
+
+@pytest.mark.parametrize("steps", [["publish", "resume"], ["resume", "publish", "resume"]])
+def test_resuming_after_publishing_goes_by_both_logs(spark, worked_example, tmp_path, steps):
+    resumed = []
+    for step in steps:
+        if step == "publish":
+            publishing.publish_month(spark, worked_example, MARCH, output=str(tmp_path), courier=Courier())
+        else:
+            resumed += publishing.resume_delivery(spark, worked_example, str(tmp_path)).collect()
+    expected = [("ward2", "202304", 1), ("dist1", "202304", 0)] + [("ward1", "202303", 0)] * (steps[0] == "resume")
+    assert_same_rows([(row.org_unit, row.period, row.earlier_attempts) for row in resumed], expected)
+    ids = [row.receipt_id for row in Table(spark, f"{tmp_path}/receipts").read().collect()]
+    assert len(ids) == len(set(ids)) == 4 + len(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["256m", "-1"])
+def test_a_body_crosses_one_shuffle(spark, small_data, monkeypatch, broadcast_bytes):
+    session, plans, append = spark.newSession(), [], Table.append
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+
+    def explaining(table, rows, mark):
+        with redirect_stdout(io.StringIO()) as plan:
+            rows.explain("formatted")
+        plans.append(plan.getvalue())
+        append(table, rows, mark)
+
+    monkeypatch.setattr(Table, "append", explaining)
+    publishing.deliver_payloads(session, small_data)
+    assert "StructsToJson" in plans[0] or "to_json" in plans[0]
+    assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plans[0])) == 1
+
+
+def live_server(lost_page=None):
+    """Answers as a server would whose contents have changed since the worked example was exported."""
+    example = tables.worked_example()
+    wards = [unit for unit in example["org_units"] if unit["level"] == 8]
+    lists = {
+        "organisationUnits": [unit | {"id": f"new-{unit['org_unit']}"} for unit in wards],
+        "categoryOptionCombos": [{"id": "new-combo", "displayName": "default"}],
+        "categoryCombos": [{"id": "new-cadre", "name": "Cadre"}],
+    }
+
+    def answer(request):
+        url = urlsplit(request["path"])
+        member, page = url.path.removeprefix("/api/"), int(parse_qs(url.query).get("page", [0])[0])
+        if request["method"] != "GET":
+            return Reply(200, OK)
+        if member in lists:
+            pager = {"total": len(lists[member]), "pageCount": len(lists[member])}
+            return Reply(503 if page == lost_page else 200, json.dumps({"pager": pager, member: [lists[member][page - 1]]}))
+        return Reply(200, '{"id":"ds1","edited":1e400}') if member == "dataSets/ds1" else Reply(500, "{}")
+
+    return answer
+
+
+def test_a_run_can_fetch_its_lookups_but_only_whole(spark, worked_example, wire):
+    server = Server(spark, Courier(wire.sender(live_server())), page_size=1)
+    built = publishing.build_payloads(spark, server.with_lookups(Catalog(spark, worked_example)))
+    assert_same_rows(built.select("org_unit", "period"), [("new-ward1", "202303"), ("new-ward2", "202304")])
+    for page in (1, 2):
+        with pytest.raises(IncompleteList):
+            Server(spark, Courier(wire.sender(live_server(lost_page=page))), page_size=1).org_units()
+
+
+def test_datasets_are_fetched_just_before_they_are_rewritten(spark, worked_example, tmp_path, wire):
+    courier = Courier(wire.sender(live_server()))
+    metadata_sync.sync(Catalog(spark, worked_example), str(tmp_path), courier, Server(spark, courier))
+    sent = wire.sent()
+    assert [request["method"] for request in sent] == ["GET", "POST", *["PATCH"] * 5, "GET", "GET", "POST"]
+    assert '"edited":1e400' in sent[-1]["body"] and any("new-cadre" in request["body"] for request in sent[2:7])
+    assert_same_rows(Table(spark, f"{tmp_path}/unusable_datasets").read(), [("ds2", "unreadable")])
+
+
+def test_seeding_sends_nothing_before_what_it_refers_to(spark, odd_data, wire):
+    items = metadata.seed_empty_server(spark, odd_data, courier=Courier(wire.sender())).collect()
+    loaded, n_sent = {}, 0
+    for request in wire.sent():
+        ((member, documents),) = json.loads(request["body"]).items()
+        assert request["path"] == ("/api/dataValueSets" if member == "dataValues" else "/api/metadata")
+        for document in documents:
+            needs = [document.get(name) for name in ("orgUnit", "dataElement", "categoryOptionCombo")]
+            needs.append(document.get("parent", {}).get("id"))
+            assert all(loaded[need] <= request["span"][0] for need in needs if need)
+            loaded[document.get("id")], n_sent = request["span"][1], n_sent + 1
+    assert n_sent == sum(item.wave is not None for item in items)
+    waves = {item.item_id: item.wave for item in items if item.kind != "value"}
+    expected = {"root": 1, "w1": 5, "w7": None, "self": None, "stray": None, "e1": 2, "e4": None, "s1": None, "s2": 1}
+    assert expected.items() <= waves.items()
+
+
+def test_a_refused_wave_stops_the_seeding(spark, odd_data, wire):
+    with pytest.raises(RuntimeError, match="Wave 1"):
+        metadata.seed_empty_server(spark, odd_data, courier=Courier(wire.sender(lambda request: Reply(409, ""))))
+    assert {request["wave"] for request in wire.sent()} == {"1"}
 
 
 class ScriptedConnection:

@@ -35,17 +35,17 @@ def test_a_lookup_join_is_a_join(any_session, how):
     assert_same_rows(scaling.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize(
-    "setting, limit, within, beyond",
-    [
-        (scaling.BROADCAST_SETTING, "100k", 900, 1_100),
-        ("spark.sql.autoBroadcastJoinThreshold", "2MB", 20_000, 22_000),
-        ("spark.sql.autoBroadcastJoinThreshold", "-1", 10_000, 11_000),
-    ],
-)
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, setting, limit, within, beyond):
+def test_the_broadcast_limit_follows_the_heap():
+    def limit(**settings):
+        return scaling.broadcast_limit(SimpleNamespace(conf=settings)) >> 20
+
+    assert [limit(**{scaling.HEAP_SETTING: heap}) for heap in ("512m", "4g", "64g")] == [16, 128, 256]
+
+
+@pytest.mark.parametrize("limit, within, beyond", [("100k", 900, 1_100), ("2MB", 20_000, 22_000)])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, within, beyond):
     limited = spark.newSession()
-    limited.conf.set(setting, limit)
+    limited.conf.set(scaling.BROADCAST_SETTING, limit)
     for length, strategy in [(within, "BroadcastHashJoin"), (beyond, "SortMergeJoin")]:
         lookup = limited.range(100).selectExpr("id AS key", f"randstr({length}, 0) AS text")
         assert strategy in final_plan(scaling.lookup_join(skewed(limited), lookup, ["key"], "left"))

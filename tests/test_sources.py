@@ -12,7 +12,7 @@ from tallybridge.operators.mapping import usable_mappings
 from tallybridge.plans import extracts, values
 from tallybridge.sources import exports, payload_archive, schemas
 from tallybridge.sources.catalog import Catalog
-from tallybridge.sources.csv_archive import read_csv_archive
+from tallybridge.sources.csv_archive import read_extracts
 from tallybridge.sources.database import Database
 from tallybridge.sources.staging import Staging
 from tallybridge.sources.table import Table
@@ -127,7 +127,7 @@ def test_exports_stand_in_for_tables(spark, worked_example, tmp_path):
     assert_same_rows(exported["element_map"], stored["element_map"])
     assert_same_rows(data_values(reports_of(exported)), data_values(reports_of(stored)))
     assert_same_rows(exported["category_combos"], [("cc0", "default")])
-    assert_same_rows(exported["element_template"], [(1, '{"a":null}'), (2, '{"b":[1]}')])
+    assert_same_rows(exported["element_template"], [(1, '{"a": null}'), (2, '{"b": [1]}')])
     assert_same_rows(exported["metadata_docs"], [("ds1", "dataSet", '{"id":"ds1","n":9007199254740993}')])
 
 
@@ -162,8 +162,44 @@ def test_archived_files_are_read_by_their_own_headers(spark, worked_example, tmp
     assert sorted(row.file.rsplit("/", 1)[1] for row in set_aside) == ["no_month.csv", "no_ward.csv"]
 
 
+def test_an_archive_holds_no_value_of_a_month_that_was_staged_again(spark, odd_data, tmp_path):
+    catalog, staging = Catalog(spark, odd_data), Staging(spark, str(tmp_path))
+    visits = catalog.view("ward_visits")
+    staging.stage(View(visits.name, visits.rows.fillna(777)), [APRIL])
+    staging.stage(visits)
+    assert len(list(tmp_path.glob("views/ward_visits/write=*/staged_period=202304"))) == 1
+    expected = data_values(reports_of(catalog)).where("startswith(db_column, 'ward_visits')")
+    assert_same_rows(values.convert_archive(spark, odd_data, str(tmp_path)), expected)
+
+
+def test_a_folder_written_by_pandas_gives_the_values_of_its_source(any_session, small_data, tmp_path):
+    catalog, folder = Catalog(any_session, small_data), tmp_path / "extracts"
+    folder.mkdir()
+    for view in catalog.views():
+        catalog = catalog.with_tables(**{view.name: view.rows.replace("", None)})
+        for month in (MARCH, APRIL):
+            view.extract(month).rows.toPandas().to_csv(folder / f"{view.name}-{month}.csv", index=False)
+    (folder / "unmapped-2023-04-01.csv").write_text("district,reported_month,n_visits\nNA,2023-04-01,1\n")
+    (folder / "ward_visits-2023-05-01.csv").write_text("district,reported_month,n_visits\nNA,2023-05-01,1\n")
+
+    converted = values.convert_extract_folder(any_session, small_data, str(folder), output=str(tmp_path))
+    assert_same_rows(converted, data_values(reports_of(catalog, [MARCH, APRIL])))
+    assert [row.file[-14:] for row in Table(any_session, f"{tmp_path}/set_aside").read().collect()] == ["2023-05-01.csv"]
+    april = values.convert_extract_folder(any_session, small_data, str(folder), APRIL)
+    assert_same_rows(april, converted.where("period = '202304'"))
+
+
+def test_figures_in_other_forms_are_read_or_counted(spark, worked_example, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [f"North,2023-04-01,{figure}\n" for figure in ("33.0", "", "inf", "many")]
+    (tmp_path / "in" / "old.csv").write_text("".join(["district,issued_month,n_issued\n", *lines]))
+    converted = values.convert_archive(spark, worked_example, f"{tmp_path}/in", "district_referrals", str(tmp_path))
+    assert_same_rows(converted.select("org_unit", "value"), [("dist1", 33)])
+    assert_same_rows(Table(spark, f"{tmp_path}/unreadable_figures").read(), [("district_referrals__n_issued", 2)])
+
+
 def test_an_empty_archive_is_an_empty_view(spark, tmp_path):
-    archive = read_csv_archive(spark, str(tmp_path), "ward_visits", schemas.VIEWS["ward_visits"])
+    archive = read_extracts(spark, str(tmp_path), "ward_visits", ["n_visits"], schemas.VIEWS["ward_visits"])
     assert archive.view.rows.isEmpty() and archive.set_aside.isEmpty()
 
 
