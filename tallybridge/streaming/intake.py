@@ -8,6 +8,9 @@ Journal rows carry the number of the run that is to fold them in. If a job stops
 steps, its next run gets the same number and so picks them up. Late rows are never dropped:
 what they must be combined with is looked up in the journal on disk, so no watermark is needed
 and no state grows in executor memory.
+
+Journals and tables are divided into *slices*, usually a bucket of org units in one period. A run
+opens and rewrites only the slices that its rows fall in, so its cost follows what it brings.
 """
 
 from __future__ import annotations
@@ -15,16 +18,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.operators.scaling import Settled, lookup_join, settle
 from tallybridge.session import checkpoint
+from tallybridge.sources.files import Folder
 from tallybridge.sources.table import Table, arranged
 
+SLICE = "slice"
+BUCKETS_SETTING = "spark.tallybridge.periodBuckets"
+
 # A long backlog is taken in several micro-batches, so that a stop does not forfeit all of it.
 _FILES_PER_BATCH = 10_000
+_SHUFFLE_PARTITIONS_PER_BUCKET = 128
 
 
 def landed_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -33,65 +41,77 @@ def landed_files(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def drain(stream: DataFrame, path: str, checkpoint: str, partition_by: str | None = None) -> DataFrame:
-    """Append all that the stream has not yet delivered to a folder, and return the folder's rows."""
-    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-    writer.start(path, "parquet", partitionBy=partition_by).awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
-
-
 class Touched(NamedTuple):
-    """The keys that a run brought rows for, their periods, and all journal rows of those keys."""
+    """The keys that a run brought rows for, their slices, and all journal rows of those keys."""
 
     keys: Settled
-    periods: list[str]
+    slices: list[str]
     rows: DataFrame
 
 
 class Run(NamedTuple):
-    """A run's number, and the journal up to and including it."""
+    """A run's number, the journal up to and including it, and how to tell a row's slice."""
 
     number: int
     journal: DataFrame
+    slice: Column
 
     @property
     def new(self) -> DataFrame:
-        return self.journal.where(F.col("run") == self.number)
+        return self.journal.where(F.col("run") == self.number).drop(SLICE)
 
-    @property
-    def earlier(self) -> DataFrame:
-        return self.journal.where(F.col("run") < self.number)
+    def new_slices(self) -> list[str]:
+        return [name for (name,) in self.journal.where(F.col("run") == self.number).select(SLICE).distinct().collect()]
+
+    def earlier(self, slices: list[str]) -> DataFrame:
+        return self.journal.where((F.col("run") < self.number) & F.col(SLICE).isin(slices)).drop(SLICE)
 
     def touched(self, key: Sequence[str], by: DataFrame | None = None) -> Touched:
-        """What has to be worked out again, for results kept by a key that includes ``period``.
+        """What has to be worked out again, for results kept by a key that decides the slice.
 
         That is the keys of all new rows, unless ``by`` gives the rows whose keys alone matter.
         """
-        keys = settle((self.new if by is None else by).select(*key).distinct(), periods=F.collect_set("period"))
-        periods = sorted(keys.totals["periods"])
+        keys = settle((self.new if by is None else by).select(*key).distinct(), slices=F.collect_set(self.slice))
+        slices = sorted(keys.totals["slices"])
 
         def of_keys(rows: DataFrame) -> DataFrame:
-            return checkpoint(lookup_join(rows.where(F.col("period").isin(periods)), keys, key, "left_semi"))
+            return checkpoint(lookup_join(rows, keys, key, "left_semi"))
 
         if by is not None:
-            return Touched(keys, periods, of_keys(self.journal))
-        return Touched(keys, periods, self.new if self.number == 1 else self.new.unionByName(of_keys(self.earlier)))
+            return Touched(keys, slices, of_keys(self.new.union(self.earlier(slices))))
+        return Touched(keys, slices, self.new if self.number == 1 else self.new.unionByName(of_keys(self.earlier(slices))))
 
     def store(self, table: Table, touched: Touched, results: DataFrame) -> None:
-        """Replace the touched keys' rows in a table divided by period.
+        """Replace the touched keys' rows in a table divided by slice.
 
-        The other rows of their periods are copied without a shuffle. Other periods are not read.
+        The other rows of their slices are copied without a shuffle. Other slices are not read.
         """
-        rows = arranged(results, "period")
+        rows = arranged(results.withColumn(SLICE, self.slice), SLICE)
         if table.exists():
             key = touched.keys.rows.columns
-            rows = rows.unionByName(lookup_join(table.read(touched.periods), touched.keys, key, "left_anti"))
-        table.as_arranged().replace(rows, touched.periods, mark=self.number)
+            rows = rows.unionByName(lookup_join(table.read(touched.slices), touched.keys, key, "left_anti"))
+        table.as_arranged().replace(rows, touched.slices, mark=self.number)
+
+
+def take_in(stream: DataFrame, folder: str, table: Table, slice_of_row: Column | None = None) -> Run | None:
+    """Journal the stream's new rows for the run after the table's last; None if nothing is new.
+
+    Unless told otherwise, a row's slice follows from its ``period`` and ``org_unit``.
+    """
+    spark, number = stream.sparkSession, table.mark() + 1
+    if slice_of_row is None:
+        slice_of_row = F.expr(f"concat(period, '-', pmod(xxhash64(org_unit), {_bucket_count(spark, folder)}))")
+    tagged = stream.withColumns({"run": F.lit(number), SLICE: slice_of_row})
+    writer = tagged.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.start(f"{folder}/journal", "parquet", partitionBy=["run", SLICE]).awaitTermination()
+    run = Run(number, spark.read.schema(tagged.schema).parquet(f"{folder}/journal"), slice_of_row)
+    return None if number > 1 and run.new.isEmpty() else run
 
 
-def take_in(stream: DataFrame, folder: str, table: Table) -> Run | None:
-    """Journal the stream's new rows for the run after the table's last; None if nothing is new."""
-    number = table.mark() + 1
-    tagged = stream.withColumn("run", F.lit(number))
-    run = Run(number, drain(tagged, f"{folder}/journal", f"{folder}/checkpoint", "run"))
-    return None if number > 1 and run.new.isEmpty() else run
+def _bucket_count(spark: SparkSession, path: str) -> int:
+    """Into how many slices a period is cut. A job's first run decides that for the life of its folder."""
+    folder = Folder(spark, path)
+    if not folder.exists("buckets"):
+        by_scale = int(spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET
+        folder.publish_text("buckets", str(max(int(spark.conf.get(BUCKETS_SETTING, str(by_scale))), 1)))
+    return int(folder.read_text("buckets"))
