@@ -90,7 +90,8 @@ def fit_languages(
     model = LanguageModel.uniform(vocabulary, dict(sizes.rows.collect()))
     if not model.languages:
         return model
-    sample = lookup_join(labelled, sizes, ["lang"]).where(F.pmod(F.xxhash64("doc_id", "text"), "count") < texts_per_language)
+    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), "count") < texts_per_language
+    sample = lookup_join(labelled, sizes, ["lang"]).where(is_drawn)
     language = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).alias("language")
     counts = map_slices(sample.select(language, "text"), _count_parts, "language long, part binary, n long")
     counts = frames.store(counts.groupBy("language", "part").agg(F.sum("n").alias("n")), "word-counts")
@@ -105,7 +106,8 @@ def fit_languages(
         piece, column, n = (values.to_numpy() for values in totals.columns)
         used = np.full(model.probabilities.shape, np.finfo(float).tiny)
         used[piece, column] += n
-        model = replace(model, probabilities=(1 - _UNIFORM_SHARE) * used / used.sum(axis=0) + _UNIFORM_SHARE / len(used))
+        smoothed = (1 - _UNIFORM_SHARE) * used / used.sum(axis=0) + _UNIFORM_SHARE / len(used)
+        model = replace(model, probabilities=smoothed)
     return model
 
 

@@ -41,7 +41,12 @@ class Mixture(NamedTuple):
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, volume: float = 1.0, max_epochs: float = 1, block_words: int = 2048, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    volume: float = 1.0,
+    max_epochs: float = 1,
+    block_words: int = 2048,
+    seed: int = 0,
 ) -> Mixture:
     """Schedule ``volume`` times the corpus's words, shared by weight among the values of ``source``.
 

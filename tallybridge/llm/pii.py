@@ -61,7 +61,10 @@ def _is_card(match: Column) -> Column:
 # flat on very long runs of letters or digits.
 BASE_KINDS = {
     "email": Kind(
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull, F.lower, "@"
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        F.isnotnull,
+        F.lower,
+        "@",
     ),
     "ip": Kind(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, F.lower, r"\.[0-9]"),
     "card": Kind(r"[0-9](?:[ -]?[0-9])++", _is_card, _digits, "[0-9]"),
@@ -134,7 +137,9 @@ def _mentions(holders: DataFrame, kinds: dict[str, Kind]) -> DataFrame:
     patterns = F.create_map(*(F.lit(value) for name, kind in kinds.items() for value in (name, kind.pattern)))
     located = _located(holders.select("*", F.explode(patterns).alias("kind", "pattern")), F.col("pattern"), "kind")
     match = F.col("match")
-    values = (F.when((F.col("kind") == name) & kind.is_valid(match), kind.canonical(match)) for name, kind in kinds.items())
+    values = (
+        F.when((F.col("kind") == name) & kind.is_valid(match), kind.canonical(match)) for name, kind in kinds.items()
+    )
     entity = F.concat("kind", F.lit(":"), F.coalesce(*values)).alias("entity")
     return located.select(*ROW_KEY, "copies", "kind", "start", "end", entity).where("entity IS NOT NULL")
 
@@ -156,7 +161,8 @@ def _co_occurrences(holders: DataFrame, mentions: DataFrame, min_texts: int, rea
         _with_entries(holders, listed)
         .withColumn("padded", _code_points(F.concat(margin, "text", margin)))
         .select(*ROW_KEY, "copies", "padded", F.inline("mentions"))
-        .withColumn("pieces", F.split(_excerpt(F.col("padded"), F.col("start"), F.col("end") + 2 * reach + 2), _NOT_LETTERS))
+        .withColumn("context", _excerpt(F.col("padded"), F.col("start"), F.col("end") + 2 * reach + 2))
+        .withColumn("pieces", F.split("context", _NOT_LETTERS))
         .withColumn("word", F.expr("explode(slice(pieces, 2, greatest(size(pieces) - 2, 0)))"))
     )
     return supported(contexts.withColumn("term", F.lower("word")), ["entity", "n_entity", "term"], "n_both")
@@ -196,7 +202,8 @@ def _term_spans(holders: DataFrame, mentions: DataFrame, disclosing: DataFrame)
         .agg(F.coalesce(generalised, F.lit("[REMOVED]")).alias("replacement"))
     )
     located = _located(exposed.select(*ROW_KEY, "text"), F.lit(f"{_LETTER}+")).withColumn("row", F.struct(*ROW_KEY))
-    return located.join(replacements, ["row", "match"]).selectExpr(*ROW_KEY, "'term' AS kind", "start", "end", "replacement")
+    spans = located.join(replacements, ["row", "match"])
+    return spans.selectExpr(*ROW_KEY, "'term' AS kind", "start", "end", "replacement")
 
 
 def _with_entries(holders: DataFrame, entries: DataFrame) -> DataFrame:
@@ -206,7 +213,7 @@ def _with_entries(holders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _by_document(spans: DataFrame, kinds: list[str]) -> DataFrame:
-    """Each document's ``spans`` by kind, the ``edits`` to make in its text, and where the ``tail`` after them begins."""
+    """Each document's ``spans`` by kind, the ``edits`` to its text, and where the ``tail`` after them begins."""
     rank = F.array_position(F.lit(kinds), F.col("kind"))
     order = [F.col("start"), -F.col("end"), F.col("rank")]
     before, after = (
@@ -216,12 +223,13 @@ def _by_document(spans: DataFrame, kinds: list[str]) -> DataFrame:
     covered_to = F.coalesce(F.max("end").over(before), F.lit(0))
     is_clear = (covered_to <= F.col("start")) & (F.coalesce(F.min("start").over(after), "end") >= F.col("end"))
     kept = spans.withColumn("rank", rank).withColumn("is_clear", is_clear).where("is_clear OR kind != 'term'")
-    listed = F.sort_array(F.collect_list(F.struct("rank", F.struct("kind", "start", "end", "replacement").alias("span"))))
+    span = F.struct("kind", "start", "end", "replacement").alias("span")
+    listed = F.sort_array(F.collect_list(F.struct("rank", span)))["span"]
     edit = F.when(F.col("end") > F.col("resume"), F.struct("resume", "start", "replacement"))
     return (
         kept.withColumn("resume", covered_to)
         .groupBy(*ROW_KEY)
-        .agg(listed["span"].alias("spans"), F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("tail"))
+        .agg(listed.alias("spans"), F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("tail"))
     )
 
 
@@ -238,7 +246,7 @@ def _excerpt(code_points: Column, start: Column, end: Column) -> Column:
 
 def _rewritten(text: Column, edits: Column, tail: Column) -> Column:
     def rewrite(code_points: Column) -> Column:
-        parts = F.transform(edits, lambda edit: F.concat(_excerpt(code_points, edit.resume, edit.start), edit.replacement))
+        parts = F.transform(edits, lambda it: F.concat(_excerpt(code_points, it.resume, it.start), it.replacement))
         return F.concat_ws("", parts, _excerpt(code_points, tail, F.length(text)))
 
     return F.transform(F.array(_code_points(text)), rewrite)[0]

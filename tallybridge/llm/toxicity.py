@@ -56,7 +56,7 @@ def fit_severity(
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
     graded = labels.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade").where("abs(grade) < double('inf')")
-    graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
     drawn = graded.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     sample = frames.store(sample, "graded-texts")

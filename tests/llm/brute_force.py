@@ -104,7 +104,8 @@ def contamination(rows, items, width):
                 if (window := tuple(words[at : at + length])) in owners:
                     hit.update(range(at, at + length))
                     found |= owners[window] - {None}
-        result.append((doc_id, len(words), len(hit), sorted(map(str, found)), bool(hit) and 20 * len(hit) >= len(words)))
+        is_contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        result.append((doc_id, len(words), len(hit), sorted(map(str, found)), is_contaminated))
     return result
 
 

@@ -34,7 +34,8 @@ def test_links_are_true_and_nearly_all_are_found(request, session, shard_size):
     result = near_duplicate_vectors(frame, search=Search(shard_size)).select(RESULTS).collect()
     truth = brute_force.components(range(1_500), np.argwhere(linked(vectors) & (labels == labels[:, None])).tolist())
 
-    assert all(row.n_links <= truth[row.vec_id][1] and truth[row.component_id][0] == truth[row.vec_id][0] for row in result)
+    assert all(row.n_links <= truth[row.vec_id][1] for row in result)
+    assert all(truth[row.component_id][0] == truth[row.vec_id][0] for row in result)
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
     assert sum((row.component_id, row.n_links) == truth[row.vec_id] for row in result) >= 0.99 * len(rows)
 
@@ -50,8 +51,10 @@ def test_a_failed_audit_widens_the_beam():
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 0) for number, vector in enumerate(2 * alone)]
-    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 0), (23, [1.0, 1.0], 1), (None, [1.0, 1.0], 0)]
+    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 0)]
+    rows += [(23, [1.0, 1.0], 1), (None, [1.0, 1.0], 0)]
     together = [(30, [1e300, 1e300], 0), (31, [1e-300, 1e-300], 0), (32, [1.0, 1.0], 0), (32, [1.0, 1.0], 0)]
-    result = near_duplicate_vectors(spark.createDataFrame(rows + together, SCHEMA).selectExpr("*", "1 AS kept", "2 AS node"))
+    vectors = spark.createDataFrame(rows + together, SCHEMA).selectExpr("*", "1 AS kept", "2 AS node")
+    result = near_duplicate_vectors(vectors)
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 30, row[0] == 30) for row in together]
     assert_same_rows(result.select(RESULTS), expected)

@@ -47,7 +47,8 @@ def test_held_out_and_odd_texts(spark):
     rng = random.Random(0)
     rows = [(number, prose(rng, 8, LANGUAGES[lang]), lang) for number, lang in enumerate([*LANGUAGES] * 200)]
     training = [*rows[:300], (None, "the", "xa"), (900, None, "xd"), (901, "the", None), (902, "", "xa")]
-    model = fit_languages(spark.createDataFrame(training, "doc_id long, text string, lang string"), read_vocabulary(), 60)
+    docs = spark.createDataFrame(training, "doc_id long, text string, lang string")
+    model = fit_languages(docs, read_vocabulary(), texts_per_language=60)
     assert model.languages == [*LANGUAGES]
 
     expected = {text: lang for _, text, lang in rows[300:]}

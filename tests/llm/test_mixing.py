@@ -73,5 +73,6 @@ def test_the_pieces_spell_the_documents_of_weighted_sources(spark, rows):
     schedule = mix_sources(docs, {"a": 1, None: 3, "z": 0}, volume=10, max_epochs=2, block_words=BLOCK).schedule
     pieces = scheduled_texts(docs, schedule).collect()
     assert all(len(piece.text.split()) == piece.n_words and piece.start == piece._key == "mine" for piece in pieces)
-    expected = [(doc_id, word) for doc_id, text, source in rows if source in ("a", None) for word in (text or "").split()]
+    weighted = [(doc_id, text) for doc_id, text, source in rows if text and source in ("a", None)]
+    expected = [(doc_id, word) for doc_id, text in weighted for word in text.split()]
     assert_same_rows([(piece.doc_id, word) for piece in pieces for word in piece.text.split()], 2 * expected)

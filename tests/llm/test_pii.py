@@ -49,7 +49,8 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     result = sanitised(spark, [*rows, *telling, *copies, *named, bystander], names=["ulm clinic"])
 
     assert result[telling[0]].sanitised_text == f"Write to [REMOVED] mar*, [EMAIL], 0{'.' * 300} [REMOVED]"
-    assert [span[:3] for span in result[telling[0]].pii_spans[:3]] == [("email", 27, 38), ("term", 9, 13), ("term", 14, 25)]
+    first_spans = [span[:3] for span in result[telling[0]].pii_spans[:3]]
+    assert first_spans == [("email", 27, 38), ("term", 9, 13), ("term", 14, 25)]
     assert result[copies[0]].sanitised_text == "Zzyzx has [IP]"
     assert result[named[0]].sanitised_text == "the [NAME] [REMOVED] [REMOVED] 0"
     assert all(result[row].sanitised_text == row[1] for row in [*rows, bystander])

@@ -65,7 +65,8 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 @pytest.mark.parametrize("result", OPERATORS)
 def test_other_columns_pass_through_unless_a_result_has_their_name(spark, result):
     others = "_found _value _doc_id _text_hash text_hash digest start count words row label a.b".split()
-    docs = documents(spark, [(1, "a@b.example"), (2, None)]).select("*", *(F.lit("mine").alias(name) for name in [*others, result]))
+    docs = documents(spark, [(1, "a@b.example"), (2, None)])
+    docs = docs.select("*", *(F.lit("mine").alias(name) for name in [*others, result]))
     rows = OPERATORS[result](docs).collect()
     assert [[row[name] == "mine" for name in [*others, result]] for row in rows] == [[True] * len(others) + [False]] * 2
 
@@ -105,7 +106,9 @@ def test_source_mix(spark, small_data):
         sizes[source] += len(brute_force.words_of(text))
     weights = {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(sizes))}
     targets, result = brute_force.targets(sizes, weights, 1.5, 2), queries.source_mix(spark, small_data).collect()
-    expected = [(doc_id, len(brute_force.words_of(text)), sizes[source], targets[source]) for doc_id, text, source in rows]
+    expected = [
+        (doc_id, len(brute_force.words_of(text)), sizes[source], targets[source]) for doc_id, text, source in rows
+    ]
     assert_same_rows([row[:4] for row in result], expected)
     for row in result:
         taken[row.source] += row.taken
@@ -127,7 +130,8 @@ def test_archived_pages(spark, small_data, tmp_path):
 
 
 def test_held_out_languages(spark, medium_data):
-    truth, result = dict(stored(medium_data, "documents", "doc_id", "lang")), queries.predicted_languages(spark, medium_data)
+    truth = dict(stored(medium_data, "documents", "doc_id", "lang"))
+    result = queries.predicted_languages(spark, medium_data)
     held_out = result.where("held_out").collect()
     assert {row.doc_id for row in held_out} == {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) >= 0.97

@@ -17,7 +17,7 @@ def record(number, block):
 
 def test_pages_come_back_whole_and_copies_revisit_the_last(any_session, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né🙂"
-    rows = [(1, "http://a.example/é x\r\nWARC-Type: no", tricky), (2, None, tricky), (2, None, tricky), (None, "", tricky)]
+    rows = [(1, "http://a.example/é x\r\nWARC-Type: no", tricky), *[(2, None, tricky)] * 2, (None, "", tricky)]
     rows += [(3, "u", None), (4, "u", ""), (5, "u", "ab"), (6, "u", "ab"), (-7, "u", "<p>" * 1_000_000)]
     pages = any_session.createDataFrame(rows, PAGES).selectExpr("*", "1 AS payload", "2 AS original").coalesce(2)
     monoliths = warc.write_pages(pages, f"file://{tmp_path}/first", min_revisit_bytes=3, archive_bytes=600)
