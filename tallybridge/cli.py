@@ -102,7 +102,9 @@ def _convert_extracts(spark: SparkSession, arguments: Arguments) -> DataFrame:
     if arguments.view:
         converted = values.convert_archive(spark, arguments.data, arguments.folder, arguments.view, arguments.output)
     else:
-        converted = values.convert_extract_folder(spark, arguments.data, arguments.folder, arguments.month, arguments.output)
+        converted = values.convert_extract_folder(
+            spark, arguments.data, arguments.folder, arguments.month, arguments.output
+        )
     table = Table(spark, f"{arguments.output}/extracted_values", "period")
     table.replace(converted)
     return table.read()
@@ -148,7 +150,8 @@ def _tables(spark: SparkSession, arguments: Arguments) -> Catalog:
         return Catalog(spark, arguments.data, definitions=arguments.definitions)
     password = os.environ.get("TALLYBRIDGE_DATABASE_PASSWORD")
     splits = {view: conditions for view, *conditions in arguments.split}
-    database = Database(spark, arguments.database, {"password": password} if password else {}, splits, arguments.definitions)
+    login = {"password": password} if password else {}
+    database = Database(spark, arguments.database, login, splits, arguments.definitions)
     return Catalog(spark, arguments.data, sources=[database])
 
 

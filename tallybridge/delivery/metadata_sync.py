@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,10 +86,8 @@ def sync(tables: Catalog, output: str, courier: Courier, server: Server | None =
             documents = tables["metadata_docs"]
         rewritten = metadata.rewritten_datasets(sheet, documents).selectExpr("data_set AS target_id", "body")
         unusable = metadata.unusable_datasets(sheet, documents)
-        requests, _ = concurrently(
-            spark, [lambda: bundles(rewritten, "dataSets"), lambda: _report_unusable(unusable, f"{output}/unusable_datasets")]
-        )
-        return requests
+        report = partial(_report_unusable, unusable, f"{output}/unusable_datasets")
+        return concurrently(spark, [partial(bundles, rewritten, "dataSets"), report])[0]
 
     receipt_log = Table(spark, f"{output}/metadata_receipts")
     first_id = receipt_log.mark()

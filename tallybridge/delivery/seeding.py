@@ -89,16 +89,19 @@ def _items(tables: Catalog) -> DataFrame:
         needing = documents("dataElement").withColumn("category_combo", metadata.category_combo_id())
         return checkpoint(_after(needing, "category_combo", category_combos).select(category_combos.columns))
 
-    kinds = dict(zip(["optionCombo", "orgUnit", "dataElement"], concurrently(tables.spark, [option_combos, org_units, elements])))
+    combos, units, data_elements = concurrently(tables.spark, [option_combos, org_units, elements])
     data_sets = checkpoint(documents("dataSet"))
     members = data_sets.select("item_id", "wave", F.explode_outer(metadata.member_ids()).alias("data_element"))
-    latest = _after(members, "data_element", kinds["dataElement"]).groupBy("item_id")
+    latest = _after(members, "data_element", data_elements).groupBy("item_id")
     latest = latest.agg(F.expr("IF(count(wave) = count(*), max(wave), NULL) AS wave"))
     values = stored_cells(tables["server_values"].where("value IS NOT NULL")).withColumn("wave", F.lit(1))
-    for need, kind in {"org_unit": "orgUnit", "data_element": "dataElement", "category_option_combo": "optionCombo"}.items():
-        values = _after(values, need, kinds[kind])
-    kinds |= {
+    for need, needed in {"org_unit": units, "data_element": data_elements, "category_option_combo": combos}.items():
+        values = _after(values, need, needed)
+    kinds = {
         "categoryCombo": category_combos,
+        "optionCombo": combos,
+        "orgUnit": units,
+        "dataElement": data_elements,
         "dataSet": data_sets.select("item_id", "body").join(latest, "item_id"),
         "value": values.withColumnRenamed("org_unit", "item_id"),
     }

@@ -20,7 +20,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """A costly value as a column of its own, which the optimizer will not copy into the filters and columns using it."""
+    """A costly value as a column of its own, which the optimizer will not copy into whatever uses it."""
     return F.explode(F.array(value))
 
 

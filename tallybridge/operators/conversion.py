@@ -81,10 +81,10 @@ def place_reports(
     views = views or [View("none", no_rows(spark, "district STRING, reported_month DATE"))]
     names = stack(views).where("period IS NOT NULL").select(or_default("label").alias("label"), "place", "period")
     keys = dimensions.match_labels(survey(names, "label", *_SHUFFLE_KEYS[1:]), option_combos)
-    crowded_kinds = F.expr(f"collect_set(IF(n_rows >= {crowd_size(spark)}, kind, NULL))")
+    crowded = F.expr(f"collect_set(IF(n_rows >= {crowd_size(spark)}, kind, NULL))")
     (rows, targets), units, keys = concurrently(
         spark,
-        [lambda: pack(views, mapping, helper_marker), lambda: settle(places), lambda: settle(keys, kinds=crowded_kinds)],
+        [lambda: pack(views, mapping, helper_marker), lambda: settle(places), lambda: settle(keys, kinds=crowded)],
     )
 
     def crowd(kind: int, n_lookup_bytes: float = float("inf")) -> Crowd:

@@ -49,7 +49,7 @@ def new_elements(sheet: DataFrame, template: DataFrame) -> DataFrame:
         F.map_filter(documents.open_object("body"), lambda name, _: ~name.isin(*_SHEET_ONLY)),
         lambda _, value: F.when(value == "null", '""').otherwise(value),
     )
-    records = template.select("record_no", once(F.map_entries(defaults)).alias("defaults")).where("defaults IS NOT NULL")
+    records = template.select("record_no", once(F.map_entries(defaults)).alias("defaults")).dropna(subset="defaults")
     paired = with_each_page(rows, records, "records").selectExpr(*rows.columns, "inline(records)")
     own = {"name": F.col("name"), "shortName": F.col("short_name"), "description": F.lit(""), "id": F.col("element_id")}
     built = paired.withColumn("document", documents.with_members(F.map_from_entries("defaults"), own))
@@ -83,7 +83,7 @@ def rewritten_datasets(sheet: DataFrame, metadata_docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("data_element")).alias("member_ids")
     )
     listed = F.expr(
-        "transform(member_ids, member -> struct(struct(member AS id) AS dataElement, struct(data_set AS id) AS dataSet))"
+        "transform(member_ids, it -> struct(struct(it AS id) AS dataElement, struct(data_set AS id) AS dataSet))"
     )
     return (
         members.join(open_documents(metadata_docs, "dataSet", "data_set"), "data_set")
@@ -114,7 +114,8 @@ def drift(sheet: DataFrame, category_combos: DataFrame, metadata_docs: DataFrame
     wanted = patches(sheet, category_combos).groupBy("element_id").agg(last)
 
     def difference(field: str, sheet_value: Column, server_value: Column) -> Column:
-        return F.struct(F.lit(field).alias("field"), sheet_value.alias("sheet_value"), server_value.alias("server_value"))
+        values = sheet_value.alias("sheet_value"), server_value.alias("server_value")
+        return F.struct(F.lit(field).alias("field"), *values)
 
     document, patch, nothing = F.col("document"), F.col("patch"), F.lit(None).cast("string")
     fields = F.array(

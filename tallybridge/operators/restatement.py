@@ -58,7 +58,8 @@ def remap(table: Table, tables: Catalog, earlier: DataFrame, changes: Table) ->
     loaded = stored.where(F.col("db_column").isin([target.map_key for target in reports.targets]))
     added = data_values(reports).subtract(loaded.select(VALUE_COLUMNS)).withColumn("change", F.lit("added"))
     changed = stored.where("change IS NOT NULL").unionByName(added, allowMissingColumns=True)
-    changes.replace(changed.select(*VALUE_COLUMNS[:5], "change", "old_data_set", "old_data_element", *VALUE_COLUMNS[5:]))
+    identity, target = VALUE_COLUMNS[:5], VALUE_COLUMNS[5:]
+    changes.replace(changed.select(*identity, "change", "old_data_set", "old_data_element", *target))
 
     if periods := changes.partitions():
         kept = retargeted(table.read(periods)).where("change IS NULL")

@@ -142,10 +142,11 @@ def survey(rows: DataFrame, listed: str, *sampled: Sequence[str]) -> DataFrame:
     """
     fraction = _sampled_share(rows.sparkSession)
     always = f"struct(0 AS kind, {listed}, xxhash64({listed}) AS key)"
-    others = (f"struct({kind} AS kind, NULL AS {listed}, xxhash64({', '.join(keys)}) AS key)" for kind, keys in enumerate(sampled, 1))
+    hashes = (f"xxhash64({', '.join(keys)})" for keys in sampled)
+    others = (f"struct({kind} AS kind, NULL AS {listed}, {key} AS key)" for kind, key in enumerate(hashes, 1))
     entries = f"IF(is_sampled, array({', '.join([always, *others])}), array({always}))"
-    counts = rows.withColumn("is_sampled", F.rand(0) < fraction).selectExpr(f"inline({entries})").groupBy("kind", listed, "key")
-    counts = counts.agg(F.expr(f"count(*) / IF(kind = 0, 1, {fraction}D) AS n_rows"))
+    keyed = rows.withColumn("is_sampled", F.rand(0) < fraction).selectExpr(f"inline({entries})")
+    counts = keyed.groupBy("kind", listed, "key").agg(F.expr(f"count(*) / IF(kind = 0, 1, {fraction}D) AS n_rows"))
     return counts.where(f"kind = 0 OR n_rows >= {crowd_size(rows.sparkSession)}")
 
 

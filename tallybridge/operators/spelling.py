@@ -67,7 +67,8 @@ def candidates(wanted: DataFrame, known: DataFrame, group: str) -> DataFrame:
             break
         probes, index = (lookup_join(side, crowded, ["signature"], "left_semi") for side in sides)
     probes, index = (reduce(DataFrame.unionByName, side) for side in (probed, indexed))
-    return probes.join(index.withColumnRenamed("name", "known_name").hint("merge"), ["signature", group]).drop("signature")
+    index = index.withColumnRenamed("name", "known_name")
+    return probes.join(index.hint("merge"), ["signature", group]).drop("signature")
 
 
 def _deletions(names: DataFrame) -> DataFrame:

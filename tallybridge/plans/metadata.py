@@ -44,7 +44,9 @@ def fetch_server_metadata(spark: SparkSession, data: Inputs, server: Server) ->
         exports.CATEGORY_COMBOS: category_combos.select("category_combo", category_combo_key("combo_name")),
     }
     lists = (rows.select(F.lit(listing.member), "*", F.lit("fetched"), F.lit(None)) for listing, rows in keyed.items())
-    datasets = datasets.selectExpr("'dataSets' AS resource", "doc_id AS item_id", "NULL AS match_key", "outcome", "body")
+    datasets = datasets.selectExpr(
+        "'dataSets' AS resource", "doc_id AS item_id", "NULL AS match_key", "outcome", "body"
+    )
     return reduce(DataFrame.union, lists, datasets)
 
 

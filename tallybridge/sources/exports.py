@@ -103,7 +103,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_template(spark: SparkSession, path: str) -> DataFrame:
     """The defaults of a new element, from a file with one JSON record or a list of them."""
     records = F.coalesce(documents.open_list(F.col("json")), F.array("json"))
-    return _json_files(spark, path).select(F.posexplode(records)).selectExpr("bigint(pos + 1) AS record_no", "col AS body")
+    numbered = _json_files(spark, path).select(F.posexplode(records))
+    return numbered.selectExpr("bigint(pos + 1) AS record_no", "col AS body")
 
 
 def _json_files(spark: SparkSession, path: str) -> DataFrame:

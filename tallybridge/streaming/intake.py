@@ -77,9 +77,10 @@ class Run(NamedTuple):
         def of_keys(rows: DataFrame) -> DataFrame:
             return checkpoint(lookup_join(rows, keys, key, "left_semi"))
 
+        earlier = self.earlier(slices)
         if by is not None:
-            return Touched(keys, slices, of_keys(self.new.union(self.earlier(slices))))
-        return Touched(keys, slices, self.new if self.number == 1 else self.new.unionByName(of_keys(self.earlier(slices))))
+            return Touched(keys, slices, of_keys(self.new.union(earlier)))
+        return Touched(keys, slices, self.new.unionByName(of_keys(earlier)) if self.number > 1 else self.new)
 
     def store(self, table: Table, touched: Touched, results: DataFrame) -> None:
         """Replace the touched keys' rows in a table divided by slice.

@@ -66,7 +66,8 @@ def test_every_command_converts_whatever_views_the_sheet_names(spark, tmp_path,
 
     expected = [("dist1", "el1", 3), ("area1", "el2", 2)]
     for name in ("data_values", "server_values"):
-        assert_same_rows(Table(spark, f"{out}/{name}", "period").read(["202304"])["org_unit", "data_element", "value"], expected)
+        april = Table(spark, f"{out}/{name}", "period").read(["202304"])
+        assert_same_rows(april.select("org_unit", "data_element", "value"), expected)
     sent = Table(spark, f"{out}/rehearsal/receipts").read().where("data_set = 'ds9' AND period = '202304'").collect()
     entries = [(row.org_unit, *json.loads(row.request_body)["dataValues"]) for row in sent]
     assert_same_rows([(unit, entry["dataElement"], entry["value"]) for unit, entry in entries], 2 * expected)
@@ -75,6 +76,7 @@ def test_every_command_converts_whatever_views_the_sheet_names(spark, tmp_path,
 
 def test_converting_a_folder_of_extracts(run, tmp_path, capsys):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/district_referrals-2023-04-01.csv").write_text("district,issued_month,n_issued\nNorth,2023-04-01,55.0")
+    extract = tmp_path / "in" / "district_referrals-2023-04-01.csv"
+    extract.write_text("district,issued_month,n_issued\nNorth,2023-04-01,55.0")
     run("convert-extracts", f"{tmp_path}/in")
     assert " 55|" in capsys.readouterr().out

@@ -108,7 +108,8 @@ def test_a_backfill_can_be_done_in_parts_and_again(spark, worked_example, tmp_pa
 def test_a_month_that_has_become_empty_is_cleared(spark, worked_example, no_data, tmp_path):
     for month in (MARCH, APRIL):
         values.restate_period(spark, worked_example, month, str(tmp_path))
-    assert_same_rows(values.backfill_data_values(spark, worked_example, None, str(tmp_path)), MARCH_VALUES + APRIL_VALUES)
+    backfilled = values.backfill_data_values(spark, worked_example, None, str(tmp_path))
+    assert_same_rows(backfilled, MARCH_VALUES + APRIL_VALUES)
     assert_same_rows(values.backfill_data_values(spark, no_data, [APRIL], str(tmp_path)), MARCH_VALUES)
     assert_same_rows(values.restate_period(spark, no_data, APRIL, str(tmp_path)).select("period"), [("202303",)] * 2)
     with pytest.raises(ValueError, match="has the columns"):

@@ -205,7 +205,8 @@ def live_server(lost_page=None):
             return Reply(200, OK)
         if member in lists:
             pager = {"total": len(lists[member]), "pageCount": len(lists[member])}
-            return Reply(503 if page == lost_page else 200, json.dumps({"pager": pager, member: [lists[member][page - 1]]}))
+            body = json.dumps({"pager": pager, member: [lists[member][page - 1]]})
+            return Reply(503 if page == lost_page else 200, body)
         return Reply(200, '{"id":"ds1","edited":1e400}') if member == "dataSets/ds1" else Reply(500, "{}")
 
     return answer

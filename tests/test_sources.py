@@ -184,7 +184,8 @@ def test_a_folder_written_by_pandas_gives_the_values_of_its_source(any_session,
 
     converted = values.convert_extract_folder(any_session, small_data, str(folder), output=str(tmp_path))
     assert_same_rows(converted, data_values(reports_of(catalog, [MARCH, APRIL])))
-    assert [row.file[-14:] for row in Table(any_session, f"{tmp_path}/set_aside").read().collect()] == ["2023-05-01.csv"]
+    (set_aside,) = Table(any_session, f"{tmp_path}/set_aside").read().collect()
+    assert set_aside.file.endswith("ward_visits-2023-05-01.csv")
     april = values.convert_extract_folder(any_session, small_data, str(folder), APRIL)
     assert_same_rows(april, converted.where("period = '202304'"))
 

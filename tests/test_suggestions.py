@@ -80,7 +80,8 @@ def test_long_names_with_a_common_beginning_do_not_all_meet(spark):
         return name
 
     wanted = sorted(set(map(misspelt, known)))
-    frames = [spark.createDataFrame([("North", name) for name in side], "area STRING, name STRING") for side in (wanted, known)]
+    sides = ([("North", name) for name in side] for side in (wanted, known))
+    frames = [spark.createDataFrame(side, "area STRING, name STRING") for side in sides]
     pairs = spelling.candidates(*frames, "area").select("name", "known_name").distinct().collect()
     close = "SELECT a, b FROM unnest($1) AS wanted(a), unnest($2) AS known(b) WHERE levenshtein(a, b) <= 2"
     assert set(duckdb.execute(close, [wanted, known]).fetchall()) <= set(pairs) and len(pairs) <= 2 * len(known)
