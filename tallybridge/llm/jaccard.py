@@ -117,26 +117,33 @@ def _grouped_sets(profiles: DataFrame, group_shingles: int) -> DataFrame:
 
 
 def _qualifying_groups(members: DataFrame) -> DataFrame:
-    """The other groups that each set must open, as ``digest`` and ``group``.
+    """For each ``own`` group and other ``group``, the ``visitors``: the sets of the first that must open the second.
 
     A set probes the matrix with its rarest shingles. Its overlap with a group is at most its hits
     plus the shingles it did not try, which reaches the threshold only with ``hits_needed`` hits.
-    Both ends of a link pass this test, so only the one in the lesser group takes it.
+    Both ends of a link pass this test, so only the one in the lesser group takes it. The sets of a
+    group have much the same probes, and look each of them up once.
     """
-    matrix = frames.store(members.select("group", F.explode("tokens").alias("token")).distinct(), "token-groups")
-    probes = members.selectExpr("digest", "group AS own", "hits_needed", "explode(slice(tokens, 1, n_probes)) AS token")
-    hits = probes.join(matrix, "token").where("own < group").groupBy("digest", "hits_needed", "group").count()
-    return frames.store(hits.where("count >= hits_needed").select("digest", "group"), "opened-groups")
+    matrix = members.select("group", F.explode("tokens").alias("token")).distinct()
+    queries = members.selectExpr(
+        "group AS own", "struct(digest, n_shingles, hits_needed, slice(tokens, 1, n_probes) AS probes) AS query"
+    )
+    lookups = queries.select("own", F.explode("query.probes").alias("token")).distinct()
+    cells = lookups.join(frames.store(matrix, "token-groups"), "token").where("own < group")
+    hits = cells.groupBy("own", "group").agg(F.collect_list("token").alias("hits"))
+    qualifying = F.filter("queries", lambda query: F.size(F.array_intersect("hits", query.probes)) >= query.hits_needed)
+    visitors = F.transform(qualifying, lambda query: query.dropFields("hits_needed", "probes")).alias("visitors")
+    opened = hits.join(queries.groupBy("own").agg(F.collect_list("query").alias("queries")), "own")
+    return frames.store(opened.select("own", "group", visitors), "opened-groups").where("size(visitors) > 0")
 
 
 def _tiles(members: DataFrame, opened: DataFrame, group_shingles: int) -> DataFrame:
     """Units of comparison: each group by itself, and together with each bounded piece of its visitors."""
     columns = ["node", "copies", "n_shingles", "tokens"]
-    visitors = opened.join(members.drop("group"), "digest")
-    visitors = frames.with_pieces(
-        visitors, ["group"], F.col("n_shingles") + _DOCUMENT_WEIGHT, group_shingles, ["digest"]
-    )
-    hosts = members.join(visitors.select("group", "piece").distinct(), "group")
+    weight = F.expr(f"aggregate(visitors, 0L, (total, set) -> total + set.n_shingles + {_DOCUMENT_WEIGHT})")
+    pieces = frames.with_pieces(opened, ["group"], weight, group_shingles, ["own"])
+    visitors = pieces.selectExpr("group", "piece", "explode(visitors.digest) AS digest").join(members.drop("group"), "digest")
+    hosts = members.join(pieces.select("group", "piece").distinct(), "group")
     return (
         members.selectExpr("group", "-1L AS piece", "false AS is_visitor", *columns)
         .union(hosts.selectExpr("group", "piece", "false", *columns))
