@@ -31,9 +31,9 @@ class Repeats:
     """Marks in groups of two or more that have one fingerprint. Group ``i`` is the next ``sizes[i]`` marks.
 
     A mark has a ``key``, a ``doc_id`` and a ``place``. A fingerprint that is frequent in a slice of
-    text forms a *side group* for that slice, whose total is 0, and only its earliest mark joins the
-    main group as well. So no fingerprint floods a task, and yet each mark meets an earlier one if
-    there is any.
+    text forms a *side group* for that slice, whose total is 0, and only the marks of its earliest
+    document join the main group as well. So no fingerprint floods a task, and yet each mark meets
+    one of an earlier document if there is any.
     """
 
     marks: np.ndarray
@@ -96,11 +96,13 @@ def _with_side_groups(marks: np.ndarray) -> np.ndarray:
     moved = np.flatnonzero(pc.is_in(pa.array(keys), frequent).to_numpy(zero_copy_only=False))
     moved = moved[np.argsort(keys[moved], kind="stable")]
     starts, sizes = runs(keys[moved])
-    earliest = marks[moved[starts]]
-    earliest["weight"] = sizes
-    marks["key"][moved] = np.repeat(mix(earliest["key"] ^ mix(earliest["doc_id"])), sizes)
+    doc_ids = marks["doc_id"][moved]
+    first_ids = np.repeat(doc_ids[starts], sizes)
     marks["weight"][moved] = 0
-    return np.concatenate([marks.view(np.uint8), earliest.view(np.uint8)]).view(_MARK)
+    delegates = marks[moved]
+    delegates["weight"][starts] = sizes
+    marks["key"][moved] = mix(keys[moved] ^ mix(first_ids))
+    return np.concatenate([marks.view(np.uint8), delegates[doc_ids == first_ids].view(np.uint8)]).view(_MARK)
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> dict[str, pa.Array]:

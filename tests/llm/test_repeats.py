@@ -33,6 +33,14 @@ def test_passages_match_brute_force(request, session, min_words, shard_words):
     assert_same_rows(result.select(WORD_RESULTS), brute_force.repeated_passages(rows, min_words))
 
 
+def test_every_occurrence_goes_from_the_first_document_of_a_task_that_has_many(spark):
+    rng = random.Random(0)
+    line = prose(rng, 13)
+    first, second = [(1, line)], [(2, " ".join(f"{line} {prose(rng, 150)}" for _ in range(8))), (3, line)]
+    result = remove_repeated_passages(documents(spark, first).union(documents(spark, second).repartition(1)))
+    assert_same_rows(result.select(WORD_RESULTS), brute_force.repeated_passages(first + second, 13))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 def test_rows_without_an_id_or_with_the_same_do_not_remove_each_other(spark, remove):
     rng = random.Random(0)
