@@ -80,21 +80,28 @@ def _routed_blocks(texts: DataFrame, min_words: int, blocks_per_shard: int) -> D
 def _with_automata(blocks: DataFrame, blocks_per_shard: int) -> DataFrame:
     """Bounded lists of ``visitors``, each with the ``automaton`` of the shard they visit.
 
-    The automata are broadcast if their measured size allows it. Otherwise each is copied to just
-    the tasks among which its visitors are divided.
+    The automata are broadcast if their measured size allows it. Otherwise each is copied once for
+    each of its lists, but not more often than there are tasks. Both steps are costly for their few
+    bytes, so their partitions are not left for Spark to merge.
     """
-    reference = blocks.where("is_reference").select("shard", "doc_id", "words")
+    n_tasks = frames.shuffle_partitions(blocks.sparkSession)
+    reference = blocks.where("is_reference").select("shard", "doc_id", "words").repartition(n_tasks, "shard")
     automata = settle(reference.groupBy("shard").applyInArrow(_build_shard, "shard long, automaton binary"))
     visitors = frames.with_pieces(
         blocks.where("NOT is_reference"), ["shard"], F.lit(1), 2 * blocks_per_shard, ["doc_id", "first_word"]
     )
-    lists = visitors.groupBy("shard", "piece").agg(
-        F.collect_list(F.struct(*frames.ROW_KEY, "first_word", "words")).alias("visitors")
+    lists = (
+        visitors.withColumn("copy", F.col("piece") % n_tasks)
+        .repartition(n_tasks, "shard", "copy")
+        .groupBy("shard", "copy", "piece")
+        .agg(F.collect_list(F.struct(*frames.ROW_KEY, "first_word", "words")).alias("visitors"))
     )
     if automata.n_bytes <= broadcast_limit(blocks.sparkSession):
         return lists.join(F.broadcast(automata.rows), "shard")
-    copies = automata.rows.join(visitors.select("shard", "piece").distinct(), "shard")
-    return lists.join(copies.hint("merge"), ["shard", "piece"])
+    copies = automata.rows.join(visitors.select("shard", "n_pieces").distinct(), "shard").selectExpr(
+        "shard", "automaton", f"explode(sequence(0, least(n_pieces, {n_tasks}) - 1)) AS copy"
+    )
+    return lists.join(copies.hint("merge"), ["shard", "copy"])
 
 
 def _mark_windows(min_words: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
