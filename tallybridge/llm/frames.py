@@ -7,11 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.llm.texts import SLICE_BYTES
 from tallybridge.session import scratch_folder
 
 ROW_KEY = ("doc_id", "text_hash")
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES),
+}
 _BUCKETS_PER_TASK = 2
 
 Results = Callable[[Column], dict[str, Column]]
@@ -21,16 +25,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows as Parquet under ``spark.checkpoint.dir`` and read them back.
 
     No lost executor affects them after that, so Spark is told to release the shuffles behind them.
-    A job then needs disk for its largest step and not for the sum of its steps.
+    A job then needs disk for its largest step and not for the sum of its steps. Python is handed
+    text in small batches meanwhile.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
