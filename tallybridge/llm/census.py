@@ -58,8 +58,8 @@ class Census:
         self.n_slices = n_bytes // SLICE_BYTES + 1
         self.n_buckets = bucket_count(texts.sparkSession, n_bytes, SLICE_BYTES)
 
-    def repeats(self, mark: Marker, review: Callable[[Repeats], dict], schema: str, key_bits: int = 64) -> DataFrame:
-        """The columns that ``review`` makes of the :class:`Repeats` of each bucket.
+    def repeats(self, mark: Marker, report: Callable[[Repeats], dict], schema: str, key_bits: int = 64) -> DataFrame:
+        """The columns that ``report`` makes of the :class:`Repeats` of each bucket.
 
         ``mark`` turns texts into arrays of row numbers, in order, of places and of fingerprints.
         Fewer ``key_bits`` shrink the shuffle, at the price of a few groups that are not true repeats.
@@ -81,7 +81,7 @@ class Census:
             keys = np.ascontiguousarray(marks["key"])
             order = np.argsort(keys)
             _, sizes = runs(keys[order])
-            return pa.table(review(Repeats(marks.take(order[np.repeat(sizes > 1, sizes)]), sizes[sizes > 1])))
+            return pa.table(report(Repeats(marks.take(order[np.repeat(sizes > 1, sizes)]), sizes[sizes > 1])))
 
         # In a fixed order, a task that is run again cuts the same slices and sends the same parcels.
         parcels = map_slices(self.texts.sortWithinPartitions("doc_id"), deal, PARCELS)

@@ -26,9 +26,9 @@ from tallybridge.llm import frames
 from tallybridge.llm.texts import ALPHANUMERIC, Texts, bounds_of, list_array, map_slices, text_function
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
-_MAX_ROUNDS = 40
-_SWEEPS_PER_ROUND = 10
-_ADMITTED_PER_ROUND = 100
+_MAX_CYCLES = 40
+_SWEEPS_PER_CYCLE = 10
+_ADMITTED_PER_CYCLE = 100
 _TOLERANCE = 1e-3
 
 
@@ -150,7 +150,7 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and weights for a sparse matrix whose rows have ``ranks`` from 0 up, with none missing.
 
-    Newton steps go coordinate by coordinate over the weights in use. Between rounds, the unused
+    Newton steps go coordinate by coordinate over the weights in use. Between cycles, the unused
     weights whose gradient exceeds the penalty most are admitted. Columns that most rows have are
     centred meanwhile, or they and the thresholds would undo each other's steps.
     """
@@ -171,11 +171,11 @@ def fit_cumulative_link(
         lower, upper = (_sigmoid(cuts[ranks[rows] + side] - scores[rows]) for side in (0, 1))
         return (1 - lower - upper) @ values, (lower * (1 - lower) + upper * (1 - upper)) @ values**2 + 1e-9
 
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_CYCLES):
         pull = np.array([0 if weights[at] else abs(derivatives(at)[0]) for at in range(n_columns)])
-        admitted = [at for at in np.argsort(-pull)[:_ADMITTED_PER_ROUND] if pull[at] > penalty]
+        admitted = [at for at in np.argsort(-pull)[:_ADMITTED_PER_CYCLE] if pull[at] > penalty]
         in_use, before = [*np.flatnonzero(weights), *admitted], weights.copy()
-        for _ in range(_SWEEPS_PER_ROUND):
+        for _ in range(_SWEEPS_PER_CYCLE):
             for at in in_use:
                 slope, curvature = derivatives(at)
                 free = weights[at] - slope / curvature
