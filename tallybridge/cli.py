@@ -98,7 +98,7 @@ def _remap(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _convert_extracts(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Store the data values in a folder of CSV files called VIEW-yyyy-MM-01.csv."""
+    """Store the data values in a folder of CSV files called VIEW-yyyy-MM-01.csv, replacing their months."""
     if arguments.view:
         converted = values.convert_archive(spark, arguments.data, arguments.folder, arguments.view, arguments.output)
     else:
@@ -106,7 +106,7 @@ def _convert_extracts(spark: SparkSession, arguments: Arguments) -> DataFrame:
             spark, arguments.data, arguments.folder, arguments.month, arguments.output
         )
     table = Table(spark, f"{arguments.output}/extracted_values", "period")
-    table.replace(converted)
+    table.replace(converted, [period for (period,) in converted.select("period").distinct().collect()])
     return table.read()
 
 

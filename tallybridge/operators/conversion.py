@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.labels import or_default
-from tallybridge.operators import dimensions
+from tallybridge.operators import dimensions, scaling
 from tallybridge.operators.dimensions import Levels
 from tallybridge.operators.mapping import HELPER_MARKER, Target, published_targets, usable_mappings
 from tallybridge.operators.reports import Reports
-from tallybridge.operators.scaling import Crowd, broadcast_limit, crowd_among, crowd_size, lookup_join, settle, survey
+from tallybridge.operators.scaling import Crowd, lookup_join, settle
 from tallybridge.session import concurrently, no_rows
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.views import View, stack
@@ -80,17 +80,17 @@ def place_reports(
     spark = mapping.sparkSession
     views = views or [View("none", no_rows(spark, "district STRING, reported_month DATE"))]
     names = stack(views).where("period IS NOT NULL").select(or_default("label").alias("label"), "place", "period")
-    keys = dimensions.match_labels(survey(names, "label", *_SHUFFLE_KEYS[1:]), option_combos)
-    crowded = F.expr(f"collect_set(IF(n_rows >= {crowd_size(spark)}, kind, NULL))")
+    keys = dimensions.match_labels(scaling.key_counts(names, "label", *_SHUFFLE_KEYS[1:]), option_combos)
+    crowded = F.expr(f"collect_set(IF(n_rows >= {scaling.crowd_size(spark)}, kind, NULL))")
     (rows, targets), units, keys = concurrently(
         spark,
         [lambda: pack(views, mapping, helper_marker), lambda: settle(places), lambda: settle(keys, kinds=crowded)],
     )
 
     def crowd(kind: int, n_lookup_bytes: float = float("inf")) -> Crowd:
-        if kind not in keys.totals["kinds"] or n_lookup_bytes <= broadcast_limit(spark):
+        if kind not in keys.totals["kinds"] or n_lookup_bytes <= scaling.broadcast_limit(spark):
             return Crowd()
-        return crowd_among(keys.rows.where(F.col("kind") == kind), _SHUFFLE_KEYS[kind])
+        return scaling.crowd_among(keys.rows.where(F.col("kind") == kind), _SHUFFLE_KEYS[kind])
 
     labels = keys.bounding(keys.rows.where("kind = 0").select("label", "category_option_combo"))
     labelled = dimensions.with_option_combos(rows, labels, crowd(0, labels.n_bytes))

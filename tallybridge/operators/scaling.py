@@ -134,7 +134,7 @@ def find_crowd(rows: DataFrame, keys: Sequence[str]) -> Crowd:
     return crowd_among(sample.groupBy("key").agg((F.count("*") / fraction).alias("n_rows")), keys)
 
 
-def survey(rows: DataFrame, listed: str, *sampled: Sequence[str]) -> DataFrame:
+def key_counts(rows: DataFrame, listed: str, *sampled: Sequence[str]) -> DataFrame:
     """In one pass, every value of the column ``listed`` and the crowded values of the ``sampled`` keys.
 
     ``kind`` is 0 for the former and counts through the latter from 1. Every row has the ``key`` hash

@@ -73,7 +73,7 @@ class Catalog:
                 return view
         if name in self._table_names:
             view = View(name, self[name])
-            return view if set(view.required_columns) <= view.types.keys() else None
+            return view if view.is_convertible else None
         query = view_definition(self.spark, self.definitions, name)
         return None if query is None else View(name, self._run(query))
 
@@ -97,6 +97,8 @@ class Catalog:
         for name in named:
             if not views[name]:
                 log.warning("The mapping names the view %r, which is found nowhere", name)
+            elif not views[name].is_convertible:
+                raise ValueError(f"The view {name} lacks its place or month column")
         return [view for view in views.values() if view]
 
     @cached_property

@@ -24,9 +24,8 @@ from pyspark.sql import types as T
 
 from tallybridge.functions.expressions import quoted
 from tallybridge.operators.scaling import Crowd, lookup_join, settle
-from tallybridge.session import no_rows
 from tallybridge.sources.staging import CSV_READ_OPTIONS
-from tallybridge.sources.views import KEY_COLUMNS, View
+from tallybridge.sources.views import KEY_COLUMNS, View, month_column, place_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
@@ -63,10 +62,11 @@ def read_extracts(
 ) -> Extracts:
     """Read the files under ``path``, or just the ``picked`` ones, as the view ``name``, each by its own header.
 
-    The view gets its key columns as text and the ``measures`` as whole numbers; what a file lacks
-    is null. A declared ``schema`` says what kind of place the view has and which measures are
-    booleans or doubles. Without one the headers decide the first, and ``True`` and ``False`` count
-    in any measure. However many layouts there are, the files are parsed once, in one scan.
+    The view gets the whole place, of whatever kind, as ``district``, its month and label as text, and
+    the ``measures`` as whole numbers; what a file lacks is null. A declared ``schema`` says what kind
+    of place the view has and which measures are booleans or doubles. Without one each header decides
+    the first, and ``True`` and ``False`` count in any measure. However many layouts there are, the
+    files are parsed once, in one scan.
     """
     picked = F.lit(True) if picked is None else picked
     listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(picked).selectExpr(_FILE)
@@ -75,26 +75,27 @@ def read_extracts(
     if not headers and not schema:
         return Extracts(None, files.rows, {})
 
-    seen = set().union(*headers)
-    by_headers = T.StructType([T.StructField(key, T.StringType()) for key in KEY_COLUMNS if key in seen])
-    declared = View(name, no_rows(spark, schema or by_headers))
-    is_usable = F.size(F.array_except(F.lit(declared.required_columns), "header")) == 0
+    types = {field.name: field.dataType for field in T.StructType.fromDDL(schema)} if schema else {}
+    present = (measure for measure in measures if any(measure in header for header in headers))
+    columns, layouts = [month_column(name), "disaggregation_value", *present], []
     for header in headers:
-        if missing := [column for column in declared.required_columns if column not in header]:
+        place = place_columns(types or header)
+        if missing := [column for column in (*place, columns[0]) if column not in header]:
             log.warning("Setting aside the files of %s that have the columns %s and so lack %s", name, header, missing)
+        else:
+            positions = [header.index(column) if column in header else -1 for column in (*columns, *place)]
+            layouts.append(F.when(F.col("header") == F.lit(header), F.lit(positions)))
+    placed = files.rows.withColumn("positions", F.coalesce(*layouts, F.lit(None).cast("ARRAY<INT>")))
 
-    columns = [*declared.required_columns, "disaggregation_value", *(column for column in measures if column in seen)]
-    positions = F.array(*(F.array_position("header", F.lit(column)).cast("int") - 1 for column in columns))
-    layouts = files.bounding(files.rows.where(is_usable).select("file", positions.alias("positions")))
     fields = ", ".join(f"_c{at} STRING" for at in range(max([1, *map(len, headers)])))
     reader = spark.read.options(**{key: value for key, value in CSV_READ_OPTIONS.items() if key != "lineSep"})
     records = reader.csv(path, fields, recursiveFileLookup=True).where(picked).selectExpr(_FILE, "array(*) AS fields")
     # A file is read by one task, so its rows cannot crowd the task that joins them.
-    texts = lookup_join(records, layouts, ["file"], crowd=Crowd()).select(
-        *(F.expr(f"get(fields, positions[{at}])").alias(column) for at, column in enumerate(columns))
-    )
-    view, n_unreadable = _with_numbers(View(name, texts), declared.types if schema else {})
-    return Extracts(view, files.rows.where(~is_usable), n_unreadable)
+    records = lookup_join(records, files.bounding(placed.dropna(subset="positions")), ["file"], crowd=Crowd())
+    *values, outer, inner = (F.expr(f"get(fields, get(positions, {at}))") for at in range(len(columns) + 2))
+    place = F.when(F.size("positions") > len(columns) + 1, F.concat(outer, F.lit("."), inner)).otherwise(outer)
+    view, n_unreadable = _with_numbers(View(name, records.select(place, *values).toDF("district", *columns)), types)
+    return Extracts(view, placed.where("positions IS NULL").drop("positions"), n_unreadable)
 
 
 def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

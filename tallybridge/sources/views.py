@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
@@ -29,6 +29,17 @@ KEY_COLUMNS = (
 DEFINED_PREFIX = "sql_"
 
 
+def place_columns(columns: Collection[str]) -> list[str]:
+    """A view's columns, not a row's values, decide what kind of place it reports on."""
+    if "shehia" in columns:
+        return ["district", "shehia"]
+    return ["supervisory_area_uuid" if "supervisory_area_uuid" in columns else "district"]
+
+
+def month_column(view_name: str) -> str:
+    return "issued_month" if "referral" in view_name else "reported_month"
+
+
 @dataclass(frozen=True)
 class View:
     """A named batch or stream of rows, each with a place, a month, a label and measures."""
@@ -46,19 +57,16 @@ class View:
 
     @property
     def month_column(self) -> str:
-        return "issued_month" if "referral" in self.name else "reported_month"
+        return month_column(self.name)
 
     @property
     def place_columns(self) -> list[str]:
-        """The view's columns, not a row's values, decide what kind of place it reports on."""
-        if "shehia" in self.types:
-            return ["district", "shehia"]
-        return ["supervisory_area_uuid" if "supervisory_area_uuid" in self.types else "district"]
+        return place_columns(self.types)
 
     @property
-    def required_columns(self) -> list[str]:
-        """The columns without which the view cannot be converted."""
-        return [*self.place_columns, self.month_column]
+    def is_convertible(self) -> bool:
+        """Whether the view has its place and month columns."""
+        return {*self.place_columns, self.month_column} <= self.types.keys()
 
     @property
     def place(self) -> Column:

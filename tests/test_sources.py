@@ -180,7 +180,7 @@ def test_a_folder_written_by_pandas_gives_the_values_of_its_source(any_session,
         for month in (MARCH, APRIL):
             view.extract(month).rows.toPandas().to_csv(folder / f"{view.name}-{month}.csv", index=False)
     (folder / "unmapped-2023-04-01.csv").write_text("district,reported_month,n_visits\nNA,2023-04-01,1\n")
-    (folder / "ward_visits-2023-05-01.csv").write_text("district,reported_month,n_visits\nNA,2023-05-01,1\n")
+    (folder / "ward_visits-2023-05-01.csv").write_text("shehia,reported_month,n_visits\nMji,2023-05-01,1\n")
 
     converted = values.convert_extract_folder(any_session, small_data, str(folder), output=str(tmp_path))
     assert_same_rows(converted, data_values(reports_of(catalog, [MARCH, APRIL])))
