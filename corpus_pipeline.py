@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or no language more likely than not, and fill in a missing ``lang``.
 
-    If no document is labelled there is nothing to judge by, and only texts without a letter go.
+    If no document is labelled there is nothing to go by, and only texts without a letter go.
     """
     model = fit_languages(docs, read_vocabulary())
     if not model.languages:

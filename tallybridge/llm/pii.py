@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.llm import frames
 from tallybridge.llm.frames import ROW_KEY
+from tallybridge.operators.scaling import lookup_join
 
 _LETTER = r"[\p{L}\p{M}]"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
@@ -73,15 +74,15 @@ BASE_KINDS = {
 
 
 def sanitise(
-    docs: DataFrame, names: Sequence[str] = (), max_disclosure: float = 0.9, min_texts: int = 3, reach: int = 200
+    docs: DataFrame, names: Sequence[str] = (), max_disclosure: float = 0.9, min_texts: int = 1, reach: int = 200
 ) -> DataFrame:
     """Mask personal data, and generalise or remove the terms that disclose it.
 
     ``names`` are further entities to protect, as whole words in any case. A term counts as seen with
     an entity if it lies within ``reach`` characters of it. It discloses the entity if that happens
-    in ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. Throughout every
-    document that mentions the entity, such a term is cut down to its first letters if those are
-    common enough to be safe, and is otherwise removed. Other documents are left alone.
+    in at least ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. Throughout
+    every document that mentions the entity, such a term is cut down to its first letters if those
+    are common enough to be safe, and is otherwise removed. Other documents are left alone.
 
     Adds ``sanitised_text`` and ``pii_spans``, with the ``kind``, ``start``, ``end`` (code points, end
     exclusive) and ``replacement`` of each find. They are ordered by kind, as in :data:`BASE_KINDS`
@@ -123,25 +124,37 @@ def _holders(texts: DataFrame, kinds: dict[str, Kind]) -> DataFrame:
     return frames.store(holders.agg(F.first("text").alias("text"), F.count("*").alias("copies")), "holders")
 
 
-def _located(rows: DataFrame, pattern: Column, *group: str) -> DataFrame:
-    """A row per ``match`` in the ``text``, with its ``start`` and ``end``, from the lengths of all before it."""
-    gaps = F.transform(F.split("text", pattern), lambda gap: F.length(gap))
-    matches = F.arrays_zip(F.regexp_extract_all("text", pattern, 0).alias("match"), gaps.alias("gap"))
-    each = rows.select("*", F.posexplode(matches).alias("number", "found")).drop("text")
-    each = each.select("*", "found.match", "found.gap").drop("found").where("match IS NOT NULL")
-    end = F.sum(F.col("gap") + F.length("match")).over(Window.partitionBy(*ROW_KEY, *group).orderBy("number"))
-    return each.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
+def _located(rows: DataFrame, patterns: dict[str, str], *more: Column | str) -> DataFrame:
+    """The ``kind``, ``start`` and ``end`` of each match in the ``text``, and ``more`` columns that may read ``match``.
+
+    Positions are sums of the lengths of all before. Texts are dealt before they fall into matches.
+    """
+    kinds = F.create_map(*(F.lit(part) for entry in patterns.items() for part in entry))
+    gaps = F.transform(F.split("text", F.col("pattern")), lambda gap: F.length(gap))
+    matches = F.arrays_zip(F.regexp_extract_all("text", F.col("pattern"), 0).alias("match"), gaps.alias("gap"))
+    so_far = Window.partitionBy(*ROW_KEY, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.repartition(*ROW_KEY)
+        .select("*", F.explode(kinds).alias("kind", "pattern"))
+        .withColumn("matches", matches)
+        .select("*", F.posexplode_outer("matches").alias("number", "found"))
+        .withColumn("match", F.col("found.match"))
+        .where("match IS NOT NULL")
+        .select(*ROW_KEY, "kind", "number", "found.gap", F.length("match").alias("length"), *more)
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+        .withColumn("start", F.col("end") - F.col("length"))
+        .drop("number", "gap", "length")
+    )
 
 
 def _mentions(holders: DataFrame, kinds: dict[str, Kind]) -> DataFrame:
-    patterns = F.create_map(*(F.lit(value) for name, kind in kinds.items() for value in (name, kind.pattern)))
-    located = _located(holders.select("*", F.explode(patterns).alias("kind", "pattern")), F.col("pattern"), "kind")
     match = F.col("match")
     values = (
         F.when((F.col("kind") == name) & kind.is_valid(match), kind.canonical(match)) for name, kind in kinds.items()
     )
     entity = F.concat("kind", F.lit(":"), F.coalesce(*values)).alias("entity")
-    return located.select(*ROW_KEY, "copies", "kind", "start", "end", entity).where("entity IS NOT NULL")
+    patterns = {name: kind.pattern for name, kind in kinds.items()}
+    return _located(holders, patterns, "copies", entity).dropna(subset="entity")
 
 
 def _co_occurrences(holders: DataFrame, mentions: DataFrame, min_texts: int, reach: int) -> DataFrame:
@@ -189,21 +202,25 @@ def _disclosing_terms(pairs: DataFrame, texts: DataFrame, max_disclosure: float)
 
 def _term_spans(holders: DataFrame, mentions: DataFrame, disclosing: DataFrame) -> DataFrame:
     """Every occurrence of a term in a document that mentions an entity it discloses."""
-    exposed = mentions.join(disclosing, "entity", "left_semi").groupBy(*ROW_KEY)
-    exposed = _with_entries(holders, exposed.agg(F.collect_set("entity").alias("entities")))
-    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0)))
+    row = F.struct(*ROW_KEY).alias("row")
+    exposed = _with_entries(holders, mentions.join(disclosing, "entity", "semi").select(*ROW_KEY).distinct())
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0))).alias("match")
     generalised = F.when(F.every(F.col("stem").isNotNull()), F.concat(F.max("stem"), F.lit("*")))
     replacements = (
-        exposed.select(*ROW_KEY, "entities", words.alias("match"))
-        .withColumn("term", F.lower("match"))
-        .join(disclosing, "term")
-        .where("array_contains(entities, entity)")
-        .groupBy(F.struct(*ROW_KEY).alias("row"), "match")
+        lookup_join(exposed.select(row, words).withColumn("term", F.lower("match")), disclosing, ["term"])
+        .join(mentions.select(row, "entity"), ["row", "entity"], "semi")
+        .repartition("row")
+        .groupBy("row", "match")
         .agg(F.coalesce(generalised, F.lit("[REMOVED]")).alias("replacement"))
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("replacements"))
+    )
+    spans = _located(
+        _with_entries(holders, replacements.select("row.*", "replacements")),
+        {"term": f"{_LETTER}+"},
+        F.try_element_at("replacements", "match").alias("replacement"),
     )
-    located = _located(exposed.select(*ROW_KEY, "text"), F.lit(f"{_LETTER}+")).withColumn("row", F.struct(*ROW_KEY))
-    spans = located.join(replacements, ["row", "match"])
-    return spans.selectExpr(*ROW_KEY, "'term' AS kind", "start", "end", "replacement")
+    return spans.dropna(subset="replacement")
 
 
 def _with_entries(holders: DataFrame, entries: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def test_overlaps_and_very_long_runs_are_masked(spark):
         "call +4222222222222 now": "call [PHONE] now",
         f"{long_runs}z@y{'.x' * 50_000}": f"{long_runs}[EMAIL]",
     }
-    result = sanitised(spark, list(enumerate(expected)))
+    result = sanitised(spark, list(enumerate(expected)), min_texts=2)
     assert {text: row.sanitised_text for (_, text), row in result.items()} == expected
 
 
@@ -46,7 +46,7 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     copies = [(300 + n, "Zzyzx has 10.1.1.1") for n in range(4)]
     named = [(400 + n, f"the Ulm Clinic treats jabberwocky {n}") for n in range(3)]
     bystander = (500, "Qwyx alone")
-    result = sanitised(spark, [*rows, *telling, *copies, *named, bystander], names=["ulm clinic"])
+    result = sanitised(spark, [*rows, *telling, *copies, *named, bystander], names=["ulm clinic"], min_texts=2)
 
     assert result[telling[0]].sanitised_text == f"Write to [REMOVED] mar*, [EMAIL], 0{'.' * 300} [REMOVED]"
     first_spans = [span[:3] for span in result[telling[0]].pii_spans[:3]]
@@ -54,3 +54,10 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert result[copies[0]].sanitised_text == "Zzyzx has [IP]"
     assert result[named[0]].sanitised_text == "the [NAME] [REMOVED] [REMOVED] 0"
     assert all(result[row].sanitised_text == row[1] for row in [*rows, bystander])
+
+
+def test_one_mention_is_enough_to_lose_a_rare_word_nearby(spark):
+    rows = [(number, f"ask the clerk at desk {number}") for number in range(50)]
+    mention = (50, f"Quibbler {'. ' * 200}ask the clerk Ozymandra at 10.1.1.1")
+    expected = f"Quibbler {'. ' * 200}ask the clerk [REMOVED] at [IP]"
+    assert sanitised(spark, [*rows, mention])[mention].sanitised_text == expected

@@ -87,7 +87,7 @@ def test_repeated_passages(spark, small_data, texts):
 
 def test_contamination(spark, small_data, texts):
     judged = brute_force.contamination(texts, stored(small_data, "benchmark", "item_id", "text"), 13)
-    expected = [(*counts, len(items), sha256(",".join(items)), verdict) for *counts, items, verdict in judged]
+    expected = [(*counts, len(items), sha256(",".join(items)), flag) for *counts, items, flag in judged]
     assert_same_rows(queries.benchmark_contamination(spark, small_data), expected)
 
 
