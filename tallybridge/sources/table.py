@@ -19,6 +19,7 @@ import dataclasses
 import json
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
@@ -36,6 +37,7 @@ _COMMITS = "_commits"
 _SUPERSEDED = "_superseded"
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PIECES_PER_PARTITION = 4
+_MAX_FOLDERS = 100
 
 
 def arranged(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -130,27 +132,37 @@ class Table:
             self._shelve(commit)
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Add rows, which may lack some of the table's columns or bring new ones."""
+        """Add rows, which may lack some of the table's columns or bring new ones.
+
+        A partition that has gathered too many folders is then rewritten as one.
+        """
         commit = self._last_commit()
         commit.add(rows.schema, self._write(rows, commit))
         known = _from_text(commit.schema) if commit.schema else StructType()
         added = [column for column in rows.schema if column.name not in known.names]
         self._commit(commit, StructType([*known, *added]), mark)
+        n_folders = Counter(name for stored in commit.folders.values() for name in stored for _ in stored[name])
+        if scattered := [name for name, count in n_folders.items() if count > _MAX_FOLDERS]:
+            self.as_arranged().replace(self.read(scattered), scattered)
 
     def advance(self, mark: int) -> None:
         """Commit a progress mark without changing any row."""
         self._commit(self._last_commit(), None, mark)
 
     def _shelve(self, commit: _Commit) -> None:
-        """Take the folders of replaced and unfinished writes out of readers' sight."""
+        """Take earlier commits, and the folders of replaced and unfinished writes, out of readers' sight."""
         live = {folder for stored in commit.folders.values() for folders in stored.values() for folder in folders}
-        for write in (name for name in self.folder.names() if name.startswith("write=")):
-            for folder in set(self._folders_of(write).values()) - live:
-                self.folder.make(posixpath.dirname(f"{_SUPERSEDED}/{folder}"))
-                self.folder.move(folder, f"{_SUPERSEDED}/{folder}")
+        writes = (name for name in self.folder.names() if name.startswith("write="))
+        replaced = {folder for write in writes for folder in self._folders_of(write).values()} - live
+        for name in [*replaced, *(f"{_COMMITS}/{name}" for name in self._commit_names()[:-1])]:
+            self.folder.make(posixpath.dirname(f"{_SUPERSEDED}/{name}"))
+            self.folder.move(name, f"{_SUPERSEDED}/{name}")
+
+    def _commit_names(self) -> list[str]:
+        return [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
 
     def _last_commit(self) -> _Commit:
-        names = [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
+        names = self._commit_names()
         if not names:
             return _Commit()
         return _Commit(**json.loads(self.folder.read_text(f"{_COMMITS}/{names[-1]}")))
