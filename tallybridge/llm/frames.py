@@ -21,7 +21,7 @@ _BUCKETS_PER_TASK = 2
 Results = Callable[[Column], dict[str, Column]]
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write the rows as Parquet under ``spark.checkpoint.dir`` and read them back.
 
     No lost executor affects them after that, so Spark is told to release the shuffles behind them.
@@ -34,7 +34,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     try:
         for name, value in _WHILE_STORING.items():
             spark.conf.set(name, value)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)

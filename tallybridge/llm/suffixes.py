@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallybridge.llm import frames
 from tallybridge.llm.census import Census, Repeats
@@ -36,11 +37,16 @@ from tallybridge.llm.texts import (
 )
 from tallybridge.operators.scaling import crowd_size
 
-# Where a segment starts in its text, how many windows it has, and where its anchor lies in the first.
-_PLACE = np.dtype([("start", "<u4"), ("n_windows", "<u2"), ("anchor_at", "<u2")])
-_SEGMENTS = "doc_id long, text_hash long, start long, n_windows long, anchor long, anchor_at long, bytes binary"
+# Where a segment's anchor lies in its first window, how many windows it has, and where it starts in
+# its text. Read as one number, places sort by their start.
+_PLACE = np.dtype([("anchor_at", "<u2"), ("n_windows", "<u2"), ("start", "<u4")])
+_SEGMENTS = pa.schema(
+    dict.fromkeys(["doc_id", "text_hash", "start", "n_windows", "anchor", "anchor_at"], pa.int64())
+    | {"bytes": pa.binary()}
+)
 _REMOVALS = "doc_id long, text_hash long, start long, end long"
 _SEGMENTS_PER_BUCKET = 20_000
+_SEGMENTS_AT_ONCE = 200_000
 _WINDOWS_AT_ONCE = 1 << 15
 _LEAST_CROWD = 1_000
 _MAX_CROWDED_ANCHORS = 250_000
@@ -76,12 +82,11 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     n_segments = shared.count()
     crowded = spark.sparkContext.broadcast(_crowded_anchors(shared, n_segments))
 
-    places = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    segments = map_slices(
-        texts.join(places, "doc_id").sortWithinPartitions("doc_id"),
-        lambda batch: _cut_segments(batch, length, crowded.value),
-        _SEGMENTS,
-    )
+    places = shared.repartition("doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    # Stored, the texts free their shuffle before that of the segments, and a repeated task cuts the same slices.
+    placed = frames.store(texts.join(places, "doc_id"), "placed-texts", compression="zstd")
+    schema = from_arrow_schema(_SEGMENTS)
+    segments = map_slices(placed, lambda batch: _cut_segments(batch, length, crowded.value), schema)
     bucket = F.pmod("anchor", F.lit(frames.bucket_count(spark, n_segments, _SEGMENTS_PER_BUCKET)))
     removals = (
         segments.withColumn("bucket", bucket)
@@ -116,8 +121,9 @@ def _mark_segments(length: int, column: pa.Array) -> tuple[np.ndarray, np.ndarra
     n_windows = np.minimum(np.diff(starts, append=len(anchors)), texts.bounds[row + 1] - length + 1 - starts)
     starts, row, n_windows = (values[n_windows > 0] for values in (starts, row, n_windows))
     anchors = anchors[starts].astype(np.int64)
-    places = np.rec.fromarrays([starts - texts.bounds[row], n_windows, anchors - starts], dtype=_PLACE)
-    return row, np.asarray(places).view(np.int64), texts.hashes(anchors, anchors + width)
+    places = np.empty(len(starts), _PLACE)
+    places["start"], places["n_windows"], places["anchor_at"] = starts - texts.bounds[row], n_windows, anchors - starts
+    return row, places.view(np.int64), texts.hashes(anchors, anchors + width)
 
 
 def _anchor_positions(texts: Texts, first: int, n_windows: int, length: int) -> np.ndarray:
@@ -149,34 +155,44 @@ def _shared_segments(repeats: Repeats) -> dict:
 def _cut_segments(batch: pa.RecordBatch, length: int, crowded: np.ndarray) -> pa.RecordBatch:
     """The shared segments with their bytes, ready to be dealt by ``anchor``.
 
-    A copy of an earlier segment of the slice is known to go, and travels without bytes. A segment
-    with a crowded anchor falls into single windows, each anchored by all its bytes.
+    Copies of earlier segments of the slice are known to go, so a run of them travels as one row
+    without bytes. A segment with a crowded anchor falls into single windows, each anchored by all
+    its bytes.
     """
-    texts = Texts(batch["text"])
-    places = batch["places"].flatten().to_numpy().view(_PLACE)
-    row = pc.list_parent_indices(batch["places"]).to_numpy()
-    start, n_windows, anchor_at = (places[name].astype(np.int64) for name in _PLACE.names)
+    texts, doc_ids, text_hashes = Texts(batch["text"]), batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
+
+    def segments(
+        at: np.ndarray, n_windows: np.ndarray, anchor_at: np.ndarray | None = None, width: int = length
+    ) -> pa.RecordBatch:
+        row = np.searchsorted(texts.bounds, at, "right") - 1
+        start = at - texts.bounds[row]
+        if anchor_at is None:
+            anchor, content = mix(doc_ids[row] ^ start << 32), pa.nulls(len(at), pa.binary())
+            anchor_at = np.zeros_like(at)
+        else:
+            anchor = texts.hashes(at + anchor_at, at + anchor_at + width)
+            content = texts.excerpts(at, at + n_windows + length - 1)
+        columns = doc_ids[row], text_hashes[row], start, n_windows, anchor.view(np.int64), anchor_at, content
+        return pa.record_batch(list(columns), schema=_SEGMENTS)
+
+    places, row = batch["places"].flatten().to_numpy().view(_PLACE), pc.list_parent_indices(batch["places"]).to_numpy()
+    starts = texts.bounds[row] + places["start"]
     # Rows that share an id get each other's places, which may lie outside their own text.
-    fits = start + n_windows + length - 1 <= np.diff(texts.bounds)[row]
-    row, start, n_windows, anchor_at = (values[fits] for values in (row, start, n_windows, anchor_at))
-    doc_ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
-
-    def segments(row, start, n_windows, anchor_at, anchor_bytes) -> pa.RecordBatch:
-        at = texts.bounds[row] + start
-        anchor = texts.hashes(at + anchor_at, at + anchor_at + anchor_bytes).view(np.int64)
-        identity = {"doc_id": doc_ids[row], "text_hash": text_hashes[row], "start": start, "n_windows": n_windows}
-        content = texts.excerpts(at, at + n_windows + length - 1)
-        return pa.record_batch(identity | {"anchor": anchor, "anchor_at": anchor_at, "bytes": content})
-
-    whole = segments(row, start, n_windows, anchor_at, _anchor_bytes(length))
-    is_copy = _later_copies(whole)
-    is_crowded = np.isin(whole["anchor"].to_numpy(), crowded) & ~is_copy
-    owner, step = ragged(n_windows * is_crowded)
-    singles = segments(row[owner], start[owner] + step, np.ones_like(step), np.zeros_like(step), length)
-    copies = dict(zip(whole.column_names, whole.filter(is_copy).columns))
-    copies["anchor"] = mix(doc_ids[row[is_copy]] ^ start[is_copy] << 32).view(np.int64)
-    copies["bytes"] = pa.nulls(is_copy.sum(), pa.binary())
-    return pa.concat_batches([whole.filter(~is_copy & ~is_crowded), singles, pa.record_batch(copies)])
+    fitting = np.flatnonzero(starts + places["n_windows"] + length - 1 <= texts.bounds[row + 1])
+    parts = []
+    for some in np.array_split(fitting, len(fitting) // _SEGMENTS_AT_ONCE + 1):
+        at, n_windows = starts[some], places["n_windows"][some].astype(np.int64)
+        whole = segments(at, n_windows, places["anchor_at"][some].astype(np.int64), _anchor_bytes(length))
+        is_copy = _later_copies(whole)
+        is_crowded = np.isin(whole["anchor"].to_numpy(), crowded) & ~is_copy
+        owner, step = ragged(n_windows * is_crowded)
+        firsts, _ = runs(at[is_copy] - bounds_of(n_windows[is_copy])[:-1])
+        parts += [
+            whole.filter(~is_copy & ~is_crowded),
+            segments(at[owner] + step, np.ones_like(step), np.zeros_like(step)),
+            segments(at[is_copy][firsts], np.add.reduceat(n_windows[is_copy], firsts)),
+        ]
+    return pa.concat_batches(parts)
 
 
 def _corpus_order(segments: pa.RecordBatch) -> np.ndarray:
