@@ -157,6 +157,8 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]
         for batch in batches:
             for part in slices(batch["text"]):
                 yield work(batch[part])
+        # The worker may now sit idle beside the JVM for long, and should not hold on to its buffers.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(each_slice, schema)
 
@@ -166,6 +168,7 @@ def text_function(work: Callable[..., dict], schema: str) -> Callable[..., Colum
 
     def each_slice(*columns: pa.Array) -> pa.Array:
         parts = [work(*(column[part] for column in columns)) for part in slices(columns[0])]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
     # Otherwise the optimizer copies the call into every filter on its result.
