@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallybridge.llm.frames import shuffle_partitions
 from tallybridge.operators.scaling import lookup_join
 
 PAGE_URN = "urn:tallybridge:page:"
@@ -43,6 +44,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
+_BYTES_PER_TASK = 128 << 20
 _BATCH_ROWS = 10_000
 
 _ARCHIVES = pa.schema({"path": pa.string(), "n_records": pa.int64()})
@@ -136,8 +138,11 @@ def read_records(index: DataFrame) -> DataFrame:
                         records, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    ranges = index.select(_LOCATION.names).repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
-    return ranges.mapInArrow(read, from_arrow_schema(_RECORDS))
+    # Left to itself, Spark would size the tasks by the index rows and not by the records behind them.
+    n_bytes = index.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(n_bytes // _BYTES_PER_TASK + 1, shuffle_partitions(index.sparkSession))
+    ranges = index.select(_LOCATION.names).repartitionByRange(n_tasks, "path", "offset")
+    return ranges.sortWithinPartitions("path", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _manifest(files: DataFrame, folder: str) -> DataFrame:
