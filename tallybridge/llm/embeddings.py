@@ -67,7 +67,8 @@ def near_duplicate_vectors(
         .where("digest IS NOT NULL")
     )
     distinct = frames.store(distinct, "distinct-vectors")
-    classes = classify(distinct.select("node", "digest", "copies"), _tallies(distinct, threshold, search))
+    nodes = distinct.selectExpr("node", "digest", "copies - 1 AS n_inner")
+    classes = classify(nodes, _tallies(distinct, threshold, search))
 
     def results(found: Column) -> dict[str, Column]:
         component = F.coalesce(found.component_id, node)

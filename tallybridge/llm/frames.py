@@ -50,13 +50,18 @@ def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     return max(total // per_bucket + 1, _BUCKETS_PER_TASK * shuffle_partitions(spark))
 
 
-def with_pieces(rows: DataFrame, keys: Sequence[str], weight: Column, limit: int, by: Sequence[str]) -> DataFrame:
+def with_pieces(
+    rows: DataFrame, keys: Sequence[str], weight: Column, limit: int, by: Sequence[str], growth: int = 1
+) -> DataFrame:
     """Cut each key's rows, by a hash of the ``by`` columns, into ``n_pieces`` that weigh about ``limit`` at most.
 
+    Once a key has ``growth`` pieces, they grow to as many times the limit before there are more.
     The totals get a shuffle of their own, because adaptive execution splits the hot keys of a join
     only if nothing else relies on how its sides are partitioned.
     """
-    totals = rows.groupBy(F.struct(*keys).alias("key")).agg(F.ceil(F.sum(weight) / limit).alias("n_pieces"))
+    n_limits = F.sum(weight) / limit
+    n_pieces = F.ceil(F.greatest(F.least(n_limits, F.lit(growth)), n_limits / growth))
+    totals = rows.groupBy(F.struct(*keys).alias("key")).agg(n_pieces.alias("n_pieces"))
     counted = rows.join(totals.select("key.*", "n_pieces"), list(keys))
     return counted.withColumn("piece", F.pmod(F.xxhash64(*by), F.col("n_pieces")))
 

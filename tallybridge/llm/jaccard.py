@@ -7,18 +7,21 @@ Learning-based Exact Set Similarity Search (2021). How documents are grouped aff
 work alone, never the result.
 
 Shingles are compared by 64-bit hashes. Those that only one document has can match nothing and get
-no row in the matrix; they only count towards the size of the set.
+no row in the matrix; they only count towards the size of the set. Sets of one size that differ in
+nothing else have the same links, and are compared as one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -46,7 +49,10 @@ _PROFILES = pa.schema(
 )
 _SPARE_PROBES = 8
 # What a document weighs besides its shingles, so that a group of tiny ones stays small too.
-_DOCUMENT_WEIGHT = 256
+_DOCUMENT_WEIGHT = 512
+# All groups of a flood of near copies open each other, so it gets larger groups before it gets more.
+_GROWTH = 12
+_QUERIES_AT_ONCE = 1024
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -57,7 +63,7 @@ def jaccard_join(
 
     Words are what lies between ASCII white space, with A to Z in lower case. Adds ``n_shingles``,
     ``component_id``, the least id that links lead to, and ``n_links``, the number of other rows
-    linked directly. Equal sets are compared once, and pairs never leave the task that finds them.
+    linked directly. Pairs are counted, and never leave the task that finds them.
     ``group_shingles`` sizes the groups and changes no result.
 
     A text with too few words has one shingle, all of them. A text that is null or has no words, and
@@ -72,12 +78,15 @@ def jaccard_join(
     members = _grouped_sets(profiles, group_shingles)
     tiles = _tiles(members, _qualifying_groups(members), group_shingles)
     tallies = tiles.groupBy("group", "piece").applyInArrow(lambda tile: _compare(tile, least), TALLIES)
-    classes = classify(members.select("node", "digest", "copies"), frames.store(tallies, "tallies"))
+    are_linked = _is_link(F.size("tokens").cast("long"), 2 * F.col("n_shingles"), least)
+    nodes = members.select("node", "digest", F.when(are_linked, F.col("copies") - 1).otherwise(0).alias("n_inner"))
+    classes = classify(nodes, frames.store(tallies, "tallies"))
 
-    sets = profiles.groupBy(*frames.ROW_KEY).agg(F.max("n_shingles").alias("n_shingles"), F.max("digest").alias("digest"))
+    sets = profiles.select(*frames.ROW_KEY, "n_shingles", "digest").distinct()
+    searched = sets.where("digest IS NOT NULL").join(classes, "digest", "left")
     return frames.attach(
         docs,
-        sets.join(classes, (sets.digest == classes.digest) & sets.doc_id.isNotNull(), "left").drop("digest"),
+        searched.unionByName(sets.where("digest IS NULL"), allowMissingColumns=True),
         lambda found: {
             "n_shingles": found.n_shingles,
             "component_id": F.coalesce(found.component_id, found.doc_id),
@@ -87,7 +96,7 @@ def jaccard_join(
 
 
 def _profiles(texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    """Every row's set size and digest, and the shared shingles of those that share enough to have a link."""
+    """Every row's set size, and the search plans of those that share enough shingles to have a link."""
     census = Census(texts)
     parcels = census.repeats(
         partial(_mark_shingles, shingle_words), partial(_deal_levels, census.n_slices, census.n_buckets), PARCELS, 40
@@ -99,7 +108,7 @@ def _profiles(texts: DataFrame, shingle_words: int, least: Fraction) -> DataFram
 
 
 def _grouped_sets(profiles: DataFrame, group_shingles: int) -> DataFrame:
-    """One ``node`` per distinct set that may have a link, with its number of ``copies`` and its ``group``."""
+    """One ``node`` per digest of a set that may have a link, with its number of ``copies`` and its ``group``."""
     sets = (
         profiles.where("label IS NOT NULL")
         .groupBy("digest")
@@ -111,7 +120,7 @@ def _grouped_sets(profiles: DataFrame, group_shingles: int) -> DataFrame:
         )
     )
     weight = F.col("set.n_shingles") + _DOCUMENT_WEIGHT
-    pieces = frames.with_pieces(sets, ["label"], weight, group_shingles, ["digest"])
+    pieces = frames.with_pieces(sets, ["label"], weight, group_shingles, ["digest"], _GROWTH)
     members = pieces.select("digest", "node", "copies", F.xxhash64("label", "piece").alias("group"), "set.*")
     return frames.store(members, "grouped-sets")
 
@@ -141,13 +150,13 @@ def _tiles(members: DataFrame, opened: DataFrame, group_shingles: int) -> DataFr
     """Units of comparison: each group by itself, and together with each bounded piece of its visitors."""
     columns = ["node", "copies", "n_shingles", "tokens"]
     weight = F.expr(f"aggregate(visitors, 0L, (total, set) -> total + set.n_shingles + {_DOCUMENT_WEIGHT})")
-    pieces = frames.with_pieces(opened, ["group"], weight, group_shingles, ["own"])
-    visitors = pieces.selectExpr("group", "piece", "explode(visitors.digest) AS digest").join(members.drop("group"), "digest")
+    pieces = frames.with_pieces(opened, ["group"], weight, group_shingles, ["own"], _GROWTH)
+    visitors = pieces.selectExpr("group", "piece", "explode(visitors.digest) AS digest")
     hosts = members.join(pieces.select("group", "piece").distinct(), "group")
     return (
         members.selectExpr("group", "-1L AS piece", "false AS is_visitor", *columns)
         .union(hosts.selectExpr("group", "piece", "false", *columns))
-        .union(visitors.selectExpr("group", "piece", "true", *columns))
+        .union(visitors.join(members.drop("group"), "digest").selectExpr("group", "piece", "true", *columns))
     )
 
 
@@ -197,10 +206,12 @@ def _profile_slice(shingle_words: int, least: Fraction, batch: pa.RecordBatch) -
     profiles = batch.select(["doc_id", "text_hash", "levels"]).to_pylist()
     for profile, tokens in zip(profiles, np.split(hashes.view(np.int64), bounds_of(counts)[1:-1])):
         levels = np.frombuffer(profile["levels"] or b"", np.uint8)[: len(tokens)]
-        profile |= {"n_shingles": len(tokens), "digest": hashlib.sha256(tokens).digest()[:16]}
+        profile["n_shingles"] = len(tokens)
         may_miss = np.count_nonzero(levels) - math.ceil(least * len(tokens))
         if len(tokens) and may_miss >= 0:
-            profile |= _search_plan(tokens[: len(levels)][levels > 0], levels[levels > 0], may_miss)
+            shared = tokens[: len(levels)][levels > 0]
+            profile["digest"] = hashlib.sha256(np.append(shared, len(tokens))).digest()[:16]
+            profile |= _search_plan(shared, levels[levels > 0], may_miss)
     return pa.RecordBatch.from_pylist(profiles, _PROFILES)
 
 
@@ -218,31 +229,42 @@ def _search_plan(tokens: np.ndarray, levels: np.ndarray, may_miss: int) -> dict:
     return {"label": label, "tokens": tokens, "n_probes": n_probes, "hits_needed": n_probes - may_miss}
 
 
+def _is_link(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, least: Fraction) -> Column | np.ndarray:
+    return overlap * (least.denominator + least.numerator) >= both_sizes * least.numerator
+
+
 def _compare(tile: pa.Table, least: Fraction) -> pa.Table:
     """Tally the links from a tile's visitors to its members or, if it has no visitors, among the members."""
     is_visitor, sizes = tile["is_visitor"].to_numpy(), tile["n_shingles"].to_numpy()
     members = np.flatnonzero(~is_visitor)
-    queries = np.flatnonzero(is_visitor) if is_visitor.any() else members
+    queries = np.flatnonzero(is_visitor) if is_visitor.any() else members[:-1]
+    sets = tile["tokens"].combine_chunks()
+    row, (token, _) = pc.list_parent_indices(sets).to_numpy(), pd.factorize(sets.flatten().to_numpy())
+    is_shared = np.bincount(token) > 1
+    row, column = row[is_shared[token]], (np.cumsum(is_shared) - 1)[token[is_shared[token]]]
+
     tally = Tally(tile["node"].to_numpy(), tile["copies"].to_numpy())
-    if len(tile) > 1:
-        overlaps = _overlaps(tile["tokens"].combine_chunks(), queries, members)
-        unions = sizes[queries, None] + sizes[members] - overlaps
-        linked = overlaps * least.denominator >= unions * least.numerator
-        a, b = np.nonzero(linked if is_visitor.any() else np.triu(linked, 1))
-        tally.add(queries[a], members[b])
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        block = queries[first : first + _QUERIES_AT_ONCE]
+        linked = _is_link(_overlaps(row, column, block, members), sizes[block, None] + sizes[members], least)
+        a, b = np.nonzero(linked & (is_visitor[block, None] | (block[:, None] < members)))
+        tally.add(block[a], members[b])
     return pa.table(tally.columns())
 
 
-def _overlaps(sets: pa.Array, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """The sizes of the intersections of two lists of the sets, as products of their incidence matrices."""
-    row = pc.list_parent_indices(sets).to_numpy()
-    _, token, n_holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = n_holders > 1
-    row, column = row[is_shared[token]], (np.cumsum(is_shared) - 1)[token[is_shared[token]]]
+def _overlaps(row: np.ndarray, column: np.ndarray, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """How many columns each two of two ascending lists of rows share, as a product of incidence matrices."""
+
+    def incidence(rows: np.ndarray) -> Iterator[np.ndarray]:
+        is_own = np.isin(row, rows)
+        at, columns, n_columns = np.searchsorted(rows, row[is_own]), column[is_own], column.max(initial=-1) + 1
+        for first in range(0, n_columns, _COLUMNS_AT_ONCE):
+            part = np.zeros((len(rows), min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
+            inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
+            part[at[inside], columns[inside] - first] = 1
+            yield part
+
     overlaps = np.zeros((len(queries), len(members)), np.int64)
-    for first in range(0, n_columns := is_shared.sum(), _COLUMNS_AT_ONCE):
-        incidence = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
-        inside = (column >= first) & (column < first + _COLUMNS_AT_ONCE)
-        incidence[row[inside], column[inside] - first] = 1
-        overlaps += (incidence[queries] @ incidence[members].T).astype(np.int64)
+    for left, right in zip(incidence(queries), incidence(members)):
+        overlaps += (left @ right.T).astype(np.int32)
     return overlaps

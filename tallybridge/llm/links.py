@@ -26,7 +26,7 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Tally:
     """The links that one task finds, boiled down to a count and one link per node.
 
-    A node stands for ``copies`` identical rows. Every pair must be added once, in one task only.
+    A node stands for ``copies`` rows with the same links. Every pair must be added once, in one task.
     """
 
     def __init__(self, nodes: np.ndarray, copies: np.ndarray):
@@ -49,14 +49,15 @@ class Tally:
 
 
 def classify(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """For nodes with a ``digest`` and a number of ``copies``: each digest's ``component_id`` and ``n_links``."""
+    """The ``component_id`` and ``n_links`` of the rows with each ``digest``, if they have any link.
+
+    Every node has a digest, and ``n_inner`` links from each of its rows to its others.
+    """
     components = connected_components(tallies.selectExpr("node AS a", "root AS b"))
     counts = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = (
         nodes.join(components, "node", "left")
         .join(counts, "node", "left")
-        .selectExpr(
-            "digest", "coalesce(component, node) AS component_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
-        )
+        .selectExpr("digest", "coalesce(component, node) AS component_id", "coalesce(n_links, 0) + n_inner AS n_links")
     )
-    return store(classes, "classes")
+    return store(classes.where("n_links > 0"), "classes")

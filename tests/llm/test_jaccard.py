@@ -24,3 +24,11 @@ def test_ties_repeated_rows_and_missing_ids(spark):
     result = jaccard_join(documents(spark, rows), shingle_words=1, threshold=0.8)
     expected = [(1, 4, 1, 1), (2, 5, 1, 1), (3, 5, 3, 0), (4, 2, 4, 1), (4, 2, 4, 1), (None, 4, None, 0)]
     assert_same_rows(result.select(RESULTS), expected)
+
+
+def test_sets_that_differ_only_in_their_own_shingles_link_by_the_same_rule(spark):
+    rows = [(1, "a b c d x1"), (2, "a b c d x2"), (3, "e f g h x3"), (4, "e f g h x4"), (5, "e f g h")]
+    rows += [(6, "i j k l m n o p x5"), (7, "i j k l m n o p x6")]
+    result = jaccard_join(documents(spark, rows), shingle_words=1, threshold=0.8)
+    expected = [(1, 5, 1, 0), (2, 5, 2, 0), (3, 5, 3, 1), (4, 5, 3, 1), (5, 4, 3, 2), (6, 9, 6, 1), (7, 9, 6, 1)]
+    assert_same_rows(result.select(RESULTS), expected)
