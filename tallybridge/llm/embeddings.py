@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallybridge.llm import frames
 from tallybridge.llm.hnsw import NO_NODE, Graph
 from tallybridge.llm.links import TALLIES, Tally, classify, unite
-from tallybridge.llm.texts import mix, ragged
+from tallybridge.llm.texts import mix
 from tallybridge.operators.scaling import settle
 
 _QUERIES_AT_ONCE = 512
@@ -123,16 +123,6 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The cosine of ``left[a]`` and ``right[b]`` for each pair, in double precision."""
-    cosines, step = np.empty(len(a)), _NUMBERS_AT_ONCE // left.shape[1] + 1
-    for at in range(0, len(a), step):
-        x, y = left[a[at : at + step]], right[b[at : at + step]]
-        xy, xx, yy = (np.einsum("ij,ij->i", *pair) for pair in ((x, y), (x, x), (y, y)))
-        cosines[at : at + step] = xy / np.sqrt(xx * yy)
-    return cosines
-
-
 @dataclass
 class Shard:
     """Vectors with their graph and their *patches*: the parts of its lowest layer that links hold together.
@@ -149,14 +139,17 @@ class Shard:
     graph: Graph
 
     @classmethod
-    def build(cls, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray, threshold: float, search: Search) -> Shard:
+    def build(
+        cls, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray, threshold: float, search: Search
+    ) -> Shard:
         # Scaling by a power of two is exact, and keeps the squares of huge or tiny components finite.
         vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
         graph = Graph.build(_unit(vectors), search.n_neighbours, search.beam)
-        a, slot = np.nonzero(graph.layers[-1] != NO_NODE)
-        b = graph.layers[-1][a, slot]
-        is_link = _cosines(vectors, vectors, a, b) >= threshold
-        return cls(nodes, copies, vectors, threshold, unite(np.arange(len(nodes)), a[is_link], b[is_link]), graph)
+        patches = np.arange(len(nodes))
+        for neighbours in graph.layers[-1].T:
+            is_link = (neighbours != NO_NODE) & ((graph.vectors * graph.vectors[neighbours]).sum(axis=1) >= threshold)
+            patches = unite(patches, np.flatnonzero(is_link), neighbours[is_link])
+        return cls(nodes, copies, vectors, threshold, patches, graph)
 
     def dump(self) -> bytes:
         return pickle.dumps((self.nodes, self.copies, self.vectors, self.threshold, self.patches, self.graph.layers))
@@ -191,8 +184,9 @@ class Shard:
         sample = np.vstack([rng.choice(queries, _AUDITED), cosine * members + np.sqrt(1 - cosine**2) * aside])
 
         cosines = _unit(sample) @ _unit(self.vectors).T
-        # A vector that finds itself proves nothing.
-        is_wanted = (cosines >= self.threshold) & ((cosines < 1 - 1e-12) | (np.arange(len(sample)) >= _AUDITED)[:, None])
+        is_wanted = cosines >= self.threshold
+        # A real query that finds itself proves nothing.
+        is_wanted[:_AUDITED] &= cosines[:_AUDITED] < 1 - 1e-12
         n_wanted = is_wanted.sum(axis=1)
         beam = search.beam
         while beam < len(self.nodes) and n_wanted.any():
@@ -208,8 +202,6 @@ class Shard:
     def links(self, queries: np.ndarray, beam: int, are_own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verified pairs of a query's and a member's position, a bounded number at a time."""
         n = len(self.nodes)
-        by_patch, sizes = np.argsort(self.patches, kind="stable"), np.bincount(self.patches, minlength=n)
-        firsts = np.cumsum(sizes) - sizes
         for at in range(0, len(queries), _QUERIES_AT_ONCE):
             block = np.arange(at, min(at + _QUERIES_AT_ONCE, len(queries)))
             reached = np.full((len(block), n), beam >= n)
@@ -219,9 +211,10 @@ class Shard:
                 reached[row, self.patches[nodes[row, slot]]] = True
             if are_own:
                 reached[block - at, self.patches[block]] = True
-            row, patch = np.nonzero(reached)
-            for part in np.array_split(np.arange(len(row)), sizes[patch].sum() // _NUMBERS_AT_ONCE + 1):
-                owner, step = ragged(sizes[patch[part]])
-                query, member = block[row[part]][owner], by_patch[firsts[patch[part]][owner] + step]
-                is_link = _cosines(queries, self.vectors, query, member) >= self.threshold
-                yield query[is_link], member[is_link]
+            block, reached = block[reached.any(axis=1)], reached[reached.any(axis=1)]
+            members = np.flatnonzero(reached.any(axis=0)[self.patches])
+            for some in np.array_split(members, len(block) * len(members) // _NUMBERS_AT_ONCE + 1):
+                x, y = queries[block], self.vectors[some]
+                cosines = x @ y.T / np.sqrt(np.outer((x * x).sum(axis=1), (y * y).sum(axis=1)))
+                query, member = np.nonzero(reached[:, self.patches[some]] & (cosines >= self.threshold))
+                yield block[query], some[member]
