@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.llm import frames
-from tallybridge.operators.scaling import Settled, lookup_join, settle
+from tallybridge.operators.scaling import Settled, broadcast_limit, lookup_join, settle
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -99,19 +99,31 @@ def _postings(
 ) -> DataFrame:
     """Every place where a document has a shingle of the benchmark, with the words a window around it could cover.
 
-    Carrying that ``context`` spares the verification a second pass over the corpus.
+    Carrying that ``context`` spares the verification a second pass over the corpus. If the shingles
+    are too many to broadcast, only hashes are shuffled, and the contexts are cut once the hits are known.
     """
+    tokens, token = settle(shingles.select("token").distinct()), _token(shingle_words)
+    texts = frames.keyed_texts(docs)
     places = (
-        docs.select(*frames.row_key(), _words())
-        .withColumn("n_words", F.size("words"))
+        texts.select(*frames.ROW_KEY, _words())
         .withColumn("span", F.explode(F.lit(spans).cast("array<int>")))
-        .withColumn("at", F.expr("explode(IF(n_words >= span, sequence(0, n_words - span), NULL))"))
-        .withColumn("reach", F.expr(f"IF(span = {shingle_words}, {window_words - shingle_words}, 0)"))
-        .withColumn("context_start", F.expr("greatest(at - reach, 0)"))
-        .withColumn("context", F.expr("concat_ws(' ', slice(words, context_start + 1, span + 2 * reach))"))
-        .select(*frames.ROW_KEY, "n_words", "at", _token(shingle_words), "context_start", "context")
+        .withColumn("at", F.expr("explode(IF(size(words) >= span, sequence(0, size(words) - span), NULL))"))
     )
-    return frames.store(lookup_join(places, shingles.select("token").distinct(), ["token"]), "postings")
+    hits = lookup_join(places.select("*", token), tokens, ["token"])
+    if tokens.n_bytes > broadcast_limit(docs.sparkSession):
+        listed = hits.groupBy(*frames.ROW_KEY).agg(F.collect_set(F.struct("span", "at")).alias("places"))
+        texts = frames.attach(texts, frames.store(listed, "hits"), frames.fields("places")).dropna(subset="places")
+        hits = texts.select("*", _words()).select("*", F.inline("places")).select("*", token)
+    reach = f"IF(span = {shingle_words}, {window_words - shingle_words}, 0)"
+    postings = hits.withColumn("context_start", F.expr(f"greatest(at - {reach}, 0)")).selectExpr(
+        *frames.ROW_KEY,
+        "size(words) AS n_words",
+        "at",
+        "token",
+        "context_start",
+        f"concat_ws(' ', slice(words, context_start + 1, span + 2 * {reach})) AS context",
+    )
+    return frames.store(postings, "postings")
 
 
 def _prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
