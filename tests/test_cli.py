@@ -5,6 +5,9 @@ import json
 import pytest
 
 from tallybridge.cli import main
+from tallybridge.operators.mapping import usable_mappings
+from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.staging import Staging
 from tallybridge.sources.table import Table
 from tests import tables
 from tests.compare import assert_same_rows
@@ -80,3 +83,23 @@ def test_converting_a_folder_of_extracts(run, tmp_path, capsys):
     extract.write_text("district,issued_month,n_issued\nNorth,2023-04-01,55.0")
     run("convert-extracts", f"{tmp_path}/in")
     assert " 55|" in capsys.readouterr().out
+
+
+def test_remapping_against_the_snapshot_of_a_run(spark, run, worked_example, tmp_path):
+    earlier = usable_mappings(Catalog(spark, worked_example)["element_map"].where("element_id != 'el3'"))
+    Staging(spark, f"{tmp_path}/out/staging").snapshot_mapping(earlier, "2023-04-01")
+    run("remap", "--earlier-run", "2023-04-01")
+    changes = Table(spark, f"{tmp_path}/out/mapping_changes", "period").read()
+    assert_same_rows(changes.select("org_unit", "change", "data_element"), [("dist1", "added", "el3")])
+
+
+def test_a_backfill_reads_a_database_view_through_the_given_splits(spark, run, tmp_path):
+    # An in-memory database inside Spark's own process; no server is involved.
+    spark.sql(f"SELECT reflect('java.lang.System', 'setProperty', 'derby.system.home', '{tmp_path}')").collect()
+    url = "jdbc:derby:memory:field;create=true"
+    rows = spark.range(3).selectExpr("'North' AS district", "DATE'2023-04-01' AS issued_month", "id AS n_issued")
+    rows.write.option("createTableColumnTypes", "district VARCHAR(20)").jdbc(url, "district_referrals")
+    # These conditions leave one row out, which shows that they are used.
+    run("backfill", "--split", "district_referrals", '"n_issued" = 0', '"n_issued" = 2', "--database", url)
+    stored = Table(spark, f"{tmp_path}/out/data_values", "period").read()
+    assert_same_rows(stored.where("data_element = 'el3'").select("value"), [(0,), (2,)])
