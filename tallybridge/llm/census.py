@@ -1,7 +1,7 @@
 """Finding the fingerprints that occur more than once in a corpus.
 
 A corpus has about as many fingerprints as words, and a shuffled row for each would weigh several
-times the text. They are therefore shuffled in parcels: one row per slice of text and bucket.
+times the text. They are therefore shuffled in parcels, and thinned out before every hop.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.llm.frames import bucket_count
+from tallybridge.llm.parcels import PARCELS, Route
 from tallybridge.llm.texts import SLICE_BYTES, bounds_of, map_slices, mix, runs
 
-PARCELS = "bucket long, parcel binary"
-
-_MARK = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i8"), ("weight", "<u4")])
-_FREQUENT_IN_SLICE = 6
+_MARK = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i8"), ("weight", "<u4"), ("hop", "u1")])
+_FREQUENT_AT_SENDER = 6
 
 Marker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -31,13 +30,15 @@ class Repeats:
     """Marks in groups of two or more that have one fingerprint. Group ``i`` is the next ``sizes[i]`` marks.
 
     A mark has a ``key``, a ``doc_id`` and a ``place``. A fingerprint that is frequent in a slice of
-    text forms a *side group* for that slice, whose total is 0, and only the marks of its earliest
-    document join the main group as well. So no fingerprint floods a task, and yet each mark meets
-    one of an earlier document if there is any.
+    text, or later in a lane, forms a *side group* there, whose total is 0, and only the marks of its
+    earliest document go on towards the main group as well. So no fingerprint floods a task, and yet
+    each mark meets one of an earlier document if there is any. ``n_parts`` says how many slices,
+    and then lanes, the corpus has before each hop.
     """
 
     marks: np.ndarray
     sizes: np.ndarray
+    n_parts: np.ndarray
 
     @property
     def starts(self) -> np.ndarray:
@@ -48,6 +49,11 @@ class Repeats:
         """How often each main group's fingerprint occurs in the whole corpus."""
         return np.add.reduceat(self.marks["weight"].astype(np.int64), self.starts)
 
+    @property
+    def estimates(self) -> np.ndarray:
+        """The totals, and for a side group what the total would be if its part of the corpus were typical."""
+        return np.where(self.totals > 0, self.totals, self.sizes * self.n_parts[self.marks["hop"][self.starts]])
+
 
 class Census:
     """The documents that have an id and a text, measured so that a bucket of their marks fits a task."""
@@ -56,7 +62,7 @@ class Census:
         self.texts = texts.select("doc_id", "text").dropna()
         n_bytes = self.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.n_slices = n_bytes // SLICE_BYTES + 1
-        self.n_buckets = bucket_count(texts.sparkSession, n_bytes, SLICE_BYTES)
+        self.route = Route.to(texts.sparkSession, bucket_count(texts.sparkSession, n_bytes, SLICE_BYTES))
 
     def repeats(self, mark: Marker, report: Callable[[Repeats], dict], schema: str, key_bits: int = 64) -> DataFrame:
         """The columns that ``report`` makes of the :class:`Repeats` of each bucket.
@@ -64,71 +70,49 @@ class Census:
         ``mark`` turns texts into arrays of row numbers, in order, of places and of fingerprints.
         Fewer ``key_bits`` shrink the shuffle, at the price of a few groups that are not true repeats.
         """
-        n_buckets = self.n_buckets
+        route = self.route
+        n_parts = np.array([self.n_slices, *map(route.n_lanes, range(1, route.n_hops))])
+
+        def forward(here: Route, marks: np.ndarray) -> dict:
+            marks = _with_side_groups(marks, here)
+            addresses = marks["key"].copy()
+            if here.is_last:
+                marks["key"] >>= np.uint64(64 - key_bits)
+            return here.send(marks, addresses)
 
         def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
             row, place, key = mark(batch["text"])
-            marks = np.empty(len(row), _MARK)
+            marks = np.zeros(len(row), _MARK)
             marks["key"], marks["place"], marks["weight"] = key, place, 1
             marks["doc_id"] = batch["doc_id"].to_numpy()[row]
-            marks = _with_side_groups(marks)
-            buckets = marks["key"] % np.uint64(n_buckets)
-            marks["key"] >>= np.uint64(64 - key_bits)
-            return pa.record_batch(pack(marks, buckets))
+            return pa.record_batch(forward(route.starting_with(batch["doc_id"].to_numpy()), marks))
 
-        def gather(parcels: pa.Table) -> pa.Table:
-            marks = unpack(parcels, _MARK)
+        def group(marks: np.ndarray) -> dict:
             keys = np.ascontiguousarray(marks["key"])
             order = np.argsort(keys)
             _, sizes = runs(keys[order])
-            return pa.table(report(Repeats(marks.take(order[np.repeat(sizes > 1, sizes)]), sizes[sizes > 1])))
+            return report(Repeats(marks.take(order[np.repeat(sizes > 1, sizes)]), sizes[sizes > 1], n_parts))
 
         # In a fixed order, a task that is run again cuts the same slices and sends the same parcels.
         parcels = map_slices(self.texts.sortWithinPartitions("doc_id"), deal, PARCELS)
-        return parcels.groupBy("bucket").applyInArrow(gather, schema)
+        return route.gather(parcels, _MARK, forward, group, schema)
 
 
-def _with_side_groups(marks: np.ndarray) -> np.ndarray:
+def _with_side_groups(marks: np.ndarray, here: Route) -> np.ndarray:
+    """Move the frequent fingerprints aside. Marks without weight were counted before, and make none frequent."""
     keys = np.ascontiguousarray(marks["key"])
-    ordered = np.sort(keys)
+    ordered = np.sort(keys[marks["weight"] > 0])
     starts, sizes = runs(ordered)
-    frequent = pa.array(ordered[starts[sizes >= _FREQUENT_IN_SLICE]])
+    frequent = pa.array(ordered[starts[sizes >= _FREQUENT_AT_SENDER]])
     moved = np.flatnonzero(pc.is_in(pa.array(keys), frequent).to_numpy(zero_copy_only=False))
     moved = moved[np.argsort(keys[moved], kind="stable")]
-    starts, sizes = runs(keys[moved])
-    doc_ids = marks["doc_id"][moved]
-    first_ids = np.repeat(doc_ids[starts], sizes)
+    keys, doc_ids = keys[moved], marks["doc_id"][moved]
+    starts, sizes = runs(keys)
+    first_ids = np.repeat(np.minimum.reduceat(doc_ids, starts), sizes)
+    totals = np.add.reduceat(marks["weight"][moved].astype(np.int64), starts)
     marks["weight"][moved] = 0
-    delegates = marks[moved]
-    delegates["weight"][starts] = sizes
-    marks["key"][moved] = mix(keys[moved] ^ mix(first_ids))
-    return np.concatenate([marks.view(np.uint8), delegates[doc_ids == first_ids].view(np.uint8)]).view(_MARK)
-
-
-def pack(records: np.ndarray, buckets: np.ndarray) -> dict[str, pa.Array]:
-    """The columns of :data:`PARCELS`, with a row per bucket.
-
-    A parcel holds the first bytes of all its records, then the second bytes and so on, which lets
-    shuffle compression do away with most of an id. Bytes that are always zero are left out.
-    """
-    order = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-    starts, sizes = runs(order >> 32)
-    table = records.take(order & 0xFFFFFFFF).view(np.uint8).reshape(-1, records.itemsize)
-    used = np.bitwise_or.reduce(table, axis=0) > 0
-    header = np.packbits(used).tobytes()
-    parcels = [header + table[start : start + size].T[used].tobytes() for start, size in zip(starts, sizes)]
-    return {"bucket": pa.array(order[starts] >> 32), "parcel": pa.array(parcels, pa.binary())}
-
-
-def unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    """The records in all the parcels. Some field of a record must never be zero."""
-    header_bytes = (record.itemsize + 7) // 8
-    tables = []
-    for parcel in parcels["parcel"]:
-        data = np.frombuffer(parcel.as_buffer(), np.uint8)
-        used = np.flatnonzero(np.unpackbits(data[:header_bytes]))
-        planes = data[header_bytes:].reshape(len(used), -1)
-        table = np.zeros((planes.shape[1], record.itemsize), np.uint8)
-        table.T[used] = planes
-        tables.append(table)
-    return np.concatenate(tables).view(record).ravel()
+    delegates = marks.take(moved[doc_ids == first_ids])
+    delegates["weight"][runs(delegates["key"])[0]] = np.minimum(totals, np.iinfo(np.uint32).max)
+    marks["key"][moved] = here.diverted(keys, mix(keys ^ (mix(first_ids) + np.uint64(here.hop))))
+    marks["hop"][moved] = here.hop
+    return np.concatenate([marks.view(np.uint8), delegates.view(np.uint8)]).view(_MARK)

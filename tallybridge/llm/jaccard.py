@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallybridge.llm import frames
-from tallybridge.llm.census import PARCELS, Census, Repeats, pack, unpack
+from tallybridge.llm.census import Census, Repeats
 from tallybridge.llm.links import TALLIES, Tally, classify
+from tallybridge.llm.parcels import PARCELS, Route
 from tallybridge.llm.texts import Texts, binary_array, bounds_of, map_slices, mix, ragged
 
 # A shingle's level is 0 if one document has it, and rises by 1 whenever the number of documents doubles.
@@ -98,10 +99,8 @@ def jaccard_join(
 def _profiles(texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Every row's set size, and the search plans of those that share enough shingles to have a link."""
     census = Census(texts)
-    parcels = census.repeats(
-        partial(_mark_shingles, shingle_words), partial(_deal_levels, census.n_slices, census.n_buckets), PARCELS, 40
-    )
-    levels = parcels.groupBy("bucket").applyInArrow(_levels_by_document, "doc_id long, levels binary")
+    parcels = census.repeats(partial(_mark_shingles, shingle_words), partial(_deal_levels, census.route), PARCELS, 40)
+    levels = census.route.gather(parcels, _LEVEL, _send_levels, _levels_by_document, "doc_id long, levels binary")
     rated = texts.join(frames.store(levels, "shingle-levels"), "doc_id", "left")
     profiles = map_slices(rated, partial(_profile_slice, shingle_words, least), from_arrow_schema(_PROFILES))
     return frames.store(profiles, "shingle-sets")
@@ -179,18 +178,20 @@ def _mark_shingles(shingle_words: int, column: pa.Array) -> tuple[np.ndarray, np
     return *ragged(counts), hashes
 
 
-def _deal_levels(n_slices: int, n_buckets: int, repeats: Repeats) -> dict:
-    """Send the level of each shared shingle to its document. A side group's slice is taken as typical."""
-    totals = np.where(repeats.totals > 0, repeats.totals, repeats.sizes * n_slices)
+def _deal_levels(route: Route, repeats: Repeats) -> dict:
+    """Send the level of each shared shingle to its document."""
     levels = np.empty(len(repeats.marks), _LEVEL)
     levels["doc_id"], levels["place"] = repeats.marks["doc_id"], repeats.marks["place"]
-    levels["level"] = np.repeat(np.log2(np.maximum(totals, 2)), repeats.sizes)
-    return pack(levels, mix(levels["doc_id"]) % np.uint64(n_buckets))
+    levels["level"] = np.repeat(np.log2(np.maximum(repeats.estimates, 2)), repeats.sizes)
+    return _send_levels(route.starting_with(repeats.marks["key"][repeats.starts]), levels)
+
+
+def _send_levels(route: Route, levels: np.ndarray) -> dict:
+    return route.send(levels, mix(levels["doc_id"]))
 
 
-def _levels_by_document(parcels: pa.Table) -> pa.Table:
+def _levels_by_document(records: np.ndarray) -> dict:
     """A byte per shingle, in the order of the document's set, as far as its last shared one."""
-    records = unpack(parcels, _LEVEL)
     doc_ids, row = np.unique(records["doc_id"], return_inverse=True)
     places = records["place"].astype(np.int64)
     counts = np.zeros(len(doc_ids), np.int64)
@@ -198,7 +199,7 @@ def _levels_by_document(parcels: pa.Table) -> pa.Table:
     bounds = bounds_of(counts)
     levels = np.zeros(bounds[-1], np.uint8)
     np.maximum.at(levels, bounds[row] + places, records["level"].copy())
-    return pa.table({"doc_id": doc_ids, "levels": binary_array(levels, bounds)})
+    return {"doc_id": doc_ids, "levels": binary_array(levels, bounds)}
 
 
 def _profile_slice(shingle_words: int, least: Fraction, batch: pa.RecordBatch) -> pa.RecordBatch:
