@@ -52,12 +52,13 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     def page_id(header: str) -> Column:
         return F.regexp_extract(F.col("headers")[header], f"^<{warc.PAGE_URN}(.+)>$", 1).try_cast("long")
 
+    is_revisit = F.col("headers")["warc-type"] == "revisit"
+    declared_bytes = F.col("http_headers")["content-length"].cast("long")
+    declared_digest = F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1)
     return warc.read_records(warc.read_index(archives)).select(
         page_id("warc-record-id").alias("page_id"),
-        F.expr(
-            "IF(headers['warc-type'] = 'revisit', bigint(http_headers['content-length']), length(payload))"
-        ).alias("payload_bytes"),
-        F.expr("substring_index(headers['warc-payload-digest'], ':', -1) AS payload_digest"),
+        F.when(is_revisit, declared_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, declared_digest).otherwise(F.col("payload_sha1")).alias("payload_digest"),
         F.expr("headers['warc-type'] AS record_type"),
         page_id("warc-refers-to").alias("refers_to"),
     )

@@ -40,6 +40,7 @@ PAGE_URN = "urn:tallybridge:page:"
 
 # The WARC 1.1 profile of a revisit record whose payload equals that of another record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_DIGEST_KINDS = ("md5", "sha1", "sha256", "sha512")
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 _CHUNK_BYTES = 1 << 20
@@ -53,7 +54,8 @@ _LOCATION = pa.schema({"path": pa.string(), "offset": pa.int64(), "length": pa.i
 _INDEXED_HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri"}
 _INDEX = pa.schema([*_LOCATION, *((name, pa.string()) for name in _INDEXED_HEADERS)])
 _HEADERS = pa.map_(pa.string(), pa.string())
-_RECORDS = pa.schema([*_LOCATION, ("headers", _HEADERS), ("http_headers", _HEADERS), ("payload", pa.binary())])
+_PAYLOAD = pa.schema({"payload": pa.binary(), "payload_sha1": pa.string(), "is_intact": pa.bool_()})
+_RECORDS = pa.schema([*_LOCATION, ("headers", _HEADERS), ("http_headers", _HEADERS), *_PAYLOAD])
 
 
 def write_pages(
@@ -124,6 +126,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Gives their location, ``headers`` and ``http_headers``, with names in lower case, and ``payload``,
     which is what follows the HTTP headers or, in a record without any, the whole block.
+    ``payload_sha1`` is the base32 digest of the bytes read, and ``is_intact`` says whether they have
+    the digest that the record declares. It is null for a revisit, and without a digest of a known kind.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +207,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
         "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page_id is None else f"<{PAGE_URN}{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", safe=string.punctuation),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
+        "WARC-Payload-Digest": f"sha1:{_sha1(payload)}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
@@ -276,4 +280,18 @@ def _parse(record: bytes) -> dict:
     block = rest[: int(headers["content-length"])]
     is_http = headers.get("content-type", "").startswith("application/http")
     http_headers, payload = _split_head(block) if is_http else ({}, block)
-    return {"headers": headers, "http_headers": http_headers, "payload": payload}
+    checks = {"payload_sha1": _sha1(payload), "is_intact": _is_intact(headers, payload)}
+    return {"headers": headers, "http_headers": http_headers, "payload": payload} | checks
+
+
+def _sha1(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _is_intact(headers: dict[str, str], payload: bytes) -> bool | None:
+    """Crawlers write digests in base32, with or without padding, or in hexadecimal."""
+    kind, _, declared = headers.get("warc-payload-digest", "").lower().replace("-", "").partition(":")
+    if kind not in _DIGEST_KINDS or headers.get("warc-type") == "revisit":
+        return None
+    digest = hashlib.new(kind, payload).digest()
+    return declared.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

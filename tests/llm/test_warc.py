@@ -1,6 +1,8 @@
 """WARC archives: exact round trips, and foreign or damaged input, which is made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import zlib
 from pathlib import Path
 
@@ -29,6 +31,26 @@ def test_pages_come_back_whole_and_copies_revisit_the_last(any_session, tmp_path
     assert revisit.headers["warc-refers-to"] == f"<{warc.PAGE_URN}2>"
     assert revisit.headers["warc-target-uri"] == "http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20no"
     assert (revisit.payload, revisit.http_headers["content-length"]) == (b"", str(len(tricky.encode())))
+    assert all(row.is_intact is (None if row is revisit else True) for row in records)
+
+
+def test_payloads_are_held_to_their_declared_digests(spark, tmp_path):
+    sha1, sha256 = (base64.b32encode(hashlib.new(kind, b"body").digest()).decode() for kind in ("sha1", "sha256"))
+    expected = {
+        f"sha1:{sha1}": True,
+        f"SHA-256:{sha256.rstrip('=')}": True,
+        f"md5:{hashlib.md5(b'body').hexdigest()}": True,
+        f"sha1:{hashlib.sha1(b'other').hexdigest()}": False,
+        "unheard-of:1234": None,
+    }
+    records = (f"WARC/1.1\r\nWARC-Payload-Digest: {it}\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n" for it in expected)
+    (tmp_path / "archive").write_bytes(gzip.compress("".join(records).encode()))
+    manifest = warc.normalise(spark.createDataFrame([(f"{tmp_path}/archive",)], "path string"), f"{tmp_path}/out")
+    read = warc.read_records(warc.read_index(manifest))
+    assert_same_rows(
+        read.selectExpr("headers['warc-payload-digest']", "is_intact", "payload_sha1"),
+        [(*outcome, sha1) for outcome in expected.items()],
+    )
 
 
 def test_every_record_becomes_one_member_and_damage_is_reported(spark, tmp_path):
