@@ -114,23 +114,25 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
+    The posterior only weighs the learned languages against each other. ``is_familiar`` says whether
+    the best of them also explains the text better than pieces drawn at random do, which it does
+    not for a script that was never learned or for encoded data.
+
     Only the text is read. If it is null or has no letter, or the model knows no language, the
-    result is ``und`` with score 0. Of equally likely languages the first by name wins. Repeated rows
-    get the same result, and no rows give no rows.
+    result is ``und`` with score 0, and not familiar. Of equally likely languages the first by name
+    wins. Repeated rows get the same result, and no rows give no rows.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "is_familiar": F.lit(False)})
     # Its size is the vocabulary's times the number of languages, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     classify = text_function(
-        lambda column: _classify(LanguageModel(**shared.value), column), "language string, score double"
+        lambda column: _classify(LanguageModel(**shared.value), column),
+        "lang_pred string, score double, is_familiar boolean",
     )
     text = F.col("text").cast("string")
-    return frames.with_results(
-        docs,
-        classify(F.when(text.rlike(r"\p{L}"), text)),
-        lambda best: {"lang_pred": F.coalesce(best.language, F.lit(UNDETERMINED)), "score": best.score},
-    )
+    results = frames.fields("lang_pred", "score", "is_familiar")
+    return frames.with_results(docs, classify(F.when(text.rlike(r"\p{L}"), text)), results)
 
 
 class Lattices:
@@ -162,7 +164,7 @@ class Lattices:
     def log_likelihoods(self, parts: Texts) -> np.ndarray:
         """The forward algorithm, with a row per string and a column per language."""
         origins = parts.bounds + np.arange(len(parts.bounds))
-        forward = np.zeros((origins[-1], len(self.model.languages)))
+        forward = np.zeros((origins[-1], self.model.probabilities.shape[1]))
         forward[origins[:-1]] = 1
         for _, state, piece, length in self.edges(parts):
             flow = forward.take(state, axis=0) * self.model.probabilities.take(piece, axis=0) * _SCALE**length
@@ -220,12 +222,17 @@ def _expected_counts(lattices: Lattices, batches: Iterator[pa.RecordBatch]) -> I
 
 def _classify(model: LanguageModel, column: pa.Array) -> dict:
     parts, which, row = _distinct_parts(column)
-    lattices = Lattices(model)
-    by_part = np.empty((len(model.languages), len(parts)))
+    at_random = np.full(len(model.probabilities), 1 / len(model.probabilities))
+    lattices = Lattices(replace(model, probabilities=np.column_stack([model.probabilities, at_random])))
+    by_part = np.empty((len(model.languages) + 1, len(parts)))
     for at in range(0, len(parts), _PARTS_AT_ONCE):
         by_part[:, at : at + _PARTS_AT_ONCE] = lattices.log_likelihoods(Texts(parts[at : at + _PARTS_AT_ONCE])).T
-    joint = np.column_stack([np.bincount(row, values[which], len(column)) for values in by_part]) + np.log(model.priors)
+    *learned, by_chance = (np.bincount(row, values[which], len(column)) for values in by_part)
+    joint = np.column_stack(learned) + np.log(model.priors)
     score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    is_null = column.is_null().to_numpy(zero_copy_only=False)
-    language = pa.array(model.languages).take(pa.array(joint.argmax(axis=1), mask=is_null))
-    return {"language": language, "score": np.where(is_null, 0.0, score)}
+    has_text = column.is_valid().to_numpy(zero_copy_only=False)
+    return {
+        "lang_pred": pa.array([UNDETERMINED, *model.languages]).take(np.where(has_text, joint.argmax(axis=1) + 1, 0)),
+        "score": np.where(has_text, score, 0.0),
+        "is_familiar": np.max(learned, axis=0) > by_chance,
+    }

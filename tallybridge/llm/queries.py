@@ -121,4 +121,4 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
     model = fit_languages(docs.where("NOT held_out"), read_vocabulary())
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "is_familiar")

@@ -1,5 +1,6 @@
 """Language identification: the sums over segmentations, and accuracy on held-out texts."""
 
+import base64
 import math
 import random
 from dataclasses import replace
@@ -58,6 +59,16 @@ def test_held_out_and_odd_texts(spark):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in result)
 
 
+def test_other_scripts_and_encoded_data_are_not_familiar(spark):
+    rng = random.Random(1)
+    rows = [(number, prose(rng, 20, LANGUAGES[lang]), lang) for number, lang in enumerate([*LANGUAGES] * 40)]
+    model = fit_languages(spark.createDataFrame(rows[:60], "doc_id long, text string, lang string"), read_vocabulary())
+    strange = [prose(rng, 20, "да не по ра ст".split()), base64.b64encode(rng.randbytes(300)).decode(), "", None]
+    expected = {text: True for _, text, _ in rows[60:]} | dict.fromkeys(strange, False)
+    result = identify_languages(documents(spark, list(enumerate(expected))), model)
+    assert dict(result.select("text", "is_familiar").collect()) == expected
+
+
 def test_a_tie_goes_to_the_first_name_and_no_training_to_none(spark):
     docs = documents(spark, [(1, "abba")])
     for n_documents, expected in [({"q": 1, "p": 1}, ("p", 0.5)), ({}, ("und", 0.0))]:
