@@ -17,12 +17,13 @@ from tallybridge.llm.decontamination import find_contamination
 from tallybridge.llm.jaccard import jaccard_join
 from tallybridge.llm.language import LanguageModel, identify_languages
 from tallybridge.llm.pii import sanitise
+from tallybridge.llm.sql import statement
 from tallybridge.llm.substrings import remove_repeated_passages
 from tallybridge.llm.suffixes import remove_repeated_bytes
 from tallybridge.llm.toxicity import fit_severity, score_severity
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import documents, stored
+from tests.llm.corpora import documents, stored, with_repeats
 
 QUERIES = [
     queries.toxic_severity,
@@ -57,6 +58,26 @@ def texts(small_data):
     return stored(small_data, "documents", "doc_id", "text")
 
 
+@pytest.fixture(scope="module")
+def odd_corpus(tmp_path_factory):
+    folder, (ids, texts) = tmp_path_factory.mktemp("odd-corpus"), zip(*with_repeats(seed=3))
+    tables = {
+        "documents": {"doc_id": ids, "text": texts},
+        "pages": {"page_id": ids, "url": texts, "html": texts},
+        "benchmark": {"item_id": [None, 1, *range(1, 24)], "text": texts[-25:]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_documents", "archived_pages", "benchmark_contamination", "repeated_passages"]
+)
+def test_reports_equal_their_sql_on_odd_tables(spark, odd_corpus, name):
+    assert_matches_sql(getattr(queries, name)(spark, odd_corpus), statement(name), odd_corpus)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
