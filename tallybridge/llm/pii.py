@@ -1,8 +1,8 @@
 """Masking personal data and the words that would give it away, in DataFrame operations alone.
 
 Patterns find the protected *entities*: email addresses, IP addresses, card and phone numbers.
-Masking one is futile if a word beside it, such as a surname, occurs hardly anywhere else. So the
-corpus is asked how much a term ``t`` tells about an entity ``c``. Its *disclosure* is
+Masking one is futile if a word in the same text, such as a surname, occurs hardly anywhere else. So
+the corpus is asked how much a term ``t`` tells about an entity ``c``. Its *disclosure* is
 
     PMI(c; t) / IC(c)  =  log(P(c | t) / P(c)) / -log P(c)
 
@@ -73,17 +73,19 @@ BASE_KINDS = {
 }
 
 
-def sanitise(
-    docs: DataFrame, names: Sequence[str] = (), max_disclosure: float = 0.9, min_texts: int = 1, reach: int = 200
-) -> DataFrame:
+def sanitise(docs: DataFrame, names: Sequence[str] = (), max_disclosure: float = 0.9, min_texts: int = 1) -> DataFrame:
     """Mask personal data, and generalise or remove the terms that disclose it.
 
     ``names`` are further entities to protect, as whole words in any case. A term counts as seen with
-    an entity if it lies within ``reach`` characters of it. It discloses the entity if that happens
+    an entity if it is anywhere in a text that mentions it. It discloses the entity if that happens
     in at least ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. Throughout
     every document that mentions the entity, such a term is cut down to its first letters if those
     are common enough to be safe, and is otherwise removed. Other documents are left alone.
 
+    ``min_texts`` is the only guard against chance, and copies of a text count once towards it. At 1,
+    a document with an entity loses every word that no other document has. At 2 those words stay,
+    and so do all words around an entity that only one text mentions.
+
     Adds ``sanitised_text`` and ``pii_spans``, with the ``kind``, ``start``, ``end`` (code points, end
     exclusive) and ``replacement`` of each find. They are ordered by kind, as in :data:`BASE_KINDS`
     followed by ``name`` and ``term``, and then by start. Spans of different kinds may overlap, but
@@ -98,8 +100,12 @@ def sanitise(
     texts = frames.keyed_texts(docs)
     holders = _holders(texts, kinds)
     mentions = frames.store(_mentions(holders, kinds), "mentions")
-    pairs = _co_occurrences(holders, mentions, min_texts, reach)
-    disclosing = frames.store(_disclosing_terms(pairs, texts, max_disclosure), "disclosing-terms")
+    vocabulary = frames.store(texts.select(_terms()).groupBy("term").agg(F.count("*").alias("n_term")), "vocabulary")
+    prior = F.col("n_entity") / max(texts.count(), 1)
+    # A term in more documents than this falls short even if it is in all of the entity's.
+    max_n_term = F.ceil(F.col("n_entity") * F.pow(prior, max_disclosure - 1.0))
+    pairs = _co_occurrences(holders, _entities_by_text(mentions, min_texts), vocabulary, max_n_term, min_texts)
+    disclosing = frames.store(_disclosing_terms(pairs, vocabulary, prior, max_disclosure), "disclosing-terms")
 
     masks = mentions.selectExpr(*ROW_KEY, "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
     found = _by_document(masks.unionByName(_term_spans(holders, mentions, disclosing)), [*kinds, "term"])
@@ -157,45 +163,58 @@ def _mentions(holders: DataFrame, kinds: dict[str, Kind]) -> DataFrame:
     return _located(holders, patterns, "copies", entity).dropna(subset="entity")
 
 
-def _co_occurrences(holders: DataFrame, mentions: DataFrame, min_texts: int, reach: int) -> DataFrame:
-    """Each ``entity`` and ``term`` seen together in enough texts, with the documents that have it and both."""
-
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        by_text = rows.select(*ROW_KEY, "copies", *keys).distinct().groupBy(*keys, "text_hash").sum("copies")
-        counts = by_text.groupBy(keys).agg(F.sum("sum(copies)").alias(name), F.count("*").alias("n_texts"))
-        return counts.where(F.col("n_texts") >= min_texts).drop("n_texts")
-
-    entities = frames.store(supported(mentions, ["entity"], "n_entity"), "entities")
-    listed = mentions.join(entities, "entity").groupBy(*ROW_KEY)
-    listed = listed.agg(F.collect_list(F.struct("entity", "n_entity", "start", "end")).alias("mentions"))
-    # With this margin, the first and last pieces of a context are cut words or empty.
-    margin = F.lit(" " * (reach + 1))
-    contexts = (
-        _with_entries(holders, listed)
-        .withColumn("padded", _code_points(F.concat(margin, "text", margin)))
-        .select(*ROW_KEY, "copies", "padded", F.inline("mentions"))
-        .withColumn("context", _excerpt(F.col("padded"), F.col("start"), F.col("end") + 2 * reach + 2))
-        .withColumn("pieces", F.split("context", _NOT_LETTERS))
-        .withColumn("word", F.expr("explode(slice(pieces, 2, greatest(size(pieces) - 2, 0)))"))
+def _terms() -> Column:
+    """A row for each distinct ``term`` of the whole ``text``."""
+    words = F.split(F.lower(F.regexp_replace("text", _NOT_LETTERS, " ")), " ")
+    return F.explode(F.array_remove(F.array_distinct(words), "")).alias("term")
+
+
+def _entities_by_text(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """Each text's ``copies`` and its entities that are in enough texts, with the ``n_entity`` documents that have them.
+
+    The entities that only one text mentions are disclosed by the same terms, so the first stands for
+    them all. A directory then does not pair each of its addresses with each of its names.
+    """
+    by_text = mentions.select(*ROW_KEY, "copies", "entity").distinct().groupBy("text_hash", "entity")
+    by_text = by_text.agg(F.sum("copies").alias("copies"))
+    entities = by_text.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"))
+    entities = frames.store(entities.where(F.col("n_texts") >= min_texts), "entities")
+    shared = F.when(F.col("n_texts") > 1, F.col("entity")).alias("shared")
+    alike = by_text.join(entities, "entity").groupBy("text_hash", "copies", "n_entity", shared)
+    return frames.store(alike.agg(F.min("entity").alias("entity")).drop("shared"), "text-entities")
+
+
+def _co_occurrences(
+    holders: DataFrame, entities: DataFrame, vocabulary: DataFrame, max_n_term: Column, min_texts: int
+) -> DataFrame:
+    """Each ``entity`` and ``term`` seen together in enough texts, with the documents that have either and both.
+
+    Terms above an entity's ``max_n_term`` are left out, most of them before a text's terms meet its entities.
+    """
+    bounds = entities.groupBy("text_hash").agg(F.max(max_n_term).alias("bound"))
+    texts = holders.select("text_hash", "text").dropDuplicates(["text_hash"]).join(bounds, "text_hash")
+    terms = lookup_join(texts.select("text_hash", "bound", _terms()), vocabulary, ["term"]).where("n_term <= bound")
+    return (
+        terms.join(entities, "text_hash")
+        .where(F.col("n_term") <= max_n_term)
+        .groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= min_texts)
     )
-    return supported(contexts.withColumn("term", F.lower("word")), ["entity", "n_entity", "term"], "n_both")
 
 
-def _disclosing_terms(pairs: DataFrame, texts: DataFrame, max_disclosure: float) -> DataFrame:
+def _disclosing_terms(pairs: DataFrame, vocabulary: DataFrame, prior: Column, max_disclosure: float) -> DataFrame:
     """The pairs whose term discloses the entity, with the ``stem`` that may stand for the term, if any.
 
     A stem is in at least as many documents as its commonest word, which bounds what it can disclose.
     """
-    terms = F.array_distinct(F.split(F.lower(F.regexp_replace("text", _NOT_LETTERS, " ")), " "))
-    vocabulary = texts.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    vocabulary = frames.store(vocabulary, "vocabulary").withColumn("stem", F.substring("term", 1, _STEM_LETTERS))
-    stems = frames.store(vocabulary.groupBy("stem").agg(F.max("n_term").alias("n_stem")), "stems")
-    prior = F.col("n_entity") / max(texts.count(), 1)
+    stem = F.substring("term", 1, _STEM_LETTERS).alias("stem")
+    stems = frames.store(vocabulary.groupBy(stem).agg(F.max("n_term").alias("n_stem")), "stems")
 
     def discloses(n_both: str, n_term: str) -> Column:
         return F.try_divide(F.log(F.col(n_both) / F.col(n_term) / prior), F.log(1 / prior)) >= max_disclosure
 
-    disclosing = pairs.join(vocabulary, "term").where(discloses("n_both", "n_term")).join(stems, "stem")
+    disclosing = pairs.where(discloses("n_both", "n_term")).select("*", stem).join(stems, "stem")
     is_safe = (F.col("stem") != F.col("term")) & ~discloses("n_entity", "n_stem")
     return disclosing.select("entity", "term", F.when(is_safe, F.col("stem")).alias("stem"))
 

@@ -1,6 +1,11 @@
 """Sanitisation. All names, addresses and numbers here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+
+import pytest
 
 from tallybridge.llm.pii import sanitise
 from tests.llm import brute_force
@@ -56,8 +61,41 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert all(result[row].sanitised_text == row[1] for row in [*rows, bystander])
 
 
-def test_one_mention_is_enough_to_lose_a_rare_word_nearby(spark):
+def test_one_mention_is_enough_to_lose_a_rare_word_at_any_distance(spark):
     rows = [(number, f"ask the clerk at desk {number}") for number in range(50)]
     mention = (50, f"Quibbler {'. ' * 200}ask the clerk Ozymandra at 10.1.1.1")
-    expected = f"Quibbler {'. ' * 200}ask the clerk [REMOVED] at [IP]"
+    expected = f"[REMOVED] {'. ' * 200}ask the clerk [REMOVED] at [IP]"
     assert sanitised(spark, [*rows, mention])[mention].sanitised_text == expected
+
+
+def test_far_occurrences_count_towards_the_disclosure_of_near_ones(spark):
+    rows = [(number, f"ask the clerk at desk {number}") for number in range(50)]
+    gaps = [" "] * 3 + [" ." * 200] * 7
+    letters = [(50 + n, f"Quibbler{gap}at 10.1.1.1 desk {n}") for n, gap in enumerate(gaps)]
+    result = sanitised(spark, [*rows, *letters], min_texts=2)
+    expected = [f"[REMOVED]{gap}at [IP] desk {n}" for n, gap in enumerate(gaps)]
+    assert [result[letter].sanitised_text for letter in letters] == expected
+
+
+@pytest.mark.parametrize("max_disclosure, min_texts", [(0.9, 1), (0.55, 2)])
+def test_terms_equal_those_of_counting_every_pair(any_session, max_disclosure, min_texts):
+    rng = random.Random(2)
+    pools = [[f"10.0.0.{number}" for number in range(size)] for size in (3, 12, 250)]
+    texts = [f"{prose(rng, 70)} {', '.join(rng.sample(rng.choice(pools), rng.randint(0, 3)))}" for _ in range(80)]
+    rows = [*enumerate(texts + texts[:10]), (11, texts[11]), (None, texts[12])]
+    terms = {text: {word.lower() for word in text.split() if word.isalpha()} for text in texts}
+    entities = {text: set(re.findall(r"[0-9.]+", text)) for text in texts}
+    pairs = {text: [(entity, term) for entity in entities[text] for term in terms[text]] for text in texts}
+    n_docs = Counter(key for _, text in rows for key in [*terms[text], *entities[text], *pairs[text]])
+    n_texts = Counter(pair for text in texts for pair in pairs[text])
+
+    def discloses(entity, term):
+        prior = n_docs[entity] / len(rows)
+        disclosure = math.log(n_docs[entity, term] / n_docs[term] / prior) / -math.log(prior)
+        return n_texts[entity, term] >= min_texts and disclosure >= max_disclosure
+
+    result = sanitised(any_session, rows, max_disclosure=max_disclosure, min_texts=min_texts)
+    for (_, text), row in result.items():
+        telling = {term for entity, term in pairs[text] if discloses(entity, term)}
+        expected = [word.span() for word in re.finditer(r"\S+", text) if word[0].lower() in telling]
+        assert [span[1:3] for span in row.pii_spans if span.kind == "term"] == expected
