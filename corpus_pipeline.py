@@ -24,15 +24,14 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or no language more likely than not, and fill in a missing ``lang``.
 
-    The labelled documents define the languages. One without a label also goes if it is unlike them
-    all. If no document is labelled there is nothing to go by, and only texts without a letter go.
+    The labelled documents define the languages. A text that is unlike them all goes too, labelled or
+    not. If no document is labelled there is nothing to go by, and only texts without a letter go.
     """
     model = fit_languages(docs, read_vocabulary())
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     likely = identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    accepted = likely.where("is_familiar OR others.lang IS NOT NULL")
-    return _unboxed(accepted, docs, lang=F.coalesce("others.lang", "lang_pred"))
+    return _unboxed(likely.where("is_familiar"), docs, lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
