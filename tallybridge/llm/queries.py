@@ -11,9 +11,11 @@ from tallybridge.llm.embeddings import near_duplicate_vectors
 from tallybridge.llm.jaccard import jaccard_join
 from tallybridge.llm.language import fit_languages, identify_languages, read_vocabulary
 from tallybridge.llm.mixing import mix_sources
+from tallybridge.llm.packing import pack_documents
 from tallybridge.llm.pii import BASE_KINDS, sanitise
 from tallybridge.llm.substrings import remove_repeated_passages
 from tallybridge.llm.suffixes import remove_repeated_bytes
+from tallybridge.llm.tokens import read_tokenizer
 from tallybridge.llm.toxicity import fit_severity, score_severity
 from tallybridge.session import scratch_folder
 
@@ -122,3 +124,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
     model = fit_languages(docs.where("NOT held_out"), read_vocabulary())
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "is_familiar")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The documents as sequences of at most 2,048 tokens, with a checksum of each. A piece fills its sequence."""
+    sequences = pack_documents(read_table(spark, folder, "documents"), read_tokenizer(tokenizer), 2048, end_id=1)
+    return sequences.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "batch"
+    )

@@ -7,6 +7,6 @@ import pytest
 @pytest.fixture(scope="session")
 def empty_corpus(small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
-    for name in ("documents", "embeddings", "pages", "benchmark", "labels"):
+    for name in ("documents", "embeddings", "pages", "benchmark", "labels", "conversations"):
         pq.write_table(pq.read_table(f"{small_data}/{name}.parquet")[:0], folder / f"{name}.parquet")
     return str(folder)
