@@ -1,5 +1,6 @@
 """Slow and obvious versions of the operators, over lists of ``(doc_id, text)``."""
 
+import math
 import re
 from collections import defaultdict
 from fractions import Fraction
@@ -141,3 +142,78 @@ def targets(sizes, weights, volume, max_epochs):
             return capped | {source: level * weights[source] for source in free}
         capped |= {source: max_epochs * sizes[source] for source in over}
     return capped
+
+
+def hard_negatives(rows, is_anchor, n_positives=5, n_negatives=5, percent_range=(80, 100), scale=256):
+    """Scores every row of ``(vec_id, embedding, label)`` with every anchor, in Python's own integers."""
+    usable = {}
+    for vec_id, vector, label in rows:
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector):
+            row = (str(label), [math.floor(scale * x) for x in vector])
+            if sum(x * x for x in row[1]) < 2**63:
+                usable[vec_id] = max(row, usable.get(vec_id, row))
+    triplets, (low, high) = [], percent_range
+    for anchor in filter(is_anchor, usable):
+        label, vector = usable[anchor]
+        scores = {other: sum(x * y for x, y in zip(vector, usable[other][1])) for other in usable if other != anchor}
+        order = sorted(scores, key=lambda other: (-scores[other], other))
+        for positive in [other for other in order if usable[other][0] == label][:n_positives]:
+            near = (it for it in order if low * scores[positive] <= 100 * scores[it] <= high * scores[positive])
+            negatives = [other for other in near if usable[other][0] != label][:n_negatives]
+            triplets += [(anchor, positive, n, it, scores[positive], scores[it]) for n, it in enumerate(negatives, 1)]
+    return triplets
+
+
+def turn_faults(turns):
+    """The first fault of each ``(role, text)``: blank, duplicate, truncated or none."""
+    faults, seen = "", set()
+    for role, text in turns:
+        last = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
+        faults += "b" if not last else "d" if (role, text) in seen else "-" if last in ".!?" else "t"
+        seen.add((role, text))
+    return faults
+
+
+def cheapest_edits(initials, faults):
+    """The least ``(cost, audit, initials afterwards)``, found by trying every edit after every legal beginning."""
+    ways = {"": (0, "")}
+
+    def extended(ways, edit, letters, cost):
+        for spelt, (so_far, audit) in ways.items():
+            for letter in letters:
+                if not letter or (spelt[-1:], letter) in {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}:
+                    yield (so_far + cost, audit + edit), spelt + letter
+
+    def best(*candidates):
+        return {spelt: way for way, spelt in sorted((entry for some in candidates for entry in some), reverse=True)}
+
+    def after_insertions(ways):
+        stages = [ways]
+        for _ in range(3):
+            stages.append(best(extended(stages[-1], "I", "ua", 2)))
+        return stages
+
+    for initial, fault in zip(initials, faults):
+        edits = [("D", [""], 3)]
+        if fault in "-t":
+            edits += [("K", [initial or "?"], fault == "t"), ("R", "ua", 2 + (fault == "t"))]
+        ways = best(*(extended(stage, *edit) for stage in after_insertions(ways) for edit in edits))
+    ends = ((*way, spelt) for stage in after_insertions(ways) for spelt, way in stage.items())
+    return min(end for end in ends if re.fullmatch("(s?(ua)+)?", end[2]))
+
+
+def repaired_conversation(rows):
+    """The counts, cost and audit for rows of ``(turn, role, text)``, and the repaired turns."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    turns, numbers = [row[1:] for row in rows], {row[0] for row in rows} - {None}
+    initials, faults = [role[:1] for role, _ in turns], turn_faults(turns)
+    cost, audit, spelt = cheapest_edits(initials, faults)
+    old, letters, repaired = iter(turns), iter(spelt), []
+    for edit in audit:
+        role, text = (None, "") if edit == "I" else next(old)
+        if edit != "D":
+            speaker = {"u": "user", "a": "assistant"}.get(next(letters))
+            repaired.append((role if edit == "K" else speaker, text))
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+    return (gaps, *map(faults.count, "bdt"), illegal, cost, audit), repaired
