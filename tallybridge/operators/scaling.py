@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable, Mapping, Sequence
 from types import MappingProxyType
 from typing import Any, NamedTuple
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybridge.functions.expressions import quoted
-from tallybridge.session import checkpoint
+from tallybridge.session import byte_setting, checkpoint
 
 BROADCAST_SETTING = "spark.tallybridge.broadcastBytes"
 CROWD_SETTING = "spark.tallybridge.crowdedRows"
@@ -89,17 +88,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, at which a lookup is broadcast.
 
     Spark's own threshold is low for fear of wrong estimates, which is no reason to shuffle all rows
-    for a lookup that was measured. Unless set, the limit is 256 MB, or less if the session's heap is
-    too small to build a table of that size several times over.
+    for a lookup that was measured. Unless set, the limit is 256 MB, or less if the heap of the driver or
+    of an executor is too small to build a table of that size several times over.
     """
-    if own := spark.conf.get(BROADCAST_SETTING, None):
-        return _bytes(own)
-    return min(_bytes("256m"), _bytes(spark.conf.get(HEAP_SETTING, "1g")) // 32)
-
-
-def _bytes(size: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+    if spark.conf.get(BROADCAST_SETTING, None):
+        return byte_setting(spark, BROADCAST_SETTING)
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    heaps = [HEAP_SETTING] if is_local else [HEAP_SETTING, "spark.executor.memory"]
+    return min(256 << 20, *(byte_setting(spark, heap, "1g") // 32 for heap in heaps))
 
 
 def settle(rows: DataFrame, **totals: Column) -> Settled:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -35,6 +36,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, name: str, default: str | None = None) -> int:
+    """A setting such as ``128MB`` as a number of bytes."""
+    size = spark.conf.get(name) if default is None else spark.conf.get(name, default)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
 

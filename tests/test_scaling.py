@@ -35,11 +35,14 @@ def test_a_lookup_join_is_a_join(any_session, how):
     assert_same_rows(scaling.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_the_broadcast_limit_follows_the_heap():
-    def limit(**settings):
-        return scaling.broadcast_limit(SimpleNamespace(conf=settings)) >> 20
-
-    assert [limit(**{scaling.HEAP_SETTING: heap}) for heap in ("512m", "4g", "64g")] == [16, 128, 256]
+def test_the_broadcast_limit_follows_the_smaller_heap():
+    def limit(master, heap):
+        settings = {scaling.HEAP_SETTING: heap, "spark.executor.memory": "2g"}
+        context = SimpleNamespace(master=master)
+        return scaling.broadcast_limit(SimpleNamespace(conf=settings, sparkContext=context)) >> 20
+
+    assert [limit("local[2]", heap) for heap in ("512m", "4g", "64g")] == [16, 128, 256]
+    assert [limit("yarn", heap) for heap in ("512m", "4g", "64g")] == [16, 64, 64]
 
 
 @pytest.mark.parametrize("limit, within, beyond", [("100k", 900, 1_100), ("2MB", 20_000, 22_000)])
