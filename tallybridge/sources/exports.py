@@ -1,6 +1,6 @@
 """Inputs as their owners export them: the sheet as CSV, the server's responses as JSON.
 
-A JSON path may be one response or a folder of pages, which are then read in parallel.
+A JSON path may be one response or a folder of pages. Even one large file is read by several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallybridge.functions import documents
 from tallybridge.sources import schemas
+from tallybridge.sources.json_lists import read_items
 
 _FIRST_DATA_ROW = 2
 
@@ -54,9 +55,8 @@ class Listing(NamedTuple):
         return responses.select(F.explode(self.member).alias("item")).selectExpr(*self.columns)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The entries of saved responses."""
-        schema = StructType.fromDDL(f"STRUCT<{self.declaration}>")
-        return self.entries(spark.read.json(path, schema, multiLine=True, mode="FAILFAST"))
+        """The entries of saved responses, paged or not."""
+        return read_items(spark, path, [self.member], self.item_type).selectExpr(*self.columns)
 
 
 # A saved response may have its ids and names under the aliases that the request gave them.
@@ -93,11 +93,8 @@ CATEGORY_COMBOS = Listing(
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The ``dataSets`` and ``dataElements`` of a metadata export, each exactly as it is written there."""
-    lists = _json_files(spark, path).select(F.explode(documents.open_object("json")).alias("member", "items"))
-    bodies = lists.where("member IN ('dataSets', 'dataElements')").select(
-        F.rtrim("member", F.lit("s")).alias("kind"), F.explode(documents.open_list(F.col("items"))).alias("body")
-    )
-    return bodies.select(F.get_json_object("body", "$.id").alias("doc_id"), "kind", "body").dropna(subset="doc_id")
+    items = read_items(spark, path, ["dataSets", "dataElements"], "id: STRING").where("item.id IS NOT NULL")
+    return items.select(F.col("item.id").alias("doc_id"), F.rtrim("member", F.lit("s")).alias("kind"), "body")
 
 
 def read_template(spark: SparkSession, path: str) -> DataFrame:
