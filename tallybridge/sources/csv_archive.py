@@ -1,37 +1,30 @@
 """CSV extracts that other tools wrote, or whose columns were added, dropped and reordered over the years.
 
-Nothing is assumed about a file but that its first line is a header. All fields are read as text,
-so that a figure in an unexpected form is counted and never silently lost. This module is shipped to
-the executors for the sake of :func:`_with_headers`, which uses nothing else from the library.
+Nothing is assumed about a file but that its first record is a header. All fields are read as text,
+so that a figure in an unexpected form is counted and never silently lost.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
-import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybridge.functions.expressions import quoted
-from tallybridge.operators.scaling import Crowd, lookup_join, settle
+from tallybridge.functions.expressions import once, quoted
+from tallybridge.operators.scaling import settle
+from tallybridge.sources import csv_records
 from tallybridge.sources.staging import CSV_READ_OPTIONS
 from tallybridge.sources.views import KEY_COLUMNS, View, month_column, place_columns
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 _EXTRACT_NAME = r"^(.+)-([0-9]{4}-[0-9]{2}-01)\.csv\z"
-_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file"
+_FIELD_OPTIONS = {key: value for key, value in CSV_READ_OPTIONS.items() if key not in ("header", "lineSep")}
 
 
 class Extracts(NamedTuple):
@@ -66,52 +59,35 @@ def read_extracts(
     the ``measures`` as whole numbers; what a file lacks is null. A declared ``schema`` says what kind
     of place the view has and which measures are booleans or doubles. Without one each header decides
     the first, and ``True`` and ``False`` count in any measure. However many layouts there are, the
-    files are parsed once, in one scan.
+    files are parsed once, in one scan, and a large file is shared among several tasks.
     """
-    picked = F.lit(True) if picked is None else picked
-    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(picked).selectExpr(_FILE)
-    files = settle(listed.mapInArrow(_with_headers, "file STRING, header ARRAY<STRING>"), all=F.collect_set("header"))
-    headers = [list(header) for header in files.totals["all"]]
+    ranges = settle(csv_records.survey(spark, path, picked), all=F.collect_set("header"))
+    headers, files = [list(header) for header in ranges.totals["all"]], ranges.rows.where("start = 0")
     if not headers and not schema:
-        return Extracts(None, files.rows, {})
+        return Extracts(None, files.select("file", "header"), {})
 
     types = {field.name: field.dataType for field in T.StructType.fromDDL(schema)} if schema else {}
     present = (measure for measure in measures if any(measure in header for header in headers))
-    columns, layouts = [month_column(name), "disaggregation_value", *present], []
+    columns, layouts = [month_column(name), "disaggregation_value", *present], {}
     for header in headers:
         place = place_columns(types or header)
         if missing := [column for column in (*place, columns[0]) if column not in header]:
             log.warning("Setting aside the files of %s that have the columns %s and so lack %s", name, header, missing)
         else:
-            positions = [header.index(column) if column in header else -1 for column in (*columns, *place)]
-            layouts.append(F.when(F.col("header") == F.lit(header), F.lit(positions)))
-    placed = files.rows.withColumn("positions", F.coalesce(*layouts, F.lit(None).cast("ARRAY<INT>")))
-
-    fields = ", ".join(f"_c{at} STRING" for at in range(max([1, *map(len, headers)])))
-    reader = spark.read.options(**{key: value for key, value in CSV_READ_OPTIONS.items() if key != "lineSep"})
-    records = reader.csv(path, fields, recursiveFileLookup=True).where(picked).selectExpr(_FILE, "array(*) AS fields")
-    # A file is read by one task, so its rows cannot crowd the task that joins them.
-    records = lookup_join(records, files.bounding(placed.dropna(subset="positions")), ["file"], crowd=Crowd())
+            layouts[tuple(header)] = [header.index(column) if column in header else -1 for column in (*columns, *place)]
+    numbers = (F.when(F.col("header") == F.lit(list(header)), number) for number, header in enumerate(layouts))
+    layout = F.coalesce(*numbers, F.lit(None).cast("int"))
+
+    fields = ", ".join(f"_c{at} STRING" for at in range(max([1, *map(len, layouts)])))
+    records = csv_records.read_records(ranges.rows.where(layout.isNotNull()), layout).select(
+        F.get(F.lit(list(layouts.values())).cast("ARRAY<ARRAY<INT>>"), "tag").alias("positions"),
+        once(F.from_csv("record", fields, _FIELD_OPTIONS)).alias("parsed"),
+    )
+    records = records.selectExpr("positions", "array(parsed.*) AS fields")
     *values, outer, inner = (F.expr(f"get(fields, get(positions, {at}))") for at in range(len(columns) + 2))
     place = F.when(F.size("positions") > len(columns) + 1, F.concat(outer, F.lit("."), inner)).otherwise(outer)
     view, n_unreadable = _with_numbers(View(name, records.select(place, *values).toDF("district", *columns)), types)
-    return Extracts(view, placed.where("positions IS NULL").drop("positions"), n_unreadable)
-
-
-def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read no more of each file than its first line."""
-
-    def header(uri: str) -> list[str]:
-        if uri.startswith("file:"):
-            files, path = fs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
-        else:
-            files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as text:
-            return next(csv.reader([text.readline(csv.field_size_limit())]), [])
-
-    for batch in batches:
-        headers = pa.array(map(header, batch["file"].to_pylist()), pa.list_(pa.string()))
-        yield batch.append_column("header", headers)
+    return Extracts(view, files.where(layout.isNull()).select("file", "header"), n_unreadable)
 
 
 def _with_numbers(texts: View, types: Mapping[str, T.DataType]) -> tuple[View, dict[str, int]]:
