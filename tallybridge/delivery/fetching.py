@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 DATASET_PATH = "/api/dataSets/"
 
+_IS_ANSWERED = "http_status BETWEEN 200 AND 299"
+
 
 class IncompleteList(RuntimeError):
     """The server did not hand over all of a list. Going on would silently drop the figures of what is missing."""
@@ -57,7 +59,7 @@ class Server:
         """
         wanted = sheet.selectExpr("dataset_id AS doc_id").dropna().distinct()
         replies = self._get(wanted.withColumn("path", F.concat(F.lit(DATASET_PATH), "doc_id")))
-        body = F.when((F.col("http_status") == 200) & is_whole_object("body"), F.col("body"))
+        body = F.when(F.expr(_IS_ANSWERED) & is_whole_object("body"), F.col("body"))
         outcome = "CASE WHEN http_status = 404 THEN 'missing' WHEN body IS NULL THEN 'unreadable' ELSE 'fetched' END"
         fetched = settle(
             replies.withColumn("body", body).selectExpr("doc_id", f"{outcome} AS outcome", "body"),
@@ -68,24 +70,28 @@ class Server:
         return fetched.rows
 
     def _list(self, listing: Listing, condition: str = "") -> DataFrame:
-        """All entries of a list. The first page says how many there are, and every page must agree."""
+        """All entries of a list. The first page says how many there are, and every page must agree.
+
+        A server that does not page answers without a pager, and its one reply is the whole list.
+        """
         path = f"/api/{listing.member}?fields={listing.fields}{condition}&order=id:asc&pageSize={self.page_size}&page="
 
         def pages(first: int, last: int) -> DataFrame:
             replies = self._get(self.spark.range(first, last + 1).select(F.concat(F.lit(path), "id").alias("path")))
             page = declared_members("body", "pager: STRUCT<total: BIGINT, pageCount: BIGINT>", listing.declaration)
-            return replies.select(F.inline(F.array(F.when(F.col("http_status") == 200, page))))
+            return replies.select(F.inline(F.array(F.when(F.expr(_IS_ANSWERED), page))))
 
         fetched = pages(1, 1)
-        total, n_pages = fetched.select("pager.*").first()
-        if total is None or n_pages is None:
+        pager, has_list = fetched.select("pager", F.col(listing.member).isNotNull()).first()
+        is_readable = None not in pager if pager else has_list
+        if not is_readable:
             raise IncompleteList(f"The server gave no readable first page of {listing.member}")
-        if n_pages > 1:
-            fetched = fetched.union(pages(2, n_pages))
-        entries = listing.entries(fetched.where(F.col("pager.total") == total))
+        if pager and pager.pageCount > 1:
+            fetched = fetched.union(pages(2, pager.pageCount).where(F.col("pager.total") == pager.total))
+        entries = listing.entries(fetched)
         entries = settle(entries.dropna(subset=entries.columns[0]).dropDuplicates(entries.columns[:1]))
-        if entries.n_rows != total:
-            raise IncompleteList(f"{entries.n_rows} of the server's {total} {listing.member} could be fetched")
+        if pager and entries.n_rows != pager.total:
+            raise IncompleteList(f"{entries.n_rows} of the server's {pager.total} {listing.member} could be fetched")
         return entries.rows
 
     def _get(self, paths: DataFrame) -> DataFrame:
