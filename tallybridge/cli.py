@@ -151,7 +151,8 @@ def _tables(spark: SparkSession, arguments: Arguments) -> Catalog:
     password = os.environ.get("TALLYBRIDGE_DATABASE_PASSWORD")
     splits = {view: conditions for view, *conditions in arguments.split}
     login = {"password": password} if password else {}
-    database = Database(spark, arguments.database, login, splits, arguments.definitions)
+    ranges = {"n_connections": arguments.connections, "split_columns": dict(arguments.split_by)}
+    database = Database(spark, arguments.database, login, splits, arguments.definitions, **ranges)
     return Catalog(spark, arguments.data, sources=[database])
 
 
@@ -193,13 +194,22 @@ def _parser() -> argparse.ArgumentParser:
     fetches.add_argument("--saved-lookups", action="store_true", help="use the exports in --data, and fetch nothing")
     converts.add_argument("--database", help="a JDBC URL at which to look for views first")
     converts.add_argument("--definitions", help="the folder of .sql files behind the sql_ views")
+    converts.add_argument("--connections", type=int, default=8, help="through how many to read a database view")
+    converts.add_argument(
+        "--split-by",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("VIEW", "COLUMN"),
+        help="divide a database view by ranges of this column, and not of the one that seems most suitable",
+    )
     converts.add_argument(
         "--split",
         action="append",
         nargs="+",
         default=[],
         metavar=("VIEW", "CONDITION"),
-        help="read a database view through a connection per SQL condition; each row must meet exactly one",
+        help="read a database view through a connection per SQL condition, and one for the rows that meet none",
     )
 
     def add(name: str, command: Callable[..., DataFrame], *traits: argparse.ArgumentParser) -> argparse.ArgumentParser:

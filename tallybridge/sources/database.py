@@ -1,27 +1,40 @@
-"""Source views that live in a relational database."""
+"""Source views that live in a relational database, each read through several connections at once."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tallybridge.sources.views import View, view_definition
 
+Months = Sequence[date | str] | None
+
 # How PostgreSQL, Derby and MySQL word the error for a table that is not there.
 _NO_SUCH_TABLE = re.compile(r"(relation|Table/View|Table) \S+ (does not|doesn't) exist")
+# What a view can be divided by, in order of preference: times of arrival seldom repeat, and counts often.
+_KEY_TYPES = ((T.TimestampNTZType, T.TimestampType), T.LongType, (T.IntegralType, T.DecimalType, T.DateType))
+_STEPS_PER_CONNECTION = 16
 
 
 @dataclass
 class Database:
     """Views read over JDBC. Spark sends month filters and column lists to the database.
 
-    ``splits`` gives, per view, SQL conditions that divide its rows among parallel connections;
-    every row must meet exactly one. ``definitions`` is a folder of ``.sql`` files in the
-    database's own dialect, which run there as subqueries.
+    A view is divided among up to ``n_connections`` by ranges of a whole-number, date or time column: the
+    one in ``split_columns``, or else the most suitable. The database is asked where that column's values
+    lie in the months being read, so the ranges hold about equally many rows. ``splits`` gives a view SQL
+    conditions to go by instead. Either way every row is read exactly once, also if its key is null or
+    it meets several conditions or none. The connections share no transaction, so a row whose key
+    changes meanwhile is the exception.
+
+    ``definitions`` is a folder of ``.sql`` files in the database's own dialect, which run there as subqueries.
     """
 
     spark: SparkSession
@@ -29,21 +42,120 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     splits: Mapping[str, Sequence[str]] = field(default_factory=dict)
     definitions: str | None = None
+    n_connections: int = 8
+    split_columns: Mapping[str, str] = field(default_factory=dict)
 
     def view(self, name: str) -> View | None:
         """The view of this name, if there is one. Names come from a sheet and are not trusted."""
         query = view_definition(self.spark, self.definitions, name)
         if query is None and not re.fullmatch(r"\w+(\.\w+)?", name):
             return None
+        source = name if query is None else f"({query}\n) defined_view"
         try:
-            rows = self.spark.read.jdbc(
-                self.url,
-                name if query is None else f"({query}\n) defined_view",
-                predicates=list(self.splits.get(name, ())) or None,
-                properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties},
-            )
+            whole = View(name, self._read(source))
         except Py4JJavaError as error:
             if _NO_SUCH_TABLE.search(str(error)):
                 return None
             raise
-        return View(name, rows)
+        return _DividedView(whole, partial(self._divided, source, whole))
+
+    def _read(self, source: str, conditions: Sequence[str] = ()) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, source, predicates=list(conditions) or None, properties=properties)
+
+    def _divided(self, source: str, whole: View, months: Months) -> View:
+        if whole.name in self.splits:
+            conditions = _first_match(self.splits[whole.name])
+        elif self.n_connections > 1 and (key := self._key(whole)):
+            conditions = _ranges(key, self._cuts(source, whole, key, months))
+        else:
+            conditions = []
+        return View(whole.name, self._read(source, conditions)).in_months(months)
+
+    def _key(self, view: View) -> str | None:
+        """The column to divide by, as the database spells it. The month will not do, since most runs read only one."""
+        suitable = [name for kind in _KEY_TYPES for name in view.types if isinstance(view.types[name], kind)]
+        if view.name not in self.split_columns:
+            return next((self._quoted(name) for name in suitable if name != view.month_column), None)
+        if (chosen := self.split_columns[view.name]) not in suitable:
+            raise ValueError(f"The view {view.name} has no whole-number, date or time column {chosen}")
+        return self._quoted(chosen)
+
+    def _quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def _cuts(self, source: str, view: View, key: str, months: Months) -> list[str]:
+        """Literals that cut the key into ranges of similar weight, from its bounds and a histogram between them."""
+        month = [] if months is None else [self._quoted(view.month_column)]
+
+        def ask(figures: str, table: str, *groups: str) -> DataFrame:
+            """An aggregate that the database computes per month, so that Spark can send the month filter along."""
+            keys = [*month, *groups]
+            query = f"SELECT {', '.join([*keys, figures])} FROM {table}" + f" GROUP BY {', '.join(keys)}" * bool(keys)
+            return View(view.name, self._read(f"({query}) totals")).in_months(months).rows
+
+        bounds = ask(f"MIN({key}) AS least_key, MAX({key}) AS greatest_key", source)
+        least, greatest = bounds.selectExpr("min(least_key)", "max(greatest_key)").first()
+        if least == greatest:
+            return []
+        n_steps = _STEPS_PER_CONNECTION * self.n_connections
+        steps = (least + (greatest - least) * step // n_steps for step in range(1, n_steps + 1))
+        steps = list(dict.fromkeys(map(_literal, steps)))
+        stepped = f"SELECT {', '.join([*month, _step_of(key, steps)])} AS key_step FROM {source}"
+        counts = ask("COUNT(*) AS n_rows", f"({stepped}) stepped", "key_step").groupBy("key_step").sum("n_rows")
+        counts = sorted((int(step), n_rows) for step, n_rows in counts.collect())
+
+        cuts, n_taken, n_left = [], 0, sum(n_rows for _, n_rows in counts)
+        for step, n_rows in counts[:-1]:
+            n_taken += n_rows
+            if n_taken * (self.n_connections - len(cuts)) >= n_left:
+                cuts.append(steps[step])
+                n_taken, n_left = 0, n_left - n_taken
+        return cuts
+
+
+class _DividedView(View):
+    """A view that is divided only once it is known which months are wanted of it."""
+
+    def __init__(self, whole: View, divided: Callable[[Months], View]):
+        vars(self).update(name=whole.name, types=whole.types, _divided=divided)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._divided(None).rows
+
+    def in_months(self, months: Iterable[date | str] | None) -> View:
+        return self if months is None else self._divided(list(months))
+
+
+def _literal(value: datetime | date | int) -> str:
+    """Times are written in the escape syntax that every JDBC driver translates."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ', 'microseconds')}'}}"
+    return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else str(int(value))
+
+
+def _step_of(key: str, steps: Sequence[str], n_below: int = 0) -> str:
+    """SQL for how many of the rising steps a key has reached, by bisection. Null has reached none."""
+    if not steps:
+        return str(n_below)
+    middle = len(steps) // 2
+    above, below = _step_of(key, steps[middle + 1 :], n_below + middle + 1), _step_of(key, steps[:middle], n_below)
+    return f"CASE WHEN {key} >= {steps[middle]} THEN {above} ELSE {below} END"
+
+
+def _ranges(key: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that are open at both ends, so that they also cover rows added since the cuts were chosen."""
+    if not cuts:
+        return []
+    inner = (f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:]))
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+
+def _first_match(conditions: Sequence[str]) -> list[str]:
+    """Give a row to the first condition that it meets, and all others to one more."""
+    if not conditions:
+        return []
+    first = f"CASE {' '.join(f'WHEN {condition} THEN {n}' for n, condition in enumerate(conditions, 1))} ELSE 0 END"
+    return [*(f"({condition}) AND {first} = {n}" for n, condition in enumerate(conditions, 1)), f"{first} = 0"]

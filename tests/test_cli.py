@@ -93,13 +93,14 @@ def test_remapping_against_the_snapshot_of_a_run(spark, run, worked_example, tmp
     assert_same_rows(changes.select("org_unit", "change", "data_element"), [("dist1", "added", "el3")])
 
 
-def test_a_backfill_reads_a_database_view_through_the_given_splits(spark, run, tmp_path):
+def test_a_backfill_loses_no_database_row_that_the_given_splits_miss(spark, run, tmp_path):
     # An in-memory database inside Spark's own process; no server is involved.
     spark.sql(f"SELECT reflect('java.lang.System', 'setProperty', 'derby.system.home', '{tmp_path}')").collect()
     url = "jdbc:derby:memory:field;create=true"
     rows = spark.range(3).selectExpr("'North' AS district", "DATE'2023-04-01' AS issued_month", "id AS n_issued")
     rows.write.option("createTableColumnTypes", "district VARCHAR(20)").jdbc(url, "district_referrals")
-    # These conditions leave one row out, which shows that they are used.
     run("backfill", "--split", "district_referrals", '"n_issued" = 0', '"n_issued" = 2', "--database", url)
     stored = Table(spark, f"{tmp_path}/out/data_values", "period").read()
-    assert_same_rows(stored.where("data_element = 'el3'").select("value"), [(0,), (2,)])
+    assert_same_rows(stored.where("data_element = 'el3'").select("value"), [(0,), (1,), (2,)])
+    with pytest.raises(ValueError, match="time column district"):
+        run("backfill", "--split-by", "district_referrals", "district", "--database", url)

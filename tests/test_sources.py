@@ -101,7 +101,7 @@ def test_database_views_are_filtered_in_the_database(spark, tmp_path):
     april = database.view("referrals").extract(APRIL).rows
     assert_same_rows(april, [("North", APRIL, 1, APRIL), ("South", APRIL, 2, APRIL)])
     plan = final_plan(april)
-    assert "*EqualTo(issued_month,2023-04-01)" in plan and "numPartitions=2" in plan
+    assert "*EqualTo(issued_month,2023-04-01)" in plan and "numPartitions=3" in plan
     assert_same_rows(database.view("sql_referral_sums").extract(APRIL).rows, [(APRIL, 3, APRIL)])
     assert database.view("absent") is None
     assert database.view("referrals; DROP TABLE referrals") is None
