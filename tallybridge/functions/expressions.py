@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -14,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as SQL, for statements that take no parameters. Not even ``${name}`` in it is replaced."""
+    return "'" + re.sub(r"['\\$\x00-\x1f]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -39,6 +44,10 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return path
 
+    def draft_name(self) -> str:
+        """A name not used yet, under which readers of the folder see nothing."""
+        return f"_draft-{uuid.uuid4().hex}"
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. An existing target is an error and is never replaced."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
@@ -51,12 +60,15 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._at(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._at(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
         self.move(draft, name)

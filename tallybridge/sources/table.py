@@ -1,43 +1,35 @@
-"""Output tables that a stopped job cannot leave half written.
+"""Output tables whose partitions are swapped in Spark's catalog, so that nothing is deleted or seen half written.
 
-Spark's overwrite mode deletes the old files before the new ones are in place, so a stop in
-between loses a month. Here every write goes to a new folder, and then a small commit file
-names the folders that make up the table::
+Spark's overwrite mode deletes a month before the new one is in place. Here rows are written to a hidden
+folder, which a single rename turns into a version::
 
-    values/write=00000001-9f2c41d0/period=202303/part-...
-    values/write=00000002-41aa07be/period=202304/part-...
-    values/_commits/00000002.json
+    values/version=1683188880000/period=202303/part-...
+    values/version=1683793680000/period=202304/part-...
 
-Readers follow the last commit, so a job can also read the table it is replacing. After the commit,
-replaced folders go under ``_superseded``, where no reader looks, so that other tools can read the
-table as plain files. They are kept there: nothing is ever deleted.
+``ALTER TABLE ... PARTITION ... SET LOCATION`` then points the catalog at the new months. Last, the
+folders they replace go under ``_superseded``, so that tools without the catalog see each month once too.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-import posixpath
-import uuid
-from collections import Counter
+import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
-from urllib.parse import unquote
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallybridge.functions.expressions import quoted
-from tallybridge.session import no_rows
 from tallybridge.sources.files import Folder
+from tallybridge.sources.metastore import ExternalTable, partition_value
 
-_COMMITS = "_commits"
+_ABOUT = "_about.json"
 _SUPERSEDED = "_superseded"
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PIECES_PER_PARTITION = 4
-_MAX_FOLDERS = 100
 
 
 def arranged(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -50,26 +42,20 @@ def arranged(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.withColumn("_piece", piece).hint("rebalance", partition_by, "_piece").drop("_piece")
 
 
-@dataclass
-class _Commit:
-    """``folders`` lists the live folders by the schema they were written with, then by partition."""
-
-    number: int = 0
-    mark: int = 0
-    schema: str | None = None
-    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+class _Version(NamedTuple):
+    """One write. ``live`` has the folders of those of its partitions that no later write replaces."""
 
-    def add(self, schema: StructType, written: dict[str, str]) -> None:
-        for partition, folder in written.items():
-            self.folders.setdefault(_as_text(schema), {}).setdefault(partition, []).append(folder)
+    name: str
+    about: dict[str, Any]
+    folders: list[str]
+    live: dict[str, str]
 
 
 @dataclass
 class Table:
     """A folder of files, optionally divided by one non-null text column. One writer at a time.
 
-    With ``rebalance``, rows are :func:`arranged` before they are written. Without ``shelves``,
-    replaced folders stay where they are, for readers that began before the replacement.
+    With ``rebalance``, rows are :func:`arranged` before they are written.
     """
 
     spark: SparkSession
@@ -79,129 +65,106 @@ class Table:
     read_options: Mapping[str, object] = field(default_factory=dict)
     write_options: Mapping[str, object] = field(default_factory=dict)
     rebalance: bool = True
-    shelves: bool = True
-
-    @cached_property
-    def folder(self) -> Folder:
-        return Folder(self.spark, self.path)
 
     def as_arranged(self) -> Table:
         """The same table, for writing rows that are already :func:`arranged`."""
         return dataclasses.replace(self, rebalance=False)
 
     def exists(self) -> bool:
-        return self._last_commit().schema is not None
+        return bool(self._version_names())
 
     def partitions(self) -> list[str]:
-        return sorted(set().union(*self._last_commit().folders.values()))
+        return sorted(value for version in self._versions() for value in version.live)
 
-    def mark(self) -> int:
-        """The progress mark last committed, which tells an incremental job where it stands."""
-        return self._last_commit().mark
+    def mark(self) -> dict[str, Any]:
+        """What the last write noted along with its rows, which tells an incremental job where it stands."""
+        return next((self._about(name)["mark"] for name in self._version_names()), {})
+
+    def catalog_name(self) -> str:
+        """The name by which SQL finds the table, for as long as its columns stay the same."""
+        return next(iter(self._entries(self._versions()))).name
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or some partitions of it.
+        """The table, or some partitions of it. The frame follows later replacements.
 
-        Files are read with the schema they were written with. Where writes had different columns,
-        they are matched by name and the gaps are null.
+        Where partitions were written with different columns, those are matched by name.
         """
-        commit = self._last_commit()
-        if commit.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        wanted = None if partitions is None else set(partitions)
-        scans = {}
-        for schema, stored in commit.folders.items():
-            if folders := [folder for name in stored if wanted is None or name in wanted for folder in stored[name]]:
-                scans[schema] = self._scan(folders, _from_text(schema))
-        first = scans.pop(commit.schema) if commit.schema in scans else no_rows(self.spark, _from_text(commit.schema))
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans.values(), first)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, mark: int | None = None) -> None:
+        wanted, entries = None if partitions is None else set(partitions), self._entries(self._versions())
+        latest, *others = entries
+        holding = (entry for entry in others if (entries[entry] if wanted is None else entries[entry] & wanted))
+        scans = (entry.read(wanted) for entry in [latest, *holding])
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, mark: Mapping | None = None) -> None:
         """Replace the whole table, or just the given partitions, even by no rows at all."""
-        commit = self._last_commit()
-        written = self._write(rows, commit)
-        replaced = set(written).union(*commit.folders.values()) if partitions is None else set(partitions)
-        if strays := sorted(written.keys() - replaced):
-            raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
-        for stored in commit.folders.values():
-            for name in replaced & stored.keys():
-                del stored[name]
-        commit.add(rows.schema, written)
-        self._commit(commit, rows.schema, mark)
-        if self.shelves:
-            self._shelve(commit)
-
-    def append(self, rows: DataFrame, mark: int | None = None) -> None:
-        """Add rows, which may lack some of the table's columns or bring new ones.
-
-        A partition that has gathered too many folders is then rewritten as one.
-        """
-        commit = self._last_commit()
-        commit.add(rows.schema, self._write(rows, commit))
-        known = _from_text(commit.schema) if commit.schema else StructType()
-        added = [column for column in rows.schema if column.name not in known.names]
-        self._commit(commit, StructType([*known, *added]), mark)
-        n_folders = Counter(name for stored in commit.folders.values() for name in stored for _ in stored[name])
-        if scattered := [name for name, count in n_folders.items() if count > _MAX_FOLDERS]:
-            self.as_arranged().replace(self.read(scattered), scattered)
-
-    def advance(self, mark: int) -> None:
-        """Commit a progress mark without changing any row."""
-        self._commit(self._last_commit(), None, mark)
-
-    def _shelve(self, commit: _Commit) -> None:
-        """Take earlier commits, and the folders of replaced and unfinished writes, out of readers' sight."""
-        live = {folder for stored in commit.folders.values() for folders in stored.values() for folder in folders}
-        writes = (name for name in self.folder.names() if name.startswith("write="))
-        replaced = {folder for write in writes for folder in self._folders_of(write).values()} - live
-        for name in [*replaced, *(f"{_COMMITS}/{name}" for name in self._commit_names()[:-1])]:
-            self.folder.make(posixpath.dirname(f"{_SUPERSEDED}/{name}"))
-            self.folder.move(name, f"{_SUPERSEDED}/{name}")
-
-    def _commit_names(self) -> list[str]:
-        return [name for name in self.folder.names(_COMMITS) if name.endswith(".json")]
-
-    def _last_commit(self) -> _Commit:
-        names = self._commit_names()
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads(self.folder.read_text(f"{_COMMITS}/{names[-1]}")))
-
-    def _commit(self, commit: _Commit, schema: StructType | None, mark: int | None) -> None:
-        commit.number += 1
-        commit.schema = commit.schema if schema is None else _as_text(schema)
-        commit.mark = commit.mark if mark is None else mark
-        self.folder.publish_text(f"{_COMMITS}/{commit.number:08}.json", json.dumps(dataclasses.asdict(commit)))
-
-    def _write(self, rows: DataFrame, previous: _Commit) -> dict[str, str]:
-        write = f"write={previous.number + 1:08}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by and self.rebalance:
-            rows = arranged(rows, self.partition_by)
+        replaced, draft = None if partitions is None else sorted(partitions), self._folder.draft_name()
+        about = {"schema": rows.schema.toNullable().json(), "replaces": replaced, "mark": mark or self.mark()}
+        rows = arranged(rows, self.partition_by) if self.partition_by and self.rebalance else rows
         writer = rows.write.format(self.file_format).options(**self.write_options)
-        writer.save(f"{self.folder.path}/{write}", partitionBy=self.partition_by)
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        if self.partition_by is None:
-            return {"": write}
-        prefix = f"{self.partition_by}="
-        return {
-            unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): f"{write}/{name}"
-            for name in self.folder.names(write)
-            if name.startswith(prefix)
-        }
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self.read_options).schema(schema)
-        rows = reader.load([f"{self.folder.path}/{folder}" for folder in folders], basePath=self.folder.path)
-        if any(folder.endswith(_BLANK_PARTITION) for folder in folders):
-            rows = rows.fillna("", [self.partition_by])
-        return rows.selectExpr(*map(quoted, schema.names))
-
+        inner = "" if self.partition_by else f"/{self._column}=all"
+        writer.save(f"{self._folder.path}/{draft}{inner}", partitionBy=self.partition_by)
+        if replaced is not None and (strays := sorted(self._partitions_in(draft).keys() - set(replaced))):
+            raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
+        self._folder.write_text(f"{draft}/{_ABOUT}", json.dumps(about))
 
-def _as_text(schema: StructType) -> str:
-    return schema.toNullable().json()
+        # Going by the clock, the numbers also rise for a catalog that knew an earlier table at this path.
+        number = max(time.time_ns() // 10**6, *(_number(name) + 1 for name in self._version_names()), 0)
+        self._folder.move(draft, f"version={number}")
+        versions = self._versions()
+        try:
+            self._entries(versions)
+        finally:
+            self._hide_replaced(versions)
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
-def _from_text(schema: str) -> StructType:
-    return StructType.fromJson(json.loads(schema))
+    @property
+    def _column(self) -> str:
+        return self.partition_by or "table_part"
+
+    def _version_names(self) -> list[str]:
+        return sorted((name for name in self._folder.names() if name.startswith("version=")), key=_number, reverse=True)
+
+    def _about(self, name: str) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(f"{name}/{_ABOUT}"))
+
+    def _partitions_in(self, name: str) -> dict[str, str]:
+        inner = (folder for folder in self._folder.names(name) if folder.startswith(f"{self._column}="))
+        return {partition_value(folder): f"{name}/{folder}" for folder in inner}
+
+    def _versions(self) -> list[_Version]:
+        """The versions in sight, latest first: at most one per partition, and one more."""
+        versions, replaced, is_all_replaced = [], set(), False
+        for name in self._version_names():
+            about, held = self._about(name), self._partitions_in(name)
+            live = {} if is_all_replaced else {value: held[value] for value in held.keys() - replaced}
+            versions.append(_Version(name, about, list(held.values()), live))
+            replaced.update(about["replaces"] or ())
+            is_all_replaced |= about["replaces"] is None
+        return versions
+
+    def _entries(self, versions: list[_Version]) -> dict[ExternalTable, set[str]]:
+        """The catalog's table for each schema, latest first and brought up to date, with the partitions it has."""
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        entries, options = {}, tuple(self.read_options.items())
+        for schema in dict.fromkeys(version.about["schema"] for version in versions):
+            entry = ExternalTable(self.spark, self._folder.uri, schema, self._column, self.file_format, options)
+            folders = {_number(each.name): each.live if each.about["schema"] == schema else {} for each in versions}
+            entry.point_at(folders)
+            entries[entry] = set().union(*folders.values())
+        return entries
+
+    def _hide_replaced(self, versions: list[_Version]) -> None:
+        """Oldest first, so that a stop cannot bring back a month that a later version has emptied."""
+        for version in reversed(versions[1:]):
+            for name in set(version.folders) - set(version.live.values()) if version.live else [version.name]:
+                hidden = f"{_SUPERSEDED}/{_number(versions[0].name)}/{name}"
+                self._folder.make(hidden.rpartition("/")[0])
+                self._folder.move(name, hidden)
+
+
+def _number(version_name: str) -> int:
+    return int(version_name.removeprefix("version="))

@@ -46,6 +46,16 @@ def test_restaging_replaces_one_month_even_by_nothing(spark, worked_example, tmp
     assert_same_rows(staging.view("ward_visits").rows, visits.in_months([MARCH]).rows)
 
 
+def test_a_failed_restage_leaves_one_visible_folder_per_month(spark, worked_example, tmp_path):
+    visits, staging = Catalog(spark, worked_example).view("ward_visits"), Staging(spark, str(tmp_path))
+    staging.stage(visits)
+    with pytest.raises(Exception, match="stop"):
+        staging.stage(View(visits.name, visits.rows.where("IF(district = 'West', raise_error('stop'), true)")))
+    visible = sorted(path.name for path in tmp_path.glob("views/ward_visits/[!_]*/[!_.]*"))
+    assert visible == ["staged_period=202303", "staged_period=202304"]
+    assert_same_rows(staging.view("ward_visits").rows, visits.rows)
+
+
 def test_months_staged_with_other_columns_are_read_by_name(spark, tmp_path):
     staging = Staging(spark, str(tmp_path))
     for month, measures in [(MARCH, "1 AS a, 2 AS b"), (APRIL, "20 AS b, 30 AS c")]:
@@ -167,7 +177,7 @@ def test_an_archive_holds_no_value_of_a_month_that_was_staged_again(spark, odd_d
     visits = catalog.view("ward_visits")
     staging.stage(View(visits.name, visits.rows.fillna(777)), [APRIL])
     staging.stage(visits)
-    assert len(list(tmp_path.glob("views/ward_visits/write=*/staged_period=202304"))) == 1
+    assert len(list(tmp_path.glob("views/ward_visits/version=*/staged_period=202304"))) == 1
     expected = data_values(reports_of(catalog)).where("startswith(db_column, 'ward_visits')")
     assert_same_rows(values.convert_archive(spark, odd_data, str(tmp_path)), expected)
 
