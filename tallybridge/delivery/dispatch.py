@@ -10,21 +10,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.delivery import senders
+from tallybridge.delivery import lanes, senders
+from tallybridge.delivery.lanes import UNPACED, Lane, Pace
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.delivery.senders import DryRunSender, Sender
 from tallybridge.operators.scaling import Settled, settle
 from tallybridge.session import scratch_folder
-from tallybridge.sources.table import Table
+from tallybridge.sources.table import arranged
 
 # Lets the executors run the built-in senders without having this library installed.
 cloudpickle.register_pickle_by_value(senders)
+cloudpickle.register_pickle_by_value(lanes)
 
 _OUTCOME = "sent_at TIMESTAMP_NTZ, elapsed_ms INT, http_status INT, body STRING, error STRING"
 _IDS_PER_TASK = 1 << 33
@@ -35,17 +38,19 @@ class Courier:
     """A sender, with how many requests may be in flight and how often progress is stored.
 
     Requests of any size go to the sender, unless they exceed a ``max_body_bytes`` that was set.
+    Without a ``pace``, a real sender gets the default one and a rehearsal runs at full speed.
     """
 
     sender: Sender = field(default_factory=DryRunSender)
     max_in_flight: int = 16
     requests_per_commit: int = 1_000_000
     max_body_bytes: int | None = None
+    pace: Pace | None = None
 
     def deliver(
         self,
         requests: DataFrame,
-        log: Table,
+        log: ReceiptLog,
         batch: Sequence[str],
         order: Sequence[str] = (),
         complete: Callable[[Settled], DataFrame] = lambda outbox: outbox.rows,
@@ -55,55 +60,39 @@ class Courier:
         Requests have a ``method``, a ``path`` and a ``body``; their other columns are copied to
         the receipts. Those equal in the ``batch`` columns go out together, sorted by ``order``.
         If there is a ``not_before`` column, no receipt is dated earlier, whatever the clock says.
-        The log's mark is the next free ``receipt_id``. Requests are stored before they are sent;
-        bulky bodies can be left out of that, and be added afterwards by ``complete``.
+        Requests are stored before they are sent; bulky bodies can be left out of that, and be added
+        afterwards by ``complete``.
         """
+        log.reserve(self.sender.rehearses)
         outbox = settle(self.sender.prepare(requests).withColumn("_batch", F.xxhash64(*batch)))
-        first_id = next_id = log.mark()
-        n_lanes = max(1, min(self.max_in_flight, outbox.n_rows))
+        n_lanes, next_id, stored = max(1, min(self.max_in_flight, outbox.n_rows)), log.next_id(), []
         for wave in self._waves(complete(outbox), outbox.n_rows):
             receipts = self._receipts(wave, order, n_lanes, next_id)
             next_id += outbox.n_rows * n_lanes
-            log.append(receipts, mark=next_id)
-        return log.read().where(F.col("receipt_id") >= first_id)
+            stored.append(log.append(receipts, next_id))
+        return reduce(DataFrame.union, stored)
 
     def _waves(self, requests: DataFrame, n_requests: int) -> list[DataFrame]:
         """Cut a long delivery into parts, so that a stop forfeits the receipts of one at most."""
         n_waves = math.ceil(n_requests / self.requests_per_commit)
         if n_waves <= 1:
             return [requests]
-        spark = requests.sparkSession
-        waves = Table(spark, scratch_folder(spark, "outbox"), "wave")
-        wave = F.pmod(F.hash("_batch", F.lit("wave")), F.lit(n_waves)).cast("string")
-        waves.replace(requests.withColumn("wave", wave))
-        return [waves.read([name]).drop("wave") for name in waves.partitions()]
+        path = f"{scratch_folder(requests.sparkSession, 'outbox')}/waves"
+        numbered = requests.withColumn("_wave", F.pmod(F.hash("_batch", F.lit("wave")), F.lit(n_waves)))
+        arranged(numbered, "_wave").write.parquet(path, partitionBy="_wave")
+        waves = requests.sparkSession.read.schema(numbered.schema).parquet(path)
+        return [waves.where(F.col("_wave") == number).drop("_wave") for number in range(n_waves)]
 
     def _receipts(self, requests: DataFrame, order: Sequence[str], n_lanes: int, first_id: int) -> DataFrame:
         """A lane is a task that sends its batches one request at a time, and numbers its receipts."""
-        lanes = requests.repartition(n_lanes, "_batch").sortWithinPartitions("_batch", *order)
+        dealt = requests.repartition(n_lanes, "_batch").sortWithinPartitions("_batch", *order)
         kept = requests.drop(*(name for name in requests.columns if name.startswith("_")))
         kept = kept.withColumnRenamed("body", "request_body") if self.sender.keeps_requests else kept.drop("body")
-        send = partial(senders.send_in_order, self.sender, self.max_body_bytes, kept.columns)
-        sent = lanes.mapInArrow(send, StructType([*kept.schema, *StructType.fromDDL(_OUTCOME)]))
+        pace = self.pace or (UNPACED if self.sender.rehearses else Pace())
+        send = partial(lanes.send_in_order, Lane(self.sender, pace, n_lanes, self.max_body_bytes), kept.columns)
+        sent = dealt.mapInArrow(send, StructType([*kept.schema, *StructType.fromDDL(_OUTCOME)]))
         if "not_before" in sent.columns:
             sent = sent.withColumn("sent_at", F.greatest("sent_at", "not_before")).drop("not_before")
         position = F.monotonically_increasing_id() % _IDS_PER_TASK
         receipt_id = first_id + position * n_lanes + F.spark_partition_id()
         return sent.select(receipt_id.alias("receipt_id"), "*")
-
-
-def adopt_log(receipts: DataFrame, log: Table) -> None:
-    """Copy into a log those receipts of runs made elsewhere that it does not hold yet.
-
-    A copy has its own id as ``adopted_id``. If the log has used that range of ids itself, the
-    copies' ``receipt_id`` moves past it, in the same order. New receipts get greater ids still.
-    """
-    is_started = log.exists()
-    if is_started and "adopted_id" in (held := log.read()).columns:
-        receipts = receipts.join(held.selectExpr("adopted_id AS receipt_id").distinct(), "receipt_id", "left_anti")
-    least, greatest = receipts.selectExpr("min(receipt_id)", "max(receipt_id)").first()
-    if is_started and least is None:
-        return
-    shift = max(log.mark() - least, 0) if is_started else 0
-    copies = receipts.withColumns({"adopted_id": F.col("receipt_id"), "receipt_id": F.col("receipt_id") + shift})
-    log.append(copies, mark=max((greatest or 0) + shift + 1, 0))

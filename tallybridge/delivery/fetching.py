@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.functions.documents import declared_members, is_whole_object
 from tallybridge.operators.dimensions import Levels
 from tallybridge.operators.scaling import settle
@@ -16,7 +17,6 @@ from tallybridge.session import concurrently, scratch_folder
 from tallybridge.sources import exports
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.exports import Listing
-from tallybridge.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -96,4 +96,4 @@ class Server:
 
     def _get(self, paths: DataFrame) -> DataFrame:
         requests = paths.selectExpr("*", "'GET' AS method", "string(NULL) AS body")
-        return self.courier.deliver(requests, Table(self.spark, scratch_folder(self.spark, "replies")), ["path"])
+        return self.courier.deliver(requests, ReceiptLog(self.spark, scratch_folder(self.spark, "replies")), ["path"])

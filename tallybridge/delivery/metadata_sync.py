@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.fetching import Server
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.functions.documents import open_list
 from tallybridge.operators import metadata
 from tallybridge.operators.scaling import settle
@@ -89,17 +90,15 @@ def sync(tables: Catalog, output: str, courier: Courier, server: Server | None =
         report = partial(_report_unusable, unusable, f"{output}/unusable_datasets")
         return concurrently(spark, [partial(bundles, rewritten, "dataSets"), report])[0]
 
-    receipt_log = Table(spark, f"{output}/metadata_receipts")
-    first_id = receipt_log.mark()
+    receipt_log = ReceiptLog(spark, f"{output}/metadata_receipts")
 
-    def send(phase: int, requests: DataFrame, *order: str) -> None:
-        courier.deliver(requests.withColumn("phase", F.lit(phase)), receipt_log, ["target_ids"], order)
+    def send(phase: int, requests: DataFrame, *order: str) -> DataFrame:
+        return courier.deliver(requests.withColumn("phase", F.lit(phase)), receipt_log, ["target_ids"], order)
 
     created, patched, from_export = concurrently(spark, [creations, patches, lambda: None if server else memberships()])
-    send(1, created)
-    send(2, patched, "sheet_row", "category_combo")
-    send(3, memberships() if server else from_export)
-    receipts = receipt_log.read().where(F.col("receipt_id") >= first_id)
+    phases = [send(1, created), send(2, patched, "sheet_row", "category_combo")]
+    phases.append(send(3, memberships() if server else from_export))
+    receipts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), phases)
     _report_refusals(receipts)
     return receipts
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.metadata_sync import REFUSED, bundles
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.functions.documents import close_object, with_members
 from tallybridge.operators import hierarchy, metadata
 from tallybridge.operators.cells import stored_cells
 from tallybridge.operators.scaling import lookup_join, settle
 from tallybridge.session import checkpoint, concurrently, scratch_folder
 from tallybridge.sources.catalog import Catalog
-from tallybridge.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +36,26 @@ _VALUE = """to_json(struct(
 ))"""
 
 
-def seed(tables: Catalog, courier: Courier, receipts: Table) -> DataFrame:
+def seed(tables: Catalog, courier: Courier, receipts: ReceiptLog) -> DataFrame:
     """Send all items that can be loaded, wave after wave, and return every item with its ``wave``.
 
     An item's wave is one more than the latest among the things it refers to. It has none, and is
     held back, if its document is unreadable or something it needs is missing, held back or circular.
     A wave that the server does not wholly accept stops the run; sending it all again is harmless.
     """
-    items = settle(_items(tables), n_held_back=F.expr("count_if(wave IS NULL)"))
+    items = settle(_items(tables), n_held_back=F.expr("count_if(wave IS NULL)"), waves=F.collect_set("wave"))
     if n_held_back := items.totals["n_held_back"]:
         log.warning("%d of %d items cannot be loaded and are held back", n_held_back, items.n_rows)
     documents = items.rows.where("wave IS NOT NULL").selectExpr(
         "string(wave) AS wave", "kind AS member", "item_id AS target_id", f"coalesce(body, {_VALUE}) AS body"
     )
     requests = bundles(documents.replace(_MEMBERS, subset="member"), F.col("member")).drop("target_ids")
-    outbox = Table(tables.spark, scratch_folder(tables.spark, "waves"), "wave", rebalance=False)
-    outbox.replace(requests.withColumn("path", F.expr(f"IF(member = 'dataValues', '{VALUES_PATH}', path)")))
-    for wave in sorted(outbox.partitions(), key=int):
-        if refusal := courier.deliver(outbox.read([wave]), receipts, ["body"]).where(REFUSED).first():
+    requests = requests.withColumn("path", F.expr(f"IF(member = 'dataValues', '{VALUES_PATH}', path)"))
+    outbox = f"{scratch_folder(tables.spark, 'outbox')}/waves"
+    requests.write.parquet(outbox, partitionBy="wave")
+    requests = tables.spark.read.schema(requests.schema).parquet(outbox)
+    for wave in sorted(items.totals["waves"]):
+        if refusal := courier.deliver(requests.where(f"wave = '{wave}'"), receipts, ["body"]).where(REFUSED).first():
             raise RuntimeError(f"Wave {wave} was not accepted; see receipt {refusal.receipt_id} in {receipts.path}")
     return items.rows.select("kind", "item_id", "period", "data_element", "category_option_combo", "value", "wave")
 

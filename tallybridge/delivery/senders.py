@@ -1,4 +1,4 @@
-"""Ways of getting a request to the server, and the loop that runs one on the executors.
+"""Ways of getting a request to the server.
 
 This module is shipped to the executors along with the sender, so it must not import the rest
 of the library.
@@ -8,31 +8,26 @@ from __future__ import annotations
 
 import http.client
 import time
-from collections.abc import Iterator, Mapping
-from datetime import UTC, datetime
+from collections.abc import Mapping
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any, NamedTuple
 from urllib.parse import quote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Request = Mapping[str, Any]
 
-OUTCOME = pa.schema(
-    [
-        ("sent_at", pa.timestamp("us")),
-        ("elapsed_ms", pa.int32()),
-        ("http_status", pa.int32()),
-        ("body", pa.string()),
-        ("error", pa.string()),
-    ]
-)
+# What a sender raises if the server cannot be reached, as opposed to a fault of one request.
+NO_CONNECTION = (OSError, http.client.HTTPException)
 
 
 class Reply(NamedTuple):
+    """``retry_after`` is for how many seconds the server asks to be left alone."""
+
     http_status: int | None
     body: str | None
+    retry_after: float | None = None
 
 
 class Sender:
@@ -40,6 +35,10 @@ class Sender:
 
     # Whether receipts also hold what was sent, as request_body.
     keeps_requests = False
+    # Whether nothing really reaches a server. Such a sender is not paced, and cannot share a log with a real one.
+    rehearses = False
+    # How often a failure that may pass is tried again, and after how many seconds at first.
+    retries, pause = 0, 1.0
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         """Add any columns that :meth:`send` needs. Their names must start with an underscore."""
@@ -60,8 +59,6 @@ class HttpSender(Sender):
     That is safe for uploads and metadata, which overwrite; use ``retries=0`` where it is not.
     """
 
-    BUSY = (429, 502, 503, 504)
-
     def __init__(
         self,
         base_url: str,
@@ -86,17 +83,6 @@ class HttpSender(Sender):
         return kind(self.url.hostname, self.url.port, timeout=self.timeout)
 
     def send(self, request: Request) -> Reply:
-        for attempt in range(self.retries):
-            try:
-                reply = self._exchange(request)
-                if reply.http_status not in self.BUSY:
-                    return reply
-            except (OSError, http.client.HTTPException):
-                self.close()
-            time.sleep(self.pause * 2**attempt)
-        return self._exchange(request)
-
-    def _exchange(self, request: Request) -> Reply:
         self._connection = self._connection or self.connect()
         target = self.url.path.rstrip("/") + quote(request["path"], safe="/?=&,:")
         if self.url.query:
@@ -104,7 +90,8 @@ class HttpSender(Sender):
         body = None if request["body"] is None else request["body"].encode()
         self._connection.request(request["method"], target, body, self.headers)
         response = self._connection.getresponse()
-        return Reply(response.status, response.read().decode(errors="replace"))
+        text = response.read().decode(errors="replace")
+        return Reply(response.status, text, _seconds_until(response.getheader("Retry-After", "").strip()))
 
     def close(self) -> None:
         if self._connection is not None:
@@ -112,10 +99,20 @@ class HttpSender(Sender):
             self._connection = None
 
 
+def _seconds_until(retry_after: str) -> float | None:
+    """The header is a number of seconds or a date. Anything else is ignored."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    try:
+        return max(mktime_tz(parsedate_tz(retry_after)) - time.time(), 0.0)
+    except (TypeError, ValueError, OverflowError):
+        return None
+
+
 class DryRunSender(Sender):
     """Sends nothing, accepts everything and keeps the requests for inspection."""
 
-    keeps_requests = True
+    keeps_requests = rehearses = True
 
     def send(self, request: Request) -> Reply:
         return Reply(200, '{"status":"OK"}')
@@ -124,7 +121,7 @@ class DryRunSender(Sender):
 class ReplaySender(Sender):
     """Rehearses an upload: answers each payload with the last reply that a log recorded for it."""
 
-    keeps_requests = True
+    keeps_requests = rehearses = True
     PAYLOAD = ["data_set", "org_unit", "period"]
 
     def __init__(self, receipts: DataFrame):
@@ -143,39 +140,6 @@ class ReplaySender(Sender):
     def send(self, request: Request) -> Reply:
         recorded = request.get("_recorded") or {}
         reply = Reply(recorded.get("http_status"), recorded.get("body"))
-        if reply == (None, None):
+        if reply == Reply(None, None):
             raise ConnectionError(recorded.get("error") or "no reply was recorded")
         return reply
-
-
-def attempt(sender: Sender, request: Request, max_body_bytes: int | None = None) -> dict[str, Any]:
-    """Send one request and describe the outcome. A failure is an outcome like any other."""
-    sent_at, started = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-    try:
-        if max_body_bytes and len((request["body"] or "").encode()) > max_body_bytes:
-            raise ValueError(f"not sent, because the body exceeds {max_body_bytes} bytes")
-        outcome = Reply(*sender.send(request))._asdict()
-    except Exception as error:
-        sender.close()
-        outcome = {"error": f"{type(error).__name__}: {error}"}
-    return outcome | {"sent_at": sent_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
-
-
-def send_in_order(
-    sender: Sender, max_body_bytes: int | None, kept: list[str], chunks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send a task's requests one at a time; yield their ``kept`` columns and their outcomes."""
-    batch = None
-    try:
-        for chunk in chunks:
-            outcomes = []
-            for request in chunk.to_pylist():
-                if request["_batch"] != batch:
-                    sender.close()
-                    batch = request["_batch"]
-                outcomes.append(attempt(sender, request, max_body_bytes))
-            requests = chunk.rename_columns({"body": "request_body"}).select(kept)
-            replies = pa.RecordBatch.from_pylist(outcomes, OUTCOME)
-            yield pa.record_batch([*requests.columns, *replies.columns], [*kept, *OUTCOME.names])
-    finally:
-        sender.close()

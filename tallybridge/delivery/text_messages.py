@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.session import checkpoint
-from tallybridge.sources.table import Table
 
 GATEWAY_PATH = "/api/sms/outbound"
 
@@ -29,7 +29,7 @@ def international_number(phone: Column | str, country_code: int) -> Column:
     return F.when(number.rlike(r"^\+[1-9][0-9]{7,14}$"), number)
 
 
-def send_messages(messages: DataFrame, country_code: int, courier: Courier, log: Table) -> DataFrame:
+def send_messages(messages: DataFrame, country_code: int, courier: Courier, log: ReceiptLog) -> DataFrame:
     """Send each text once to each number, passing over those that the log shows as sent.
 
     Returns every distinct message with the number of rows asking for it and its ``outcome``:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +53,21 @@ def payload_keys(reports: Reports) -> DataFrame:
     return reports.deliverable().figures().select(PAYLOAD).distinct()
 
 
-def with_bodies(keyed: Settled, reports: Reports) -> DataFrame:
-    """Add ``n_values`` and ``body`` to rows that name payloads of the reports, without shuffling the bodies.
+def named_payloads(reports: Reports, keyed: Settled) -> DataFrame:
+    """Only the payloads that the rows name. Other reports are dropped before they are unpivoted or nested."""
+    wanted = keyed.bounding(keyed.rows.groupBy(REPORT).agg(F.collect_set("data_set").alias("wanted")))
+    named = replace(reports, rows=lookup_join(reports.deliverable().rows, wanted, REPORT))
+    return named.reduce(lambda figures: nest(figures.where("array_contains(wanted, data_set)"), "slot"))
+
+
+def with_bodies(keyed: Settled, bodies: DataFrame) -> DataFrame:
+    """Add ``n_values`` and ``body`` to rows that name some of the payloads, without shuffling the bodies.
 
     They are built where their reports lie. So the join is on the report alone, and the dataset is
     matched in a way that Spark does not turn into a further key to shuffle by.
     """
     wanted = keyed.bounding(keyed.rows.withColumnRenamed("data_set", "wanted"))
-    joined = lookup_join(payloads(reports), wanted, REPORT, crowd=Crowd())
+    joined = lookup_join(bodies, wanted, REPORT, crowd=Crowd())
     return joined.where("array_contains(array(wanted), data_set)").drop("wanted")
 
 

@@ -3,16 +3,19 @@
 Each takes a session and its inputs, a folder of tables or a catalog, wires sources to operators
 and returns a DataFrame. Jobs that store something also take ``output``; without it they work in a
 scratch folder that lasts as long as the application. Jobs that send something take a ``courier``;
-without it they rehearse with a stand-in sender. Give a rehearsal an output folder of its own,
-or a later real run will take its receipts for proof of delivery.
+without it they rehearse with a stand-in sender. A rehearsal needs an output folder of its own:
+a log of receipts refuses to hold both rehearsed and real requests.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from tallybridge.functions.periods import month_to_report
 
+log = logging.getLogger(__name__)
+
 TRIAL_DATE = date(2023, 5, 4)
 
 
@@ -21,5 +24,10 @@ def chosen_month(month: date | str | None, *destinations: object, run_date: date
 
     That is today for a job with an output folder or a courier among its ``destinations``. A trial
     with neither leaves nothing behind, and goes by a fixed date so that it can be repeated on any day.
+    Either default is logged.
     """
-    return month_to_report(month, run_date or (None if any(destinations) else TRIAL_DATE))
+    chosen = month_to_report(month, run_date or (None if any(destinations) else TRIAL_DATE))
+    if month is None and run_date is None:
+        reason = "last month" if any(destinations) else "the month of all trials without an output folder or courier"
+        log.warning("No month was given, so %s is taken: %s", chosen, reason)
+    return chosen

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallybridge.delivery import metadata_sync, seeding
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.fetching import Server
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.functions.labels import category_combo_key, option_combo_key
 from tallybridge.operators import metadata
 from tallybridge.operators.dimensions import org_keys
@@ -17,7 +18,6 @@ from tallybridge.quality.audits import with_stored_counts
 from tallybridge.session import concurrently, scratch_folder
 from tallybridge.sources import exports
 from tallybridge.sources.catalog import Catalog, Inputs
-from tallybridge.sources.table import Table
 
 
 def sync_metadata(
@@ -54,7 +54,7 @@ def seed_empty_server(
     spark: SparkSession, data: Inputs, output: str | None = None, courier: Courier = Courier()
 ) -> DataFrame:
     """Fill a new server from the exports, in waves; list every item with its wave, or none if it is held back."""
-    receipts = Table(spark, f"{output or scratch_folder(spark, 'seed')}/seed_receipts")
+    receipts = ReceiptLog(spark, f"{output or scratch_folder(spark, 'seed')}/seed_receipts")
     return seeding.seed(Catalog.of(spark, data), courier, receipts)
 
 

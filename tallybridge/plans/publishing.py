@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.delivery import uploads
-from tallybridge.delivery.dispatch import Courier, adopt_log
+from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.delivery.senders import ReplaySender
 from tallybridge.functions.periods import period_name
 from tallybridge.functions.replies import reply_status
@@ -53,7 +54,7 @@ def deliver_payloads(
     """Upload a month's payloads, and return the stored outcome of each."""
     month = chosen_month(month, output, courier)
     tables = Catalog.of(spark, data)
-    log = Table(spark, f"{output or scratch_folder(spark, 'deliver')}/receipts")
+    log = ReceiptLog(spark, f"{output or scratch_folder(spark, 'deliver')}/receipts")
     receipts = uploads.upload(reports_of(tables, [month]), courier or _rehearsal(tables, month), log)
     return receipts.select(*PAYLOAD, "path", "n_values", "http_status", reply_status("body").alias("status"))
 
@@ -66,9 +67,9 @@ def resume_delivery(
     Earlier runs are those in ``upload_receipts`` as well as those that used the same output folder.
     """
     tables = Catalog.of(spark, data)
-    log = Table(spark, f"{output or scratch_folder(spark, 'resume')}/receipts")
-    reports, _ = concurrently(spark, [lambda: reports_of(tables), lambda: adopt_log(tables["upload_receipts"], log)])
-    receipts = uploads.resume(payloads.payloads(reports), courier, log)
+    log = ReceiptLog(spark, f"{output or scratch_folder(spark, 'resume')}/receipts")
+    reports, _ = concurrently(spark, [lambda: reports_of(tables), lambda: log.adopt(tables["upload_receipts"])])
+    receipts = uploads.resume(reports, courier, log)
     return receipts.select(*PAYLOAD, "reason", "earlier_attempts", "n_values")
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallybridge.cli import main
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.staging import Staging
@@ -21,8 +22,8 @@ def run(spark, worked_example, tmp_path):
 def test_a_rehearsal_keeps_its_receipts_apart(spark, run, tmp_path, capsys):
     assert run("publish", "2023-04-01") == 0
     assert "Community" in capsys.readouterr().out
-    assert Table(spark, f"{tmp_path}/out/rehearsal/receipts").read().count() == 4
-    assert not Table(spark, f"{tmp_path}/out/receipts").exists()
+    assert ReceiptLog(spark, f"{tmp_path}/out/rehearsal/receipts").read().count() == 4
+    assert not ReceiptLog(spark, f"{tmp_path}/out/receipts").exists()
 
 
 def test_a_report_goes_to_a_new_folder_only(spark, run, tmp_path):
@@ -71,8 +72,8 @@ def test_every_command_converts_whatever_views_the_sheet_names(spark, tmp_path,
     for name in ("data_values", "server_values"):
         april = Table(spark, f"{out}/{name}", "period").read(["202304"])
         assert_same_rows(april.select("org_unit", "data_element", "value"), expected)
-    sent = Table(spark, f"{out}/rehearsal/receipts").read().where("data_set = 'ds9' AND period = '202304'").collect()
-    entries = [(row.org_unit, *json.loads(row.request_body)["dataValues"]) for row in sent]
+    sent = ReceiptLog(spark, f"{out}/rehearsal/receipts").read().where("data_set = 'ds9' AND period = '202304'")
+    entries = [(row.org_unit, *json.loads(row.request_body)["dataValues"]) for row in sent.collect()]
     assert_same_rows([(unit, entry["dataElement"], entry["value"]) for unit, entry in entries], 2 * expected)
     assert "'nowhere', which is found nowhere" in caplog.text
 

@@ -17,11 +17,15 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark import TaskContext
 
-from tallybridge.delivery import metadata_sync, senders, text_messages, uploads
+from tallybridge.delivery import metadata_sync, text_messages, uploads
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.fetching import IncompleteList, Server
+from tallybridge.delivery.lanes import UNPACED, Lane, Pace
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.delivery.senders import DryRunSender, HttpSender, Reply
-from tallybridge.operators.scaling import BROADCAST_SETTING
+from tallybridge.operators import payloads
+from tallybridge.operators.conversion import reports_of
+from tallybridge.operators.scaling import BROADCAST_SETTING, settle
 from tallybridge.plans import metadata, publishing
 from tallybridge.sources.catalog import Catalog
 from tallybridge.sources.table import Table
@@ -59,7 +63,7 @@ def test_a_monthly_run(spark, worked_example, tmp_path):
     expected = [("ds1", "202304", "Community", 4, 1, 1), ("ds2", "202304", "Referrals", 2, 1, 1)]
     for _ in range(2):
         assert_same_rows(publishing.publish_month(spark, worked_example, APRIL, output=str(tmp_path)), expected)
-    receipts = Table(spark, f"{tmp_path}/receipts").read()
+    receipts = ReceiptLog(spark, f"{tmp_path}/receipts").read()
     assert receipts.count() == receipts.select("receipt_id").distinct().count() == 8
     assert {row.org_unit for row in receipts.where("error IS NOT NULL").collect()} == {"dist1"}
     assert Table(spark, f"{tmp_path}/summaries", "period", "json").read().first().message == (
@@ -84,7 +88,7 @@ def test_reading_receipts_sends_nothing(spark, worked_example, wire):
 
 def test_requests_in_flight_are_limited(spark, tmp_path, wire):
     courier = Courier(wire.sender(lambda request: time.sleep(0.05) or Reply(200, OK)), max_in_flight=2)
-    courier.deliver(numbered_requests(spark, 40), Table(spark, f"{tmp_path}/log"), ["id"])
+    courier.deliver(numbered_requests(spark, 40), ReceiptLog(spark, f"{tmp_path}/log"), ["id"])
     spans = [request["span"] for request in wire.sent()]
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
 
@@ -96,17 +100,17 @@ def test_a_task_lost_half_way_repeats_requests_but_not_receipts(spark, tmp_path,
         return Reply(200, OK)
 
     courier = Courier(wire.sender(die_once))
-    receipts = courier.deliver(numbered_requests(spark, 10), Table(spark, f"{tmp_path}/log"), ["path"], ["id"])
+    receipts = courier.deliver(numbered_requests(spark, 10), ReceiptLog(spark, f"{tmp_path}/log"), ["path"], ["id"])
     assert [request["id"] for request in wire.sent()] == [*range(7), *range(10)]
     assert sorted(row.id for row in receipts.collect()) == list(range(10))
 
 
 def test_a_long_delivery_stores_its_progress(spark, tmp_path, wire):
-    log = Table(spark, f"{tmp_path}/log")
+    log = ReceiptLog(spark, f"{tmp_path}/log")
     receipts = Courier(wire.sender(), 2, requests_per_commit=20).deliver(numbered_requests(spark, 50), log, ["id"])
     assert sorted(request["id"] for request in wire.sent()) == list(range(50))
     assert receipts.select("receipt_id").distinct().count() == 50
-    assert len(list(tmp_path.glob("log/_commits/*.json"))) == 3
+    assert len(list(tmp_path.glob("log/entry=*"))) == 3
 
 
 def test_resuming_stops_once_all_is_accepted_even_if_the_log_is_dated_ahead(spark, tmp_path, wire):
@@ -122,6 +126,43 @@ def test_resuming_stops_once_all_is_accepted_even_if_the_log_is_dated_ahead(spar
     assert len(wire.sent()) == 3
 
 
+def test_a_rehearsal_cannot_suppress_a_real_delivery(spark, worked_example, tmp_path, wire):
+    real = wire.sender()
+    real.rehearses = False
+    assert publishing.resume_delivery(spark, worked_example, f"{tmp_path}/trial").count() == 3
+    with pytest.raises(ValueError, match="log of rehearsals"):
+        publishing.resume_delivery(spark, worked_example, f"{tmp_path}/trial", Courier(real))
+    assert publishing.resume_delivery(spark, worked_example, f"{tmp_path}/real", Courier(real)).count() == 3
+    with pytest.raises(ValueError, match="log of real deliveries"):
+        publishing.resume_delivery(spark, worked_example, f"{tmp_path}/real")
+
+
+def test_an_outage_ends_quickly_with_a_receipt_for_each_payload_and_resuming_sends_the_rest(
+    spark, small_data, tmp_path, wire
+):
+    answered = []
+
+    def down_after_ten(request):
+        answered.append(request)
+        return Reply(200, OK) if len(answered) <= 10 else Reply(502, "Bad Gateway")
+
+    reports, log = reports_of(Catalog(spark, small_data), [APRIL]), ReceiptLog(spark, f"{tmp_path}/log")
+    courier = Courier(wire.sender(down_after_ten), 1, pace=Pace(failures_to_trip=3, cool_down=600, patience=0))
+    receipts = uploads.upload(reports, courier, log).collect()
+    assert len(wire.sent()) == 13 and len(receipts) == payloads.payload_keys(reports).count() > 50
+    assert sum((row.error or "").startswith("ServerDown") for row in receipts) == len(receipts) - 13
+    resumed = uploads.resume(reports, Courier(wire.sender()), log).select("data_set", "org_unit")
+    assert_same_rows(resumed, [(row.data_set, row.org_unit) for row in receipts if row.http_status != 200])
+
+
+def test_only_the_payloads_that_are_due_are_built(any_session, small_data):
+    reports = reports_of(Catalog(any_session, small_data), [APRIL])
+    due = settle(payloads.payload_keys(reports).where("hash(data_set, org_unit) % 3 = 0"))
+    expected = payloads.payloads(reports).join(due.rows, due.rows.columns)
+    assert due.n_rows > 10
+    assert_same_rows(payloads.named_payloads(reports, due), expected)
+
+
 def test_metadata_phases_go_in_order_and_problems_are_reported(spark, worked_example, tmp_path, wire, caplog):
     courier = Courier(wire.sender(lambda request: Reply(409 if request["path"].endswith("el2") else 204, "")))
     with caplog.at_level(logging.WARNING):
@@ -151,7 +192,7 @@ def test_bundles_stay_within_the_size_limit(spark):
 
 def test_only_metadata_requests_have_a_size_limit(spark, worked_example, tmp_path, wire, monkeypatch):
     huge = {"body": "x" * (metadata_sync.MAX_BODY_BYTES + 1)}
-    assert senders.attempt(DryRunSender(), huge, Courier().max_body_bytes)["http_status"] == 200
+    assert Lane(DryRunSender(), UNPACED, max_body_bytes=Courier().max_body_bytes).deliver(huge)["http_status"] == 200
     monkeypatch.setattr(metadata_sync, "MAX_BODY_BYTES", 3)
     receipts = metadata_sync.sync(Catalog(spark, worked_example), str(tmp_path), Courier(wire.sender())).collect()
     assert len(receipts) == 7 and all("not sent" in row.error for row in receipts) and wire.sent() == []
@@ -167,22 +208,22 @@ def test_resuming_after_publishing_goes_by_both_logs(spark, worked_example, tmp_
             resumed += publishing.resume_delivery(spark, worked_example, str(tmp_path)).collect()
     expected = [("ward2", "202304", 1), ("dist1", "202304", 0)] + [("ward1", "202303", 0)] * (steps[0] == "resume")
     assert_same_rows([(row.org_unit, row.period, row.earlier_attempts) for row in resumed], expected)
-    ids = [row.receipt_id for row in Table(spark, f"{tmp_path}/receipts").read().collect()]
+    ids = [row.receipt_id for row in ReceiptLog(spark, f"{tmp_path}/receipts").read().collect()]
     assert len(ids) == len(set(ids)) == 4 + len(expected)
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["256m", "-1"])
 def test_a_body_crosses_one_shuffle(spark, small_data, monkeypatch, broadcast_bytes):
-    session, plans, append = spark.newSession(), [], Table.append
+    session, plans, append = spark.newSession(), [], ReceiptLog.append
     session.conf.set(BROADCAST_SETTING, broadcast_bytes)
 
-    def explaining(table, rows, mark):
+    def explaining(log, rows, next_id):
         with redirect_stdout(io.StringIO()) as plan:
             rows.explain("formatted")
         plans.append(plan.getvalue())
-        append(table, rows, mark)
+        return append(log, rows, next_id)
 
-    monkeypatch.setattr(Table, "append", explaining)
+    monkeypatch.setattr(ReceiptLog, "append", explaining)
     publishing.deliver_payloads(session, small_data)
     assert "StructsToJson" in plans[0] or "to_json" in plans[0]
     assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plans[0])) == 1
@@ -266,7 +307,7 @@ class ScriptedConnection:
         outcome = self.outcomes.pop(0)
         if isinstance(outcome, Exception):
             raise outcome
-        return SimpleNamespace(status=outcome, read=lambda: b"caf\xc3\xa9")
+        return SimpleNamespace(status=outcome, read=lambda: b"caf\xc3\xa9", getheader={}.get)
 
     def close(self):
         pass
@@ -285,7 +326,7 @@ def test_http_retries_only_what_may_pass(outcomes, expected):
     connection = ScriptedConnection(*outcomes)
     sender = HttpSender("https://server.invalid/base/", {"Authorization": "made-up"}, pause=0)
     sender.connect = lambda: connection
-    outcome = senders.attempt(sender, {"method": "POST", "path": "/api/x?set=a b", "body": "é"})
+    outcome = Lane(sender, UNPACED).deliver({"method": "POST", "path": "/api/x?set=a b", "body": "é"})
     assert expected.items() <= outcome.items()
     headers = {"Content-Type": "application/json", "Authorization": "made-up"}
     assert connection.requests == [("POST", "/base/api/x?set=a%20b", "é".encode(), headers)] * len(outcomes)
@@ -302,7 +343,7 @@ def test_text_messages_go_out_once_and_failures_are_tried_again(spark, tmp_path,
         'name,message,phone\nA,"Hi,\nall",0700 000-001\nA,"Hi,\nall",00999700000001\n'
         "B,Hi,+999700000002\nC,Hi,12\nD, ,0700000003\n"
     )
-    messages, log = text_messages.read_messages(spark, f"{tmp_path}/list.csv"), Table(spark, f"{tmp_path}/log")
+    messages, log = text_messages.read_messages(spark, f"{tmp_path}/list.csv"), ReceiptLog(spark, f"{tmp_path}/log")
     refused = [("12", "Hi", 1, "bad_number"), ("+999700000003", " ", 1, "no_text")]
 
     flaky = Courier(wire.sender(lambda request: Reply(500 if request["phone"].endswith("2") else 201, "")))
