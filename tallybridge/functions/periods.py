@@ -57,7 +57,16 @@ def period_name(month: date) -> str:
 
 def period_of(name: str, data_type: T.DataType) -> Column:
     """``yyyyMM`` if the column, as ISO text, starts with the first day of a month; else null."""
-    column = quoted(name)
+    return _period(quoted(name), data_type)
+
+
+def calendar_month(name: str, data_type: T.DataType) -> Column:
+    """``yyyyMM`` if the column, as ISO text, starts with a month, whatever the day; else null."""
+    column, is_date = quoted(name), isinstance(data_type, T.DateType)
+    return _period(f"trunc({column}, 'month')" if is_date else f"left(string({column}), 7) || '-01'", data_type)
+
+
+def _period(column: str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         valid = f"day({column}) = 1 AND {column} BETWEEN DATE'0000-01-01' AND DATE'9999-12-01'"
         period = f"lpad(string(year({column}) * 100 + month({column})), 6, '0')"

@@ -5,8 +5,9 @@ Each measure belongs to one view, so the views are stacked and never joined to e
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +36,22 @@ def pack(
     Columns that are not published are not read, nor are views that have no published column.
     """
     targets = published_targets(mapping, views, helper_marker)
-    slots = {target.map_key: slot for slot, target in enumerate(targets)}
+    keys = {target.map_key for target in targets}
+    measures = {view.name: [name for name in view.measures if view.map_key(name) in keys] for view in views}
+    return pack_measures(views, measures), targets
 
-    def published(view: View) -> list[str]:
-        return [measure for measure in view.measures if view.map_key(measure) in slots]
+
+def pack_measures(views: Sequence[View], measures: Mapping[str, Sequence[str]], first_slot: int = 0) -> DataFrame:
+    """:func:`pack` for the measures listed by view, in slots counted from ``first_slot``. A missing one is null."""
+    starts = accumulate((len(measures[view.name]) for view in views), initial=first_slot)
+    first_slots = {view.name: start for view, start in zip(views, starts)}
 
     def packed(view: View) -> list[Column]:
-        measures = published(view)
-        first_slot = slots[view.map_key(measures[0])] if measures else 0
-        figures = F.array(*map(view.value, measures)).cast("ARRAY<BIGINT>")
-        return [F.lit(first_slot).alias("first_slot"), figures.alias("figures")]
+        figures = F.array(*(view.value(name) if name in view.types else F.lit(None) for name in measures[view.name]))
+        return [F.lit(first_slots[view.name]).alias("first_slot"), figures.cast("ARRAY<BIGINT>").alias("figures")]
 
-    needed = [view if published(view) else View(view.name, view.rows.where("false")) for view in views]
-    return stack(needed, packed).drop("db_view"), targets
+    needed = [view if measures[view.name] else View(view.name, view.rows.where("false")) for view in views]
+    return stack(needed, packed).drop("db_view")
 
 
 def resolve_reports(

@@ -51,13 +51,18 @@ def keyed_option_combos(option_combos: DataFrame) -> DataFrame:
     return option_combos.withColumn("combo_key", option_combo_key("combo"))
 
 
+def combo_lookup(option_combos: DataFrame) -> DataFrame:
+    """The lookup from ``combo_key`` to ``category_option_combo``."""
+    return keyed_option_combos(option_combos).select("combo_key", "category_option_combo")
+
+
 def match_labels(labelled: DataFrame, option_combos: DataFrame) -> DataFrame:
     """Add ``combo_key`` and every matching ``category_option_combo``, or null, to each ``label``.
 
     Deriving a key takes several regular expressions, so this is meant for distinct labels.
     """
-    combos = keyed_option_combos(option_combos).select("combo_key", "category_option_combo")
-    return labelled.withColumn("combo_key", option_combo_key("label")).join(combos, "combo_key", "left")
+    keyed = labelled.withColumn("combo_key", option_combo_key("label"))
+    return keyed.join(combo_lookup(option_combos), "combo_key", "left")
 
 
 def label_lookup(rows: DataFrame, option_combos: DataFrame) -> DataFrame:
@@ -71,10 +76,19 @@ def with_option_combos(rows: DataFrame, labels: Settled, crowd: Crowd | None = N
 
     Rows without a ``period`` are left out.
     """
+    return lookup_join(_labelled(rows), labels, ["label"], "left", crowd).drop("label")
+
+
+def with_combos_by_key(rows: DataFrame, combos: Settled) -> DataFrame:
+    """:func:`with_option_combos` by a :func:`combo_lookup`, for a stream, whose labels cannot be listed beforehand."""
+    keyed = _labelled(rows).withColumn("combo_key", option_combo_key("label"))
+    return lookup_join(keyed, combos, ["combo_key"], "left").drop("label", "combo_key")
+
+
+def _labelled(rows: DataFrame) -> DataFrame:
     # Tied to the period, the label is no constant in a view without labels, and the join stays a hash join.
     dated = F.col("period").isNotNull()
-    labelled = rows.where(dated).withColumn("label", F.coalesce("label", F.when(dated, DEFAULT_LABEL)))
-    return lookup_join(labelled, labels, ["label"], "left", crowd).drop("label")
+    return rows.where(dated).withColumn("label", F.coalesce("label", F.when(dated, DEFAULT_LABEL)))
 
 
 def place_matches(views: Sequence[View], org_units: DataFrame) -> DataFrame:

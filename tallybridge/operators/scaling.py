@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tallybridge.functions.expressions import quoted
 from tallybridge.session import byte_setting, checkpoint
+from tallybridge.sources.metastore import bucketed
 
 BROADCAST_SETTING = "spark.tallybridge.broadcastBytes"
 CROWD_SETTING = "spark.tallybridge.crowdedRows"
@@ -174,22 +175,22 @@ def lookup_join(
 
     The lookup is measured, and broadcast if it is within :func:`broadcast_limit`. Otherwise both
     sides are shuffled: the rows of crowded keys are cut into pieces, and only the lookup rows of
-    those keys are copied to meet them. Passing a known ``crowd`` saves the pass that finds it. A
-    stream cannot be sampled beforehand, so all its keys are cut into a few pieces.
+    those keys are copied to meet them. Passing a known ``crowd`` saves the pass that finds it, and
+    is the only way to tell a stream's. For a stream the lookup is stored in buckets, so that no
+    micro-batch shuffles it again.
     """
     on, lookup = list(on), lookup if isinstance(lookup, Settled) else settle(lookup)
     if lookup.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup.rows), on, how)
 
-    if rows.isStreaming:
-        pieces = F.lit(_PIECES_PER_TASK)
-    elif crowd := find_crowd(rows, on) if crowd is None else crowd:
-        pieces = crowd.pieces
-    else:
-        return rows.join(lookup.rows.hint("merge"), on, how)
-    dealt = rows.withColumn("_salt", F.pmod(scatter(rows), pieces).cast("int"))
-    copied = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if crowd is None:
+        crowd = Crowd() if rows.isStreaming else find_crowd(rows, on)
+    entries = lookup.rows
+    if crowd:
+        rows, on = rows.withColumn("_salt", F.pmod(scatter(rows), crowd.pieces).cast("int")), [*on, "_salt"]
+        entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), crowd.pieces - 1)))
+    joined = rows.join((bucketed(entries, on) if rows.isStreaming else entries).hint("merge"), on, how)
+    return joined.drop("_salt") if crowd else joined
 
 
 def with_each_page(rows: DataFrame, listing: DataFrame, name: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.functions.periods import parse_month
 from tallybridge.sources import exports, schemas
 from tallybridge.sources.files import Folder
-from tallybridge.sources.views import View, ViewSource, view_definition
+from tallybridge.sources.views import Definition, View, ViewSource, view_definition
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +70,7 @@ class Catalog:
         for source in self.sources:
             if view := source.view(name):
                 return view
-        if name in self._table_names:
+        if name in self.table_names:
             view = View(name, self[name])
             return view if view.is_convertible else None
         query = view_definition(self.spark, self.definitions, name)
@@ -82,17 +81,29 @@ class Catalog:
         days = None if months is None else [parse_month(month) for month in months]
         return [view.in_months(days) for view in self._views]
 
+    def definition(self, name: str) -> Definition | None:
+        """The query behind a view, if it is one that Spark runs over the tables."""
+        text = None if name in self.table_names else view_definition(self.spark, self.definitions, name)
+        return None if text is None or any(source.view(name) for source in self.sources) else Definition(text)
+
+    def named_views(self) -> list[str]:
+        """The views that complete rows of the sheet name, whether they exist or not."""
+        mapped = self["element_map"].dropna(subset=schemas.MAPPING).select("db_view")
+        return sorted({name for (name,) in mapped.collect()})
+
     def landing_views(self) -> list[str]:
-        """The names of the views that are stored tables, and so can land as files. Others are logged."""
-        for name in sorted({view.name for view in self._views} - self._table_names):
-            log.warning("The view %r is not a stored table, so only the batch jobs convert it", name)
-        stored = (view.name for view in self._views if view.name in self._table_names)
-        return list(dict.fromkeys([*self.view_schemas, *stored]))
+        """The declared views and the named ones that are stored tables, and so can land as files. Others are logged."""
+        names = list(self.view_schemas)
+        for name in (name for name in self.named_views() if name not in self.view_schemas):
+            if name in self.table_names and View(name, self[name]).is_convertible:
+                names.append(name)
+            else:
+                log.warning("The mapping names the view %r, which is no stored table, so it cannot land", name)
+        return names
 
     @cached_property
     def _views(self) -> list[View]:
-        mapped = self["element_map"].dropna(subset=schemas.MAPPING).select("db_view")
-        named = sorted({name for (name,) in mapped.collect()})
+        named = self.named_views()
         views = {name: self.view(name) for name in dict.fromkeys([*self.view_schemas, *named])}
         for name in named:
             if not views[name]:
@@ -106,7 +117,7 @@ class Catalog:
         return exports.checked_sheet(self._read("element_map", None))
 
     @cached_property
-    def _table_names(self) -> set[str]:
+    def table_names(self) -> set[str]:
         stored = (name.removesuffix(".parquet") for name in self.folder.names() if name.endswith(".parquet"))
         return {*stored, *self.given}
 
@@ -119,8 +130,7 @@ class Catalog:
 
     def _run(self, query: str) -> DataFrame:
         """Run a query over the tables it mentions, without leaving names behind in the session."""
-        words = set(re.findall(r"\w+", query.lower()))
-        tables = {name: self[name] for name in sorted(self._table_names) if name.lower() in words}
+        tables = {name: self[name] for name in Definition(query).reads(self.table_names)}
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         literal = query.replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {bindings} SELECT * FROM ({literal}\n)" if tables else query, **tables)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ KEY_COLUMNS = (
     "landed_at",
 )
 DEFINED_PREFIX = "sql_"
+BY_MONTH = "-- refresh: by month"
 
 
 def place_columns(columns: Collection[str]) -> list[str]:
@@ -135,6 +136,22 @@ def stack(views: Sequence[View], more: Callable[[View], list[Column]] = lambda v
     return reduce(DataFrame.union, frames)
 
 
+class Definition(NamedTuple):
+    """The query behind a defined view."""
+
+    text: str
+
+    @property
+    def works_by_month(self) -> bool:
+        """Whether a comment line declares that each month of the result needs only the rows dated in that month."""
+        return BY_MONTH in map(str.strip, self.text.splitlines())
+
+    def reads(self, table_names: Iterable[str]) -> list[str]:
+        """Those of the tables that the query mentions."""
+        words = set(re.findall(r"\w+", self.text.lower()))
+        return sorted(name for name in table_names if name.lower() in words)
+
+
 def view_definition(spark: SparkSession, definitions: str | None, name: str) -> str | None:
     """The query behind a view called ``sql_NAME``: the text of ``NAME.sql`` in ``definitions``."""
     if definitions is None or not re.fullmatch(rf"{DEFINED_PREFIX}[\w-]+", name):

@@ -1,13 +1,11 @@
-"""Taking in what has landed since a job last ran, exactly once.
+"""Jobs whose results change as rows land, which a file sink alone cannot express.
 
 A run has two steps. A Structured Streaming query reads the new files, does all the work that
-needs only one row, appends the compact result to the job's *journal*, and stops. Then the job
-folds the new journal rows into its table, in a commit that also records the run's number.
+needs only one row, appends the compact result to the job's *journal*, and stops. Then a batch
+step folds the new journal rows into the job's table, which notes the run's number along with them.
 
 Journal rows carry the number of the run that is to fold them in. If a job stops between the
-steps, its next run gets the same number and so picks them up. Late rows are never dropped:
-what they must be combined with is looked up in the journal on disk, so no watermark is needed
-and no state grows in executor memory.
+steps, its next run gets the same number and so picks them up. Late rows are never dropped.
 
 Journals and tables are divided into *slices*, usually a bucket of org units in one period. A run
 opens and rewrites only the slices that its rows fall in, so its cost follows what it brings.
@@ -16,31 +14,25 @@ opens and rewrites only the slices that its rows fall in, so its cost follows wh
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallybridge.operators.scaling import Settled, lookup_join, settle
-from tallybridge.session import checkpoint
+from tallybridge.operators.scaling import Settled, Step, lookup_join, settle
+from tallybridge.session import checkpoint, concurrently
 from tallybridge.sources.files import Folder
 from tallybridge.sources.table import Table, arranged
+from tallybridge.streaming.feeds import numbered
+from tallybridge.streaming.landing import drain
 
 SLICE = "slice"
 BUCKETS_SETTING = "spark.tallybridge.periodBuckets"
 
-# A long backlog is taken in several micro-batches, so that a stop does not forfeit all of it.
-_FILES_PER_BATCH = 10_000
 _SHUFFLE_PARTITIONS_PER_BUCKET = 128
 
 
-def landed_files(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream. No file is too old."""
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": _FILES_PER_BATCH}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
 class Touched(NamedTuple):
     """The keys that a run brought rows for, their slices, and all journal rows of those keys."""
 
@@ -50,11 +42,16 @@ class Touched(NamedTuple):
 
 
 class Run(NamedTuple):
-    """A run's number, the journal up to and including it, and how to tell a row's slice."""
+    """A run's number, the journal up to and including it, how to tell a row's slice, and the table's next mark."""
 
     number: int
     journal: DataFrame
     slice: Column
+    mark: dict[str, Any]
+
+    def has_news(self) -> bool:
+        """Whether there is anything to fold in. The first run makes the table even without rows."""
+        return self.number == 1 or not self.new.isEmpty()
 
     @property
     def new(self) -> DataFrame:
@@ -91,28 +88,43 @@ class Run(NamedTuple):
         if table.exists():
             key = touched.keys.rows.columns
             rows = rows.unionByName(lookup_join(table.read(touched.slices), touched.keys, key, "left_anti"))
-        table.as_arranged().replace(rows, touched.slices, mark=self.number)
+        table.as_arranged().replace(rows, touched.slices, self.mark)
+
+    def accumulate(self, table: Table, totals: DataFrame, slice_of_total: Column, combine: Step) -> None:
+        """Combine the totals of the new rows with those stored in their slices. No other slice is read or written."""
+        new = settle(totals, slices=F.collect_set(slice_of_total))
+        slices = new.totals["slices"]
+        rows = new.rows.unionByName(table.read(slices).drop(SLICE)) if table.exists() else new.rows
+        table.replace(combine(rows).withColumn(SLICE, slice_of_total), slices, self.mark)
 
 
-def take_in(stream: DataFrame, folder: str, table: Table, slice_of_row: Column | None = None) -> Run | None:
-    """Journal the stream's new rows for the run after the table's last; None if nothing is new.
+def take_in(
+    streams: Sequence[DataFrame],
+    folder: str,
+    table: Table,
+    slice_of_row: Column | None = None,
+    keeps_state: bool = False,
+) -> Run:
+    """Journal the streams' new rows for the run after the table's last.
 
     Unless told otherwise, a row's slice follows from its ``period`` and ``org_unit``.
     """
-    spark, number = stream.sparkSession, table.mark() + 1
-    if slice_of_row is None:
-        slice_of_row = F.expr(f"concat(period, '-', pmod(xxhash64(org_unit), {_bucket_count(spark, folder)}))")
-    tagged = stream.withColumns({"run": F.lit(number), SLICE: slice_of_row})
-    writer = tagged.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.start(f"{folder}/journal", "parquet", partitionBy=["run", SLICE]).awaitTermination()
-    run = Run(number, spark.read.schema(tagged.schema).parquet(f"{folder}/journal"), slice_of_row)
-    return None if number > 1 and run.new.isEmpty() else run
-
-
-def _bucket_count(spark: SparkSession, path: str) -> int:
-    """Into how many slices a period is cut. A job's first run decides that for the life of its folder."""
+    mark = table.mark()
+    number = mark.get("run", 0) + 1
+    slice_of_row = bucket_of("period", "org_unit", table.spark, folder) if slice_of_row is None else slice_of_row
+
+    def journal(position: int, stream: DataFrame) -> DataFrame:
+        tagged = stream.withColumns({"run": F.lit(number), SLICE: slice_of_row})
+        return drain(tagged, numbered(f"{folder}/journal", position), ["run", SLICE], keeps_state)
+
+    journals = concurrently(table.spark, [partial(journal, *each) for each in enumerate(streams)])
+    return Run(number, reduce(DataFrame.unionByName, journals), slice_of_row, mark | {"run": number})
+
+
+def bucket_of(group: str, key: str, spark: SparkSession, path: str) -> Column:
+    """The slice ``GROUP-BUCKET``. A job's first run decides the number of buckets for the life of its folder."""
     folder = Folder(spark, path)
     if not folder.exists("buckets"):
         by_scale = int(spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET
         folder.publish_text("buckets", str(max(int(spark.conf.get(BUCKETS_SETTING, str(by_scale))), 1)))
-    return int(folder.read_text("buckets"))
+    return F.expr(f"concat({group}, '-', pmod(xxhash64({key}), {int(folder.read_text('buckets'))}))")
