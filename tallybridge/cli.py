@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybridge.delivery import metadata_sync, text_messages
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.fetching import Server
+from tallybridge.delivery.lanes import Pace
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.delivery.senders import HttpSender
 from tallybridge.delivery.uploads import run_month
 from tallybridge.functions.periods import month_to_report, parse_month
@@ -32,7 +34,7 @@ from tallybridge.sources.database import Database
 from tallybridge.sources.exports import read_sheet
 from tallybridge.sources.staging import Staging
 from tallybridge.sources.table import Table
-from tallybridge.streaming.intake import landed_files
+from tallybridge.streaming.landing import Landing
 
 Arguments = argparse.Namespace
 
@@ -72,7 +74,7 @@ def _seed(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _send_sms(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Send the text messages in a CSV file with the columns phone and message."""
     messages = text_messages.read_messages(spark, arguments.data)
-    log = Table(spark, f"{_output(arguments)}/message_receipts")
+    log = ReceiptLog(spark, f"{_output(arguments)}/message_receipts")
     outcomes = text_messages.send_messages(messages, arguments.country_code, _courier(arguments, retries=0), log)
     return outcomes.groupBy("outcome").count()
 
@@ -84,7 +86,7 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _restate(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Redo one month in the stored copy of the server's values."""
-    return values.restate_period(spark, _tables(spark, arguments), arguments.month, arguments.output)
+    return values.restate_period(spark, _tables(spark, arguments), month_to_report(arguments.month), arguments.output)
 
 
 def _remap(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -112,15 +114,16 @@ def _convert_extracts(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run an incremental job on the files that have landed since its last run."""
-    tables = Catalog(spark, arguments.data)
+    landing, run = Landing(_live_tables(spark, arguments), arguments.landing), JOBS[arguments.job].run
+    if arguments.job == "publish":
+        return run(landing, f"{_output(arguments)}/{arguments.job}", _courier(arguments))
+    return run(landing, f"{arguments.output}/{arguments.job}")
 
-    def landed(name: str) -> DataFrame:
-        return landed_files(spark, f"{arguments.landing}/{name}", tables.schema(name) or tables[name].schema)
 
-    job = JOBS[arguments.job]
-    if arguments.job == "publish":
-        return job(tables, landed, _courier(arguments))(f"{_output(arguments)}/{arguments.job}")
-    return job(tables, landed)(f"{arguments.output}/{arguments.job}")
+def _merge_wards(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Merge wards that were entered several times, in copies of the server's values and org units."""
+    merges = spark.read.csv(arguments.reviewed, header=True, escape='"') if arguments.reviewed else None
+    return values.merge_duplicate_wards(spark, arguments.data, merges, arguments.output).groupBy("n_sources").count()
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -170,7 +173,8 @@ def _courier(arguments: Arguments, retries: int = 2) -> Courier:
         return Courier(max_in_flight=arguments.in_flight)
     authorization = os.environ.get("TALLYBRIDGE_AUTHORIZATION")
     headers = {"Authorization": authorization} if authorization else {}
-    return Courier(HttpSender(arguments.server, headers, retries=retries), arguments.in_flight)
+    pace = Pace(arguments.rate, patience=arguments.patience)
+    return Courier(HttpSender(arguments.server, headers, retries=retries), arguments.in_flight, pace=pace)
 
 
 def _output(arguments: Arguments) -> str:
@@ -191,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     sends, fetches, converts = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     sends.add_argument("--server", help="the server's URL; without it, nothing is sent")
     sends.add_argument("--in-flight", type=int, default=16, help="how many requests to send at once")
+    sends.add_argument("--rate", type=float, default=Pace.requests_per_second, help="the most requests per second")
+    sends.add_argument("--patience", type=float, default=Pace.patience, help="how many seconds to sit out an outage")
     fetches.add_argument("--saved-lookups", action="store_true", help="use the exports in --data, and fetch nothing")
     converts.add_argument("--database", help="a JDBC URL at which to look for views first")
     converts.add_argument("--definitions", help="the folder of .sql files behind the sql_ views")
@@ -236,7 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     files = convert.add_mutually_exclusive_group()
     files.add_argument("--month", help="convert only the files of this month", **month)
     files.add_argument("--view", help="take all files, whatever their names, for extracts of this view")
-    follow = add("follow", _follow, sends)
+    merge = add("merge-wards", _merge_wards)
+    merge.add_argument("--reviewed", help="a CSV file of org_unit and survivor; by default, all likely duplicates")
+    follow = add("follow", _follow, sends, fetches, converts)
     follow.add_argument("job", choices=list(JOBS))
     follow.add_argument("--landing", required=True, help="the folder with a subfolder of Parquet files per table")
     report = add("report", _report, converts)
