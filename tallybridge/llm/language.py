@@ -11,8 +11,7 @@ one word into the next, so the sum factors and a task needs it only once for eac
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,27 +19,23 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.llm import frames
-from tallybridge.llm.texts import Texts, map_slices, ragged, text_function
+from tallybridge.llm.lattices import Lattices, Trie
+from tallybridge.llm.texts import Texts, map_slices, text_function
+from tallybridge.llm.tokens import tokenizer_file
 from tallybridge.operators.scaling import lookup_join, settle
 
 UNDETERMINED = "und"
 
-# A longer word is read in parts of this length, which bounds both the depth of the recursion and its range.
-_LONGEST_PART = 64
-# Probabilities are multiplied by this once per byte, so that a part's sum stays within a double.
-_SCALE = 4096.0
 _UNIFORM_SHARE = 0.01
-_PARTS_AT_ONCE = 16_384
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
     """The pieces of a SentencePiece model, by default the 32,000 of ``piece_bpe_32k.model`` in ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(path, "piece_bpe_32k.model"))
     return [
         model.id_to_piece(number).replace("\u2581", " ").encode()
         for number in range(model.get_piece_size())
@@ -50,57 +45,56 @@ def read_vocabulary(path: str | None = None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``probabilities`` has a row per piece and a column per language.
-
-    The pieces form a trie: node ``i + 1`` is reached by ``arcs[i]``, which is its parent times 256
-    plus a byte, and spells the piece ``node_pieces[i + 1]``, or none if that is negative.
-    """
+    """``probabilities`` has a row per piece of the trie and a column per language."""
 
     languages: list[str]
     priors: np.ndarray
     probabilities: np.ndarray
-    arcs: np.ndarray
-    node_pieces: np.ndarray
+    trie: Trie
 
     @classmethod
     def uniform(cls, vocabulary: Iterable[bytes], n_documents: dict[str, int]) -> LanguageModel:
-        """The start of training. Every single byte is made a piece, so that any text can be spelt."""
-        pieces = sorted({*filter(None, vocabulary), *(bytes([value]) for value in range(256))})
-        prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        arcs = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
-        node_pieces = np.full(len(prefixes), -1)
-        node_pieces[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-        languages = sorted(n_documents)
+        """The start of training."""
+        trie, languages = Trie.of(vocabulary), sorted(n_documents)
         priors = np.array([n_documents[language] / sum(n_documents.values()) for language in languages])
-        return cls(languages, priors, np.full((len(pieces), len(languages)), 1 / len(pieces)), arcs, node_pieces)
+        return cls(languages, priors, np.full((trie.n_pieces, len(languages)), 1 / trie.n_pieces), trie)
+
+    def shared(self, spark: SparkSession) -> Callable[[], LanguageModel]:
+        """A way for tasks to get the model, whose size is the vocabulary's times the number of languages."""
+        parts = spark.sparkContext.broadcast((self.languages, self.priors, self.probabilities, *self.trie))
+        return lambda: LanguageModel(*parts.value[:3], Trie(*parts.value[3:]))
 
 
 def fit_languages(
-    docs: DataFrame, vocabulary: Iterable[bytes], texts_per_language: int = 10_000, n_iterations: int = 3
+    docs: DataFrame,
+    vocabulary: Iterable[bytes],
+    texts_per_language: int = 10_000,
+    n_iterations: int = 3,
+    max_languages: int = 1_000,
 ) -> LanguageModel:
     """Learn the languages in ``lang`` from the ``text`` of the rows in which neither is null.
 
     A language with more rows is fitted on the whole texts of about ``texts_per_language`` of them,
-    drawn by hash. The priors count all rows. With no usable row the model knows no language.
+    drawn by hash. The priors count all rows. With no usable row the model knows no language. Every
+    task gets the model, so more than ``max_languages`` different labels are refused.
     """
-    spark = docs.sparkSession
     labelled = docs.selectExpr("doc_id", "string(lang) AS lang", "string(text) AS text").dropna(subset=["lang", "text"])
     sizes = settle(labelled.groupBy("lang").count())
+    if sizes.n_rows > max_languages:
+        raise ValueError(f"lang has {sizes.n_rows} different values, and max_languages is {max_languages}")
     model = LanguageModel.uniform(vocabulary, dict(sizes.rows.collect()))
     if not model.languages:
         return model
     is_drawn = F.pmod(F.xxhash64("doc_id", "text"), "count") < texts_per_language
     sample = lookup_join(labelled, sizes, ["lang"]).where(is_drawn)
     language = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).alias("language")
-    counts = map_slices(sample.select(language, "text"), _count_parts, "language long, part binary, n long")
-    counts = frames.store(counts.groupBy("language", "part").agg(F.sum("n").alias("n")), "word-counts")
+    counts = map_slices(sample.select(language, "text"), _count_words, "language long, word binary, n long")
+    counts = frames.store(counts.groupBy("language", "word").agg(F.sum("n").alias("n")), "word-counts")
 
     for _ in range(n_iterations):
-        shared = spark.sparkContext.broadcast(vars(model))
+        shared = model.shared(docs.sparkSession)
         expected = counts.mapInArrow(
-            lambda batches: _expected_counts(Lattices(LanguageModel(**shared.value)), batches),
-            "piece long, language long, n double",
+            lambda batches: _expected_counts(shared(), batches), "piece long, language long, n double"
         )
         totals = expected.groupBy("piece", "language").sum("n").toArrow()
         piece, column, n = (values.to_numpy() for values in totals.columns)
@@ -120,114 +114,51 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read. If it is null or has no letter, or the model knows no language, the
     result is ``und`` with score 0, and not familiar. Of equally likely languages the first by name
-    wins. Repeated rows get the same result, and no rows give no rows.
+    wins. Repeated rows get the same result, and no rows give no rows. A text of any length, even one
+    without a space, is summed exactly, in time and memory that are linear in it.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "is_familiar": F.lit(False)})
-    # Its size is the vocabulary's times the number of languages, whatever the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = model.shared(docs.sparkSession)
     classify = text_function(
-        lambda column: _classify(LanguageModel(**shared.value), column),
-        "lang_pred string, score double, is_familiar boolean",
+        lambda column: _classify(shared(), column), "lang_pred string, score double, is_familiar boolean"
     )
     text = F.col("text").cast("string")
     results = frames.fields("lang_pred", "score", "is_familiar")
     return frames.with_results(docs, classify(F.when(text.rlike(r"\p{L}"), text)), results)
 
 
-class Lattices:
-    """All segmentations of many short byte strings at once."""
-
-    def __init__(self, model: LanguageModel):
-        self.model, self.arcs = model, pd.Index(model.arcs)
-
-    def edges(self, parts: Texts) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-        """Every occurrence of a piece, in sets of equal start and length, by start.
-
-        A set has the strings, the states from which the pieces lead, the pieces and their length.
-        String ``i`` has a state for each byte and one more, from ``parts.bounds[i] + i`` on.
-        """
-        lengths, edges = np.diff(parts.bounds), []
-        for start in range(lengths.max(initial=0)):
-            part = np.flatnonzero(lengths > start)
-            node, length = np.zeros(len(part), np.int64), 0
-            while len(part):
-                at = parts.bounds[part] + start
-                node = self.arcs.get_indexer(node * 256 + parts.data[at + length]) + 1
-                piece, length = self.model.node_pieces[node], length + 1
-                found = np.flatnonzero(piece >= 0)
-                edges.append((part[found], at[found] + part[found], piece[found], length))
-                goes_on = np.flatnonzero((node > 0) & (lengths[part] > start + length))
-                part, node = part[goes_on], node[goes_on]
-        return edges
-
-    def log_likelihoods(self, parts: Texts) -> np.ndarray:
-        """The forward algorithm, with a row per string and a column per language."""
-        origins = parts.bounds + np.arange(len(parts.bounds))
-        forward = np.zeros((origins[-1], self.model.probabilities.shape[1]))
-        forward[origins[:-1]] = 1
-        for _, state, piece, length in self.edges(parts):
-            flow = forward.take(state, axis=0) * self.model.probabilities.take(piece, axis=0) * _SCALE**length
-            forward[state + length] = forward.take(state + length, axis=0) + flow
-        return np.log(forward[origins[1:] - 1]) - np.diff(parts.bounds)[:, None] * np.log(_SCALE)
-
-    def expected_counts(self, parts: Texts, language: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How often each piece is used in each language, if string ``i`` occurs ``n[i]`` times in ``language[i]``."""
-        origins = parts.bounds + np.arange(len(parts.bounds))
-        edges = [
-            (part, state, piece, length, self.model.probabilities[piece, language[part]] * _SCALE**length)
-            for part, state, piece, length in self.edges(parts)
-        ]
-        forward, backward = np.zeros((2, origins[-1]))
-        forward[origins[:-1]] = 1
-        for _, state, _, length, weight in edges:
-            forward[state + length] += forward[state] * weight
-        backward[origins[1:] - 1] = n / forward[origins[1:] - 1]
-        counts = np.zeros(self.model.probabilities.shape)
-        for part, state, piece, length, weight in reversed(edges):
-            flow = backward[state + length] * weight
-            backward[state] += flow
-            np.add.at(counts.ravel(), piece * counts.shape[1] + language[part], forward[state] * flow)
-        return counts
-
-
-def _distinct_parts(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words or parts of long words, and for each occurrence which it is and in which row."""
+def _distinct_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each after a space, and for each occurrence which it is and in which row."""
     texts = Texts(column, lower=True)
     words = texts.words()
-    word, step = ragged((words.ends - words.starts - 1) // _LONGEST_PART + 1)
-    starts = words.starts[word] + step * _LONGEST_PART
-    ends = np.minimum(starts + _LONGEST_PART, words.ends[word])
-    which, distinct = pd.factorize(texts.hashes(starts, ends) + (step > 0))
+    which, distinct = pd.factorize(texts.hashes(words.starts, words.ends))
     example = np.empty(len(distinct), np.int64)
     example[which] = np.arange(len(which))
-    spaces = pa.array([b" ", b""]).take(np.minimum(step[example], 1))
-    parts = pc.binary_join_element_wise(spaces, texts.excerpts(starts[example], ends[example]), b"")
-    return parts, which, np.repeat(np.arange(len(column)), words.counts)[word]
+    spaced = pc.binary_join_element_wise(b" ", texts.excerpts(words.starts[example], words.ends[example]), b"")
+    return spaced, which, np.repeat(np.arange(len(column)), words.counts)
 
 
-def _count_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    parts, which, row = _distinct_parts(batch["text"])
+def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, which, row = _distinct_words(batch["text"])
     pairs, n = np.unique(batch["language"].to_numpy()[row] << 32 | which, return_counts=True)
-    return pa.record_batch({"language": pairs >> 32, "part": parts.take(pairs & 0xFFFFFFFF), "n": n})
+    return pa.record_batch({"language": pairs >> 32, "word": words.take(pairs & 0xFFFFFFFF), "n": n})
 
 
-def _expected_counts(lattices: Lattices, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(lattices.model.probabilities.shape)
+def _expected_counts(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(model.probabilities.shape)
     for batch in batches:
-        counts += lattices.expected_counts(Texts(batch["part"]), batch["language"].to_numpy(), batch["n"].to_numpy())
+        lattices = Lattices(model.trie, Texts(batch["word"]))
+        counts += lattices.expected_counts(model.probabilities, batch["language"].to_numpy(), batch["n"].to_numpy())
     piece, language = np.nonzero(counts)
     yield pa.record_batch({"piece": piece, "language": language, "n": counts[piece, language]})
 
 
 def _classify(model: LanguageModel, column: pa.Array) -> dict:
-    parts, which, row = _distinct_parts(column)
+    words, which, row = _distinct_words(column)
     at_random = np.full(len(model.probabilities), 1 / len(model.probabilities))
-    lattices = Lattices(replace(model, probabilities=np.column_stack([model.probabilities, at_random])))
-    by_part = np.empty((len(model.languages) + 1, len(parts)))
-    for at in range(0, len(parts), _PARTS_AT_ONCE):
-        by_part[:, at : at + _PARTS_AT_ONCE] = lattices.log_likelihoods(Texts(parts[at : at + _PARTS_AT_ONCE])).T
-    *learned, by_chance = (np.bincount(row, values[which], len(column)) for values in by_part)
+    by_word = Lattices(model.trie, Texts(words)).log_likelihoods(np.column_stack([model.probabilities, at_random]))
+    *learned, by_chance = (np.bincount(row, values[which], len(column)) for values in by_word.T.copy())
     joint = np.column_stack(learned) + np.log(model.priors)
     score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     has_text = column.is_valid().to_numpy(zero_copy_only=False)

@@ -119,10 +119,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
 
 
-def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+def predicted_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
-    model = fit_languages(docs.where("NOT held_out"), read_vocabulary())
+    model = fit_languages(docs.where("NOT held_out"), read_vocabulary(vocabulary))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "is_familiar")
 
 

@@ -3,15 +3,19 @@
 import base64
 import math
 import random
-from dataclasses import replace
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybridge.llm.language import LanguageModel, Lattices, fit_languages, identify_languages, read_vocabulary
+from tallybridge.llm import queries
+from tallybridge.llm.language import LanguageModel, fit_languages, identify_languages, read_vocabulary
+from tallybridge.llm.lattices import Lattices, Trie
 from tallybridge.llm.texts import Texts
 from tests.llm.corpora import documents, prose
 
@@ -32,16 +36,80 @@ def segmentations(word):
 @given(st.lists(st.text("abé", min_size=1, max_size=7).map(str.encode), min_size=1, max_size=4))
 def test_forward_and_backward_equal_the_sum_over_all_segmentations(words):
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(PIECES)), 2).T
-    lattices = Lattices(replace(LanguageModel.uniform(VOCABULARY, {"p": 1, "q": 1}), probabilities=probabilities))
+    lattices = Lattices(Trie.of(VOCABULARY), Texts(pa.array(words)))
     sums = [sum(probabilities[way].prod(axis=0) for way in segmentations(word)) for word in words]
-    assert lattices.log_likelihoods(Texts(pa.array(words))) == pytest.approx(np.log(sums))
+    assert lattices.log_likelihoods(probabilities) == pytest.approx(np.log(sums))
 
     expected = np.zeros(probabilities.shape)
     for word, total in zip(words, sums):
         for way in segmentations(word):
             np.add.at(expected[:, 1], way, 3 * math.prod(probabilities[way, 1]) / total[1])
     ones = np.ones(len(words), int)
-    assert lattices.expected_counts(Texts(pa.array(words)), ones, 3 * ones) == pytest.approx(expected)
+    assert lattices.expected_counts(probabilities, ones, 3 * ones) == pytest.approx(expected)
+
+
+def plain_pass(word, numbers, probabilities, longest):
+    """The log likelihood of one word in one language and the expected uses of each piece, byte by byte."""
+    spans = ((at, end) for at in range(len(word)) for end in range(at + 1, min(at + longest, len(word)) + 1))
+    edges = [(start, end, numbers[word[start:end]]) for start, end in spans if word[start:end] in numbers]
+    forward, backward, uses = [0] + [-math.inf] * len(word), [-math.inf] * len(word) + [0], Counter()
+    for start, end, piece in edges:
+        forward[end] = np.logaddexp(forward[end], forward[start] + math.log(probabilities[piece]))
+    for start, end, piece in reversed(edges):
+        onwards = backward[end] + math.log(probabilities[piece])
+        backward[start] = np.logaddexp(backward[start], onwards)
+        uses[piece] += math.exp(forward[start] + onwards - forward[-1])
+    return forward[-1], uses
+
+
+@pytest.mark.parametrize("legs_at_once", [7, 10_000])
+def test_runs_without_spaces_of_any_length_equal_a_plain_pass(monkeypatch, legs_at_once):
+    monkeypatch.setattr("tallybridge.llm.lattices._LEGS_AT_ONCE", legs_at_once)
+    rng, vocabulary = random.Random(0), [*VOCABULARY, b"b" * 70, *(piece.encode() for piece in LANGUAGES["xc"])]
+    numbers = {piece: number for number, piece in enumerate(sorted({*PIECES, *vocabulary}))}
+    words = ["".join(rng.choices("ab", k=length)).encode() for length in (1, 31, 32, 33, 64, 65, 1_000)]
+    words += [b"b" * 300, "".join(rng.choices(LANGUAGES["xc"], k=400)).encode()]
+    probabilities = np.random.default_rng(0).dirichlet(np.ones(len(numbers)), 2).T
+    lattices, language = Lattices(Trie.of(vocabulary), Texts(pa.array(words))), np.arange(len(words)) % 2
+
+    passes = [[plain_pass(word, numbers, column, 70) for column in probabilities.T] for word in words]
+    assert lattices.log_likelihoods(probabilities) == pytest.approx(np.array([[it[0] for it in row] for row in passes]))
+    expected = np.zeros(probabilities.shape)
+    for row, column in zip(passes, language):
+        expected[list(row[column][1]), column] += 2 * np.array(list(row[column][1].values()))
+    assert lattices.expected_counts(probabilities, language, np.full(len(words), 2)) == pytest.approx(expected)
+
+
+def test_the_report_equals_plain_training_and_scoring(spark, tmp_path):
+    rng, langs = random.Random(2), [*LANGUAGES, "xa"] * 12
+    texts = [prose(rng, 1 + number % 3, [*LANGUAGES[lang], "A"]) for number, lang in enumerate(langs)]
+    texts[2] = texts[6] = "".join(rng.choices(LANGUAGES["xc"], k=60))
+    pq.write_table(pa.table({"doc_id": range(48), "text": texts, "lang": langs}), tmp_path / "documents.parquet")
+    numbers = {piece: number for number, piece in enumerate({*read_vocabulary(), *(bytes([it]) for it in range(256))})}
+    words = [[b" " + word for word in text.encode().lower().split()] for text in texts]
+    learned_from = [number for number in range(48) if zlib.crc32(str(number).encode()) % 4 != 2]
+
+    def joint(lang):
+        own, probabilities = [it for it in learned_from if langs[it] == lang], np.full(len(numbers), 1 / len(numbers))
+        for _ in range(3):
+            uses = sum((plain_pass(word, numbers, probabilities, 50)[1] for it in own for word in words[it]), Counter())
+            probabilities = np.full(len(numbers), 0.01 / len(numbers))
+            probabilities[list(uses)] += 0.99 * np.array(list(uses.values())) / uses.total()
+        likelihoods = [sum(plain_pass(word, numbers, probabilities, 50)[0] for word in text) for text in words]
+        return np.log(len(own)) + likelihoods
+
+    joints = np.array([joint(lang) for lang in LANGUAGES])
+    result = queries.predicted_languages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in result] == [[*LANGUAGES][best] for best in joints.argmax(axis=0)]
+    assert [row.score for row in result] == pytest.approx(np.exp(joints.max(axis=0) - np.logaddexp.reduce(joints)))
+
+
+def test_a_missing_vocabulary_and_too_many_labels_are_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        read_vocabulary()
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(spark.range(3).selectExpr("id AS doc_id", "'a' AS text", "id AS lang"), [], max_languages=2)
 
 
 def test_held_out_and_odd_texts(spark):
