@@ -26,10 +26,10 @@ from tallybridge.llm import frames
 from tallybridge.llm.texts import ALPHANUMERIC, Texts, bounds_of, list_array, map_slices, text_function
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
-_MAX_CYCLES = 40
 _SWEEPS_PER_CYCLE = 10
 _ADMITTED_PER_CYCLE = 100
-_TOLERANCE = 1e-3
+# The share of the objective that a step must gain to count as progress.
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,14 @@ class SeverityModel:
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 2_000, penalty: float = 0.5
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 0.5, terms_at_once: int = 2_000
 ) -> SeverityModel:
     """Fit the model to the documents to which ``labels`` gives a ``grade``, a number that rises with severity.
 
-    The whole texts of at most ``max_rows`` labelled documents are used, drawn by hash. Spark picks
-    the ``max_terms`` terms that correlate best with the grade, so the two bound what the fit has to
-    hold. ``penalty`` is the weight of the L1 norm against the log likelihood.
+    The whole texts of at most ``max_rows`` labelled documents are used, drawn by hash. ``penalty`` is
+    the weight of the L1 norm against the log likelihood. Any term can get a weight: Spark sums the
+    gradient of every term, those that exceed the penalty join the ones in use, and these are fitted
+    again, until that no longer lowers the objective. ``terms_at_once`` only says how many join at a time.
 
     Rows without an id, a text or a finite grade are skipped. Of several grades or texts for one id
     the greatest counts. If there is only one grade, the model always predicts that, and if none, 0.
@@ -61,17 +62,12 @@ def fit_severity(
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     sample = frames.store(sample, "graded-texts")
 
-    terms = _informative_terms(sample, max_terms)
-    rows = map_slices(sample, partial(_sparse_rows, terms), "doc_id long, grade double, at array<int>, x array<float>")
-    rows = rows.toArrow().sort_by("doc_id")
-    grades, ranks = np.unique(rows["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return SeverityModel(grades if len(grades) else np.zeros(1), np.zeros(0), terms[:0], np.zeros(1))
-    at, x = rows["at"].combine_chunks(), rows["x"].combine_chunks()
-    entries = (values.to_numpy() for values in (pc.list_parent_indices(at), at.flatten(), x.flatten()))
-    thresholds, weights = fit_cumulative_link(*entries, len(terms) + 1, ranks, penalty)
-    used = np.flatnonzero(weights[:-1])
-    return SeverityModel(grades, thresholds, terms[used], weights[[*used, -1]])
+    model, objective = _fit_terms(sample, np.zeros(0, np.int64), penalty)
+    while len(model.grades) > 1 and len(joining := _promising_terms(sample, model, penalty, terms_at_once)):
+        before, (model, objective) = objective, _fit_terms(sample, joining, penalty, model)
+        if _has_converged(before, objective):
+            break
+    return model
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -79,18 +75,39 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     A text is toxic if it is more likely than not above the lowest grade; an even chance counts as
     the lower grade. A text that is null or has no words has the lowest grade for certain. Only the
-    text is read, so repeated rows get the same result. No rows give no rows.
+    text is read, so repeated rows get the same result. No rows give no rows. All words of a long
+    text count, in time and memory that are linear in it.
     """
     score = text_function(partial(_score, model), "severity double, grade double, toxic boolean")
     return frames.with_results(docs, score(F.col("text").cast("string")), frames.fields("severity", "grade", "toxic"))
 
 
-def _informative_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    n_rows, mean = sample.agg(F.count("*"), F.coalesce(F.avg("grade"), F.lit(0.0))).first()
-    totals = map_slices(sample, partial(_term_totals, mean), "term long, n long, excess double")
-    totals = totals.groupBy("term").agg(F.sum("n").alias("n"), F.round(F.sum("excess"), 6).alias("excess"))
-    correlation = F.abs("excess") / F.sqrt(F.col("n") * (n_rows + 1 - F.col("n")))
-    best = totals.where("n > 1").orderBy(correlation.desc(), "term").limit(max_terms)
+def _fit_terms(
+    sample: DataFrame, joining: np.ndarray, penalty: float, model: SeverityModel | None = None
+) -> tuple[SeverityModel, float]:
+    """The best model on the joining terms and those of an earlier model, with its objective."""
+    terms = np.concatenate([joining, model.terms]) if model else joining
+    rows = map_slices(sample, partial(_sparse_rows, terms), "doc_id long, grade double, at array<int>, x array<float>")
+    rows = rows.toArrow().sort_by("doc_id")
+    grades, ranks = np.unique(rows["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return SeverityModel(grades if len(grades) else np.zeros(1), np.zeros(0), terms[:0], np.zeros(1)), 0.0
+    at, x = rows["at"].combine_chunks(), rows["x"].combine_chunks()
+    row, at, x = (values.to_numpy() for values in (pc.list_parent_indices(at), at.flatten(), x.flatten()))
+    start = (model.thresholds, np.concatenate([np.zeros(len(joining)), model.weights])) if model else None
+    thresholds, weights = fit_cumulative_link(row, at, x, len(terms) + 1, ranks, penalty, start)
+    scores, used = np.bincount(row, x * weights[at], len(ranks)), np.flatnonzero(weights[:-1])
+    objective = _loss(_cuts(thresholds), ranks, scores) + penalty * np.abs(weights).sum()
+    return SeverityModel(grades, thresholds, terms[used], weights[[*used, -1]]), objective
+
+
+def _promising_terms(sample: DataFrame, model: SeverityModel, penalty: float, n_terms: int) -> np.ndarray:
+    """Of all unused terms whose gradient exceeds the penalty, those from which a Newton step gains most."""
+    totals = map_slices(sample, partial(_term_derivatives, model), "term long, slope double, curvature double")
+    totals = totals.groupBy("term").agg(*(F.sum(name).cast("float").alias(name) for name in ("slope", "curvature")))
+    excess = F.abs("slope") - penalty
+    unused = totals.where((excess > 0) & ~F.col("term").isin(model.terms.tolist()))
+    best = unused.orderBy(F.desc(excess * excess / (F.col("curvature") + 1)), "term").limit(n_terms)
     return np.array([row.term for row in best.collect()], np.int64)
 
 
@@ -111,15 +128,19 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarra
     return np.repeat(np.arange(len(column)), words.counts), which, kinds()
 
 
-def _term_totals(mean: float, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many texts each term is, and by how much their grades exceed the mean altogether."""
+def _term_derivatives(model: SeverityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """What these texts add to the first and second derivative of the loss by the weight of each of their terms."""
+    ranks = np.searchsorted(model.grades, batch["grade"].to_numpy())
+    slopes, curvatures = _derivatives(_cuts(model.thresholds), ranks, _scores(model, batch["text"])[0])
     row, which, kinds = _terms(batch["text"])
-    excess, totals = batch["grade"].to_numpy() - mean, []
+    totals = []
     for kind in kinds:
         number, terms = pd.factorize(kind)
-        pairs = pd.unique(row << 32 | number[which])
-        n, total = (np.bincount(pairs & 0xFFFFFFFF, weights, len(terms)) for weights in (None, excess[pairs >> 32]))
-        totals.append(pa.record_batch({"term": terms, "n": n, "excess": total.astype(float)}).filter(terms != 0))
+        cells, counts = np.unique(row << 32 | number[which], return_counts=True)
+        text, term, x = cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts)
+        parts = {"slope": slopes[text] * x, "curvature": curvatures[text] * x * x}
+        sums = {name: np.bincount(term, part, len(terms)).astype(float) for name, part in parts.items()}
+        totals.append(pa.record_batch({"term": terms} | sums).filter(terms != 0))
     return pa.concat_batches(totals)
 
 
@@ -145,14 +166,41 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _cuts(thresholds: np.ndarray) -> np.ndarray:
+    return np.concatenate([[-np.inf], thresholds, [np.inf]])
+
+
+def _loss(cuts: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> float:
+    """The negative log likelihood, in a form that does not cancel far from the thresholds."""
+    tails = np.logaddexp(0, cuts[ranks] - scores) + np.logaddexp(0, scores - cuts[ranks + 1])
+    return (tails - np.log(-np.expm1(-np.diff(cuts)))[ranks]).sum()
+
+
+def _derivatives(cuts: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second derivative of each row's loss by its score."""
+    lower, upper = (_sigmoid(cuts[ranks + side] - scores) for side in (0, 1))
+    return 1 - lower - upper, lower * (1 - lower) + upper * (1 - upper)
+
+
+def _has_converged(before: float, after: float) -> bool:
+    return not before - after > _TOLERANCE * max(after, 1)
+
+
 def fit_cumulative_link(
-    row: np.ndarray, column: np.ndarray, x: np.ndarray, n_columns: int, ranks: np.ndarray, penalty: float
+    row: np.ndarray,
+    column: np.ndarray,
+    x: np.ndarray,
+    n_columns: int,
+    ranks: np.ndarray,
+    penalty: float,
+    start: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and weights for a sparse matrix whose rows have ``ranks`` from 0 up, with none missing.
 
-    Newton steps go coordinate by coordinate over the weights in use. Between cycles, the unused
-    weights whose gradient exceeds the penalty most are admitted. Columns that most rows have are
-    centred meanwhile, or they and the thresholds would undo each other's steps.
+    Newton steps go coordinate by coordinate over the weights in use, from ``start`` if that is given.
+    Between cycles, the unused weights whose gradient exceeds the penalty most are admitted. The fit ends
+    when a cycle no longer lowers the objective. Columns that most rows have are centred meanwhile, or
+    they and the thresholds would undo each other's steps.
     """
     order = np.argsort(column, kind="stable")
     bounds = bounds_of(np.bincount(column, minlength=n_columns))[1:-1]
@@ -163,18 +211,20 @@ def fit_cumulative_link(
         rows_of[at], means[at], values_of[at] = np.arange(len(ranks)), dense.mean(), dense - dense.mean()
 
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    cuts = np.concatenate([[-np.inf], np.log(below / (1 - below)), [np.inf]])
-    weights, scores = np.zeros(n_columns), np.zeros(len(ranks))
+    thresholds, weights = (start[0], start[1].copy()) if start else (np.log(below / (1 - below)), np.zeros(n_columns))
+    cuts = _cuts(thresholds - means @ weights)
+    scores = np.bincount(row, x * weights[column], len(ranks)) - means @ weights
 
     def derivatives(at: int) -> tuple[float, float]:
-        rows, values = rows_of[at], values_of[at]
-        lower, upper = (_sigmoid(cuts[ranks[rows] + side] - scores[rows]) for side in (0, 1))
-        return (1 - lower - upper) @ values, (lower * (1 - lower) + upper * (1 - upper)) @ values**2 + 1e-9
+        slopes, curvatures = _derivatives(cuts, ranks[rows_of[at]], scores[rows_of[at]])
+        return slopes @ values_of[at], curvatures @ values_of[at] ** 2 + 1e-9
 
-    for _ in range(_MAX_CYCLES):
-        pull = np.array([0 if weights[at] else abs(derivatives(at)[0]) for at in range(n_columns)])
+    objective = np.inf
+    while True:
+        slopes = _derivatives(cuts, ranks, scores)[0]
+        pull = np.abs(np.bincount(column, slopes[row] * x, n_columns) - means * slopes.sum()) * (weights == 0)
         admitted = [at for at in np.argsort(-pull)[:_ADMITTED_PER_CYCLE] if pull[at] > penalty]
-        in_use, before = [*np.flatnonzero(weights), *admitted], weights.copy()
+        in_use = [*np.flatnonzero(weights), *admitted]
         for _ in range(_SWEEPS_PER_CYCLE):
             for at in in_use:
                 slope, curvature = derivatives(at)
@@ -184,9 +234,9 @@ def fit_cumulative_link(
                     weights[at] += step
                     scores[rows_of[at]] += step * values_of[at]
             _move_thresholds(cuts, ranks, scores)
-        if np.abs(weights - before).max() < _TOLERANCE:
-            break
-    return cuts[1:-1] + means @ weights, weights
+        before, objective = objective, _loss(cuts, ranks, scores) + penalty * np.abs(weights).sum()
+        if _has_converged(before, objective):
+            return cuts[1:-1] + means @ weights, weights
 
 
 def _move_thresholds(cuts: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> None:
@@ -200,9 +250,14 @@ def _move_thresholds(cuts: np.ndarray, ranks: np.ndarray, scores: np.ndarray) ->
         cuts[at] += np.clip(-slope / curvature, -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
 
 
-def _score(model: SeverityModel, column: pa.Array) -> dict:
+def _scores(model: SeverityModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's weighted sum of features, and whether it has any."""
     row, at, x = _features(model.terms, column)
-    scores = np.bincount(row, x * model.weights[at], len(column))
-    above = _sigmoid(scores[:, None] - model.thresholds) * (np.bincount(row, minlength=len(column)) > 0)[:, None]
+    return np.bincount(row, x * model.weights[at], len(column)), np.bincount(row, minlength=len(column)) > 0
+
+
+def _score(model: SeverityModel, column: pa.Array) -> dict:
+    scores, has_words = _scores(model, column)
+    above = _sigmoid(scores[:, None] - model.thresholds) * has_words[:, None]
     rank = (above > 0.5).sum(axis=1)
     return {"severity": model.grades[0] + above @ np.diff(model.grades), "grade": model.grades[rank], "toxic": rank > 0}

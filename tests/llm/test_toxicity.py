@@ -1,11 +1,15 @@
 """Ordinal regression: recovery of known parameters, and held-out accuracy. The insults are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tallybridge.llm.toxicity import fit_cumulative_link, fit_severity, score_severity
+from tallybridge.llm import queries
+from tallybridge.llm.toxicity import SeverityModel, fit_cumulative_link, fit_severity, score_severity
 from tests.llm.corpora import documents, prose
 
 LABELS = "doc_id long, grade double"
@@ -47,3 +51,37 @@ def test_without_two_grades_the_prediction_is_constant(spark, labels, severity):
     docs = documents(spark, [(1, "a b"), (2, "a c")])
     model = fit_severity(docs, spark.createDataFrame(labels, LABELS))
     assert score_severity(docs, model).select("severity", "toxic").collect() == [(severity, False)] * 2
+
+
+def slow_severities(texts, is_toxic, penalty=0.5):
+    """The same model over a dense matrix of all terms, fitted by accelerated proximal gradient steps."""
+    stems = [[f"{word[:n]}-" for word in text.split() for n in range(4, 9) if n < len(word)] for text in texts]
+    counts = [Counter(text.split() + more) + Counter({" ": len(text.split())}) for text, more in zip(texts, stems)]
+    x = np.log1p([[row[term] for term in sorted(set().union(*counts))] for row in counts])
+    x = np.column_stack([np.ones(len(x)), x - x.mean(axis=0)])
+    step, weights = 4 / np.linalg.norm(x, 2) ** 2, np.zeros(x.shape[1])
+    ahead, shrinkage = weights, step * penalty * (np.arange(len(weights)) > 0)
+    for turn in range(5_000):
+        moved = ahead - step * x.T @ (1 / (1 + np.exp(-x @ ahead)) - is_toxic)
+        before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        ahead = weights + turn / (turn + 3) * (weights - before)
+    return 1 / (1 + np.exp(-x @ weights))
+
+
+def test_the_fit_is_the_optimum_over_all_terms_however_few_join_at_once(spark, tmp_path):
+    rng, is_toxic = random.Random(1), np.arange(150) % 3 == 0
+    insults = [rng.choice(["blorps", "blorped", "graxen", "zzuthul", ""]) * int(toxic) for toxic in is_toxic]
+    texts = [f"{prose(rng, rng.randint(3, 25), 'ka lo mi ne'.split())} {insult}" for insult in insults]
+    pq.write_table(pa.table({"doc_id": range(150), "text": texts}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": range(150), "toxic": is_toxic.astype(int)}), tmp_path / "labels.parquet")
+    docs, labels = (queries.read_table(spark, str(tmp_path), name) for name in ("documents", "labels"))
+    in_small_steps = fit_severity(docs, labels.selectExpr("doc_id", "toxic AS grade"), terms_at_once=8)
+    expected = pytest.approx(slow_severities(texts, is_toxic), abs=0.01)
+    assert len(in_small_steps.terms) > 8
+    for result in (queries.toxic_severity(spark, str(tmp_path)), score_severity(docs, in_small_steps)):
+        assert [row.severity for row in result.orderBy("doc_id").collect()] == expected
+
+
+def test_an_even_chance_counts_as_the_lower_grade(spark):
+    model = SeverityModel(np.array([0.0, 1.0]), np.zeros(1), np.zeros(0, np.int64), np.zeros(1))
+    assert score_severity(documents(spark, [(1, "ka")]), model).first()[2:] == (0.5, 0, False)
