@@ -27,6 +27,8 @@ from tallybridge.operators.scaling import lookup_join
 
 _LETTER = r"[\p{L}\p{M}]"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
+_CAPITALISED = rf"(?<!{_LETTER})\p{{Lu}}{_LETTER}*+"
+_SENTENCE_OPENER = rf"(?:^|[.!?\n])[^\p{{L}}\p{{M}}\p{{N}}.!?\n]*+\p{{Lu}}{_LETTER}*+(?=[ ,]++\p{{Ll}})"
 _STEM_LETTERS = 3
 
 
@@ -73,7 +75,13 @@ BASE_KINDS = {
 }
 
 
-def sanitise(docs: DataFrame, names: Sequence[str] = (), max_disclosure: float = 0.9, min_texts: int = 1) -> DataFrame:
+def sanitise(
+    docs: DataFrame,
+    names: Sequence[str] = (),
+    max_disclosure: float = 0.9,
+    min_texts: int = 1,
+    min_plain_texts: int = 3,
+) -> DataFrame:
     """Mask personal data, and generalise or remove the terms that disclose it.
 
     ``names`` are further entities to protect, as whole words in any case. A term counts as seen with
@@ -82,9 +90,10 @@ def sanitise(docs: DataFrame, names: Sequence[str] = (), max_disclosure: float =
     every document that mentions the entity, such a term is cut down to its first letters if those
     are common enough to be safe, and is otherwise removed. Other documents are left alone.
 
-    ``min_texts`` is the only guard against chance, and copies of a text count once towards it. At 1,
-    a document with an entity loses every word that no other document has. At 2 those words stay,
-    and so do all words around an entity that only one text mentions.
+    Most texts have some words that no other has, and which therefore seem to identify their entities.
+    So a plain word must be seen with an entity in ``min_plain_texts`` texts, and only a term that one
+    of them writes like a name gets by with fewer. That is with a capital, other than at the start of a
+    sentence that goes on in lower case. Copies of a text count once towards either number.
 
     Adds ``sanitised_text`` and ``pii_spans``, with the ``kind``, ``start``, ``end`` (code points, end
     exclusive) and ``replacement`` of each find. They are ordered by kind, as in :data:`BASE_KINDS`
@@ -92,7 +101,8 @@ def sanitise(docs: DataFrame, names: Sequence[str] = (), max_disclosure: float =
     a term never overlaps an entity.
 
     A null or empty text has no spans and stays as it is. Every row, repeated or without an id, is
-    judged by its own text and counts as a document. No rows give no rows.
+    judged by its own text and counts as a document. No rows give no rows. The work on a long text
+    is linear in it, but for sorting its finds.
     """
     kinds = dict(BASE_KINDS)
     if spellings := "|".join(map(re.escape, sorted(filter(None, names), key=len, reverse=True))):
@@ -100,12 +110,14 @@ def sanitise(docs: DataFrame, names: Sequence[str] = (), max_disclosure: float =
     texts = frames.keyed_texts(docs)
     holders = _holders(texts, kinds)
     mentions = frames.store(_mentions(holders, kinds), "mentions")
-    vocabulary = frames.store(texts.select(_terms()).groupBy("term").agg(F.count("*").alias("n_term")), "vocabulary")
+    occurrences = texts.select(F.explode(_terms()).alias("term"))
+    vocabulary = frames.store(occurrences.groupBy("term").agg(F.count("*").alias("n_term")), "vocabulary")
     prior = F.col("n_entity") / max(texts.count(), 1)
     # A term in more documents than this falls short even if it is in all of the entity's.
     max_n_term = F.ceil(F.col("n_entity") * F.pow(prior, max_disclosure - 1.0))
-    pairs = _co_occurrences(holders, _entities_by_text(mentions, min_texts), vocabulary, max_n_term, min_texts)
-    disclosing = frames.store(_disclosing_terms(pairs, vocabulary, prior, max_disclosure), "disclosing-terms")
+    n_needed = F.when(F.col("is_name"), min_texts).otherwise(max(min_texts, min_plain_texts))
+    pairs = _co_occurrences(holders, _entities_by_text(mentions, min_texts), vocabulary, max_n_term, n_needed)
+    disclosing = _disclosing_terms(pairs, vocabulary, prior, max_disclosure)
 
     masks = mentions.selectExpr(*ROW_KEY, "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
     found = _by_document(masks.unionByName(_term_spans(holders, mentions, disclosing)), [*kinds, "term"])
@@ -164,42 +176,54 @@ def _mentions(holders: DataFrame, kinds: dict[str, Kind]) -> DataFrame:
 
 
 def _terms() -> Column:
-    """A row for each distinct ``term`` of the whole ``text``."""
+    """The distinct terms of the whole ``text``."""
     words = F.split(F.lower(F.regexp_replace("text", _NOT_LETTERS, " ")), " ")
-    return F.explode(F.array_remove(F.array_distinct(words), "")).alias("term")
+    return F.array_remove(F.array_distinct(words), "")
+
+
+def _terms_by_spelling(texts: DataFrame) -> DataFrame:
+    """In place of the ``text``, each distinct ``term`` of it and whether it ``is_name``."""
+    capitalised = F.regexp_extract_all(F.regexp_replace("text", _SENTENCE_OPENER, " "), F.lit(_CAPITALISED), 0)
+    named = texts.withColumn("names", F.array_distinct(F.transform(capitalised, lambda word: F.lower(word))))
+    by_spelling = F.create_map(F.lit(True), F.col("names"), F.lit(False), F.array_except(_terms(), "names"))
+    listed = named.select("*", F.explode(by_spelling).alias("is_name", "terms"))
+    return listed.withColumn("term", F.explode("terms")).drop("text", "names", "terms")
 
 
 def _entities_by_text(mentions: DataFrame, min_texts: int) -> DataFrame:
     """Each text's ``copies`` and its entities that are in enough texts, with the ``n_entity`` documents that have them.
 
-    The entities that only one text mentions are disclosed by the same terms, so the first stands for
-    them all. A directory then does not pair each of its addresses with each of its names.
+    Entities that just the same texts mention are disclosed by the same terms, so the first stands for them
+    all. A directory then does not pair each of its addresses with each of its names, even in several versions.
     """
     by_text = mentions.select(*ROW_KEY, "copies", "entity").distinct().groupBy("text_hash", "entity")
-    by_text = by_text.agg(F.sum("copies").alias("copies"))
-    entities = by_text.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"))
-    entities = frames.store(entities.where(F.col("n_texts") >= min_texts), "entities")
-    shared = F.when(F.col("n_texts") > 1, F.col("entity")).alias("shared")
-    alike = by_text.join(entities, "entity").groupBy("text_hash", "copies", "n_entity", shared)
-    return frames.store(alike.agg(F.min("entity").alias("entity")).drop("shared"), "text-entities")
+    by_text = frames.store(by_text.agg(F.sum("copies").alias("copies")), "text-mentions")
+    entities = by_text.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor("text_hash").alias("which_texts")
+    )
+    known = lookup_join(by_text, entities.where(F.col("n_texts") >= min_texts), ["entity"])
+    alike = known.groupBy("text_hash", "copies", "n_entity", "which_texts").agg(F.min("entity").alias("entity"))
+    return frames.store(alike.drop("which_texts"), "text-entities")
 
 
 def _co_occurrences(
-    holders: DataFrame, entities: DataFrame, vocabulary: DataFrame, max_n_term: Column, min_texts: int
+    holders: DataFrame, entities: DataFrame, vocabulary: DataFrame, max_n_term: Column, n_needed: Column
 ) -> DataFrame:
-    """Each ``entity`` and ``term`` seen together in enough texts, with the documents that have either and both.
+    """Each ``entity`` and ``term`` seen together in the texts needed, with the documents that have either and both.
 
-    Terms above an entity's ``max_n_term`` are left out, most of them before a text's terms meet its entities.
+    Terms that are too rare for that or above an entity's ``max_n_term`` are left out, most of them before a
+    text's terms meet its entities.
     """
     bounds = entities.groupBy("text_hash").agg(F.max(max_n_term).alias("bound"))
     texts = holders.select("text_hash", "text").dropDuplicates(["text_hash"]).join(bounds, "text_hash")
-    terms = lookup_join(texts.select("text_hash", "bound", _terms()), vocabulary, ["term"]).where("n_term <= bound")
+    terms = lookup_join(_terms_by_spelling(texts), vocabulary, ["term"])
     return (
-        terms.join(entities, "text_hash")
+        terms.where(F.col("n_term").between(n_needed, F.col("bound")))
+        .join(entities, "text_hash")
         .where(F.col("n_term") <= max_n_term)
         .groupBy("entity", "n_entity", "term", "n_term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= min_texts)
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"), F.max("is_name").alias("is_name"))
+        .where(F.col("n_texts") >= n_needed)
     )
 
 
@@ -209,43 +233,35 @@ def _disclosing_terms(pairs: DataFrame, vocabulary: DataFrame, prior: Column, ma
     A stem is in at least as many documents as its commonest word, which bounds what it can disclose.
     """
     stem = F.substring("term", 1, _STEM_LETTERS).alias("stem")
-    stems = frames.store(vocabulary.groupBy(stem).agg(F.max("n_term").alias("n_stem")), "stems")
+    stems = vocabulary.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
 
     def discloses(n_both: str, n_term: str) -> Column:
         return F.try_divide(F.log(F.col(n_both) / F.col(n_term) / prior), F.log(1 / prior)) >= max_disclosure
 
-    disclosing = pairs.where(discloses("n_both", "n_term")).select("*", stem).join(stems, "stem")
+    disclosing = frames.store(pairs.where(discloses("n_both", "n_term")).select("*", stem), "disclosing-terms")
+    disclosing = lookup_join(disclosing, stems, ["stem"])
     is_safe = (F.col("stem") != F.col("term")) & ~discloses("n_entity", "n_stem")
     return disclosing.select("entity", "term", F.when(is_safe, F.col("stem")).alias("stem"))
 
 
 def _term_spans(holders: DataFrame, mentions: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """Every occurrence of a term in a document that mentions an entity it discloses."""
+    """Every occurrence of a term in a document that mentions an entity it discloses.
+
+    A document's words are joined to its replacements, so the work is linear in it however many it has of both.
+    """
     row = F.struct(*ROW_KEY).alias("row")
-    exposed = _with_entries(holders, mentions.join(disclosing, "entity", "semi").select(*ROW_KEY).distinct())
-    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0))).alias("match")
+    disclosed = disclosing.select("entity").distinct()
+    at_risk = lookup_join(mentions.select(row, "entity"), disclosed, ["entity"], "left_semi")
+    exposed = frames.store(holders.select("*", row).join(at_risk, "row", "left_semi"), "exposed-texts")
     generalised = F.when(F.every(F.col("stem").isNotNull()), F.concat(F.max("stem"), F.lit("*")))
     replacements = (
-        lookup_join(exposed.select(row, words).withColumn("term", F.lower("match")), disclosing, ["term"])
-        .join(mentions.select(row, "entity"), ["row", "entity"], "semi")
-        .repartition("row")
-        .groupBy("row", "match")
+        lookup_join(exposed.select("row", F.explode(_terms()).alias("term")), disclosing, ["term"])
+        .join(at_risk, ["row", "entity"], "left_semi")
+        .groupBy("row", "term")
         .agg(F.coalesce(generalised, F.lit("[REMOVED]")).alias("replacement"))
-        .groupBy("row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("replacements"))
-    )
-    spans = _located(
-        _with_entries(holders, replacements.select("row.*", "replacements")),
-        {"term": f"{_LETTER}+"},
-        F.try_element_at("replacements", "match").alias("replacement"),
     )
-    return spans.dropna(subset="replacement")
-
-
-def _with_entries(holders: DataFrame, entries: DataFrame) -> DataFrame:
-    """An inner join on the row key, in which null ids match."""
-    left, right = (rows.withColumn("row", F.struct(*ROW_KEY)) for rows in (holders, entries))
-    return left.join(right.drop(*ROW_KEY), "row").drop("row")
+    words = _located(exposed, {"term": f"{_LETTER}+"}, F.lower("match").alias("term"))
+    return words.select("*", row).join(replacements, ["row", "term"]).drop("row", "term")
 
 
 def _by_document(spans: DataFrame, kinds: list[str]) -> DataFrame:

@@ -3,7 +3,10 @@
 import math
 import random
 import re
+import string
+import time
 from collections import Counter
+from itertools import islice, product
 
 import pytest
 
@@ -77,8 +80,8 @@ def test_far_occurrences_count_towards_the_disclosure_of_near_ones(spark):
     assert [result[letter].sanitised_text for letter in letters] == expected
 
 
-@pytest.mark.parametrize("max_disclosure, min_texts", [(0.9, 1), (0.55, 2)])
-def test_terms_equal_those_of_counting_every_pair(any_session, max_disclosure, min_texts):
+@pytest.mark.parametrize("max_disclosure, min_texts, min_plain_texts", [(0.9, 1, 1), (0.55, 2, 2), (0.55, 1, 3)])
+def test_terms_equal_those_of_counting_every_pair(any_session, max_disclosure, min_texts, min_plain_texts):
     rng = random.Random(2)
     pools = [[f"10.0.0.{number}" for number in range(size)] for size in (3, 12, 250)]
     texts = [f"{prose(rng, 70)} {', '.join(rng.sample(rng.choice(pools), rng.randint(0, 3)))}" for _ in range(80)]
@@ -88,14 +91,45 @@ def test_terms_equal_those_of_counting_every_pair(any_session, max_disclosure, m
     pairs = {text: [(entity, term) for entity in entities[text] for term in terms[text]] for text in texts}
     n_docs = Counter(key for _, text in rows for key in [*terms[text], *entities[text], *pairs[text]])
     n_texts = Counter(pair for text in texts for pair in pairs[text])
+    unexplained = {text: text.split()[text.split()[1][0].islower() :] for text in texts}
+    names = {text: {word.lower() for word in unexplained[text] if word[0].isupper()} for text in texts}
+    named = {(entity, term) for text in texts for entity, term in pairs[text] if term in names[text]}
 
     def discloses(entity, term):
         prior = n_docs[entity] / len(rows)
         disclosure = math.log(n_docs[entity, term] / n_docs[term] / prior) / -math.log(prior)
-        return n_texts[entity, term] >= min_texts and disclosure >= max_disclosure
+        n_needed = min_texts if (entity, term) in named else min_plain_texts
+        return n_texts[entity, term] >= n_needed and disclosure >= max_disclosure
 
-    result = sanitised(any_session, rows, max_disclosure=max_disclosure, min_texts=min_texts)
+    options = {"max_disclosure": max_disclosure, "min_texts": min_texts, "min_plain_texts": min_plain_texts}
+    result = sanitised(any_session, rows, **options)
     for (_, text), row in result.items():
         telling = {term for entity, term in pairs[text] if discloses(entity, term)}
         expected = [word.span() for word in re.finditer(r"\S+", text) if word[0].lower() in telling]
         assert [span[1:3] for span in row.pii_spans if span.kind == "term"] == expected
+
+
+def test_planted_surnames_go_and_ordinary_rare_words_stay(spark):
+    rng, syllables = random.Random(3), [consonant + vowel for consonant in "klmnst" for vowel in "aeiou"]
+
+    def sentences(count):
+        return " ".join(f"{prose(rng, 9, syllables).capitalize()}." for _ in range(count))
+
+    surnames = [f"Q{''.join(rng.choices('wxyz', k=9))}" for _ in range(100)]
+    letters = [f"{sentences(5)} Ka {name} 10.0.0.{n}. {sentences(5)}" for n, name in enumerate(surnames)]
+    result = sanitised(spark, list(enumerate([*letters, *(sentences(10) for _ in range(900))])))
+    spans = ((text, span) for (_, text), row in result.items() for span in row.pii_spans if span.kind == "term")
+    n_docs = Counter(word for _, text in result for word in set(re.findall("[a-z]+", text.lower())))
+    assert sum(n_docs[word] == 1 for letter in letters for word in letter.split()) > 10 * len(letters)
+    assert sorted(text[span.start : span.end] for text, span in spans) == sorted(surnames)
+
+
+def test_the_time_for_a_text_of_nothing_but_names_is_about_linear(spark):
+    def seconds(n_names):
+        names = ("Q" + "".join(letters) for letters in islice(product(string.ascii_lowercase, repeat=4), n_names))
+        rows = [(0, f"{' '.join(names)} a@b.example"), *((number, "a b example") for number in range(1, 30))]
+        started = time.monotonic()
+        assert sanitise(documents(spark, rows)).selectExpr("max(size(pii_spans))").first()[0] == n_names + 1
+        return time.monotonic() - started
+
+    assert 10 * seconds(15_000) > seconds(150_000)
