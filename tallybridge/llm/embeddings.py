@@ -8,6 +8,7 @@ verifies what it finds in double precision.
 
 from __future__ import annotations
 
+import logging
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tallybridge.llm.links import TALLIES, Tally, classify, unite
 from tallybridge.llm.texts import mix
 from tallybridge.operators.scaling import settle
 
+log = logging.getLogger(__name__)
+
 _QUERIES_AT_ONCE = 512
 _NUMBERS_AT_ONCE = 1 << 20
 _AUDITED = 128
@@ -31,12 +34,16 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class Search:
-    """How to index and search. Larger shards mean fewer searches per vector, and more memory per task."""
+    """How to index and search. Larger shards mean fewer searches per vector, and more memory per task.
+
+    A shard has about ``shard_size`` vectors at most, and fewer if they would exceed ``shard_bytes`` as doubles.
+    """
 
     shard_size: int = 16_384
     n_neighbours: int = 16
     beam: int = 32
     min_recall: float = 0.98
+    shard_bytes: int = 32 << 20
 
 
 def near_duplicate_vectors(
@@ -85,8 +92,10 @@ def _is_usable(vector: Column) -> Column:
 
 def _tallies(distinct: DataFrame, threshold: float, search: Search) -> DataFrame:
     """Build the graphs, then run one task for each shard and each block of queries to it."""
-    dealt = frames.with_pieces(distinct, ["scope"], F.lit(1), search.shard_size, ["digest"])
-    n_tasks = frames.bucket_count(distinct.sparkSession, distinct.count(), search.shard_size)
+    spark = distinct.sparkSession
+    room = F.greatest(8 * F.size("vector"), F.lit(search.shard_bytes // search.shard_size))
+    dealt = frames.with_pieces(distinct, ["scope"], room, search.shard_bytes, ["digest"])
+    n_tasks = frames.bucket_count(spark, distinct.agg(F.sum(room)).first()[0] or 0, search.shard_bytes)
     shards = (
         dealt.repartition(n_tasks, "scope", "piece")
         .groupBy("scope", "piece")
@@ -100,15 +109,26 @@ def _tallies(distinct: DataFrame, threshold: float, search: Search) -> DataFrame
         own = shards.rows.selectExpr("scope", f"piece AS {role}", f"shard AS {role}_shard")
         return visits.join(own.hint("merge"), ["scope", role]).repartition(n_tasks, *visits.columns)
 
+    n_audits, total_recall = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0.0)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The join has sorted a task's visits by host, so that each host is loaded once."""
+        loaded = None
         for batch in batches:
             for host, guest in zip(batch["host_shard"], batch["guest_shard"]):
-                shard = Shard.load(host.as_py())
-                queries = shard if host == guest else Shard.load(guest.as_py())
-                yield pa.record_batch(shard.tally(queries, search).columns())
+                if host != loaded:
+                    loaded, shard = host, Shard.load(host.as_buffer())
+                queries = shard if host == guest else Shard.load(guest.as_buffer())
+                beam, recall = shard.audit(queries.vectors, search)
+                n_audits.add(1)
+                total_recall.add(recall)
+                yield pa.record_batch(shard.tally(queries, beam).columns())
 
     pairs = side("host").join(side("guest").hint("merge"), visits.columns)
-    return frames.store(pairs.mapInArrow(visit, TALLIES), "tallies")
+    tallies = frames.store(pairs.mapInArrow(visit, TALLIES), "tallies")
+    if n_audits.value:
+        log.info("%d visits to shards had a mean recall of %.4f", n_audits.value, total_recall.value / n_audits.value)
+    return tallies
 
 
 def _build_shard(rows: pa.Table, threshold: float, search: Search) -> pa.Table:
@@ -152,26 +172,30 @@ class Shard:
         return cls(nodes, copies, vectors, threshold, patches, graph)
 
     def dump(self) -> bytes:
-        return pickle.dumps((self.nodes, self.copies, self.vectors, self.threshold, self.patches, self.graph.layers))
+        """Vectors that came in single precision travel so."""
+        singles = self.vectors.astype(np.float32)
+        vectors = singles if np.array_equal(singles, self.vectors) else self.vectors
+        return pickle.dumps((self.nodes, self.copies, vectors, self.threshold, self.patches, self.graph.layers))
 
     @classmethod
     def load(cls, dumped: bytes) -> Shard:
         nodes, copies, vectors, threshold, patches, layers = pickle.loads(dumped)
+        vectors = vectors.astype(float, copy=False)
         return cls(nodes, copies, vectors, threshold, patches, Graph(_unit(vectors).astype(np.float32), layers))
 
-    def tally(self, queries: Shard, search: Search) -> Tally:
+    def tally(self, queries: Shard, beam: int) -> Tally:
         """The links between this shard's vectors and those of another, or among its own."""
         parts = [self] if queries is self else [self, queries]
         tally = Tally(np.concatenate([part.nodes for part in parts]), np.concatenate([part.copies for part in parts]))
-        for query, member in self.links(queries.vectors, self.audited_beam(queries.vectors, search), queries is self):
+        for query, member in self.links(queries.vectors, beam, queries is self):
             if queries is self:
                 tally.add(query[query < member], member[query < member])
             else:
                 tally.add(query + len(self.nodes), member)
         return tally
 
-    def audited_beam(self, queries: np.ndarray, search: Search) -> int:
-        """Double the beam until sample queries find enough of the links that brute force finds for them.
+    def audit(self, queries: np.ndarray, search: Search) -> tuple[int, float]:
+        """A beam, doubled until sample queries find enough of the links that brute force finds, and that share.
 
         Few real queries have any link, so the sample is filled up with probes: members of the shard
         turned until they are only just linked. A beam as wide as the shard tries every member.
@@ -194,10 +218,10 @@ class Shard:
             for query, member in self.links(sample, beam):
                 n_found += np.bincount(query, is_wanted[query, member], len(sample))
             by_query = np.mean(n_found[n_wanted > 0] / n_wanted[n_wanted > 0])
-            if min(by_query, n_found.sum() / n_wanted.sum()) >= search.min_recall:
-                break
+            if (recall := min(by_query, n_found.sum() / n_wanted.sum())) >= search.min_recall:
+                return beam, float(recall)
             beam *= 2
-        return beam
+        return beam, 1.0
 
     def links(self, queries: np.ndarray, beam: int, are_own: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verified pairs of a query's and a member's position, a bounded number at a time."""

@@ -1,8 +1,13 @@
 """Near-duplicate vectors, against all cosines."""
 
+import logging
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tallybridge.llm import queries
 from tallybridge.llm.embeddings import Search, Shard, near_duplicate_vectors
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -43,9 +48,10 @@ def test_links_are_true_and_nearly_all_are_found(request, session, shard_size):
 def test_a_failed_audit_widens_the_beam():
     vectors, search = clustered(3_000, seed=1), Search(n_neighbours=4, beam=2)
     shard = Shard.build(np.arange(3_000), np.ones(3_000, int), vectors, 0.93, search)
-    assert 2 < shard.audited_beam(vectors, search) < 3_000
+    beam, recall = shard.audit(vectors, search)
+    assert 2 < beam < 3_000 and recall >= search.min_recall
     is_link = linked(vectors)
-    assert np.mean(shard.tally(shard, search).n_links == (is_link | is_link.T).sum(axis=1)) >= 0.97
+    assert np.mean(shard.tally(shard, beam).n_links == (is_link | is_link.T).sum(axis=1)) >= 0.97
 
 
 def test_odd_vectors(spark):
@@ -58,3 +64,33 @@ def test_odd_vectors(spark):
     result = near_duplicate_vectors(vectors)
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 30, row[0] == 30) for row in together]
     assert_same_rows(result.select(RESULTS), expected)
+
+
+def write(folder, vectors, labels):
+    columns = {"vec_id": range(len(vectors)), "embedding": list(vectors.astype(np.float32)), "label": labels}
+    pq.write_table(pa.table(columns), folder / "embeddings.parquet")
+    return vectors.astype(np.float32).astype(float)
+
+
+def test_the_report_equals_all_cosines(spark, tmp_path):
+    labels = np.arange(600) % 3
+    vectors = write(tmp_path, clustered(600, seed=2), labels)
+    truth = brute_force.components(range(600), np.argwhere(linked(vectors) & (labels == labels[:, None])).tolist())
+    expected = [(vec_id, n_links, least, vec_id == least) for vec_id, (least, n_links) in truth.items()]
+    assert_same_rows(queries.near_duplicate_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_wide_vectors_get_shards_by_their_bytes_and_are_found_across_them(spark, tmp_path, caplog):
+    rng = np.random.default_rng(3)
+    originals = rng.standard_normal((300, 1_536))
+    write(tmp_path, np.vstack([originals, originals + 0.3 * rng.standard_normal(originals.shape)]), [0] * 600)
+    with caplog.at_level(logging.INFO, "tallybridge"):
+        result = near_duplicate_vectors(spark.read.parquet(str(tmp_path)), search=Search(shard_bytes=2 << 20))
+    assert "10 visits to shards had a mean recall of" in caplog.text
+    assert result.where("n_links = 1 AND component_id = vec_id % 300").count() >= 0.97 * 600
+
+
+@pytest.mark.parametrize("threshold, n_links", [(0.96, 1), (np.nextafter(0.96, 1), 0)])
+def test_a_cosine_equal_to_the_threshold_links(spark, threshold, n_links):
+    vectors = spark.createDataFrame([(1, [3.0, 4.0], 0), (2, [4.0, 3.0], 0)], SCHEMA)
+    assert_same_rows(near_duplicate_vectors(vectors, threshold).select("n_links"), [(n_links,)] * 2)
