@@ -1,7 +1,7 @@
 """From raw documents to a training mix: five stages, each of which works on all that the one before kept.
 
 The input folder holds ``documents.parquet`` and ``benchmark.parquet``. Every stage but the last
-returns the columns it was given. Odd rows get the results that the operators define for them.
+returns the columns it was given. Texts are judged whole, however long, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -19,23 +19,32 @@ from tallybridge.llm.pii import sanitise
 from tallybridge.llm.queries import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_RELABEL_SCORE = 0.999
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or no language more likely than not, and fill in a missing ``lang``.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Drop the texts that have no letter or no language more likely than not, and mend ``lang``.
 
     The labelled documents define the languages. A text that is unlike them all goes too, labelled or
-    not. If no document is labelled there is nothing to go by, and only texts without a letter go.
+    not. A label is replaced if it is missing or the model is all but sure of another. If no document is
+    labelled there is nothing to go by, and only texts without a letter go, as null and empty ones always
+    do. Repeated rows share their fate. ``vocabulary`` is the path of a SentencePiece model.
     """
-    model = fit_languages(docs, read_vocabulary())
+    model = fit_languages(docs, read_vocabulary(vocabulary))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     likely = identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unboxed(likely.where("is_familiar"), docs, lang=F.coalesce("others.lang", "lang_pred"))
+    undisputed = F.when(F.col("score") < MIN_RELABEL_SCORE, F.col("others.lang"))
+    return _unboxed(likely.where("is_familiar"), docs, lang=F.coalesce(undisputed, "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep one row, that with the least id, of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Rows without an id or without words link with nothing and all stay. Any other repeated row stays once.
+    """
     linked = jaccard_join(_boxed(docs), shingle_words=5, threshold=0.8)
     firsts = linked.where("doc_id <=> component_id")
     if docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").isEmpty():
@@ -46,20 +55,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies in 13-word windows of the benchmark."""
+    """Drop the documents of which a twentieth or more lies in 13-word windows of the benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     judged = find_contamination(_boxed(docs), read_table(spark, sf_dir, "benchmark"), window_words=13, min_percent=5)
     return _unboxed(judged.where("NOT contaminated"), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite the texts that hold personal data. No document goes."""
+    """Rewrite the texts that hold personal data. No row goes, and null and empty texts stay as they are."""
     return _recounted(_unboxed(sanitise(_boxed(docs)), docs, text=F.col("sanitised_text")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of text that make up the mix, to be read in the order of ``slot`` and ``position``.
 
-    Sources weigh 5, 2 and 1 in turn and share 150% of the words, in two epochs at most.
+    Sources weigh 5, 2 and 1 in turn and share 150% of the words, in two epochs at most. Null and empty texts
+    give no piece, and a repeated row counts as a document of its own. A piece has the columns of its document;
+    its own ``slot``, ``position``, ``epoch`` and ``n_words`` replace any that have these names.
     """
     mixture = mix_sources(docs, weights=(5, 2, 1), volume=1.5, max_epochs=2)
     return _recounted(scheduled_texts(docs, mixture.schedule))
@@ -74,11 +88,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Apply the stages to the documents, writing each one's result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, options = read_table(spark, sf_dir, "documents"), {"language_id": {"vocabulary": vocabulary}}
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store(stage(spark, docs, sf_dir, **options.get(name, {})), name)
     return docs
 
 
