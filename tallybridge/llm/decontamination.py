@@ -33,7 +33,8 @@ def find_contamination(
 
     A null text has no words, on either side. An item without an id hits words but is not listed.
     Repeated items count once, and every document row, repeated or without an id, is judged by its
-    own text. An empty benchmark hits nothing, and no documents give no rows.
+    own text. An empty benchmark hits nothing, and no documents give no rows. A very long text is
+    searched to its end, and its share of hit words is that of the whole.
     """
     if min(window_words, shingle_words) < 1:
         raise ValueError("window_words and shingle_words must be at least 1")

@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -70,7 +70,8 @@ def jaccard_join(
     A text with too few words has one shingle, all of them. A text that is null or has no words, and
     a row without an id, links with nothing and has its own id as its component. A similarity of
     exactly the threshold links. Repeated rows are copies of each other, and different texts under
-    one id pool their links. No rows give no rows.
+    one id pool their links. No rows give no rows. A very long text is compared by all its shingles,
+    and a task needs memory in proportion to it.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")

@@ -44,7 +44,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_words:
 
     A null text has no words, and texts with fewer than ``min_words`` keep all. A row without an id
     loses nothing and removes nothing. Rows that share an id do not count against each other, so a
-    repeated row is not a copy of itself. No rows give no rows.
+    repeated row is not a copy of itself. No rows give no rows. A very long text is matched in
+    overlapping blocks by many tasks, which loses no run.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

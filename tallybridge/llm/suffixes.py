@@ -62,7 +62,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text is empty, and texts shorter than ``length`` stay whole. A row without an id has no
     place in the order: it loses nothing and removes nothing. Among rows that share an id only the
-    start decides, so a repeated row is not a copy of itself. No rows give no rows.
+    start decides, so a repeated row is not a copy of itself. No rows give no rows. Every byte of a
+    very long text is judged, and a task needs memory in proportion to it.
     """
     if not 8 <= length < 1 << 16:
         raise ValueError("length must be between 8 and 65535 bytes")
