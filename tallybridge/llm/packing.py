@@ -54,10 +54,11 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return _pieces(Encoder(definition.value), max_length, end_id, batches)
+        yield from _pieces(Encoder(definition.value), max_length, end_id, batches)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    pieces = frames.store(texts.mapInArrow(cut, _PIECES).withColumn("task", F.spark_partition_id()), "pieces", "zstd")
+    pieces = frames.store(texts.mapInArrow(cut, _PIECES).withColumn("task", F.spark_partition_id()), "pieces", "none")
     return _in_buckets(pieces, max_length).select(
         "sequence_id",
         "length",

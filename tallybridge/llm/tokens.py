@@ -16,7 +16,12 @@ from tallybridge.llm.texts import Texts, binary_array, bounds_of, list_array
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_STRING = 256
+_STRINGS_PER_CALL = 16
+_IDS = pa.list_(pa.uint32())
+# How a byte-level vocabulary spells a space.
+_SPELT_SPACE = "Ġ"
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # Whether a byte can be the last one of a white space character.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 
@@ -36,8 +41,9 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    In byte-level BPE no token reaches from other characters into a following space. Texts can
-    therefore be cut there, and the ids of a word be reused. Other tokenizers get whole texts.
+    In byte-level BPE no token reaches from other characters into a following space, nor from a letter
+    into a full stop or comma. Texts can therefore be cut there, and the ids of a word be reused. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -49,12 +55,14 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and the bounds of each text among them. Null is empty."""
         if not self._goes_by_word:
-            ids = self._ask(column.fill_null(""))
+            ids = _ask(self.tokenizer, column.fill_null(""))
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         texts = Texts(column)
         is_cut = np.zeros(len(texts.data) + 1, bool)
         spaces = np.flatnonzero(texts.data == ord(" "))
         is_cut[spaces] = ~_MAY_END_SPACE[texts.data[spaces - 1]]
+        stops = np.flatnonzero((texts.data == ord(".")) | (texts.data == ord(",")))
+        is_cut[stops] = _IS_LETTER[texts.data[stops - 1]]
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(texts.data, cuts).dictionary_encode()
@@ -73,9 +81,17 @@ class Encoder:
             and isinstance(model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and None not in map(self.tokenizer.token_to_id, splitter.alphabet())
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and not any(token.lstrip or token.rstrip or set(" .,") & set(token.content) for token in added)
+            and not any(token.content.isalpha() for token in added)
         )
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The same model without the costly pattern that cuts texts, which would leave a word of letters whole."""
+        merger = Tokenizer(self.tokenizer.model)
+        merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        return merger
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """How many bytes of text each id stands for. The vocabulary spells a byte as one character."""
@@ -84,7 +100,7 @@ class Encoder:
         return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def _of_words(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
@@ -99,15 +115,35 @@ class Encoder:
         return self._ids.take(places)
 
     def _learn(self, words: pa.Array) -> pa.ListArray:
-        """Ask about many words in one string, wherever they would be cut apart again, and divide the ids by bytes."""
-        joined = Texts(words)
-        starts = joined.bounds[:-1]
-        stays_apart = (joined.data[starts] == ord(" ")) & ~_MAY_END_SPACE[joined.data[starts - 1]]
-        stays_apart[::_WORDS_PER_CALL] = False
-        strings = binary_array(joined.data, np.append(starts[~stays_apart], joined.bounds[-1]))
-        ids = self._ask(strings.cast(pa.string())).values
-        return list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), joined.bounds))
-
-    def _ask(self, strings: pa.Array) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        """Ask about many words in one string, and divide the ids among them by bytes."""
+        is_plain = pc.match_substring_regex(words, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
+        order, n_plain = np.argsort(~is_plain, kind="stable"), np.count_nonzero(is_plain)
+        words = words.take(order)
+        asked = _ask(self._merger, _delimited(words[:n_plain])), _ask(self.tokenizer, _run_together(words[n_plain:]))
+        ids = pa.concat_arrays([lists.values for lists in asked])
+        ends = bounds_of(self._token_bytes[ids.to_numpy()]), bounds_of(pc.binary_length(words).to_numpy())
+        return list_array(ids, np.searchsorted(*ends)).take(np.argsort(order))
+
+
+def _delimited(words: pa.Array) -> pa.Array:
+    """Strings of many plain words, each as the vocabulary spells it, with spaces between them."""
+    spelt = pc.replace_substring(words.cast(pa.string()), " ", _SPELT_SPACE)
+    return pc.binary_join(list_array(spelt, np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))), " ")
+
+
+def _run_together(words: pa.Array) -> pa.Array:
+    """Strings of many words, joined wherever the tokenizer would cut them apart again."""
+    joined = Texts(words)
+    starts = joined.bounds[:-1]
+    stays_apart = (joined.data[starts] == ord(" ")) & ~_MAY_END_SPACE[joined.data[starts - 1]]
+    stays_apart[::_WORDS_PER_STRING] = False
+    return binary_array(joined.data, np.append(starts[~stays_apart], joined.bounds[-1])).cast(pa.string())
+
+
+def _ask(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
+    """A few strings at a time, because the tokenizer needs about a hundred bytes for each token that it returns."""
+    texts, ids = strings.to_pylist(), [pa.array([], _IDS)]
+    for at in range(0, len(texts), _STRINGS_PER_CALL):
+        encodings = tokenizer.encode_batch_fast(texts[at : at + _STRINGS_PER_CALL], add_special_tokens=False)
+        ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+    return pa.concat_arrays(ids)

@@ -18,7 +18,7 @@ from tallybridge.llm.tokens import Encoder, read_tokenizer, tokenizer_file
 from tests.compare import assert_same_rows, final_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 
-FRAGMENTS = [*"aé語1.'🙂\x00", *" \t\n\r\x1c\x85\xa0\u2003\u2029\u3000", " ", " ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aé語1.,'🙂\x00", *" \t\n\r\x1c\x85\xa0\u2003\u2029\u3000", " ", " ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
