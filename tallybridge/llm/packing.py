@@ -25,8 +25,10 @@ from tallybridge.llm import frames
 from tallybridge.llm.texts import binary_array, bounds_of, ragged, slices
 from tallybridge.llm.tokens import Encoder
 from tallybridge.operators.scaling import lookup_join, settle
+from tallybridge.session import byte_setting
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, nth long"
+_TASK_BYTES = 128 << 20
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
@@ -57,8 +59,8 @@ def pack_documents(
         yield from _pieces(Encoder(definition.value), max_length, end_id, batches)
         pa.default_memory_pool().release_unused()
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    pieces = frames.store(texts.mapInArrow(cut, _PIECES).withColumn("task", F.spark_partition_id()), "pieces", "none")
+    texts = _in_long_tasks(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
+    pieces = frames.store(texts.mapInArrow(cut, _PIECES).withColumn("task", F.spark_partition_id()), "pieces", "zstd")
     return _in_buckets(pieces, max_length).select(
         "sequence_id",
         "length",
@@ -79,6 +81,15 @@ def decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nda
     return document, lengths[digit]
 
 
+def _in_long_tasks(texts: DataFrame) -> DataFrame:
+    """Merge small splits while every core has one, since each task loads the vocabulary and learns words anew."""
+    spark = texts.sparkSession
+    n_merged = _TASK_BYTES // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if n_merged <= 1:
+        return texts
+    return texts.coalesce(max(texts.rdd.getNumPartitions() // n_merged, spark.sparkContext.defaultParallelism))
+
+
 def _pieces(
     encoder: Encoder, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
