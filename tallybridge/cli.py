@@ -116,7 +116,7 @@ def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run an incremental job on the files that have landed since its last run."""
     landing, run = Landing(_live_tables(spark, arguments), arguments.landing), JOBS[arguments.job].run
     if arguments.job == "publish":
-        return run(landing, f"{_output(arguments)}/{arguments.job}", _courier(arguments))
+        return run(landing, f"{_output(arguments)}/{arguments.job}", _courier(arguments), arguments.retract)
     return run(landing, f"{arguments.output}/{arguments.job}")
 
 
@@ -247,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, sends, fetches, converts)
     follow.add_argument("job", choices=list(JOBS))
     follow.add_argument("--landing", required=True, help="the folder with a subfolder of Parquet files per table")
+    follow.add_argument("--retract", action="store_true", help="let publish delete the cells that have lost all values")
     report = add("report", _report, converts)
     report.add_argument("name", choices=sorted(_reports()), metavar="NAME", help="%(choices)s")
     report.add_argument("--month", help="for reports on one month; by default, last month", **month)

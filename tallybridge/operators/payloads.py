@@ -73,7 +73,11 @@ def with_bodies(keyed: Settled, bodies: DataFrame) -> DataFrame:
 
 def retractions(stale: DataFrame, mapping: DataFrame) -> DataFrame:
     """The requests that delete the given cells, for every dataset that the mapping pairs with their elements."""
-    cells = lookup_join(stale, mapping.select("data_element", "data_set").distinct(), ["data_element"])
+    return deletions(lookup_join(stale, mapping.select("data_element", "data_set").distinct(), ["data_element"]))
+
+
+def deletions(cells: DataFrame) -> DataFrame:
+    """The requests that delete cells from their ``data_set``, one per dataset, org unit and period."""
     bodies = render(cells.groupBy(PAYLOAD).agg(F.collect_set(entry()).alias("entries")), flags=())
     path = F.concat(F.lit(UPLOAD_PATH), "data_set", F.lit(_RETRACTING))
     return bodies.select(*PAYLOAD, path.alias("path"), "n_values", "body")

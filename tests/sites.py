@@ -12,7 +12,7 @@ from tests import tables
 STREAMED = [*schemas.VIEWS, "upload_receipts"]
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
