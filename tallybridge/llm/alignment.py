@@ -12,6 +12,7 @@ meet it. The stretches' audits are then chained, so the work is linear in the nu
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from math import inf
 from typing import NamedTuple
@@ -43,12 +44,13 @@ def align(roles: str, faults: str, target: str, incumbent: float = inf) -> tuple
     Nothing is inserted after the last turn, which is left to the next stretch. ``rest[i][j]`` is the
     cost from turn ``i`` and letter ``j`` on, so the trace can take the least edit at every step.
     """
-    usable = [fault in (SOUND, TRUNCATED) for fault in faults]
-    spare = min(incumbent - sum(_UNAVOIDABLE[fault] for fault in faults), _STRAYING_COST * len(roles + target))
-    surplus = len(target) - sum(usable)
+    unavoidable = sum(cost * faults.count(fault) for fault, cost in _UNAVOIDABLE.items())
+    spare = min(incumbent - unavoidable, _STRAYING_COST * len(roles + target))
+    surplus = len(target) - faults.count(SOUND) - faults.count(TRUNCATED)
     margin = (spare // _STRAYING_COST - abs(surplus)) // 2
     if margin < 0:
         return inf, ""
+    usable = [fault in (SOUND, TRUNCATED) for fault in faults]
 
     def edits(i: int, j: int) -> Iterator[tuple[float, str]]:
         """The edits that are possible here, each with the cost of the best way that begins with it."""
@@ -77,21 +79,36 @@ def align(roles: str, faults: str, target: str, incumbent: float = inf) -> tuple
     return cost, audit
 
 
+def plain_cost(roles: str, faults: str, target: str) -> float:
+    """The cost of pairing usable turns and letters off from the end, which gives a first alignment its incumbent."""
+    usable = [(role, fault) for role, fault in zip(roles, faults) if fault in (SOUND, TRUNCATED)]
+    pairs = list(zip(reversed(usable), reversed(target)))
+    if target[:1] == "s" and not any(role == letter == "s" for (role, _), letter in pairs):
+        return inf
+    paired = sum(_UNAVOIDABLE[fault] + REROLE_COST * (role != letter) for (role, fault), letter in pairs)
+    return paired + DELETE_COST * (len(roles) - len(pairs)) + INSERT_COST * (len(target) - len(pairs))
+
+
 def options(roles: str, faults: str) -> list[Option]:
-    """A stretch's best alignment from each state to each state that it can reach."""
+    """A stretch's best alignment from each state to each state that it can reach.
+
+    The user speaks next after the start, the system and the assistant alike, so these share their alignments.
+    """
     n_usable = len(faults) - faults.count(BLANK) - faults.count(DUPLICATE)
     # Two insertions in a row could both be left out, so no best target has over twice as many letters as turns.
     lengths = sorted(range(2 * len(roles) + 2), key=lambda length: abs(length - n_usable))
     exchanges = "ua" * len(lengths)
-    grammars = [(START, exchanges), (START, f"s{exchanges}"), ("s", exchanges), ("u", exchanges[1:]), ("a", exchanges)]
-    best: dict[tuple[str, str], tuple[float, str]] = {}
-    for before, grammar in grammars:
-        if grammar[0] == "s" and "s" not in roles:
-            continue
+    grammars = {exchanges: (START, "s", "a"), exchanges[1:]: ("u",)}
+    if "s" in roles:
+        grammars[f"s{exchanges}"] = (START,)
+    best: dict[tuple[str, str], tuple[float, str]] = defaultdict(lambda: (inf, ""))
+    for grammar, befores in grammars.items():
         for target in (grammar[:length] for length in lengths):
-            states = before, (before + target)[-1]
-            incumbent = best.get(states, (inf, ""))
-            best[states] = min(incumbent, align(roles, faults, target, incumbent[0]))
+            passages = [(before, (before + target)[-1]) for before in befores]
+            incumbent = max(best[states][0] for states in passages)
+            aligned = align(roles, faults, target, plain_cost(roles, faults, target) if incumbent == inf else incumbent)
+            for states in passages:
+                best[states] = min(best[states], aligned)
     return [Option(*states, cost, audit) for states, (cost, audit) in best.items() if cost < inf]
 
 

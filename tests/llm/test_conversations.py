@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybridge.llm.alignment import align, chain, options
+from tallybridge.llm.alignment import align, chain, options, plain_cost
 from tallybridge.llm.conversations import repair_conversations, transcript_digests
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -55,6 +55,12 @@ def test_neither_bands_nor_stretches_change_the_audit(turns, size):
     assert edits(roles, faults, size) == brute_force.cheapest_edits(roles, faults)[:2]
 
 
+@given(st.lists(TURNS, min_size=1, max_size=12), st.sampled_from(["", "s", "a"]), st.integers(0, 25))
+def test_the_first_incumbent_never_rules_out_the_best_alignment(turns, opening, length):
+    (roles, faults), target = map("".join, zip(*turns)), (opening + "ua" * 13)[:length]
+    assert align(roles, faults, target, plain_cost(roles, faults, target)) == align(roles, faults, target)
+
+
 def test_the_narrowest_band_still_finds_an_alignment_that_ties_with_the_incumbent():
     best = align("aauauuau", "--t---t-", "uauauau")
     assert align("aauauuau", "--t---t-", "uauauau", best[0]) == best
