@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallybridge.operators.scaling import Settled, broadcast_limit, find_crowd, lookup_join
@@ -15,10 +16,10 @@ from tallybridge.sources.files import Folder
 from tallybridge.sources.views import View, stack
 
 # A long backlog is taken in several micro-batches, so that a stop does not forfeit all of it.
-_FILES_PER_BATCH = 10_000
+_EVERY_FILE = {"maxFileAge": "36500d", "maxFilesPerTrigger": 10_000}
 # No row is ever too late, so state is never evicted and belongs on disk. A run stops once it has caught up,
 # so each task closes its store and uploads whole files, which the next run need not replay.
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,9 +41,8 @@ class Landing:
         return Folder(self.tables.spark, self.path).names()
 
     def stream(self, name: str) -> DataFrame:
-        """The files that land anywhere under a table's subfolder. No file is too old."""
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": _FILES_PER_BATCH}
-        return self.tables.spark.readStream.schema(self._schema(name)).options(**options).parquet(f"{self.path}/{name}")
+        """The files that land anywhere under a table's subfolder."""
+        return follow(self.tables.spark, f"{self.path}/{name}", self._schema(name), recursiveFileLookup=True)
 
     def view(self, name: str) -> View:
         return View(name, self.stream(name))
@@ -65,16 +65,26 @@ class Landing:
         return self.tables.schema(name) or self.tables[name].schema
 
 
+def follow(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
+    """The Parquet files that appear under ``path``, as a stream. No file is too old."""
+    return spark.readStream.schema(schema).options(**_EVERY_FILE, **options).parquet(path)
+
+
+def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a streaming query from where its checkpoint stands until it has taken all that is there."""
+    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def drain(stream: DataFrame, path: str, partition_by: Sequence[str], keeps_state: bool = False) -> DataFrame:
     """Append what the stream has not given yet to the files under ``path``, stop, and return all their rows.
 
     Spark records in ``PATH-checkpoint`` which files were read, along with any state, and in the sink which files
     count. So whenever a run is stopped, the next one loses and doubles nothing.
     """
-    writer = (with_settings(stream, _STATE_ON_DISK) if keeps_state else stream).writeStream.trigger(availableNow=True)
-    query = writer.start(path, "parquet", partitionBy=list(partition_by), checkpointLocation=f"{path}-checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = (with_settings(stream, STATE_ON_DISK) if keeps_state else stream).writeStream.format("parquet")
+    catch_up(writer.option("path", path).partitionBy(*partition_by), f"{path}-checkpoint")
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
