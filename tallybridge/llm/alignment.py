@@ -7,13 +7,15 @@ see Ukkonen, Algorithms for Approximate String Matching (1985). An *audit* spell
 initials, and of equally cheap audits the least in ASCII wins.
 
 Turns are aligned a short *stretch* at a time, once for each way in which what comes before and after may
-meet it. The stretches' audits are then chained, so the work is linear in the number of turns.
+meet it. The stretches' audits are then chained, so the work is linear in the number of turns. Chaining is
+associative, so a *section* of many stretches can be summed up in a few numbers and chained in its turn.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import accumulate, product
 from math import inf
 from typing import NamedTuple
 
@@ -22,6 +24,8 @@ REROLE_COST, INSERT_COST, DELETE_COST, TRUNCATED_COST = 2, 2, 3, 1
 
 # The state of a repaired conversation is the initial of its last role, or this before the first.
 START = "^"
+# Stands for whichever state it is best to end the conversation in.
+END = "$"
 # What must still be inserted if the conversation ends in a state.
 _CLOSING = {START: "", "s": "II", "u": "I", "a": ""}
 # What a turn costs whatever becomes of it, and the least that each step off the diagonal adds to that.
@@ -37,6 +41,20 @@ class Option(NamedTuple):
     cost: int
     audit: str
 
+    @property
+    def n_written(self) -> int:
+        return len(self.audit) - self.audit.count("D")
+
+
+class Passage(NamedTuple):
+    """The same for a whole section, in constant space: its ``audit`` is only a rank among those of the section."""
+
+    before: str
+    after: str
+    cost: int
+    audit: int
+    n_written: int
+
 
 def align(roles: str, faults: str, target: str, incumbent: float = inf) -> tuple[float, str]:
     """The cost and audit of the best edits from the turns to the target; the cost is infinite above the incumbent.
@@ -89,8 +107,8 @@ def plain_cost(roles: str, faults: str, target: str) -> float:
     return paired + DELETE_COST * (len(roles) - len(pairs)) + INSERT_COST * (len(target) - len(pairs))
 
 
-def options(roles: str, faults: str) -> list[Option]:
-    """A stretch's best alignment from each state to each state that it can reach.
+def options(roles: str, faults: str, entries: Collection[str] = tuple(_CLOSING)) -> list[Option]:
+    """A stretch's best alignment from each of the states ``entries`` to each state that it can reach.
 
     The user speaks next after the start, the system and the assistant alike, so these share their alignments.
     """
@@ -102,34 +120,68 @@ def options(roles: str, faults: str) -> list[Option]:
     if "s" in roles:
         grammars[f"s{exchanges}"] = (START,)
     best: dict[tuple[str, str], tuple[float, str]] = defaultdict(lambda: (inf, ""))
-    for grammar, befores in grammars.items():
+    for grammar, speakers in grammars.items():
+        if not (befores := [state for state in speakers if state in entries]):
+            continue
         for target in (grammar[:length] for length in lengths):
-            passages = [(before, (before + target)[-1]) for before in befores]
-            incumbent = max(best[states][0] for states in passages)
+            ways = [(before, (before + target)[-1]) for before in befores]
+            incumbent = max(best[states][0] for states in ways)
             aligned = align(roles, faults, target, plain_cost(roles, faults, target) if incumbent == inf else incumbent)
-            for states in passages:
+            for states in ways:
                 best[states] = min(best[states], aligned)
     return [Option(*states, cost, audit) for states, (cost, audit) in best.items() if cost < inf]
 
 
-def chain(stretches: Sequence[Sequence[Option]]) -> list[Option]:
-    """One option of each consecutive stretch, making the cheapest and then least audit. The last one closes it.
+def chain(stretches: Sequence[Sequence[Option]], before: str = START, after: str = END) -> list[Option]:
+    """One option of each consecutive stretch, making the cheapest and then least audit between two states.
+
+    At the :data:`END`, the last option closes the conversation.
+    """
+    *chosen, last = _best_way(stretches, before, after)
+    closing = _CLOSING[last.after] if after == END else ""
+    return [*chosen, last._replace(cost=last.cost + INSERT_COST * len(closing), audit=last.audit + closing)]
+
+
+def passages(stretches: Sequence[Sequence[Option]]) -> list[Passage]:
+    """The best way through a section's stretches from each state to each state that it can reach."""
+    ways = filter(None, (_best_way(stretches, *states) for states in product(_CLOSING, repeat=2)))
+    return [
+        Passage(way[0].before, way[-1].after, sum(it.cost for it in way), rank, sum(it.n_written for it in way))
+        for rank, way in enumerate(sorted(ways, key=lambda way: [option.audit for option in way]))
+    ]
+
+
+def route(sections: Sequence[Sequence[Passage]]) -> list[Passage]:
+    """The passage that a conversation's best repair takes through each of its sections, the last to the :data:`END`."""
+    *chosen, last = _best_way(sections, START, END)
+    return [*chosen, last._replace(after=END)]
+
+
+def written_before(way: Sequence[Option | Passage]) -> list[int]:
+    """How many repaired turns precede each step."""
+    return list(accumulate((step.n_written for step in way[:-1]), initial=0))
+
+
+def _best_way(parts: Sequence[Sequence[Option | Passage]], state: str, after: str) -> list:
+    """A step through each consecutive part from ``state`` to ``after``, or none at all if that cannot be reached.
 
-    A stretch's audits all end with its last turn, so none begins with another, and the first stretch in
-    which two chains differ decides their order.
+    A part's audits all end with its last turn, so none begins with another, and the first part in
+    which two ways differ decides their order.
     """
-    rest = [{state: INSERT_COST * len(closing) for state, closing in _CLOSING.items()}]
-    for stretch in reversed(stretches):
+    closed = {last: INSERT_COST * len(closing) for last, closing in _CLOSING.items()}
+    rest = [closed if after == END else dict.fromkeys(_CLOSING, inf) | {after: 0}]
+    for part in reversed(parts):
         costs = dict.fromkeys(_CLOSING, inf)
-        for option in stretch:
-            costs[option.before] = min(costs[option.before], option.cost + rest[-1][option.after])
+        for step in part:
+            costs[step.before] = min(costs[step.before], step.cost + rest[-1][step.after])
         rest.append(costs)
+    if rest[-1][state] == inf:
+        return []
 
-    chosen, state = [], START
-    for stretch in stretches:
+    chosen = []
+    for part in parts:
         least = rest.pop()[state]
-        cheapest = (it for it in stretch if it.before == state and it.cost + rest[-1][it.after] == least)
-        chosen.append(min(cheapest, key=lambda option: option.audit))
+        cheapest = (step for step in part if step.before == state and step.cost + rest[-1][step.after] == least)
+        chosen.append(min(cheapest, key=lambda step: step.audit))
         state = chosen[-1].after
-    last = chosen.pop()
-    return [*chosen, last._replace(cost=last.cost + rest[0][state], audit=last.audit + _CLOSING[state])]
+    return chosen

@@ -1,9 +1,9 @@
 """Repair of chat logs whose turns are missing, repeated, cut off or given to the wrong speaker.
 
-No task gathers a conversation's texts. Turns are sorted by range under a digest of their text, their faults
-are found by aggregation, and short stretches of them are aligned wherever they lie; see
-:mod:`tallybridge.llm.alignment`. Only the stretches' audits, a few bytes a turn, meet to form the
-conversation's own. The texts are joined to the edits at the very end.
+No task gathers a conversation's turns. They are sorted by range under a digest of their text, their faults
+are found by aggregation, and they are cut into *sections* of bounded length. Where a conversation has several,
+a few numbers for each meet to fix the states between them; see :mod:`tallybridge.llm.alignment`. Sections are then
+aligned independently, each pattern of roles and faults once. The texts are joined to the edits at the very end.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.llm import alignment, frames
-from tallybridge.llm.alignment import BLANK, DUPLICATE, SOUND, START, TRUNCATED, Option
+from tallybridge.llm.alignment import BLANK, DUPLICATE, END, SOUND, START, TRUNCATED, Option, Passage
 from tallybridge.operators.scaling import lookup_join
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _TIE_CHARACTERS = 48
-_REMEMBERED_PATTERNS = 1 << 15
-_PLAN = "cost long, stretches array<struct<before: string, audit: string, n_earlier: long>>"
+_REMEMBERED_STRETCHES = 1 << 13
+_PATTERN = ["roles", "faults", "before", "after"]
+_ROUTE = "array<struct<before: string, after: string, n_earlier: long>>"
+_PLAN = "cost long, stretches array<struct<at: long, roles: string, before: string, audit: string, n_earlier: long>>"
 
 
 class Repair(NamedTuple):
@@ -41,28 +43,29 @@ class Repair(NamedTuple):
     turns: DataFrame
 
 
-def repair_conversations(turns: DataFrame, stretch_turns: int = 16) -> Repair:
+def repair_conversations(turns: DataFrame, stretch_turns: int = 16, section_turns: int = 2048) -> Repair:
     """Make the rows of each ``conv_id`` an optional system turn and then whole exchanges of user and assistant.
 
     A turn's first fault counts: it is blank if it is all ASCII white space, a duplicate if its role and
     text came earlier, and truncated if it does not end in ``.``, ``!`` or ``?``. Roles go by their initial.
     Keeping a turn is free, giving it to the user or assistant costs 2, inserting an empty one 2 and deleting
     one 3. Blank and duplicate turns must go, and a truncated one that stays costs 1 more. The cheapest
-    repair is made; of several, that whose audit is least in ASCII. ``stretch_turns`` changes no result.
+    repair is made; of several, that whose audit is least in ASCII. The two lengths change no result.
 
     Rows go by ``turn``, nulls first. Those with the same number go by role, by the opening of their text and
     then by its digest. A null role or text is one space, and the rows without a ``conv_id`` are one
-    conversation. A repeated row is a duplicate. Texts and conversations of any length are judged whole.
-    Other columns are ignored, and no rows give no rows.
+    conversation. A repeated row is a duplicate. Texts and conversations of any length are judged whole; only
+    the ``audit``, a letter an edit, has to fit one row, if it is read. Other columns are ignored, and no rows give no rows.
     """
-    if stretch_turns < 1:
-        raise ValueError("A stretch holds at least one turn")
+    if min(stretch_turns, section_turns) < 1:
+        raise ValueError("Stretches and sections hold at least one turn")
     rows = turns.selectExpr(
         "conv_id", "bigint(turn) AS turn", "ifnull(string(role), ' ') AS role", "ifnull(string(text), ' ') AS text"
     ).withColumn("content", F.struct("conv_id", F.unhex(F.sha2("text", 256)).alias("digest")))
     ordered = _in_order(rows)
-    plans = frames.store(_planned(_stretches(ordered, stretch_turns)), "repair-plans")
-    return Repair(plans.drop("stretches"), _edited(plans, ordered, rows))
+    sections = frames.store(_sections(ordered, section_turns), "turn-sections")
+    plans = frames.store(_planned(_with_states(sections, stretch_turns), stretch_turns), "repair-plans")
+    return Repair(_reports(plans), _edited(plans, ordered, rows))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def _in_order(rows: DataFrame) -> DataFrame:
     return frames.store(placed, "ordered-turns")
 
 
-def _stretches(ordered: DataFrame, stretch_turns: int) -> DataFrame:
+def _sections(ordered: DataFrame, section_turns: int) -> DataFrame:
     """Runs of a conversation's turns from the position ``first`` on, spelt as their ``roles`` and ``faults``."""
     sayings = ordered.where(F.col("fault") != BLANK).groupBy("content", "role")
     repeated = sayings.agg(F.min("position").alias("said_at"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -115,8 +118,8 @@ def _stretches(ordered: DataFrame, stretch_turns: int) -> DataFrame:
     since_first = F.expr("position - min(position) OVER (PARTITION BY conv_id, range)")
     return (
         lookup_join(ordered, repeated, ["content", "role"], "left")
-        .select("conv_id", "range", F.floor(since_first / stretch_turns).alias("stretch"), turn.alias("turn"))
-        .groupBy("conv_id", "range", "stretch")
+        .select("conv_id", "range", F.floor(since_first / section_turns).alias("section"), turn.alias("turn"))
+        .groupBy("conv_id", "range", "section")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("numbers", F.array_distinct(F.array_compact("turns.turn")))
         .selectExpr(
@@ -129,77 +132,121 @@ def _stretches(ordered: DataFrame, stretch_turns: int) -> DataFrame:
     )
 
 
-def _planned(stretches: DataFrame) -> DataFrame:
-    """Each conversation's counts, cost and audit, and its ``stretches`` with the audit chosen for each."""
-    aligned = stretches.withColumn("options", F.arrow_udf(_options, "string")("roles", "faults"))
-    stretch = F.struct("first", "roles", "faults", "numbers", "options")
-    whole = aligned.groupBy("conv_id").agg(F.sort_array(F.collect_list(stretch)).alias("all"))
-    chained = whole.withColumn("plan", F.arrow_udf(_chains, _PLAN)(F.array_join("all.options", "\n")))
-    roles, faults = F.array_join("all.roles", ""), F.array_join("all.faults", "")
+def _with_states(sections: DataFrame, stretch_turns: int) -> DataFrame:
+    """Add the states ``before`` and ``after`` each section in the best repair, and the ``n_earlier`` turns of that."""
+    keyed = sections.withColumn("conversation", F.struct("conv_id"))
+    divided = keyed.groupBy("conversation").count().where("count > 1").drop("count")
+    parts = _spread(lookup_join(keyed, divided, ["conversation"], "left_semi"), "first")
+    summed_up = F.arrow_udf(lambda roles, faults: _passages(stretch_turns, roles, faults), "string")
+    outlines = parts.withColumn("passages", summed_up("roles", "faults")).groupBy("conv_id")
+    whole = outlines.agg(F.sort_array(F.collect_list(F.struct("first", "passages"))).alias("all"))
+    routes = whole.select("all.first", F.arrow_udf(_routes, _ROUTE)("all.passages").alias("leg"))
+    legs = routes.select(F.inline(F.arrays_zip("first", "leg"))).select("first", "leg.*")
+    return lookup_join(sections, legs, ["first"], "left").fillna({"before": START, "after": END, "n_earlier": 0})
+
+
+def _planned(sections: DataFrame, stretch_turns: int) -> DataFrame:
+    """Add each section's ``cost``, and its ``stretches`` with the audit chosen for each."""
+    plan = F.arrow_udf(lambda *pattern: _plans(stretch_turns, *pattern), _PLAN)
+    patterns = _spread(sections.select(_PATTERN).distinct(), F.xxhash64(*_PATTERN))
+    return lookup_join(sections, patterns.withColumn("plan", plan(*_PATTERN)).select(*_PATTERN, "plan.*"), _PATTERN)
+
+
+def _spread(sections: DataFrame, by: Column | str) -> DataFrame:
+    """Sections are few bytes and much work, so adaptive execution would give them too few tasks."""
+    return sections.repartition(frames.shuffle_partitions(sections.sparkSession), by)
+
+
+def _reports(plans: DataFrame) -> DataFrame:
+    """Sum up each conversation's sections. Where two meet, only their first and last roles matter."""
+
+    def illegal(roles: Column) -> Column:
+        return F.length(roles) - 1 - F.regexp_count(roles, F.lit("[sa](?=u)|u(?=a)"))
+
+    def in_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("first", value.alias("value"))))["value"]
+
+    ends = F.expr("left(roles, 1) || right(roles, 1)")
     kinds = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
-    return chained.select(
-        "conv_id",
-        _gaps(F.col("all.numbers")).alias("gaps"),
-        *(F.regexp_count(faults, F.lit(letter)).cast("long").alias(name) for name, letter in kinds.items()),
-        (F.length(roles) - 1 - F.regexp_count(roles, F.lit("[sa](?=u)|u(?=a)"))).cast("long").alias("illegal"),
-        "plan.cost",
-        F.array_join("plan.stretches.audit", "").alias("audit"),
-        F.arrays_zip("all.first", "all.roles", F.col("plan.stretches").alias("chosen")).alias("stretches"),
+    return plans.groupBy("conv_id").agg(
+        _gaps(in_order(F.col("numbers"))).alias("gaps"),
+        *(F.sum(F.regexp_count("faults", F.lit(letter))).alias(name) for name, letter in kinds.items()),
+        (F.sum(illegal(F.col("roles")) - illegal(ends)) + illegal(F.array_join(in_order(ends), ""))).alias("illegal"),
+        F.sum("cost").alias("cost"),
+        F.array_join(in_order(F.array_join("stretches.audit", "")), "").alias("audit"),
     )
 
 
 def _gaps(numbers: Column) -> Column:
-    """The turn numbers that are missing within and between consecutive stretches; null if that exceeds 64 bits."""
+    """The turn numbers that are missing within and between consecutive sections; null if that exceeds 64 bits."""
 
-    def advance(state: Column, stretch: Column) -> Column:
-        least, most = (stretch[end].cast("decimal(20, 0)") for end in ("least", "most"))
-        missing = most - least + 1 - stretch.n + F.greatest(least - state.most - 1, F.lit(0))
-        return F.struct((state.gaps + missing).cast("decimal(20, 0)").alias("gaps"), stretch.most.alias("most"))
+    def advance(state: Column, section: Column) -> Column:
+        least, most = (section[end].cast("decimal(20, 0)") for end in ("least", "most"))
+        missing = most - least + 1 - section.n + F.greatest(least - state.most - 1, F.lit(0))
+        return F.struct((state.gaps + missing).cast("decimal(20, 0)").alias("gaps"), section.most.alias("most"))
 
     start = F.expr("struct(CAST(0 AS DECIMAL(20, 0)) AS gaps, bigint(NULL) AS most)")
-    return F.aggregate(F.filter(numbers, lambda stretch: stretch.n > 0), start, advance).gaps.try_cast("long")
+    return F.aggregate(F.filter(numbers, lambda section: section.n > 0), start, advance).gaps.try_cast("long")
+
+
+def _options(stretch_turns: int, *columns: list[str]) -> Iterator[list[list[Option]]]:
+    """For each section's roles and faults, the options of its stretches.
+
+    If a third column has the states before the sections, their first stretches are aligned from those alone.
+    """
+    options = lru_cache(_REMEMBERED_STRETCHES)(alignment.options)
+    for roles, faults, *before in zip(*columns):
+        cuts = (slice(at, at + stretch_turns) for at in range(0, len(roles), stretch_turns))
+        first, *others = ((roles[cut], faults[cut]) for cut in cuts)
+        yield [options(*first, *before), *(options(*other) for other in others)]
+
+
+def _passages(stretch_turns: int, roles: pa.Array, faults: pa.Array) -> pa.Array:
+    sections = _options(stretch_turns, roles.to_pylist(), faults.to_pylist())
+    return pa.array([json.dumps(alignment.passages(stretches)) for stretches in sections], pa.string())
+
 
+def _routes(conversations: pa.Array) -> pa.Array:
+    def legs(sections: list[str]) -> list[dict]:
+        way = alignment.route([[Passage(*passage) for passage in json.loads(section)] for section in sections])
+        counted = zip(way, alignment.written_before(way))
+        return [{"before": leg.before, "after": leg.after, "n_earlier": n_earlier} for leg, n_earlier in counted]
 
-def _options(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Each stretch's options as JSON. Most stretches share their pattern with many others."""
-    encoded = lru_cache(_REMEMBERED_PATTERNS)(lambda *pattern: json.dumps(alignment.options(*pattern)))
-    for roles, faults in batches:
-        yield pa.array(map(encoded, roles.to_pylist(), faults.to_pylist()), pa.string())
+    return pa.array([legs(sections) for sections in conversations.to_pylist()])
 
 
-def _chains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def plan(lines: str) -> dict:
-        chosen = alignment.chain([[Option(*option) for option in json.loads(line)] for line in lines.split("\n")])
-        stretches, n_earlier = [], 0
-        for option in chosen:
-            stretches.append({"before": option.before, "audit": option.audit, "n_earlier": n_earlier})
-            n_earlier += len(option.audit) - option.audit.count("D")
-        return {"cost": sum(option.cost for option in chosen), "stretches": stretches}
+def _plans(stretch_turns: int, *patterns: pa.Array) -> pa.Array:
+    def plan(roles: str, way: list[Option]) -> dict:
+        stretches = [
+            {"at": at, "roles": roles[at : at + stretch_turns], "before": it.before, "audit": it.audit, "n_earlier": n}
+            for at, it, n in zip(range(0, len(roles), stretch_turns), way, alignment.written_before(way))
+        ]
+        return {"cost": sum(option.cost for option in way), "stretches": stretches}
 
-    for batch in batches:
-        patterns = batch.dictionary_encode()
-        yield pa.array([plan(lines) for lines in patterns.dictionary.to_pylist()]).take(patterns.indices)
+    roles, faults, before, after = (column.to_pylist() for column in patterns)
+    ways = map(alignment.chain, _options(stretch_turns, roles, faults, before), before, after)
+    return pa.array(list(map(plan, roles, ways)))
 
 
 def _edited(plans: DataFrame, ordered: DataFrame, rows: DataFrame) -> DataFrame:
     """Carry out the audits. An edit's turn and its place afterwards follow from the edits before it in its stretch."""
     edits = (
-        plans.select("conv_id", F.inline("stretches"))
+        plans.select("conv_id", "first", "n_earlier", F.explode("stretches").alias("chosen"))
         .select("*", F.posexplode(F.regexp_extract_all("chosen.audit", F.lit("."), 0)).alias("step", "edit"))
         .where("edit != 'D'")
         .withColumn("n_read", F.expr("length(replace(left(chosen.audit, step), 'I'))"))
         .withColumn("n_written", F.expr("length(replace(left(chosen.audit, step), 'D'))"))
     )
     n_deleted_first = F.length("chosen.audit") - F.length(F.ltrim("chosen.audit", F.lit("D")))
-    opening = F.concat(*(F.substring(letters, n_deleted_first + 1, 1) for letters in ("chosen.audit", "roles")))
+    opening = F.concat(*(F.substring(letters, n_deleted_first + 1, 1) for letters in ("chosen.audit", "chosen.roles")))
     is_second = (F.col("chosen.before") == "u") | ((F.col("chosen.before") == START) & (opening == "Ks"))
     speaker = F.when((F.col("n_written") + is_second.cast("int")) % 2 == 0, "user").otherwise("assistant")
     placed = edits.select(
         "conv_id",
-        F.expr("chosen.n_earlier + n_written AS turn"),
+        F.expr("n_earlier + chosen.n_earlier + n_written AS turn"),
         "edit",
         speaker.alias("speaker"),
-        F.expr("first + n_read AS position"),
+        F.expr("first + chosen.at + n_read AS position"),
     )
     originals = ordered.selectExpr("position", "turn AS original_turn", "role", "content")
     texts = rows.select("content", "text").dropDuplicates(["content"])

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallybridge.llm.alignment import align, chain, options, plain_cost
+from tallybridge.llm.alignment import END, align, chain, options, passages, plain_cost, route
 from tallybridge.llm.conversations import repair_conversations, transcript_digests
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -55,6 +55,18 @@ def test_neither_bands_nor_stretches_change_the_audit(turns, size):
     assert edits(roles, faults, size) == brute_force.cheapest_edits(roles, faults)[:2]
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.lists(st.lists(TURNS, min_size=1, max_size=3), min_size=1, max_size=3), min_size=1, max_size=4))
+def test_sections_that_know_only_the_states_around_them_make_the_best_audit(sections):
+    aligned = [[options(*map("".join, zip(*stretch))) for stretch in section] for section in sections]
+    legs = route([passages(section) for section in aligned])
+    assert legs[-1].after == END
+    chosen = [option for section, leg in zip(aligned, legs) for option in chain(section, leg.before, leg.after)]
+    roles, faults = map("".join, zip(*(turn for section in sections for stretch in section for turn in stretch)))
+    found = sum(option.cost for option in chosen), "".join(option.audit for option in chosen)
+    assert found == brute_force.cheapest_edits(roles, faults)[:2]
+
+
 @given(st.lists(TURNS, min_size=1, max_size=12), st.sampled_from(["", "s", "a"]), st.integers(0, 25))
 def test_the_first_incumbent_never_rules_out_the_best_alignment(turns, opening, length):
     (roles, faults), target = map("".join, zip(*turns)), (opening + "ua" * 13)[:length]
@@ -67,8 +79,8 @@ def test_the_narrowest_band_still_finds_an_alignment_that_ties_with_the_incumben
     assert align("aauauuau", "--t---t-", "uauauau", best[0] - 1)[0] == float("inf")
 
 
-@pytest.mark.parametrize("session, stretch_turns", [("spark", 16), ("strained", 3)])
-def test_odd_and_crowded_conversations(request, session, stretch_turns):
+@pytest.mark.parametrize("session, lengths", [("spark", (16, 2048)), ("strained", (3, 7))])
+def test_odd_and_crowded_conversations(request, session, lengths):
     rng = random.Random(0)
     numbers = [None, -3, *range(9), 2**40]
     rows = [(rng.randrange(80), rng.choice(numbers), rng.choice(ROLES), rng.choice(TEXTS)) for _ in range(500)]
@@ -77,7 +89,7 @@ def test_odd_and_crowded_conversations(request, session, stretch_turns):
     rows += [(None, 0, "user", "Who?"), (None, None, "system", "Be brief."), (93, None, "user", "Hello.")]
     clashing = (f"'mine' AS {name}" for name in ("cost", "audit", "position", "content", "fault", "edit"))
     frame = request.getfixturevalue(session).createDataFrame(rng.sample(rows, len(rows)), COLUMNS)
-    repair = repair_conversations(frame.selectExpr("*", *clashing), stretch_turns)
+    repair = repair_conversations(frame.selectExpr("*", *clashing), *lengths)
 
     grouped = defaultdict(list)
     for conv_id, turn, *said in rows:
