@@ -24,6 +24,7 @@ from tallybridge.operators.scaling import Crowd, Settled, lookup_join, ranked, s
 
 _MAX_SCORE = 2**63 - 1
 _BYTES_BESIDE_VECTOR = 128
+_INTEGERS_BY_BYTES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 _HITS = pa.schema([(name, pa.int64()) for name in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")])
 
 
@@ -101,12 +102,19 @@ def _quantised(vectors: DataFrame, is_anchor: Column, scale: float) -> DataFrame
 
 
 class _Index:
-    """All rows with their ``norm``, ``angles`` and ``block``, and what each block spans."""
+    """All rows with their ``norm``, ``angles`` and ``block``, and what each block spans.
+
+    Components take the narrowest type that holds them all. Halving a row's bytes halves the number of blocks on
+    both sides, and so leaves a quarter of the visits and of the bytes that these shuffle.
+    """
 
     def __init__(self, rows: DataFrame, layout: Layout):
         rows = frames.store(rows, "integer-vectors")
-        self.n_dimensions = max(rows.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
-        self.block_rows = max(layout.block_bytes // (8 * self.n_dimensions + _BYTES_BESIDE_VECTOR), 1)
+        largest = F.max(F.greatest(F.array_max("vector"), -1 - F.array_min("vector")))
+        self.n_dimensions, largest = (value or 1 for value in rows.agg(F.max(F.size("vector")), largest).first())
+        n_bytes = next(n_bytes for n_bytes in _INTEGERS_BY_BYTES if largest.bit_length() < 8 * n_bytes)
+        rows = rows.withColumn("vector", F.col("vector").cast(f"array<{_INTEGERS_BY_BYTES[n_bytes]}>"))
+        self.block_rows = max(layout.block_bytes // (n_bytes * self.n_dimensions + _BYTES_BESIDE_VECTOR), 1)
         drawn = rows.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(layout.sample_rows)
         sample = rows.join(F.broadcast(drawn), "vec_id").toArrow().sort_by("vec_id")
         directions = reference_directions(_matrix(sample["vector"], self.n_dimensions), layout.n_directions)
@@ -195,13 +203,13 @@ def _visit(n_dimensions: int, n_best: int, same_label: bool, guests: pa.Table, h
     """The best rows of one block for every window of one block of queries."""
     hosts, n_directions = hosts.sort_by("vec_id"), len(hosts["angles"][0])
     angles = np.ascontiguousarray(_matrix(hosts["angles"], n_directions).T)
-    block = Block(_matrix(hosts["vector"], n_dimensions), hosts["norm"].to_numpy(), angles)
+    block = Block(_matrix(hosts["vector"], n_dimensions).astype(np.int64), hosts["norm"].to_numpy(), angles)
     labels = hosts["label"].combine_chunks().dictionary_encode()
     ids, host_labels, hits = hosts["vec_id"].to_numpy(), labels.indices.to_numpy(), []
     for anchor_id, label, vector, norm, own_angles, windows in zip(
         guests["vec_id"].to_pylist(),
         pc.index_in(guests["label"], labels.dictionary).fill_null(-1).to_pylist(),
-        _matrix(guests["vector"], n_dimensions),
+        _matrix(guests["vector"], n_dimensions).astype(np.int64),
         guests["norm"].to_pylist(),
         _matrix(guests["angles"], n_directions),
         guests["windows"].to_pylist(),

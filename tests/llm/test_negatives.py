@@ -70,6 +70,22 @@ def test_ties_copies_and_odd_rows(strained):
     assert_same_rows(result, brute_force.hard_negatives(rows, lambda vec_id: vec_id % 2 == 0, **options))
 
 
+@pytest.mark.parametrize("least, most, stored", [(-128, 127, "tinyint"), (-129, 128, "smallint")])
+def test_narrow_components_give_exact_scores(spark, monkeypatch, least, most, stored):
+    vectors = np.random.default_rng(3).choice([least, most, most, most], (60, 40)).astype(float)
+    rows = [(n, vector, n % 3) for n, vector in enumerate(vectors.tolist())]
+    types, visits = set(), negatives._Index._visits
+
+    def noting_type(index, *given):
+        types.add(dict(index.rows.dtypes)["vector"])
+        return visits(index, *given)
+
+    monkeypatch.setattr(negatives._Index, "_visits", noting_type)
+    result = mine_hard_negatives(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 5 == 0, scale=1)
+    assert_same_rows(result, brute_force.hard_negatives(rows, lambda vec_id: vec_id % 5 == 0, scale=1))
+    assert types == {f"array<{stored}>"}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0), (2, [1.0], 0), (3, [1.0], 1)]])
 def test_no_rows_or_no_anchors_give_no_rows(spark, rows):
     assert mine_hard_negatives(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") > 5).collect() == []
