@@ -24,6 +24,8 @@ from tallybridge.operators.scaling import Crowd, Settled, lookup_join, ranked, s
 
 _MAX_SCORE = 2**63 - 1
 _BYTES_BESIDE_VECTOR = 128
+# With fewer rows, a visit costs more in overhead per anchor than a further task saves.
+_ROWS_WORTH_A_TASK = 512
 _INTEGERS_BY_BYTES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
 _HITS = pa.schema([(name, pa.int64()) for name in ("anchor_id", "positive_id", "positive_score", "vec_id", "score")])
 
@@ -111,10 +113,13 @@ class _Index:
     def __init__(self, rows: DataFrame, layout: Layout):
         rows = frames.store(rows, "integer-vectors")
         largest = F.max(F.greatest(F.array_max("vector"), -1 - F.array_min("vector")))
-        self.n_dimensions, largest = (value or 1 for value in rows.agg(F.max(F.size("vector")), largest).first())
+        extent = rows.agg(F.count("*"), F.max(F.size("vector")), largest).first()
+        n_rows, self.n_dimensions, largest = (value or 1 for value in extent)
         n_bytes = next(n_bytes for n_bytes in _INTEGERS_BY_BYTES if largest.bit_length() < 8 * n_bytes)
         rows = rows.withColumn("vector", F.col("vector").cast(f"array<{_INTEGERS_BY_BYTES[n_bytes]}>"))
-        self.block_rows = max(layout.block_bytes // (n_bytes * self.n_dimensions + _BYTES_BESIDE_VECTOR), 1)
+        n_fitting = max(layout.block_bytes // (n_bytes * self.n_dimensions + _BYTES_BESIDE_VECTOR), 1)
+        n_per_task = n_rows // frames.shuffle_partitions(rows.sparkSession) + 1
+        self.block_rows = min(n_fitting, max(n_per_task, _ROWS_WORTH_A_TASK))
         drawn = rows.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(layout.sample_rows)
         sample = rows.join(F.broadcast(drawn), "vec_id").toArrow().sort_by("vec_id")
         directions = reference_directions(_matrix(sample["vector"], self.n_dimensions), layout.n_directions)
