@@ -55,7 +55,8 @@ def repair_conversations(turns: DataFrame, stretch_turns: int = 16, section_turn
     Rows go by ``turn``, nulls first. Those with the same number go by role, by the opening of their text and
     then by its digest. A null role or text is one space, and the rows without a ``conv_id`` are one
     conversation. A repeated row is a duplicate. Texts and conversations of any length are judged whole; only
-    the ``audit``, a letter an edit, has to fit one row, if it is read. Other columns are ignored, and no rows give no rows.
+    the ``audit``, a letter an edit, has to fit one row, if it is read.
+    Other columns are ignored, and no rows give no rows.
     """
     if min(stretch_turns, section_turns) < 1:
         raise ValueError("Stretches and sections hold at least one turn")
