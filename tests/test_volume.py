@@ -1,6 +1,7 @@
 """What the jobs shuffle, sort and store, which decides whether they fit when the views are large."""
 
 import io
+import json
 import re
 from contextlib import redirect_stdout
 from itertools import product
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.senders import DryRunSender, Reply
+from tallybridge.operators.scaling import BROADCAST_SETTING
 from tallybridge.plans.sql import statement
 from tallybridge.streaming.publisher import Publisher
 from tallybridge.streaming.values import last_requests
@@ -83,3 +86,18 @@ def test_uploads_and_retractions_are_written_out_only_in_the_lane_that_sends_the
     assert_matches_sql(last_requests(receipts), statement("build_payloads"), data)
     retracted = Publisher(spark, f"{tmp_path}/job").retractions.read().where(F.col("org_unit").isin(WARDS))
     assert_same_rows(retracted.select("org_unit", "period", "n_values"), product(WARDS, ["202303", "202304"], [1]))
+
+
+def test_a_backlog_too_long_to_broadcast_costs_no_further_shuffle(spark, data, tmp_path, plans):
+    class Refusing(DryRunSender):
+        def send(self, request):
+            return Reply(200, json.dumps({"status": "OK" if request["org_unit"] == "w0" else "ERROR"}))
+
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "4k")
+    site = landed(session, data, tmp_path, "publish")
+    first = site.run(Courier(Refusing(), max_in_flight=2))
+    plans.clear()
+    resent = site.run(Courier(max_in_flight=2)).subtract(first).collect()
+    assert n_shuffles((plan for plan in plans if "MapInArrow" in plan), "value") == 1
+    assert len(resent) == 2 * len(WARDS) + 3 and "w0" not in {row.org_unit for row in resent}
