@@ -30,7 +30,7 @@ def restate(
         raise ValueError(f"{table.path} has the columns {stored}, and not {columns}")
     reports = reports_of(tables, days)
     if columns == VALUE_COLUMNS:
-        table.as_arranged().replace(reports.distinct().by_period().figures().select(columns), periods)
+        table.as_arranged().replace(data_values(reports.by_period()), periods)
     else:
         table.replace(reports.reduce(lambda figures: figures.select(columns).distinct()), periods)
     return table.read()

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.senders import DryRunSender, Reply
+from tallybridge.operators import cells
 from tallybridge.operators.scaling import BROADCAST_SETTING
 from tallybridge.plans.sql import statement
 from tallybridge.streaming.publisher import Publisher
 from tallybridge.streaming.values import last_requests
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.sites import Site, sheet_with
+from tests.sites import Site, late_visit, sheet_with
 from tests.tables import APRIL, LANDED, MARCH
 
 WARDS = [f"w{number}" for number in range(200)]
@@ -101,3 +102,13 @@ def test_a_backlog_too_long_to_broadcast_costs_no_further_shuffle(spark, data, t
     resent = site.run(Courier(max_in_flight=2)).subtract(first).collect()
     assert n_shuffles((plan for plan in plans if "MapInArrow" in plan), "value") == 1
     assert len(resent) == 2 * len(WARDS) + 3 and "w0" not in {row.org_unit for row in resent}
+
+
+def test_the_latest_cells_are_kept_without_shuffling_single_values(spark, data, tmp_path, plans):
+    site = landed(spark, data, tmp_path, "cells")
+    site.run()
+    site.land(late_visit(shehia="w1", disaggregation_value=None, kits_issued="1", avg_minutes=None))
+    site.land(late_visit(shehia="w2", disaggregation_value=None, landed_at=LANDED.replace(year=2020)))
+    latest = site.run()
+    assert n_shuffles(plans, "value") == 0
+    assert_same_rows(latest, cells.latest_values(site.reports()))
