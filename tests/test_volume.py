@@ -15,6 +15,7 @@ from tallybridge.delivery.senders import DryRunSender, Reply
 from tallybridge.operators import cells
 from tallybridge.operators.scaling import BROADCAST_SETTING
 from tallybridge.plans.sql import statement
+from tallybridge.session import checkpoint
 from tallybridge.streaming.publisher import Publisher
 from tallybridge.streaming.values import last_requests
 from tests import tables
@@ -112,3 +113,18 @@ def test_the_latest_cells_are_kept_without_shuffling_single_values(spark, data,
     latest = site.run()
     assert n_shuffles(plans, "value") == 0
     assert_same_rows(latest, cells.latest_values(site.reports()))
+
+
+def test_the_last_requests_are_found_without_shuffling_their_bodies(spark):
+    receipts = spark.range(-70, 200).selectExpr(
+        "id AS receipt_id",
+        "'ds1' AS data_set",
+        "string(pmod(id, 200)) AS org_unit",
+        "'202304' AS period",
+        "1L AS n_values",
+        "string(id) AS request_body",
+        "IF(id >= 190, 'no reply', NULL) AS error",
+    )
+    last = last_requests(checkpoint(receipts))
+    assert ") Exchange" not in plan_of(last)
+    assert sorted(int(row.body) for row in last.collect()) == list(range(-10, 190))
