@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.senders import DryRunSender, Reply
-from tallybridge.operators import cells
-from tallybridge.operators.scaling import BROADCAST_SETTING
+from tallybridge.operators import aliases, cells, dimensions
+from tallybridge.operators.conversion import place_reports
+from tallybridge.operators.mapping import usable_mappings
+from tallybridge.operators.scaling import BROADCAST_SETTING, TASK_SETTING
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
+from tallybridge.sources.catalog import Catalog
 from tallybridge.streaming.publisher import Publisher
 from tallybridge.streaming.values import last_requests
 from tests import tables
@@ -128,3 +131,24 @@ def test_the_last_requests_are_found_without_shuffling_their_bodies(spark):
     last = last_requests(checkpoint(receipts))
     assert ") Exchange" not in plan_of(last)
     assert sorted(int(row.body) for row in last.collect()) == list(range(-10, 190))
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    """A session in which a task is meant to hold 100 values."""
+    session = spark.newSession()
+    session.conf.set(TASK_SETTING, "100")
+    return session
+
+
+def largest_task(rows):
+    return max(row["count"] for row in checkpoint(rows).groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_aliased_values_are_counted_in_tasks_of_a_bounded_size(small_tasks, data):
+    catalog = Catalog(small_tasks, data)
+    places = aliases.with_aliases(dimensions.places(catalog["org_units"]), catalog["place_aliases"])
+    reports = place_reports(catalog.views(), usable_mappings(catalog["element_map"]), places, catalog["option_combos"])
+    recovered = aliases.recovered_values(reports)
+    assert largest_task(recovered) <= 100
+    assert_matches_sql(recovered, statement("apply_place_aliases"), data)
