@@ -73,9 +73,10 @@ def resume_delivery(
     return receipts.select(*PAYLOAD, "reason", "earlier_attempts", "n_values")
 
 
-def build_payloads(spark: SparkSession, data: Inputs) -> DataFrame:
-    """The JSON payload of every dataset, org unit and period."""
-    return payloads.payloads(reports_of(Catalog.of(spark, data)))
+def build_payloads(spark: SparkSession, data: Inputs, by_period: bool = False) -> DataFrame:
+    """The JSON payload of every dataset, org unit and period, if wished arranged for files ``by_period``."""
+    reports = reports_of(Catalog.of(spark, data))
+    return payloads.payloads(reports.by_period() if by_period else reports)
 
 
 def assign_delivery_batches(spark: SparkSession, data: Inputs, batch_size: int = payloads.BATCH_SIZE) -> DataFrame:
@@ -99,6 +100,7 @@ def retraction_payloads(spark: SparkSession, data: Inputs) -> DataFrame:
 def read_payload_archive(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Archive all payloads as JSON lines, and return the values read back from the files."""
     output = output or scratch_folder(spark, "payloads")
-    lines = payload_archive.archive_payloads(spark, build_payloads(spark, data), f"{output}/payloads")
+    bodies = build_payloads(spark, data, by_period=True)
+    lines = payload_archive.archive_payloads(spark, bodies, f"{output}/payloads", rebalance=False)
     Table(spark, f"{output}/unreadable_payloads").replace(payload_archive.unreadable_lines(lines))
     return payload_archive.archived_values(lines)

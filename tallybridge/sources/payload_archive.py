@@ -1,4 +1,4 @@
-"""Payloads kept as JSON lines by period, for audit or replay."""
+"""Payloads kept as gzipped JSON lines by period, for audit or replay."""
 
 from __future__ import annotations
 
@@ -17,9 +17,12 @@ _MEMBERS = (
 )
 
 
-def archive_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
-    """Write one payload per line, and return the stored lines in the column ``value``."""
-    table = Table(spark, path, "period", "text")
+def archive_payloads(spark: SparkSession, payloads: DataFrame, path: str, rebalance: bool = True) -> DataFrame:
+    """Write one payload per line, and return the stored lines in the column ``value``.
+
+    Payloads that were built period by period need no ``rebalance``.
+    """
+    table = Table(spark, path, "period", "text", write_options={"compression": "gzip"}, rebalance=rebalance)
     table.replace(payloads.select(F.col("body").alias("value"), "period"))
     return table.read()
 

@@ -1,5 +1,6 @@
 """What the jobs shuffle, sort and store, which decides whether they fit when the views are large."""
 
+import gzip
 import io
 import json
 import re
@@ -16,6 +17,7 @@ from tallybridge.operators import aliases, cells, dimensions
 from tallybridge.operators.conversion import place_reports
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.operators.scaling import BROADCAST_SETTING, TASK_SETTING
+from tallybridge.plans import publishing
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
 from tallybridge.sources.catalog import Catalog
@@ -152,3 +154,12 @@ def test_aliased_values_are_counted_in_tasks_of_a_bounded_size(small_tasks, data
     recovered = aliases.recovered_values(reports)
     assert largest_task(recovered) <= 100
     assert_matches_sql(recovered, statement("apply_place_aliases"), data)
+
+
+def test_the_archive_is_compressed_and_its_lines_are_not_shuffled(spark, data, tmp_path, plans):
+    entries = publishing.read_payload_archive(spark, data, str(tmp_path))
+    files = tmp_path.glob("payloads/*/period=202303/part-*")
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert [json.loads(line)["period"] for line in lines] == ["202303"] * (len(WARDS) + 1)
+    assert n_shuffles(plans, "value") == 0
+    assert_matches_sql(entries, statement("read_payload_archive"), data)
