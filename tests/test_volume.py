@@ -163,3 +163,13 @@ def test_the_archive_is_compressed_and_its_lines_are_not_shuffled(spark, data, t
     assert [json.loads(line)["period"] for line in lines] == ["202303"] * (len(WARDS) + 1)
     assert n_shuffles(plans, "value") == 0
     assert_matches_sql(entries, statement("read_payload_archive"), data)
+
+
+def test_the_values_of_new_reports_enter_the_history_without_a_shuffle(spark, data, tmp_path, plans):
+    site = Site(spark, data, tmp_path, "history")
+    site.land(tables.worked_example())
+    site.run()
+    site.land({"ward_visits": many_wards()["ward_visits"][-2 * len(WARDS) :]})
+    history = site.run()
+    assert n_shuffles(plans, "value") == 0
+    assert_matches_sql(history, statement("backfill_data_values"), data)
