@@ -173,3 +173,16 @@ def test_the_values_of_new_reports_enter_the_history_without_a_shuffle(spark, da
     history = site.run()
     assert n_shuffles(plans, "value") == 0
     assert_matches_sql(history, statement("backfill_data_values"), data)
+
+
+def test_edits_shuffle_no_stored_value_and_double_none_that_is_new_for_several_reasons(spark, data, tmp_path, plans):
+    site = landed(spark, data, tmp_path, "history")
+    site.edit(org_units=many_wards()["org_units"][:-1])
+    site.run()
+    edits = ("ward_visits", "kits_issued", "el9", "ds9"), ("ward_visits", "n_visits", "el8", "ds1")
+    site.edit(org_units=many_wards()["org_units"], element_map=sheet_with(*edits, without=["avg_minutes"]))
+    for ward in (WARDS[0], WARDS[-1]):
+        site.land(late_visit(shehia=ward, reported_month=APRIL.replace(month=5), n_visits=11))
+    history = site.run()
+    assert n_shuffles(plans, "value") == 0
+    assert_same_rows(history, site.backfill())
