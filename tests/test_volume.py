@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.senders import DryRunSender, Reply
-from tallybridge.operators import aliases, cells, dimensions
-from tallybridge.operators.conversion import place_reports
+from tallybridge.operators import aliases, cells, dimensions, payloads
+from tallybridge.operators.conversion import place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.operators.scaling import BROADCAST_SETTING, TASK_SETTING
 from tallybridge.plans import publishing
@@ -186,3 +186,13 @@ def test_edits_shuffle_no_stored_value_and_double_none_that_is_new_for_several_r
     history = site.run()
     assert n_shuffles(plans, "value") == 0
     assert_same_rows(history, site.backfill())
+
+
+def test_rows_meet_a_large_lookup_and_become_payloads_in_tasks_of_a_bounded_size(spark, data):
+    session = spark.newSession()
+    session.conf.set(TASK_SETTING, "100")
+    session.conf.set(BROADCAST_SETTING, "4k")
+    reports = reports_of(Catalog(session, data))
+    bodies = payloads.payloads(reports)
+    assert largest_task(reports.rows) <= 50 and largest_task(bodies) <= 50
+    assert_matches_sql(bodies, statement("build_payloads"), data)
