@@ -13,7 +13,7 @@ from tallybridge.operators.conversion import VALUE_COLUMNS, data_values, reports
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.operators.scaling import lookup_join, settle
 from tallybridge.sources.catalog import Catalog
-from tallybridge.sources.table import Table
+from tallybridge.sources.table import Table, arranged
 
 
 def restate(
@@ -56,10 +56,14 @@ def remap(table: Table, tables: Catalog, earlier: DataFrame, changes: Table) ->
 
     stored = retargeted(table.read())
     loaded = stored.where(F.col("db_column").isin([target.map_key for target in reports.targets]))
-    added = data_values(reports).subtract(loaded.select(VALUE_COLUMNS)).withColumn("change", F.lit("added"))
+    if loaded.isEmpty():
+        lacking = data_values(reports.by_period())
+    else:
+        lacking = arranged(data_values(reports).subtract(loaded.select(VALUE_COLUMNS)), "period")
+    added = lacking.withColumn("change", F.lit("added"))
     changed = stored.where("change IS NOT NULL").unionByName(added, allowMissingColumns=True)
     identity, target = VALUE_COLUMNS[:5], VALUE_COLUMNS[5:]
-    changes.replace(changed.select(*identity, "change", "old_data_set", "old_data_element", *target))
+    changes.as_arranged().replace(changed.select(*identity, "change", "old_data_set", "old_data_element", *target))
 
     if periods := changes.partitions():
         kept = retargeted(table.read(periods)).where("change IS NULL")

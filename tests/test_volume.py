@@ -17,10 +17,11 @@ from tallybridge.operators import aliases, cells, dimensions, payloads
 from tallybridge.operators.conversion import place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.operators.scaling import BROADCAST_SETTING, TASK_SETTING
-from tallybridge.plans import publishing
+from tallybridge.plans import publishing, values
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
 from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.table import Table
 from tallybridge.streaming.publisher import Publisher
 from tallybridge.streaming.values import last_requests
 from tests import tables
@@ -196,3 +197,12 @@ def test_rows_meet_a_large_lookup_and_become_payloads_in_tasks_of_a_bounded_size
     bodies = payloads.payloads(reports)
     assert largest_task(reports.rows) <= 50 and largest_task(bodies) <= 50
     assert_matches_sql(bodies, statement("build_payloads"), data)
+
+
+def test_a_changed_mapping_is_applied_without_shuffling_single_values(spark, data, tmp_path, plans):
+    earlier = Catalog(spark, data)["element_map"].where("element_id != 'el1'").replace("el2", "old")
+    changes = values.apply_mapping_changes(spark, data, earlier, str(tmp_path))
+    assert n_shuffles(plans, "value") == 0
+    assert_same_rows(changes.select("change", "data_element").distinct(), [("added", "el1"), ("refiled", "el2")])
+    stored = Table(spark, f"{tmp_path}/data_values", "period").read()
+    assert_matches_sql(stored, statement("backfill_data_values"), data)
