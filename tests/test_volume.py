@@ -206,3 +206,17 @@ def test_a_changed_mapping_is_applied_without_shuffling_single_values(spark, dat
     assert_same_rows(changes.select("change", "data_element").distinct(), [("added", "el1"), ("refiled", "el2")])
     stored = Table(spark, f"{tmp_path}/data_values", "period").read()
     assert_matches_sql(stored, statement("backfill_data_values"), data)
+
+
+def test_a_merge_shuffles_the_cells_once(small_tasks, data, plans):
+    merged = values.upsert_server_values(small_tasks, data)
+    assert n_shuffles(plans[-1:], "data_element") == 1
+    assert_matches_sql(merged, statement("upsert_server_values"), data)
+
+
+def test_a_merge_keeps_every_stored_row_of_a_repeated_or_incomplete_cell(spark):
+    schema = "org_unit STRING, period STRING, data_element STRING, category_option_combo STRING, value BIGINT"
+    whole, incomplete = ("w0", "202304", "el1", "oc0"), ("w0", "202304", "el1", None)
+    stored = spark.createDataFrame([(*whole, 1), (*whole, None), (*incomplete, 2), (*incomplete, 3)], schema)
+    merged = cells.merge_cells(stored, spark.createDataFrame([(*whole, 1)], schema))
+    assert_same_rows(merged.select("value", "action"), [(1, "unchanged"), (1, "updated"), (2, "kept"), (3, "kept")])
