@@ -220,3 +220,11 @@ def test_a_merge_keeps_every_stored_row_of_a_repeated_or_incomplete_cell(spark):
     stored = spark.createDataFrame([(*whole, 1), (*whole, None), (*incomplete, 2), (*incomplete, 3)], schema)
     merged = cells.merge_cells(stored, spark.createDataFrame([(*whole, 1)], schema))
     assert_same_rows(merged.select("value", "action"), [(1, "unchanged"), (1, "updated"), (2, "kept"), (3, "kept")])
+
+
+def test_a_backfill_shuffles_its_rows_once_and_a_task_writes_one_month_or_two(small_tasks, data, plans):
+    stored = values.backfill_data_values(small_tasks, data)
+    assert n_shuffles(plans, "figures") == 1
+    files = stored.inputFiles()
+    assert len(files) <= len({re.search(r"/part-(\d+)", file)[1] for file in files}) + 1
+    assert_matches_sql(stored, statement("backfill_data_values"), data)
