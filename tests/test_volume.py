@@ -228,3 +228,13 @@ def test_a_backfill_shuffles_its_rows_once_and_a_task_writes_one_month_or_two(sm
     files = stored.inputFiles()
     assert len(files) <= len({re.search(r"/part-(\d+)", file)[1] for file in files}) + 1
     assert_matches_sql(stored, statement("backfill_data_values"), data)
+
+
+def test_the_rows_of_a_defined_view_count_towards_the_number_of_tasks(small_tasks, data, tmp_path):
+    (tmp_path / "counts.sql").write_text("SELECT district, shehia, reported_month, id AS n FROM ward_visits, range(3)")
+    site = Site(small_tasks, data, tmp_path, "history")
+    site.edit(element_map=sheet_with(("sql_counts", "n", "total", "ds9")))
+    stored = values.backfill_data_values(small_tasks, site.catalog)
+    sizes = stored.groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in sizes.collect()) <= 100
+    assert stored.where(F.col("org_unit").isin(WARDS)).count() == 2 * len(WARDS) * (2 + 3)
