@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,9 +99,14 @@ def delta_payloads(reports: Reports, server_values: DataFrame, mapping: DataFram
     A cell goes into a payload of every dataset that the mapping pairs with its element.
     """
     published = server_values.where(F.col("data_element").isin([target.data_element for target in reports.targets]))
-    held = published.groupBy(LINE).agg(F.expr("map_from_entries(collect_set(struct(data_element, value))) AS held"))
+    lines = gather(published.dropna(subset=LINE), REPORT, reports.n_figures).groupBy(LINE)
+    held = lines.agg(F.expr("map_from_entries(collect_set(struct(data_element, value)))"))
+    held = held.toDF("held_unit", "held_period", "held_combo", "held")
+    # The combo is matched in a way that Spark does not turn into a further key, so the reports stay where they lie.
+    same_combo = "array_contains(array(held_combo), category_option_combo)"
+    same_line = F.expr(f"org_unit = held_unit AND period = held_period AND {same_combo}")
     latest = reports.deliverable().latest()
-    compared = Reports(latest.rows.join(held.hint("merge"), LINE, "left"), reports.targets)
+    compared = replace(latest, rows=latest.rows.join(held.hint("merge"), same_line, "left"))
     data_sets = mapping.select("data_element", "data_set").distinct()
 
     def changed(figures: DataFrame) -> DataFrame:

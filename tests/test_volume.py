@@ -238,3 +238,9 @@ def test_the_rows_of_a_defined_view_count_towards_the_number_of_tasks(small_task
     sizes = stored.groupBy(F.input_file_name()).count()
     assert max(row["count"] for row in sizes.collect()) <= 100
     assert stored.where(F.col("org_unit").isin(WARDS)).count() == 2 * len(WARDS) * (2 + 3)
+
+
+def test_reports_are_compared_with_the_server_where_they_were_gathered(small_tasks, data):
+    deltas = publishing.delta_payloads(small_tasks, data)
+    assert n_shuffles([plan_of(deltas)], "figures") == 1
+    assert_matches_sql(deltas, statement("delta_payloads"), data)
