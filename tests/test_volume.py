@@ -17,7 +17,7 @@ from tallybridge.operators import aliases, cells, dimensions, payloads
 from tallybridge.operators.conversion import place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.operators.scaling import BROADCAST_SETTING, TASK_SETTING
-from tallybridge.plans import publishing, values
+from tallybridge.plans import checks, publishing, values
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
 from tallybridge.sources.catalog import Catalog
@@ -244,3 +244,11 @@ def test_reports_are_compared_with_the_server_where_they_were_gathered(small_tas
     deltas = publishing.delta_payloads(small_tasks, data)
     assert n_shuffles([plan_of(deltas)], "figures") == 1
     assert_matches_sql(deltas, statement("delta_payloads"), data)
+
+
+def test_mismatches_are_counted_in_enough_tasks_and_only_the_counts_leave_them(small_tasks, data):
+    mismatches = checks.combo_mismatches(small_tasks, data)
+    plan = plan_of(mismatches)
+    (n_tasks,) = re.findall(r"hashpartitioning\(org_unit#\d+, period#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(n_tasks) * 100 >= 4 * len(WARDS) and n_shuffles([plan], "org_unit") == 1
+    assert_matches_sql(mismatches, statement("combo_mismatches"), data)
