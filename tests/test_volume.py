@@ -252,3 +252,9 @@ def test_mismatches_are_counted_in_enough_tasks_and_only_the_counts_leave_them(s
     (n_tasks,) = re.findall(r"hashpartitioning\(org_unit#\d+, period#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(n_tasks) * 100 >= 4 * len(WARDS) and n_shuffles([plan], "org_unit") == 1
     assert_matches_sql(mismatches, statement("combo_mismatches"), data)
+
+
+def test_versions_are_worked_out_in_tasks_of_a_bounded_size(small_tasks, data):
+    versions = cells.revision_history(reports_of(Catalog(small_tasks, data)))
+    assert largest_task(versions) <= 100
+    assert_matches_sql(versions, statement("value_revision_history"), data)
