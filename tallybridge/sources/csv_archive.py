@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tallybridge.functions.expressions import once, quoted
 from tallybridge.operators.scaling import settle
+from tallybridge.session import park
 from tallybridge.sources import csv_records
 from tallybridge.sources.staging import CSV_READ_OPTIONS
 from tallybridge.sources.views import KEY_COLUMNS, View, month_column, place_columns
@@ -91,7 +92,7 @@ def read_extracts(
 
 
 def _with_numbers(texts: View, types: Mapping[str, T.DataType]) -> tuple[View, dict[str, int]]:
-    """Store the view with its measures as numbers, counting meanwhile the figures that are none."""
+    """Store the view with its measures as numbers, and count the figures that are none."""
 
     def plain(measure: str) -> Column:
         text, kind = F.nullif(F.col(quoted(measure)), F.lit("")), types.get(measure)
@@ -107,13 +108,10 @@ def _with_numbers(texts: View, types: Mapping[str, T.DataType]) -> tuple[View, d
     keys = [column for column in texts.types if column in KEY_COLUMNS]
     texts = View(texts.name, texts.rows.select(*keys, *(plain(measure).alias(measure) for measure in texts.measures)))
     figures = {f"figure_{at}": measure for at, measure in enumerate(texts.measures)}
-    read = (
-        F.struct(texts.value(measure).alias("value"), texts.is_empty(measure).alias("is_empty")).alias(figure)
-        for figure, measure in figures.items()
-    )
-    stored = settle(
-        texts.rows.select(*keys, *read),
-        **{figure: F.expr(f"count_if({figure}.value IS NULL AND NOT {figure}.is_empty)") for figure in figures},
-    )
-    rows = stored.rows.select(*keys, *(F.col(figure).value.alias(measure) for figure, measure in figures.items()))
-    return View(texts.name, rows), {texts.map_key(figures[figure]): n for figure, n in stored.totals.items()}
+    numbers = (texts.value(measure).alias(figure) for figure, measure in figures.items())
+    blanks = (texts.is_empty(measure).alias(f"no_{figure}") for figure, measure in figures.items())
+    stored = park(texts.rows.select(*keys, *numbers, *blanks))
+    unreadable = [f"count_if({figure} IS NULL AND NOT no_{figure})" for figure in figures]
+    counts = stored.selectExpr(unreadable).first() if figures else ()
+    rows = stored.select(*keys, *(F.col(figure).alias(measure) for figure, measure in figures.items()))
+    return View(texts.name, rows), dict(zip(map(texts.map_key, texts.measures), counts))

@@ -21,6 +21,7 @@ from tallybridge.plans import checks, publishing, values
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
 from tallybridge.sources.catalog import Catalog
+from tallybridge.sources.csv_archive import read_extracts
 from tallybridge.sources.table import Table
 from tallybridge.streaming.publisher import Publisher
 from tallybridge.streaming.values import last_requests
@@ -258,3 +259,11 @@ def test_versions_are_worked_out_in_tasks_of_a_bounded_size(small_tasks, data):
     versions = cells.revision_history(reports_of(Catalog(small_tasks, data)))
     assert largest_task(versions) <= 100
     assert_matches_sql(versions, statement("value_revision_history"), data)
+
+
+def test_parsed_extracts_are_stored_by_column_so_that_a_pass_reads_only_its_own(spark, tmp_path):
+    (tmp_path / "old.csv").write_text("n,reported_month,district\n3,2023-04-01,North\nmany,2023-04-01,South\n,,West\n")
+    extracts = read_extracts(spark, str(tmp_path), "counts", ["n"])
+    assert "ReadSchema: struct<district:string>" in plan_of(extracts.view.rows.select("district"))
+    assert_same_rows(extracts.view.rows.select("district", "n"), [("North", 3), ("South", None), ("West", None)])
+    assert extracts.n_unreadable == {"counts__n": 1}
