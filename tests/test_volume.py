@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.delivery.dispatch import Courier
 from tallybridge.delivery.senders import DryRunSender, Reply
+from tallybridge.functions.numbers import whole_number
 from tallybridge.operators import aliases, cells, dimensions, payloads
 from tallybridge.operators.conversion import place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
@@ -267,3 +268,12 @@ def test_parsed_extracts_are_stored_by_column_so_that_a_pass_reads_only_its_own(
     assert "ReadSchema: struct<district:string>" in plan_of(extracts.view.rows.select("district"))
     assert_same_rows(extracts.view.rows.select("district", "n"), [("North", 3), ("South", None), ("West", None)])
     assert extracts.n_unreadable == {"counts__n": 1}
+
+
+def test_plain_numbers_are_cut_at_the_point_without_going_through_a_decimal(spark):
+    expected = {"33.0": 33, "-3.7": -3, "-0.5": 0, "7.": 7, f"{'9' * 18}.{'9' * 30}": 10**18 - 1, "1.5e1": 15}
+    expected |= dict.fromkeys(["1.2.3", "-", "3.0\n"])
+    texts = spark.createDataFrame([(text,) for text in expected], "text STRING")
+    numbers = texts.select("text", whole_number("text", texts.schema["text"].dataType))
+    assert "substring_index" in plan_of(numbers)
+    assert dict(numbers.collect()) == expected
