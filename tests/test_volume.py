@@ -277,3 +277,14 @@ def test_plain_numbers_are_cut_at_the_point_without_going_through_a_decimal(spar
     numbers = texts.select("text", whole_number("text", texts.schema["text"].dataType))
     assert "substring_index" in plan_of(numbers)
     assert dict(numbers.collect()) == expected
+
+
+def test_the_state_has_a_key_per_row_and_a_correction_adds_only_the_value_that_differs(spark, data, tmp_path):
+    site = Site(spark, data, tmp_path, "values")
+    for kits in ("9", "10"):
+        site.land(late_visit())
+        site.land(late_visit(kits_issued=kits))
+        stored = site.run()
+    assert_same_rows(stored, site.backfill())
+    assert stored.count() == 3
+    assert spark.read.load(f"{tmp_path}/job/data_values-checkpoint", "statestore").count() == 2
