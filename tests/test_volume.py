@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallybridge.delivery import lanes
 from tallybridge.delivery.dispatch import Courier
+from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.delivery.senders import DryRunSender, Reply
 from tallybridge.functions.numbers import whole_number
 from tallybridge.operators import aliases, cells, dimensions, payloads
@@ -288,3 +290,18 @@ def test_the_state_has_a_key_per_row_and_a_correction_adds_only_the_value_that_d
     assert_same_rows(stored, site.backfill())
     assert stored.count() == 3
     assert spark.read.load(f"{tmp_path}/job/data_values-checkpoint", "statestore").count() == 2
+
+
+def test_a_lane_is_handed_large_requests_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    send, sizes = lanes.send_in_order, tmp_path / "sizes"
+
+    def measuring(lane, kept, chunks):
+        chunks = list(chunks)
+        sizes.write_text(json.dumps([chunk.nbytes for chunk in chunks]))
+        return send(lane, kept, chunks)
+
+    monkeypatch.setattr(lanes, "send_in_order", measuring)
+    requests = spark.range(20).selectExpr("id", "'POST' AS method", "'/' AS path", "repeat('x', 1000000) || id AS body")
+    receipts = Courier(max_in_flight=1).deliver(requests, ReceiptLog(spark, f"{tmp_path}/log"), ["id"])
+    assert receipts.where("http_status = 200").count() == 20
+    assert max(json.loads(sizes.read_text())) < 6_000_000
