@@ -17,9 +17,9 @@ from tallybridge.delivery.receipt_log import ReceiptLog
 from tallybridge.delivery.senders import DryRunSender, Reply
 from tallybridge.functions.numbers import whole_number
 from tallybridge.operators import aliases, cells, dimensions, payloads
-from tallybridge.operators.conversion import place_reports, reports_of
+from tallybridge.operators.conversion import data_values, place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
-from tallybridge.operators.scaling import BROADCAST_SETTING, TASK_SETTING
+from tallybridge.operators.scaling import BROADCAST_SETTING, CROWD_SETTING, TASK_SETTING
 from tallybridge.plans import checks, publishing, values
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
@@ -305,3 +305,45 @@ def test_a_lane_is_handed_large_requests_a_few_at_a_time(spark, tmp_path, monkey
     receipts = Courier(max_in_flight=1).deliver(requests, ReceiptLog(spark, f"{tmp_path}/log"), ["id"])
     assert receipts.where("http_status = 200").count() == 20
     assert max(json.loads(sizes.read_text())) < 6_000_000
+
+
+@pytest.fixture
+def large_lookups(spark):
+    """A session with small tasks, in which the wards are too many to broadcast."""
+    session = spark.newSession()
+    session.conf.set(TASK_SETTING, "100")
+    session.conf.set(BROADCAST_SETTING, "4k")
+    return session
+
+
+def test_the_history_finds_its_units_in_the_shuffle_that_gathers_its_reports(large_lookups, data, tmp_path, plans):
+    site = landed(large_lookups, data, tmp_path, "history")
+    site.edit(org_units=many_wards()["org_units"][:-1])
+    site.run()
+    assert n_shuffles(plans, "figures") == 1
+    site.edit(org_units=many_wards()["org_units"])
+    assert_matches_sql(site.run(), statement("backfill_data_values"), data)
+
+
+def test_labels_that_match_no_combo_cost_no_shuffle_however_many_they_are(large_lookups, tmp_path):
+    example = tables.worked_example()
+    for number in range(200):
+        example["ward_visits"] += late_visit(disaggregation_value=f"slip {number}")["ward_visits"]
+    folder = tables.write(tmp_path, example)
+    converted = data_values(reports_of(Catalog(large_lookups, folder)))
+    assert n_shuffles([plan_of(converted)], "figures") == 1
+    assert_matches_sql(converted, statement("backfill_data_values"), folder)
+
+
+@pytest.mark.parametrize("crowd", ["2", "50000"])
+@pytest.mark.parametrize("more", [[("North.w1", "w0")], [("North.w0", "w0"), ("North.w0", "twin"), ("North.w1", None)]])
+def test_repeated_and_null_units_give_the_same_values_broadcast_or_not(spark, large_lookups, data, more, crowd):
+    def converted(session):
+        catalog = Catalog(session, data)
+        places = dimensions.places(catalog["org_units"])
+        places = places.union(session.createDataFrame(more, "place STRING, org_unit STRING"))
+        mapping = usable_mappings(catalog["element_map"])
+        return data_values(place_reports(catalog.views(), mapping, places, catalog["option_combos"]))
+
+    large_lookups.conf.set(CROWD_SETTING, crowd)
+    assert_same_rows(converted(large_lookups), converted(spark))
