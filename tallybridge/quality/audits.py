@@ -12,7 +12,7 @@ from tallybridge.functions.labels import option_combo_key, or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.cells import stored_cells
 from tallybridge.operators.mapping import HELPER_MARKER, map_key, usable_mappings
-from tallybridge.operators.reports import LINE, Reports
+from tallybridge.operators.reports import LINE, Reports, line_of
 from tallybridge.operators.scaling import lookup_join, settle
 from tallybridge.sources.schemas import CELL
 from tallybridge.sources.views import View, stack
@@ -62,17 +62,30 @@ def ambiguous_keys(views: Sequence[View], org_units: DataFrame, option_combos: D
 def mismatched_combos(
     reports: Reports, sheet: DataFrame, option_combos: DataFrame, category_combos: DataFrame
 ) -> DataFrame:
-    """Count the values whose option combo is not of the disaggregation that the sheet declares."""
+    """Count the values whose option combo is not of the disaggregation that the sheet declares.
+
+    Whether a figure fits depends only on its column and combo, so those that do are left out before any shuffle.
+    """
     winners = sheet.where(F.col("sheet_row").isin([target.sheet_row for target in reports.targets]))
     allowed = (
         dimensions.with_category_combos(winners, category_combos)
         .join(option_combos, "category_combo")
         .select(map_key().alias("db_column"), "category_option_combo")
     )
-    group = ["db_column", "category_option_combo", "period", "data_element"]
-    misfiled = lookup_join(reports.deliverable().distinct().figures(), allowed, group[:2], "left_anti")
-    return misfiled.groupBy(group).agg(
-        F.count("*").alias("n_values"), F.count_distinct("org_unit").alias("n_org_units")
+    columns = allowed.groupBy("category_option_combo").agg(F.collect_set("db_column").alias("columns"))
+    keys = text_array(target.map_key for target in reports.targets)
+    fits = F.transform(keys, lambda key: F.array_contains("columns", key))
+    fitting = settle(columns.select("category_option_combo", fits.alias("fits")))
+
+    def misfits(rows: DataFrame) -> DataFrame:
+        figures = F.expr("transform(figures, (figure, at) -> IF(get(fits, first_slot + at), NULL, figure))")
+        judged = lookup_join(rows, fitting, ["category_option_combo"], "left").withColumn("figures", figures)
+        return judged.where("array_max(figures) IS NOT NULL").drop("fits")
+
+    misfiled = reports.deliverable().narrowed(misfits).by_place().distinct().figures()
+    by_unit = misfiled.groupBy(*line_of(misfiled), "db_column", "data_element").count()
+    return by_unit.groupBy("db_column", "category_option_combo", "period", "data_element").agg(
+        F.sum("count").alias("n_values"), F.count("org_unit").alias("n_org_units")
     )
 
 

@@ -12,7 +12,8 @@ from tallybridge.functions.expressions import quoted, text_array
 from tallybridge.functions.labels import or_default
 from tallybridge.operators import dimensions
 from tallybridge.operators.mapping import HELPER_MARKER, is_helper, view_targets
-from tallybridge.operators.scaling import lookup_join, settle
+from tallybridge.operators.reports import figure_count
+from tallybridge.operators.scaling import Settled, broadcast_limit, lookup_join, settle
 from tallybridge.session import concurrently
 from tallybridge.sources.views import View, stack
 
@@ -44,7 +45,27 @@ def _checked_rows(
     )
     rows = stack(views, lambda view: more(view, [name for name in view.measures if view.map_key(name) in targets]))
     rows = lookup_join(rows.withColumn("label_or_default", or_default("label")), labels, ["label_or_default"], "left")
-    return lookup_join(rows, places, ["place"], "left")
+    return _with_known_place(rows, views, places)
+
+
+def _with_known_place(rows: DataFrame, views: Sequence[View], places: Settled) -> DataFrame:
+    """Add ``known_place`` to the stacked rows of the views.
+
+    If the known places are too many to broadcast, the rows look up the hashes of the unknown ones, which are fewer
+    and shorter. That is exact unless the views also name a known place with such a hash, which is checked.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if places.n_bytes <= limit:
+        return lookup_join(rows, places, ["place"], "left")
+    key = F.xxhash64("place").alias("_key")
+    named = stack(views).select("place").distinct().join(places.rows.hint("merge"), "place", "left")
+    hashes = named.groupBy(key).agg(F.count("*").alias("n_named"), F.count("known_place").alias("n_known"))
+    unknown = settle(hashes.where("n_known < n_named").drop("n_named"), n_alike=F.sum("n_known"))
+    if unknown.n_bytes > limit or unknown.totals["n_alike"]:
+        n_figures = figure_count(stack(views).count(), max(len(view.measures) for view in views))
+        return lookup_join(rows, places, ["place"], "left", n_values=n_figures)
+    marked = lookup_join(rows.select("*", key), unknown, ["_key"], "left")
+    return marked.withColumn("known_place", F.when(F.isnull("n_known"), True)).drop("_key", "n_known")
 
 
 def rejects(views: Sequence[View], mapping: DataFrame, org_units: DataFrame, option_combos: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tallybridge.functions.numbers import whole_number
 from tallybridge.operators import aliases, cells, dimensions, payloads
 from tallybridge.operators.conversion import data_values, place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
+from tallybridge.operators.reports import Reports
 from tallybridge.operators.scaling import BROADCAST_SETTING, CROWD_SETTING, TASK_SETTING
 from tallybridge.plans import checks, publishing, values
 from tallybridge.plans.sql import statement
@@ -347,3 +348,54 @@ def test_repeated_and_null_units_give_the_same_values_broadcast_or_not(spark, la
 
     large_lookups.conf.set(CROWD_SETTING, crowd)
     assert_same_rows(converted(large_lookups), converted(spark))
+
+
+@pytest.mark.parametrize("n_unknown, n_reject_shuffles", [(3, 0), (200, 1)])
+def test_a_backfill_shuffles_no_row_for_its_rejects_unless_the_unknown_places_are_many_too(
+    large_lookups, tmp_path_factory, tmp_path, plans, n_unknown, n_reject_shuffles
+):
+    example = many_wards()
+    for ward in [None, *(f"lost {number}" for number in range(n_unknown))]:
+        example["ward_visits"] += late_visit(shehia=ward)["ward_visits"] * 2
+    folder = tables.write(tmp_path_factory.mktemp("lost"), example)
+    stored = values.backfill_data_values(large_lookups, folder, None, str(tmp_path))
+    assert (n_shuffles(plans, "bad_values"), n_shuffles(plans, "figures")) == (n_reject_shuffles, 1)
+    assert_matches_sql(stored, statement("backfill_data_values"), folder)
+    assert_matches_sql(Table(large_lookups, f"{tmp_path}/rejects").read(), statement("quarantine_rejects"), folder)
+
+
+def test_a_defined_view_and_the_stored_ones_share_one_shuffle_among_many_units(large_lookups, data, tmp_path, plans):
+    (tmp_path / "counts.sql").write_text("SELECT district, shehia, reported_month, id AS n FROM ward_visits, range(3)")
+    site = Site(large_lookups, data, tmp_path, "history")
+    site.edit(element_map=sheet_with(("sql_counts", "n", "total", "ds9")))
+    stored = values.backfill_data_values(large_lookups, site.catalog)
+    assert (n_shuffles(plans, "bad_values"), n_shuffles(plans, "figures")) == (0, 1)
+    defined = stored.where(F.col("org_unit").isin(WARDS) & (F.col("data_element") == "total"))
+    assert_same_rows(defined.select("org_unit", "period", "value"), product(WARDS, ["202303", "202304"], range(3)))
+    assert_matches_sql(stored.where("data_element != 'total'"), statement("backfill_data_values"), data)
+
+
+def test_figures_whose_combo_fits_are_not_gathered_to_count_mismatches(large_lookups, data, monkeypatch):
+    distinct, gathered = Reports.distinct, []
+    monkeypatch.setattr(Reports, "distinct", lambda reports: gathered.append(reports) or distinct(reports))
+    mismatches = checks.combo_mismatches(large_lookups, data)
+    assert n_shuffles([plan_of(mismatches)], "figures") == 1
+    group = ["db_column", "category_option_combo", "period"]
+    every_group = reports_of(Catalog(large_lookups, data)).deliverable().figures().select(group).distinct()
+    assert 0 < mismatches.count() < every_group.count()
+    assert_same_rows(gathered[0].figures().select(group).distinct(), mismatches.select(group))
+    assert_matches_sql(mismatches, statement("combo_mismatches"), data)
+
+
+def test_versions_are_worked_out_in_the_bounded_tasks_that_find_their_units(large_lookups, data):
+    versions = cells.revision_history(reports_of(Catalog(large_lookups, data)))
+    assert (n_shuffles([plan_of(versions)], "figures"), n_shuffles([plan_of(versions)], "value")) == (1, 0)
+    assert largest_task(versions) <= 100
+    assert_matches_sql(versions, statement("value_revision_history"), data)
+
+
+def test_rows_meet_labels_that_cannot_be_broadcast_in_enough_tasks(large_lookups, data):
+    large_lookups.conf.set(BROADCAST_SETTING, "-1")
+    plan = plan_of(cells.revision_history(reports_of(Catalog(large_lookups, data))))
+    n_tasks = re.findall(r"hashpartitioning\(label#\d+, (\d+)\)", plan)
+    assert min(map(int, n_tasks)) * 100 >= 4 * len(WARDS)
