@@ -6,6 +6,7 @@ import json
 import re
 from contextlib import redirect_stdout
 from itertools import product
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -35,6 +36,8 @@ from tests.sites import Site, late_visit, sheet_with
 from tests.tables import APRIL, LANDED, MARCH
 
 WARDS = [f"w{number}" for number in range(200)]
+# Jobs write from several threads, which share one stdout.
+STDOUT_LOCK = Lock()
 
 
 def many_wards():
@@ -72,7 +75,7 @@ def plans(spark, monkeypatch):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as plan:
+    with STDOUT_LOCK, redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
     return plan.getvalue()
 
