@@ -402,3 +402,30 @@ def test_rows_meet_labels_that_cannot_be_broadcast_in_enough_tasks(large_lookups
     plan = plan_of(cells.revision_history(reports_of(Catalog(large_lookups, data))))
     n_tasks = re.findall(r"hashpartitioning\(label#\d+, (\d+)\)", plan)
     assert min(map(int, n_tasks)) * 100 >= 4 * len(WARDS)
+
+
+@pytest.fixture(scope="module")
+def long_history(tmp_path_factory):
+    """The wards report for two more years. One is entered twice, and one sends many corrections."""
+    example, months = many_wards(), [APRIL.replace(*month) for month in product([2020, 2021], range(1, 13))]
+    figures = {"district": "North", "kits_issued": "3", "avg_minutes": 2.0, "landed_at": LANDED}
+    example["org_units"] += tables.rows_of("org_unit lookup", ("twin", "w0"), level=8, ancestors=tables.under("North"))
+    example["ward_visits"] += tables.rows_of("shehia reported_month", *product(WARDS, months), **figures)
+    for month, hour in product(months, range(5)):
+        correction = {"kits_issued": str(hour // 2), "landed_at": LANDED.replace(hour=hour)}
+        example["ward_visits"] += tables.rows_of("shehia reported_month", ("w1", month), **figures | correction)
+    return tables.write(tmp_path_factory.mktemp("years"), example)
+
+
+def n_shuffles_of_reports(plan):
+    """How many shuffles carry something for each place and period, or more."""
+    return len(re.findall(r"\) Exchange\nInput (?=.*\b_place#)(?=.*\b(?:period|_part)#)", plan))
+
+
+def test_a_long_history_meets_its_units_without_a_list_of_who_reported_when(large_lookups, long_history, plans):
+    large_lookups.conf.set(TASK_SETTING, "1000")
+    stored = values.backfill_data_values(large_lookups, long_history)
+    assert n_shuffles_of_reports("".join(plans)) == 1
+    files = stored.inputFiles()
+    assert len(files) <= 3 * len({re.search(r"/part-(\d+)", file)[1] for file in files}) + 26
+    assert_matches_sql(stored, statement("backfill_data_values"), long_history)
