@@ -429,3 +429,23 @@ def test_a_long_history_meets_its_units_without_a_list_of_who_reported_when(larg
     files = stored.inputFiles()
     assert len(files) <= 3 * len({re.search(r"/part-(\d+)", file)[1] for file in files}) + 26
     assert_matches_sql(stored, statement("backfill_data_values"), long_history)
+
+
+@pytest.mark.parametrize("more", ["", ", count(*) AS `a b`, max(landed_at) AS landed_at"])
+def test_a_backfill_runs_the_query_of_a_defined_view_once(large_lookups, data, tmp_path, plans, more):
+    query = f"SELECT district, shehia, reported_month, count_if(true) AS n{more} FROM ward_visits GROUP BY ALL"
+    (tmp_path / "counts.sql").write_text(query)
+    site = Site(large_lookups, data, tmp_path, "history")
+    site.edit(element_map=sheet_with(("sql_counts", "n", "total", "ds9")))
+    stored = values.backfill_data_values(large_lookups, site.catalog)
+    assert sum("hashpartitioning(district#" in plan for plan in plans) == 1
+    defined = stored.where(F.col("org_unit").isin(WARDS) & (F.col("data_element") == "total"))
+    assert_same_rows(defined.select("org_unit", "period", "value"), product(WARDS, ["202303", "202304"], [1]))
+
+
+@pytest.mark.parametrize("more", ["NULL AS nothing", "1 AS twice, 2 AS TWICE", "make_interval(1) AS span"])
+def test_a_defined_view_that_parquet_may_not_hold_stays_a_query(spark, data, tmp_path, more):
+    (tmp_path / "counts.sql").write_text(f"SELECT district, reported_month, 1 AS n, {more} FROM ward_visits")
+    site = Site(spark, data, tmp_path, "history")
+    site.edit(element_map=sheet_with(("sql_counts", "n", "total", "ds9")))
+    assert site.catalog.with_definitions_run().definition("sql_counts")
