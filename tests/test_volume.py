@@ -449,3 +449,20 @@ def test_a_defined_view_that_parquet_may_not_hold_stays_a_query(spark, data, tmp
     site = Site(spark, data, tmp_path, "history")
     site.edit(element_map=sheet_with(("sql_counts", "n", "total", "ds9")))
     assert site.catalog.with_definitions_run().definition("sql_counts")
+
+
+def test_mismatches_meet_each_unit_once_however_many_periods_there_are(large_lookups, data):
+    mismatches = checks.combo_mismatches(large_lookups, data)
+    plan = plan_of(mismatches)
+    assert n_shuffles_of_reports(plan) == 1 and "NestedLoop" not in plan
+    assert_matches_sql(mismatches, statement("combo_mismatches"), data)
+
+
+def test_the_periods_of_a_crowded_place_are_gathered_in_several_tasks(large_lookups, long_history):
+    large_lookups.conf.set(TASK_SETTING, "1000")
+    large_lookups.conf.set(CROWD_SETTING, "60")
+    converted = checkpoint(data_values(reports_of(Catalog(large_lookups, long_history))))
+    tasks = converted.select("org_unit", F.spark_partition_id()).distinct().groupBy("org_unit").count()
+    n_tasks = dict(tasks.collect())
+    assert n_tasks["w1"] > 4 and n_tasks["w2"] == 1
+    assert_matches_sql(converted, statement("backfill_data_values"), long_history)
