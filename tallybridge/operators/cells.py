@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybridge.functions.expressions import let
 from tallybridge.operators import payloads
-from tallybridge.operators.reports import LINE, REPORT, Reports, line_of
+from tallybridge.operators.reports import LINE, REPORT, Reports, collect_lines, unpivot
 from tallybridge.operators.scaling import gather, lookup_join, ranked
 from tallybridge.session import checkpoint
 from tallybridge.sources.schemas import CELL
@@ -37,17 +39,62 @@ def conflicts(reports: Reports) -> DataFrame:
 
 def revision_history(reports: Reports) -> DataFrame:
     """Each cell's versions, valid from the landing of a changed value until that of the next."""
-    return reports.deliverable().by_place().reduce(_history_by_window, _history_by_rank)
+    return reports.deliverable().by_place().reduce_packed(partial(_history_by_line, reports), _history_by_rank)
 
 
-def _history_by_window(figures: DataFrame) -> DataFrame:
-    cell = [*line_of(figures), "data_element"]
-    in_order = Window.partitionBy(cell).orderBy("landed_at", F.desc("value"))
-    arrivals = figures.select(*cell, "landed_at", "value", F.lag("landed_at").over(in_order).alias("earlier"))
-    instants = arrivals.where("earlier IS DISTINCT FROM landed_at")
-    starts = instants.withColumn("before", F.lag("value").over(in_order)).where("before IS DISTINCT FROM value")
-    spans = {"version": F.row_number().over(in_order), "valid_to": F.lead("landed_at").over(in_order)}
-    return starts.withColumns(spans).selectExpr(_VERSION)
+def _history_by_line(reports: Reports, packed: DataFrame) -> DataFrame:
+    """Only packed rows are sorted. Nearly all lines have just one, whose figures are their cells' only versions."""
+    rows, slots = F.col("rows"), reports.element_slots()
+    versions = let(_arrivals(rows, slots), lambda arrivals: let(_changes(arrivals), _numbered))
+    if slots is None:
+        only = _version(rows[0]["first_slot"], rows[0]["figures"], rows[0]["landed_at"], F.lit(1), F.lit(None))
+        versions = F.when(F.size(rows) == 1, F.array(only)).otherwise(versions)
+    lines = collect_lines(packed.where("landed_at IS NOT NULL"), "landed_at")
+    return unpivot(lines.select(*LINE, F.inline_outer(versions)), reports.targets).selectExpr(_VERSION)
+
+
+def _arrivals(rows: Column, slots: list[int] | None) -> Column:
+    """A line's figures in order of slot, landing and value. ``slots`` renumbers those that share an element."""
+
+    def arrival(row: Column, value: Column, at: Column) -> Column:
+        slot = row["first_slot"] + at if slots is None else F.lit(slots)[row["first_slot"] + at]
+        return F.struct(slot.alias("slot"), row["landed_at"].alias("landed_at"), value.alias("value"))
+
+    nested = F.transform(rows, lambda row: F.transform(row["figures"], lambda value, at: arrival(row, value, at)))
+    return F.sort_array(F.filter(F.flatten(nested), lambda it: it["value"].isNotNull()))
+
+
+def _changes(arrivals: Column) -> Column:
+    """The greatest of each instant's arrivals for a slot, unless it repeats the value of the instant before."""
+
+    def unlike_neighbour(figures: Column, step: int, name: str) -> Column:
+        def differs(figure: Column, at: Column) -> Column:
+            other = F.get(figures, at + step)
+            return other.isNull() | (other["slot"] != figure["slot"]) | (other[name] != figure[name])
+
+        return F.filter(figures, differs)
+
+    return let(unlike_neighbour(arrivals, 1, "landed_at"), lambda instants: unlike_neighbour(instants, -1, "value"))
+
+
+def _numbered(changes: Column) -> Column:
+    """The changes as packed rows, each with its number within its slot and the landing of the next."""
+
+    def opening(change: Column, at: Column) -> Column:
+        return F.when(~F.get(changes, at - 1)["slot"].eqNullSafe(change["slot"]), F.struct(change["slot"], at))
+
+    def version(starts: Column, change: Column, at: Column) -> Column:
+        slot, after = change["slot"], F.get(changes, at + 1)
+        valid_to = F.when(after["slot"] == slot, after["landed_at"])
+        return _version(slot, F.array(change["value"]), change["landed_at"], at - starts[slot] + 1, valid_to)
+
+    openings = F.map_from_entries(F.filter(F.transform(changes, opening), lambda it: it.isNotNull()))
+    return let(openings, lambda starts: F.transform(changes, lambda change, at: version(starts, change, at)))
+
+
+def _version(*fields: Column) -> Column:
+    names = ["first_slot", "figures", "landed_at", "version", "valid_to"]
+    return F.struct([field.alias(name) for field, name in zip(fields, names)])
 
 
 def _history_by_rank(figures: DataFrame) -> DataFrame:

@@ -466,3 +466,18 @@ def test_the_periods_of_a_crowded_place_are_gathered_in_several_tasks(large_look
     n_tasks = dict(tasks.collect())
     assert n_tasks["w1"] > 4 and n_tasks["w2"] == 1
     assert_matches_sql(converted, statement("backfill_data_values"), long_history)
+
+
+@pytest.mark.parametrize("sharing", [[], ["kits_issued", "n_visits"]])
+def test_versions_are_worked_out_without_sorting_single_figures(any_session, tmp_path, sharing):
+    shared = (("ward_visits", column, "one", "ds1") for column in sharing)
+    example = tables.worked_example() | {"element_map": sheet_with(*shared)}
+    sent = [(0, "5", None), (1, "5", 5), (2, "4", 9), (2, "7", 1), (3, None, 1), (4, "5", None), (4, "5", 2)]
+    for hour, kits, visits in sent:
+        figures = {"kits_issued": kits, "n_visits": visits, "landed_at": LANDED.replace(hour=hour)}
+        example["ward_visits"] += late_visit(disaggregation_value=None, **figures)["ward_visits"]
+    folder = tables.write(tmp_path, example)
+    versions = cells.revision_history(reports_of(Catalog(any_session, folder)))
+    assert not re.search(r"\) Sort\nInput .*\bvalue#", plan_of(versions))
+    assert versions.where("version = 3").count() > 0
+    assert_matches_sql(versions, statement("value_revision_history"), folder)
