upsert_server_values: merge cells where their reports already lie

Symptom: The merge shuffled about nine times the bytes that it read.
Evidence: On 0.07 GB, 351 of 590 MB written were single cells, shuffled after their reports had been gathered; sampling that shuffle's ranges read and thinned 134 MB of reports a second time.
Fix: Cut the tasks from the row counts of each period, send the stored cells to the same tasks and join there. Crowded reports are thinned first and go the same way. Nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2434 -> 1808 s, shuffle 6.07 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.68 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 13544 -> 9582 s, shuffle 46.05 -> 28.44 GB, spill 12.01 -> 12.07 GB, read 17.32 -> 13.39 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 1074 -> 973 MB; with hot keys, at 1 GB of input CPU 2004 -> 1616 s, shuffle 5.52 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.62 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import let
 from tallybridge.operators import payloads
 from tallybridge.operators.reports import LINE, REPORT, Reports, collect_lines, unpivot
-from tallybridge.operators.scaling import gather, lookup_join, ranked
+from tallybridge.operators.scaling import TASK, Sizes, gather, lookup_join, ranked, task_of
 from tallybridge.session import checkpoint
 from tallybridge.sources.schemas import CELL
 from tallybridge.sources.table import Table
@@ -21,7 +22,8 @@ _VERSION = [*CELL, "int(version) AS version", "value", "landed_at AS valid_from"
 
 def latest_values(reports: Reports) -> DataFrame:
     """Each cell's ``value`` and ``landed_at`` from the row that landed last; ties go to the greatest."""
-    return reports.deliverable().latest().figures().select(*CELL, "value", "landed_at")
+    figures = reports.deliverable().latest().figures()
+    return figures.select(*CELL, "value", "landed_at", *task_of(figures))
 
 
 def conflicts(reports: Reports) -> DataFrame:
@@ -120,23 +122,46 @@ def _action() -> Column:
     )
 
 
-def merge_cells(stored: DataFrame, incoming: DataFrame, n_cells: int = 0) -> DataFrame:
+def merge_cells(stored: DataFrame, incoming: DataFrame, n_cells: int = 0, sizes: Sizes | None = None) -> DataFrame:
     """The cells after an overwriting upload of one value per cell, each with the ``action`` taken. None is removed.
 
-    Both sides share one shuffle, sized for ``n_cells`` in all, which also leaves the result arranged by period.
+    Incoming cells that were gathered by the ``sizes`` of their periods stay where they lie, and the stored ones come to
+    them. Otherwise both sides share one shuffle, sized for ``n_cells`` in all. The result is arranged by period.
     """
+    by_period = partial(gather, keys=REPORT[::-1], n_values=n_cells, in_order=True, sizes=sizes)
     held = stored.selectExpr(*CELL, "value", "true AS is_stored")
-    sides = held.unionByName(incoming.selectExpr(*CELL, "value AS incoming"), allowMissingColumns=True)
-    cell = Window.partitionBy(CELL)
-    met = {"incoming": F.max("incoming").over(cell), "is_held": F.max("is_stored").over(cell)}
-    both = gather(sides, REPORT[::-1], n_cells, in_order=True).withColumns(met).where("is_stored <=> is_held")
+    sent = incoming.selectExpr(*CELL, "value AS incoming", *task_of(incoming))
+    if sizes:
+        same_cell = [*(F.expr(f"held.{key} <=> sent.{key}") for key in CELL), F.expr(f"held.{TASK} = sent.{TASK}")]
+        joined = by_period(held).alias("held").join(sent.alias("sent").hint("merge"), same_cell, "full")
+        cell = (f"coalesce(held.{key}, sent.{key}) AS {key}" for key in CELL)
+        both = joined.selectExpr(*cell, "value", "is_stored", "incoming")
+    else:
+        cell = Window.partitionBy(CELL)
+        met = {"incoming": F.max("incoming").over(cell), "is_held": F.max("is_stored").over(cell)}
+        sides = by_period(held.unionByName(sent, allowMissingColumns=True))
+        both = sides.withColumns(met).where("is_stored <=> is_held")
     return both.select(*CELL, F.coalesce("incoming", "value").alias("value"), _action().alias("action"))
 
 
-def upsert(table: Table, incoming: DataFrame, periods: list[str], n_incoming: int = 0) -> DataFrame:
-    """Merge about ``n_incoming`` cells of the given periods into a table divided by period, and return its contents."""
+def arranged_for(table: Table, reports: Reports, n_rows: Mapping[str, int]) -> Reports:
+    """The reports, which have ``n_rows`` in each period, in tasks that also have room for the table's cells."""
+    n_stored, n_all = dict(table.read(n_rows).groupBy("period").count().collect()), sum(n_rows.values())
+    sizes = {period: reports.n_figures * n // n_all + n_stored.get(period, 0) for period, n in n_rows.items()}
+    return replace(reports.by_period(), period_sizes={period: size for period, size in sizes.items() if size})
+
+
+def upsert(
+    table: Table, incoming: DataFrame, periods: Iterable[str], n_incoming: int = 0, sizes: Sizes | None = None
+) -> DataFrame:
+    """Merge about ``n_incoming`` cells of the given periods into a table divided by period, and return its contents.
+
+    If they come from reports that are :func:`arranged_for` the table, the ``sizes`` of those save shuffling them.
+    """
+    periods = list(periods)
     stored = table.read(periods)
-    table.as_arranged().replace(merge_cells(stored, incoming, stored.count() + n_incoming), periods)
+    n_cells = sum(sizes.values()) if sizes else stored.count() + n_incoming
+    table.as_arranged().replace(merge_cells(stored, incoming, n_cells, sizes), periods)
     action = F.when(F.col("period").isin(periods), F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action)
 

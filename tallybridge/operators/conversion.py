@@ -116,9 +116,9 @@ def reports_of(tables: Catalog, months: Iterable[date | str] | None = None) -> R
     return resolve_reports(tables.views(months), mapping, tables["org_units"], tables["option_combos"])
 
 
-def periods_in(views: Sequence[View]) -> list[str]:
-    """The periods for which the views have rows: at most one per calendar month."""
-    return sorted(period for (period,) in stack(views).select("period").distinct().collect() if period)
+def periods_in(views: Sequence[View]) -> dict[str, int]:
+    """The periods for which the views have rows, at most one per calendar month, in order and with their row counts."""
+    return dict(sorted(row for row in stack(views).groupBy("period").count().collect() if row.period))
 
 
 def data_values(reports: Reports) -> DataFrame:

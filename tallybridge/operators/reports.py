@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import let, text_array
 from tallybridge.operators.mapping import Target
-from tallybridge.operators.scaling import Crowd, Settled, Step, gather, gather_joined, lookup_join
+from tallybridge.operators.scaling import TASK, Crowd, Settled, Sizes, Step, gather, gather_joined, lookup_join, task_of
 from tallybridge.sources.table import arranged
 
 REPORT = ["org_unit", "period"]
@@ -44,7 +44,7 @@ def figure_count(n_rows: int, width: int) -> int:
 
 def line_of(rows: DataFrame) -> list[str]:
     """The columns by which to group gathered rows into lines, so that they stay in the task that has them."""
-    return [*LINE, _PART, _PLACE] if _PLACE in rows.columns else LINE
+    return ([*LINE, _PART, _PLACE] if _PLACE in rows.columns else LINE) + task_of(rows)
 
 
 def collect_lines(packed: DataFrame, *carried: str) -> DataFrame:
@@ -119,6 +119,7 @@ class Reports:
     they are unpivoted where they are read, and spread by the finer keys of a partial aggregation.
     The others are gathered in as many tasks as ``n_figures`` calls for, if that is known.
     If the units are too many to broadcast, ``unplaced`` has the same rows as they are before that join.
+    With ``period_sizes``, they are arranged :meth:`by_period` without a sampling pass.
     """
 
     rows: DataFrame
@@ -128,6 +129,7 @@ class Reports:
     in_order: bool = False
     unplaced: Unplaced | None = None
     gathers_places: bool = False
+    period_sizes: Sizes | None = None
 
     def with_rows(self, rows: DataFrame) -> Reports:
         """With other rows, which already have their units."""
@@ -178,7 +180,13 @@ class Reports:
 
     def latest(self) -> Reports:
         """With one figure per cell: the one that landed last, and of those the greatest."""
-        return self._thinned(_Thinning(["slot"], ["landed_at", "value"], greatest=True, slots=self.element_slots()))
+        thinning = _Thinning(["slot"], ["landed_at", "value"], greatest=True, slots=self.element_slots())
+        if not (self.crowd and self.period_sizes):
+            return self._thinned(thinning)
+        # Thinned first, a crowded report has just a row per cell, and can take its place among the others.
+        packed = [*LINE, "first_slot", "figures", "landed_at"]
+        fewer = self.crowd.split(self.rows, lambda rows: rows.select(packed), thinning.across_tasks)
+        return replace(self.with_rows(fewer), crowd=Crowd())._thinned(thinning)
 
     def contested(self) -> Reports:
         """Without rows that surely are the only source of their cells, as most rows are."""
@@ -198,7 +206,9 @@ class Reports:
         """Apply one step to the ordinary reports, each in one task, and another to the rows of crowded ones."""
 
         def spread(rows: DataFrame) -> DataFrame:
-            return arranged(crowded(rows), "period") if self.in_order else crowded(rows)
+            if not self.in_order:
+                return crowded(rows)
+            return arranged(crowded(rows.withColumn(TASK, F.lit(0)) if self.period_sizes else rows), "period")
 
         if self.gathers_places:
             some = partial(Unplaced, units=self.unplaced.units, crowd=self.unplaced.crowd)
@@ -210,7 +220,9 @@ class Reports:
             )
         keys = REPORT[::-1] if self.in_order else REPORT
         return self.crowd.split(
-            self.rows, lambda rows: gathered(gather(rows, keys, self.n_figures, self.in_order)), spread
+            self.rows,
+            lambda rows: gathered(gather(rows, keys, self.n_figures, self.in_order, self.period_sizes)),
+            spread,
         )
 
     def element_slots(self) -> list[int] | None:

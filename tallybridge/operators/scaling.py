@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 from types import MappingProxyType
 from typing import Any, NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybridge.functions.expressions import quoted
+from tallybridge.functions.expressions import quoted, text_literal
 from tallybridge.session import byte_setting, checkpoint
 from tallybridge.sources.metastore import bucketed
 
@@ -21,7 +22,9 @@ TASK_SETTING = "spark.tallybridge.valuesPerTask"
 HEAP_SETTING = "spark.driver.memory"
 DEFAULT_CROWD = 50_000
 DEFAULT_VALUES_PER_TASK = 2_000_000
+TASK = "_task"
 
+_LEAST_VALUES_PER_TASK = 50_000
 _MAX_CROWDED_KEYS = 20_000
 _SAMPLED_PER_CROWD = 100
 # Pieces reach tasks by hash, so they even out only if there are many more of them than tasks.
@@ -30,6 +33,8 @@ _BYTES_PER_FIELD = 16
 _PAGE_BYTES = 1 << 20
 
 Step = Callable[[DataFrame], DataFrame]
+# How many values there are under each text of a column that has few, such as the period.
+Sizes = Mapping[str, int]
 
 
 class Settled(NamedTuple):
@@ -120,17 +125,45 @@ def task_count(spark: SparkSession, n_values: int) -> int | None:
     return math.ceil(n_tasks / n_cores) * n_cores if n_tasks > 1 else None
 
 
-def gather(rows: DataFrame, keys: Sequence[str], n_values: int, in_order: bool = False) -> DataFrame:
+def gather(
+    rows: DataFrame, keys: Sequence[str], n_values: int, in_order: bool = False, sizes: Sizes | None = None
+) -> DataFrame:
     """Bring each key's rows into one task. With ``in_order``, a task gets a range of keys, which costs a sampling pass.
 
     Adaptive execution sizes tasks by their compressed input, of which unpivoting and sorting make many times as
     much. So the number of tasks goes by the ``n_values`` that the rows hold.
+
+    Knowing the ``sizes`` under the first key saves the sampling pass, and frames gathered by the same sizes lie alike.
+    The rows then get the number of their task, which has to be among the keys of what follows: see :func:`task_of`.
     """
+    if in_order and sizes:
+        return _gather_by_sizes(rows, keys, sizes)
     shuffle = rows.repartitionByRange if in_order else rows.repartition
     n_tasks = task_count(rows.sparkSession, n_values)
     return shuffle(n_tasks, *keys) if n_tasks else shuffle(*keys)
 
 
+def _gather_by_sizes(rows: DataFrame, keys: Sequence[str], sizes: Sizes) -> DataFrame:
+    """Lay the sizes end to end and cut them into equal tasks. A hash of the keys places a row within its stretch."""
+    spark, total = rows.sparkSession, sum(sizes.values())
+    n_small_tasks = min(spark.sparkContext.defaultParallelism, math.ceil(total / _LEAST_VALUES_PER_TASK))
+    n_tasks = task_count(spark, total) or n_small_tasks
+    texts, lengths = zip(*sorted(sizes.items()))
+
+    def by_first_key(numbers: Iterable[int], otherwise: int) -> str:
+        entries = ", ".join(f"{text_literal(text)}, {number}L" for text, number in zip(texts, numbers))
+        return f"coalesce(map({entries})[string({keys[0]})], {otherwise}L)"
+
+    start, length = by_first_key(accumulate(lengths, initial=0), 0), by_first_key(lengths, total)
+    position = f"{start} + pmod(xxhash64({', '.join(keys)}), {length})"
+    return rows.withColumn(TASK, F.expr(f"int(({position}) * {n_tasks} DIV {total})")).repartitionById(n_tasks, TASK)
+
+
+def task_of(rows: DataFrame) -> list[str]:
+    """The further key, if any, by which to group or join gathered rows so that they stay in the task that has them."""
+    return [TASK] if TASK in rows.columns else []
+
+
 def crowd_size(spark: SparkSession) -> int:
     """The number of rows from which a key is split over tasks. It never changes a result."""
     return int(spark.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))

@@ -21,7 +21,7 @@ from tallybridge.operators import aliases, cells, dimensions, payloads
 from tallybridge.operators.conversion import data_values, place_reports, reports_of
 from tallybridge.operators.mapping import usable_mappings
 from tallybridge.operators.reports import Reports
-from tallybridge.operators.scaling import BROADCAST_SETTING, CROWD_SETTING, TASK_SETTING
+from tallybridge.operators.scaling import BROADCAST_SETTING, CROWD_SETTING, TASK_SETTING, gather
 from tallybridge.plans import checks, publishing, values
 from tallybridge.plans.sql import statement
 from tallybridge.session import checkpoint
@@ -481,3 +481,39 @@ def test_versions_are_worked_out_without_sorting_single_figures(any_session, tmp
     assert not re.search(r"\) Sort\nInput .*\bvalue#", plan_of(versions))
     assert versions.where("version = 3").count() > 0
     assert_matches_sql(versions, statement("value_revision_history"), folder)
+
+
+def test_known_sizes_spread_a_large_period_evenly_and_lose_no_row_that_they_do_not_list(small_tasks):
+    sizes = {"202301": 400, "202302": 3200, "202303": 400}
+    rows = [(period, f"w{number}") for period, size in sizes.items() for number in range(size)]
+    rows += [(None, "w0"), ("202304", "w0"), ("202301", None)] * 2
+    keys = ["period", "org_unit"]
+    gathered = gather(small_tasks.createDataFrame(rows, keys), keys, len(rows), in_order=True, sizes=sizes)
+    placed = gathered.select(*keys, F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:2] for row in placed], rows)
+    assert len(set(placed)) == len(set(rows)) and largest_task(gathered) <= 150
+    in_order = [task for _, task in sorted((row.period, row.task) for row in placed if row.period in sizes)]
+    assert in_order == sorted(in_order)
+
+
+@pytest.mark.parametrize("crowd", ["2", "50000"])
+def test_a_merge_shuffles_no_incoming_cell_however_crowded_a_report_is(large_lookups, long_history, plans, crowd):
+    large_lookups.conf.set(TASK_SETTING, "5000")
+    large_lookups.conf.set(CROWD_SETTING, crowd)
+    merged = values.upsert_server_values(large_lookups, long_history)
+    assert n_shuffles(plans, "incoming") == 0 and "rangepartitioning" not in "".join(plans)
+    assert_matches_sql(merged, statement("upsert_server_values"), long_history)
+
+
+def test_cells_that_stay_in_place_meet_repeated_incomplete_or_no_stored_rows_alike(small_tasks, data, tmp_path):
+    catalog = Catalog(small_tasks, data)
+    latest = checkpoint(cells.latest_values(reports_of(catalog)).drop("landed_at"))
+    some = latest.where("org_unit IN ('w0', 'w1')")
+    blanked = (some.withColumn(name, F.nullif(name, name)) for name in some.columns if name != "period")
+    odd = some.union(some).union(some.withColumn("value", F.col("value") + 1))
+    for rows in blanked:
+        odd = odd.union(rows).union(rows)
+    for name, stored in {"odd": odd, "empty": odd.limit(0)}.items():
+        Table(small_tasks, f"{tmp_path}/{name}/cells", "period").replace(stored)
+        merged = values.upsert_server_values(small_tasks, catalog, f"{tmp_path}/{name}")
+        assert_same_rows(merged, cells.merge_cells(stored, latest))
