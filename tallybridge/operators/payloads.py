@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.reports import REPORT, Reports
-from tallybridge.operators.scaling import Crowd, Settled, lookup_join, ranked
+from tallybridge.operators.scaling import Crowd, Settled, lookup_join, ranked, task_of
 from tallybridge.sources.schemas import PAYLOAD
 
 BATCH_SIZE = 10
@@ -39,7 +39,8 @@ def nest(values: DataFrame, *told_apart_by: str) -> DataFrame:
     Copies collapse before any shuffle, so a task never holds more of a payload than the payload
     itself. Equal entries stay apart only if they differ in a column of ``told_apart_by``.
     """
-    return render(values.groupBy(*REPORT, "data_set").agg(F.collect_set(entry(*told_apart_by)).alias("entries")))
+    by_payload = values.groupBy(*REPORT, "data_set", *task_of(values))
+    return render(by_payload.agg(F.collect_set(entry(*told_apart_by)).alias("entries")))
 
 
 def payloads(reports: Reports) -> DataFrame:

@@ -75,7 +75,7 @@ def resume_delivery(
 
 def build_payloads(spark: SparkSession, data: Inputs, by_period: bool = False) -> DataFrame:
     """The JSON payload of every dataset, org unit and period, if wished arranged for files ``by_period``."""
-    reports = reports_of(Catalog.of(spark, data))
+    reports = reports_of(Catalog.of(spark, data), count_periods=by_period)
     return payloads.payloads(reports.by_period() if by_period else reports)
 
 

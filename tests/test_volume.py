@@ -517,3 +517,23 @@ def test_cells_that_stay_in_place_meet_repeated_incomplete_or_no_stored_rows_ali
         Table(small_tasks, f"{tmp_path}/{name}/cells", "period").replace(stored)
         merged = values.upsert_server_values(small_tasks, catalog, f"{tmp_path}/{name}")
         assert_same_rows(merged, cells.merge_cells(stored, latest))
+
+
+def test_the_archive_is_arranged_by_period_without_a_sampling_pass(small_tasks, data, tmp_path, plans):
+    entries = publishing.read_payload_archive(small_tasks, data, str(tmp_path))
+    assert "rangepartitioning" not in "".join(plans)
+    assert (n_shuffles(plans, "figures"), n_shuffles(plans, "org_unit")) == (1, 1)
+    files = entries.inputFiles()
+    assert len(files) <= len({re.search(r"/part-(\d+)", file)[1] for file in files}) + 1
+    assert_matches_sql(entries, statement("read_payload_archive"), data)
+
+
+def test_counted_periods_keep_repeated_crowded_and_incomplete_rows_in_the_archive(large_lookups, tmp_path):
+    example = many_wards()
+    oddities = {"shehia": None}, {"reported_month": None}, {"disaggregation_value": "202304"}, {"kits_issued": None}
+    for oddity in oddities:
+        example["ward_visits"] += late_visit(**{"disaggregation_value": None} | oddity)["ward_visits"] * 3
+    folder = tables.write(tmp_path, example)
+    large_lookups.conf.set(CROWD_SETTING, "3")
+    entries = publishing.read_payload_archive(large_lookups, folder)
+    assert_matches_sql(entries, statement("read_payload_archive"), folder)
