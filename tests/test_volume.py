@@ -537,3 +537,23 @@ def test_counted_periods_keep_repeated_crowded_and_incomplete_rows_in_the_archiv
     large_lookups.conf.set(CROWD_SETTING, "3")
     entries = publishing.read_payload_archive(large_lookups, folder)
     assert_matches_sql(entries, statement("read_payload_archive"), folder)
+
+
+@pytest.mark.parametrize("limit", ["1m", "-1"])
+def test_a_revision_samples_nothing_and_rewrites_the_table_from_one_scan(large_lookups, data, tmp_path, plans, limit):
+    large_lookups.conf.set(TASK_SETTING, "1000")
+    large_lookups.conf.set(BROADCAST_SETTING, limit)
+    site = landed(large_lookups, data, tmp_path, "history")
+    site.land(late_visit(disaggregation_value="no such label"))
+    before = set(site.run().collect())
+    renamed = [unit | {"lookup": "w1"} if unit["org_unit"] == "w0" else unit for unit in many_wards()["org_units"]]
+    site.edit(org_units=renamed, element_map=sheet_with(("ward_visits", "kits_issued", "el9", "ds9")))
+    for oddity in {}, {"kits_issued": "77"}, {"shehia": None}, {"disaggregation_value": "no such label"}:
+        site.land({"ward_visits": late_visit(**oddity)["ward_visits"] * 2})
+    history = site.run()
+    assert "rangepartitioning" not in "".join(plans)
+    assert len(re.findall(r"\) Scan parquet \S*data_values", plans[-1])) == 1
+    assert_same_rows(history, site.backfill())
+    after, (changes,) = set(history.collect()), tmp_path.glob("job/runs/*/changes")
+    expected = [(*row, "added") for row in after - before] + [(*row, "removed") for row in before - after]
+    assert_same_rows(large_lookups.read.parquet(str(changes)), expected)
